@@ -1,0 +1,32 @@
+"""A many-to-many join that spreads the matches of a large key over many tasks."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.session import shuffle_partitions
+
+TILE = 512
+
+
+def tile_count(size: Column | str, tile: int = TILE) -> Column:
+    """Into how many stripes a key with `size` rows is cut."""
+    return F.ceil(F.try_divide(size, F.lit(tile))).cast("int")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """Inner join on `key`, for sides that both hold the key's `tile_count` in a column `tiles`.
+
+    Each side is hashed by its id into that many stripes, and each pair of stripes is joined on
+    its own. The work of one join key is then bounded, whatever the size of the original key.
+    """
+    every_stripe = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    keys = [key, "_left_stripe", "_right_stripe"]
+    width = shuffle_partitions(left.sparkSession)
+
+    def striped(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        own_stripe = F.pmod(F.hash(row_id), F.col("tiles"))
+        # A fixed width keeps adaptive execution from merging inputs whose output is much larger.
+        return side.select("*", own_stripe.alias(own), every_stripe.alias(other)).drop("tiles").repartition(width, *keys)
+
+    joined = striped(left, left_id, *keys[1:]).join(striped(right, right_id, *reversed(keys[1:])), keys)
+    return joined.drop(*keys[1:])
