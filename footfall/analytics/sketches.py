@@ -66,12 +66,12 @@ def heavy_items(events: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(itemid, {counters})").alias("summary"), F.count("*").alias("total"))
     )
-    merged = summaries.agg(
+    # Grouping by a constant yields no row for no views, where a plain aggregate would fail.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"), F.sum("total").alias("total")
     )
     return (
-        merged.where(known("total"))
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(summary, {most_reported})")))
+        merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(summary, {most_reported})")))
         .where(F.col("count") >= F.col("total") * share * 0.75)
         .select(F.col("item").alias("itemid"), F.col("count").alias("views"))
     )

@@ -1,0 +1,202 @@
+"""The command line: one subcommand for each job, with every location as a setting."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.analytics import dashboard
+from footfall.analytics.baskets import Mining
+from footfall.jobs import batch_views, system, upkeep
+from footfall.jobs.publish import publish
+from footfall.plans.catalogue import PLANS
+from footfall.schemas import TRACKER_SCHEMA
+from footfall.session import build_session
+from footfall.sources import views
+from footfall.sources.archive import Archive
+from footfall.sources.exports import read_exports
+from footfall.sources.stores import open_views
+from footfall.sources.topic import open_topic
+from footfall.sources.tracker import from_tracker
+from footfall.streaming.ingest import start_ingest, start_replay, start_screening
+from footfall.streaming.runner import Streams, run
+from footfall.streaming.speed import start_speed_layer
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+# Each dashboard panel: the view that it reads, and its query.
+PANELS = {
+    "latest-counts": (views.REAL_TIME_VIEW, dashboard.latest_counts),
+    "daily-increase": (views.REAL_TIME_VIEW, dashboard.daily_increase),
+    "rate-series": (views.EVENT_RATE, dashboard.rate_series),
+    "recent-rates": (views.EVENT_RATE, dashboard.recent_rates),
+    "rate-rollups": (views.EVENT_RATE, dashboard.rate_rollups),
+    "top-items": (views.TOP_ITEMS, dashboard.top_items_panels),
+    "abandoned-items": (views.TOP_ABANDONED, dashboard.abandoned_chart),
+    "conversion": (views.CONVERSION, dashboard.conversion_gauges),
+    "itemsets": (views.ITEMSETS, dashboard.itemset_panel),
+    "rules": (views.RULES, dashboard.rule_panel),
+}
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+OPTIONS = {
+    "--topic": dict(required=True, type=open_topic, help="kafka://host:port/name, or a folder"),
+    "--views": dict(required=True, help="cassandra://host:port/keyspace, or a folder"),
+    "--archive": dict(required=True, help="folder of the Parquet archive"),
+    "--exports": dict(required=True, help="folder of JSON array files"),
+    "--tracker-log": dict(required=True, help="Parquet log of the other tracker"),
+    "--tables": dict(required=True, help="data folder with one <name>.parquet per table"),
+    "--target": dict(required=True, help="folder to write to"),
+    "--output": dict(help="new Parquet folder for the whole result; without it, a preview is printed"),
+    "--checkpoints": dict(required=True, help="folder for the streams' checkpoints"),
+    "--drain": dict(action="store_true", help="process what is waiting, then stop"),
+    "--trigger": dict(type=_seconds, help="seconds between triggers, in place of each stream's own"),
+    "--lateness": dict(type=_seconds, default=Streams.lateness, help="lateness limit in seconds"),
+    "--state-partitions": dict(type=int, help="fixed for the life of a checkpoint"),
+    "--min-support": dict(type=float, default=Mining.min_support, help="least share of baskets for an itemset"),
+    "--min-confidence": dict(type=float, default=Mining.min_confidence, help="least confidence for a rule"),
+    "--keep-conversion-history": dict(action="store_true", help="add this run to the conversion view"),
+    "question": dict(help="SQL over the table batch_view"),
+    "panel": dict(choices=PANELS),
+    "plan": dict(choices=PLANS, metavar="plan", help="one of: %(choices)s"),
+}
+STREAM_OPTIONS = ("--checkpoints", "--drain", "--trigger", "--lateness", "--state-partitions")
+COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Register a subcommand that takes the named `OPTIONS`. Its docstring is its help."""
+
+    def register(function: Command) -> Command:
+        COMMANDS[name] = (function, options)
+        return function
+
+    return register
+
+
+def _streams(args: argparse.Namespace) -> Streams:
+    return Streams(args.checkpoints, args.drain, args.trigger, args.lateness, args.state_partitions)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(50, truncate=60)
+
+
+@command("publish", "--exports", "--topic")
+def _publish(spark, args):
+    """Send the events of export files to the topic, stamped with the current time."""
+    publish(read_exports(spark, args.exports), args.topic)
+
+
+@command("ingest", "--topic", "--archive", *STREAM_OPTIONS)
+def _ingest(spark, args):
+    """Append the topic's events to the archive."""
+    run(start_ingest(args.topic.stream(spark, system.INGEST_GROUP), Archive(spark, args.archive), _streams(args)))
+
+
+@command("speed", "--topic", "--views", *STREAM_OPTIONS)
+def _speed(spark, args):
+    """Keep the running counts and the 10-second rates up to date."""
+    run(start_speed_layer(args.topic.stream(spark, system.SPEED_GROUP), open_views(spark, args.views), _streams(args)))
+
+
+@command("live", "--topic", "--archive", "--views", *STREAM_OPTIONS)
+def _live(spark, args):
+    """Run ingest and speed together."""
+    run(system.start_live(args.topic, Archive(spark, args.archive), open_views(spark, args.views), _streams(args)))
+
+
+@command("refresh", "--archive", "--views", "--min-support", "--min-confidence", "--keep-conversion-history")
+def _refresh(spark, args):
+    """Rebuild the five batch views from the archive."""
+    mining = Mining(min_support=args.min_support, min_confidence=args.min_confidence)
+    events = Archive(spark, args.archive).read()
+    batch_views.refresh_batch_views(events, open_views(spark, args.views), mining, args.keep_conversion_history)
+
+
+@command("window-counts", "--archive", "--views")
+def _window_counts(spark, args):
+    """Upsert the archive's event counts per 30 seconds."""
+    batch_views.load_window_counts(Archive(spark, args.archive).read(), open_views(spark, args.views))
+
+
+@command("catch-up", "--topic", "--archive", "--views", "--checkpoints")
+def _catch_up(spark, args):
+    """Ingest the waiting messages, then rebuild the top items."""
+    system.catch_up(args.topic, Archive(spark, args.archive), open_views(spark, args.views), args.checkpoints)
+
+
+@command("screen", "--topic", "--target", *STREAM_OPTIONS)
+def _screen(spark, args):
+    """Sort the topic's messages into accepted and quarantined ones."""
+    run(start_screening(args.topic.stream(spark, "screening"), args.target, _streams(args)))
+
+
+@command("replay", "--archive", "--topic", *STREAM_OPTIONS)
+def _replay(spark, args):
+    """Send the archive to a topic again, with the original times."""
+    run(start_replay(Archive(spark, args.archive), args.topic, _streams(args)))
+
+
+@command("compact", "--archive", "--target")
+def _compact(spark, args):
+    """Write a copy of the archive without repeats, with one folder per day."""
+    upkeep.compact(Archive(spark, args.archive).read(), args.target)
+
+
+@command("backfill", "--exports", "--archive")
+def _backfill(spark, args):
+    """Add the exported events that the archive lacks."""
+    upkeep.backfill(read_exports(spark, args.exports), Archive(spark, args.archive))
+
+
+@command("import", "--tracker-log", "--archive")
+def _import(spark, args):
+    """Add another tracker's events to the archive."""
+    Archive(spark, args.archive).append(from_tracker(spark.read.schema(TRACKER_SCHEMA).parquet(args.tracker_log)))
+
+
+@command("sql", "question", "--archive", "--output")
+def _sql(spark, args):
+    """Answer a SQL question over the archive."""
+    _deliver(batch_views.ask(Archive(spark, args.archive).read(), args.question), args)
+
+
+@command("panel", "panel", "--views", "--output")
+def _panel(spark, args):
+    """Run the query of a dashboard panel."""
+    view, query = PANELS[args.panel]
+    _deliver(query(open_views(spark, args.views).read(view)), args)
+
+
+@command("plan", "plan", "--tables", "--output")
+def _plan(spark, args):
+    """Run a ready-made plan over a data folder."""
+    _deliver(PLANS[args.plan](spark, args.tables), args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description="Click-stream analytics for a web shop.")
+    subcommands = parser.add_subparsers(dest="command", required=True)
+    for name, (function, options) in COMMANDS.items():
+        subparser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(function=function)
+        for option in options:
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    args.function(build_session(f"footfall {args.command}"), args)

@@ -1,7 +1,5 @@
 """Decoding and encoding of JSON events. No input, however broken, raises an error."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,26 +12,21 @@ LARGEST_EXACT_DOUBLE = float(2**53)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate the costly `value` once, however often the expression `use(value)` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_whole(text: Column | str, json_type: str) -> Column:
     """Parse `text` as `json_type`; null unless all of the text is one JSON value of that kind.
 
     On its own, `from_json` overlooks trailing garbage and reports broken text as an object with
-    null fields. Inside an envelope, the closing field is reached only after one complete value.
+    null fields. Inside an envelope, both become syntax errors.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"body {json_type}, closed boolean", STRICT_JSON)
-    return with_value(parsed, lambda whole: F.when(whole["closed"], whole["body"]))
+    envelope = F.concat(F.lit('[{"body":'), text, F.lit("}]"))
+    return F.get(F.from_json(envelope, f"array<struct<body:{json_type}>>", STRICT_JSON), 0)["body"]
 
 
 def parse_objects(text: Column | str, object_type: str = PAYLOAD_TYPE) -> Column:
     """Parse `text` as an array of objects; null if it is anything else."""
-    elements = parse_whole(text, f"array<{object_type}>")
-    return with_value(elements, lambda array: F.when(~F.exists(array, F.isnull), array))
+    # Filtering a list of one tests the array without parsing it a second time.
+    parsed = F.array(parse_whole(text, f"array<{object_type}>"))
+    return F.get(F.filter(parsed, lambda elements: ~F.exists(elements, F.isnull)), 0)
 
 
 def epoch_millis(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.payloads import PAYLOAD_TYPE, whole_number
+from footfall.functions.payloads import PAYLOAD_TYPE, parse_whole, whole_number
 from footfall.jobs.publish import publish
 from footfall.jobs.system import INGEST_GROUP, catch_up
 from footfall.jobs.upkeep import backfill, compact
@@ -22,7 +22,7 @@ from footfall.workspace import new_folder
 def _sent(spark: SparkSession, topic: FolderTopic, schema: str) -> DataFrame:
     """The messages in a topic, with their fields exactly as sent."""
     messages = spark.read.schema(schema).parquet(topic.path)
-    fields = messages.select("*", F.inline(F.array(F.from_json("payload", PAYLOAD_TYPE))))
+    fields = messages.select("*", F.inline(F.array(parse_whole("payload", PAYLOAD_TYPE))))
     return fields.withColumn("timestamp", F.col("timestamp").cast("bigint"))
 
 
