@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.funnel import is_event, known
 from footfall.operators.graph import connected_components
-from footfall.operators.keyed import lookup
 from footfall.operators.overlap import overlaps
 from footfall.operators.similarity import similar_pairs
+from footfall.operators.skew import lookup
 from footfall.schemas import PURCHASE, VIEW
 from footfall.workspace import materialize
 
@@ -48,4 +48,4 @@ def families(events: DataFrame, min_buyers: int = 2) -> DataFrame:
 
 def lookalikes(events: DataFrame, min_jaccard: float = 0.4, min_audience: int = 5) -> DataFrame:
     """All pairs of items that were viewed by nearly the same visitors, with their exact Jaccard index."""
-    return similar_pairs(_with_at_least(audiences(events, VIEW), min_audience), min_jaccard)
+    return similar_pairs(materialize(audiences(events, VIEW)), min_jaccard, min_audience)

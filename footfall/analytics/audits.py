@@ -7,14 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import in_funnel, is_event, known
-from footfall.functions.payloads import MILLIS_PATTERN, parse_whole
-from footfall.functions.times import HOUR, floor_div, floor_time, time_slot, utc_day
+from footfall.functions.payloads import MILLIS_PATTERN, parse_whole, translate
+from footfall.functions.times import DAY, HOUR, floor_time, utc_day
 from footfall.operators.running import running
 from footfall.schemas import ARCHIVE_COLUMNS, PURCHASE
 from footfall.sources.topic import decode
 from footfall.workspace import materialize
 
-TRIGGERS_PER_BLOCK = 4096
+# The JSON name of each kind of value that Spark's variant type tells apart; all others are numbers.
+JSON_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def field_census(messages: DataFrame) -> DataFrame:
+    """Each top-level `field` that producers send, per JSON `kind` of its value, with count and arrival times.
+
+    A misspelt, new or retyped field shows up here, where the declared schema would ignore it.
+    """
+    fields = messages.select("arrived_at", F.explode(parse_whole("payload", "map<string, variant>")))
+    variant_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
+    kind = F.coalesce(translate(variant_type, JSON_KINDS), F.lit("number"))
+    return fields.groupBy(F.col("key").alias("field"), kind.alias("kind")).agg(
+        F.count("*").alias("n_messages"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
+    )
 
 
 def narrow_schema_losses(messages: DataFrame) -> DataFrame:
@@ -54,13 +70,12 @@ def lateness(
         .where(known("timestamp"))
         .select(
             floor_time("arrived_at", HOUR).alias("arrival_hour"),
-            time_slot("arrived_at", trigger).alias("trigger"),
+            floor_time("arrived_at", trigger).alias("trigger"),
             "timestamp",
         )
     )
     triggers = timed.groupBy("trigger").agg(F.max("timestamp").alias("newest"))
-    block = floor_div(F.col("trigger"), TRIGGERS_PER_BLOCK)
-    marks = running(triggers, [], ["trigger"], block, {"mark": (F.max, F.col("newest"))})
+    marks = running(triggers, [], "trigger", {"mark": (F.max, F.col("newest"))}, block=DAY)
     behind = F.col("mark") - F.col("timestamp")
     outcomes = [
         F.struct(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import CONVERSION_RATES, FUNNEL_COLUMNS, funnel_sums, in_funnel, is_event, known
-from footfall.functions.times import DAY, HOUR, MINUTE, floor_time, time_slot, utc_day
+from footfall.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_day
 from footfall.operators.keyed import merge_series, newest
 from footfall.operators.ranking import numbered
 from footfall.operators.running import with_previous
@@ -38,11 +38,10 @@ def latest_counts(snapshots: DataFrame) -> DataFrame:
 
 def daily_increase(snapshots: DataFrame) -> DataFrame:
     """Events per UTC day from running counts. A count that falls marks a restart from zero."""
-    counts = snapshots.where(known("count")).select("event", "time_stamp", "count").distinct()
     count = F.col("count").cast("bigint")
     change = F.coalesce(count - F.col("previous.count"), F.lit(0))
     return (
-        with_previous(counts, ["event"], ["time_stamp", "count"], time_slot("time_stamp", HOUR))
+        with_previous(snapshots.where(known("count")), ["event"], ["time_stamp", "count"], block=HOUR)
         .groupBy("event", utc_day("time_stamp").alias("day"))
         .agg(
             F.sum(F.when(change < 0, count).otherwise(change)).alias("increase"),
@@ -78,6 +77,16 @@ def rate_rollups(rates: DataFrame) -> DataFrame:
     )
 
 
+def silences(rates: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
+    """The stretches without any window in the rate view: the shop was idle, or the live job was down."""
+    return (
+        with_previous(rates, [], ["window_start", "window_end"], block=DAY)
+        .select(F.col("previous.window_end").alias("gap_start"), F.col("window_start").alias("gap_end"))
+        .withColumn("seconds", seconds_between("gap_start", "gap_end"))
+        .where(F.col("seconds") > longer_than.total_seconds())
+    )
+
+
 def top_items_panel(top_items: DataFrame, event: str) -> DataFrame:
     """The top items of one event, by rank."""
     return top_items.where(is_event(event)).select("rank", "itemid", "total_count").orderBy("rank")

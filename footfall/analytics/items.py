@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from footfall.functions.funnel import funnel_counts, in_funnel, is_event, known, ratio
 from footfall.functions.times import utc_day
 from footfall.operators.ranking import rank_all, top_per_group
-from footfall.schemas import CART, PURCHASE
+from footfall.operators.running import trailing
+from footfall.operators.skew import lookup
+from footfall.schemas import CART, PURCHASE, VIEW
 from footfall.workspace import materialize
 
 
@@ -75,8 +77,7 @@ def daily_leaders(events: DataFrame, k: int = 10) -> DataFrame:
     leaders = materialize(top_per_group(counts, ["day", "event"], by_popularity(), k))
     returning = materialize(day_before("itemid", "previous_count").join(leaders, leader, "left_semi"))
     standing = (
-        day_before("rival", "rival_count")
-        .join(returning, ["day", "event"])
+        lookup(day_before("rival", "rival_count"), returning, ["day", "event"])
         .where(F.expr("(-rival_count, rival) <= (-previous_count, itemid)"))
         .groupBy(*leader, "previous_count")
         .agg(F.count("*").alias("previous_rank"))
@@ -86,3 +87,25 @@ def daily_leaders(events: DataFrame, k: int = 10) -> DataFrame:
         .fillna(0, "previous_count")
         .select("day", "event", "rank", "itemid", "total_count", "previous_rank", "previous_count")
     )
+
+
+def trending(events: DataFrame, k: int = 10, baseline_days: int = 7, min_visitors: int = 3) -> DataFrame:
+    """Each day's `k` items whose viewers rose most above their `baseline`, the mean of the days before.
+
+    The `surprise` is the rise in standard deviations of a Poisson count, so that a small item can
+    trend as well as a large one. Visitors are counted, not views, so one robot cannot make a trend.
+    """
+    days = (
+        events.where(is_event(VIEW) & known("visitorid", "itemid", "timestamp"))
+        .groupBy(utc_day("timestamp").alias("day"), "itemid")
+        .agg(F.count_distinct("visitorid").alias("visitors"))
+    )
+    visitors, baseline = F.col("visitors"), F.col("baseline")
+    rising = (
+        trailing(days, ["itemid"], F.unix_date("day"), baseline_days, {"recent": (F.sum, visitors)})
+        .withColumn("baseline", (F.col("recent") - visitors) / baseline_days)
+        .where((visitors >= min_visitors) & (visitors > baseline))
+        .withColumn("surprise", (visitors - baseline) / F.sqrt(baseline + 1))
+    )
+    best = top_per_group(rising, ["day"], [F.desc("surprise"), "itemid"], k)
+    return best.select("day", "rank", "itemid", "visitors", "baseline", "surprise")

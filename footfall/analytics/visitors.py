@@ -1,47 +1,16 @@
-"""Visits, profiles, retention and robots.
+"""Profiles, retention and robots.
 
 One visitor, such as a crawler, can hold a large share of all events. So each analysis first
 reduces the events on a finer key, and only those summaries meet per visitor.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import FUNNEL_COLUMNS, conversion_rates, funnel_counts, funnel_sums, is_event, known
-from footfall.functions.times import MINUTE, micros, time_slot, utc_day, utc_week
+from footfall.functions.times import MINUTE, time_slot, utc_day, utc_week
 from footfall.schemas import PURCHASE
 
-SESSION_GAP = timedelta(minutes=30)
-
-
-def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Cut each visitor's events into sessions at pauses longer than `gap`.
-
-    No pause within a time slot of length `gap` can end a session. So sessions are found among
-    the first and last times of the slots, and the events then look up their slot's session.
-    """
-    events = events.where(known("visitorid", "timestamp")).withColumn("slot", time_slot("timestamp", gap))
-    in_order = Window.partitionBy("visitorid").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    slots = (
-        events.groupBy("visitorid", "slot")
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .withColumn("opening", F.when(pause.isNull() | (pause > micros(gap)), F.col("first")))
-        .select("visitorid", "slot", F.max("opening").over(in_order).alias("session_start"))
-    )
-    return (
-        events.join(slots, ["visitorid", "slot"])
-        .groupBy("visitorid", "session_start")
-        .agg(
-            F.max("timestamp").alias("session_end"),
-            F.count("*").alias("n_events"),
-            *funnel_counts(),
-            F.count_distinct("itemid").alias("n_items"),
-        )
-    )
-
 
 def funnel_by_visitor(events: DataFrame) -> DataFrame:
     """Views, cart adds and purchases of each known visitor."""

@@ -1,5 +1,7 @@
 """Decoding and encoding of JSON events. No input, however broken, raises an error."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def whole_number(number: Column) -> Column:
     return F.when((F.abs(number) < LARGEST_EXACT_DOUBLE) & (number == F.rint(number)), number.try_cast("bigint"))
 
 
+def translate(word: Column, meanings: Mapping[str, str]) -> Column:
+    """The meaning of `word`, or null if it has none."""
+    return F.try_element_at(F.create_map(*(F.lit(text) for pair in meanings.items() for text in pair)), word)
+
+
 def encode_event() -> Column:
     """An archive row as a JSON message, with the time in epoch milliseconds.
 

@@ -5,64 +5,38 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.carts import PAIR, traceable
-from footfall.functions.funnel import FUNNEL_COLUMNS, funnel_counts, is_event
-from footfall.functions.times import DAY, HOUR, micros, time_slot
+from footfall.analytics.carts import PAIR, cart_moments
+from footfall.functions.times import DAY, micros
 from footfall.operators.running import running
-from footfall.schemas import CART, PURCHASE
 from footfall.workspace import materialize, measure
 
-# Whose history describes a cart add, and the columns that identify each.
-SCOPES = {"visitor": ("visitorid",), "item": ("itemid",), "pair": PAIR}
 
+def cart_examples(events: DataFrame, horizon: timedelta = DAY) -> DataFrame:
+    """Each distinct cart add with its `features`, and whether it was `bought` within `horizon`.
 
-def labelled_carts(events: DataFrame, horizon: timedelta = DAY) -> DataFrame:
-    """Each distinct cart add, and whether the item was `bought` at that `timestamp` or within `horizon`."""
-    moments = materialize(
-        traceable(events)
-        .where(is_event(CART, PURCHASE))
-        .groupBy(*PAIR, "timestamp")
-        .agg(F.bool_or(is_event(CART)).alias("carted"), F.bool_or(is_event(PURCHASE)).alias("purchased"))
+    The features describe the strictly earlier cart adds and purchases of the visitor and of the
+    item. Views are left out: they are most of the data, and add next to nothing to the prediction.
+    """
+    moments = cart_moments(events)
+    for key in PAIR:
+        earlier = {f"{key}_{action}": (F.sum, F.col(action).cast("bigint")) for action in ("carted", "purchased")}
+        moments = running(materialize(moments), [key], "timestamp", earlier)
+    wait = F.unix_micros("next_purchase") - F.unix_micros("timestamp")
+    return moments.where("carted").select(
+        *PAIR,
+        F.col("timestamp").alias("carted_at"),
+        F.coalesce(wait <= micros(horizon), F.lit(False)).alias("bought"),
+        F.concat(*map(_track_record, PAIR)).alias("features"),
     )
-    now = F.unix_micros("timestamp")
-    next_purchase = {"next_purchase": (F.min, F.when(F.col("purchased"), now))}
-    backwards = running(moments, PAIR, [F.desc("timestamp")], -time_slot("timestamp", HOUR), next_purchase, True)
-    bought = F.coalesce(F.col("next_purchase") - now <= micros(horizon), F.lit(False))
-    return backwards.where("carted").select(*PAIR, "timestamp", bought.alias("bought"))
-
 
-def histories(events: DataFrame) -> DataFrame:
-    """Per `scope` and moment of a cart add, `traits` of that visitor's, item's or pair's strictly earlier events."""
 
-    def scope_key(scope: str):
-        ids = (F.when(F.lit(column in SCOPES[scope]), F.col(column)).alias(column) for column in PAIR)
-        return F.struct(F.lit(scope).alias("scope"), *ids)
-
-    moments = (
-        traceable(events)
-        .select(F.inline(F.array(*map(scope_key, SCOPES))), "event", "timestamp")
-        # An item's views are most of the data, and say little about its carts.
-        .where((F.col("scope") != "item") | is_event(CART, PURCHASE))
-        .groupBy("scope", *PAIR, "timestamp")
-        .agg(*funnel_counts())
-    )
-    earlier = {f"earlier_{column}": (F.sum, F.col(column)) for column in FUNNEL_COLUMNS}
-    views, carts, purchases = (F.coalesce(name, F.lit(0)) for name in earlier)
-    traits = F.array(
-        F.log1p(views),
-        F.log1p(carts),
-        F.log1p(purchases),
-        (views == 0).cast("double"),
-        (purchases + 1) / (F.greatest(carts, purchases) + 2),
-    )
-    return (
-        running(moments, ["scope", *PAIR], ["timestamp"], time_slot("timestamp", HOUR), earlier)
-        .where(F.col("addtocart") > 0)
-        .select("scope", *PAIR, "timestamp", traits.alias("traits"))
-    )
+def _track_record(key: str) -> Column:
+    """How much was carted and bought before, and the smoothed share of carts that were bought."""
+    carts, purchases = F.coalesce(f"{key}_carted", F.lit(0)), F.coalesce(f"{key}_purchased", F.lit(0))
+    return F.array(F.log1p(carts), F.log1p(purchases), (purchases + 1) / (F.greatest(carts, purchases) + 2))
 
 
 def purchase_chances(events: DataFrame, score_from: datetime, horizon: timedelta = DAY) -> DataFrame:
@@ -71,27 +45,23 @@ def purchase_chances(events: DataFrame, score_from: datetime, horizon: timedelta
     A logistic regression is trained on the cart adds whose outcome was known by then, so on
     those more than `horizon` earlier.
     """
-    history = materialize(histories(events))
-    examples = labelled_carts(events, horizon)
-    for scope, key in SCOPES.items():
-        traits = history.where(F.col("scope") == scope).select(*key, "timestamp", F.col("traits").alias(scope))
-        examples = examples.join(traits, [*key, "timestamp"])
-
-    in_training = F.col("timestamp") < score_from - horizon
-    examples = materialize(examples).withColumn("features", array_to_vector(F.concat(*SCOPES)))
-    counts = measure(examples.where(in_training), carts=F.count("*"), bought=F.count_if("bought"))
-    scored = examples.where(F.col("timestamp") >= score_from)
+    examples = materialize(cart_examples(events, horizon)).withColumn("features", array_to_vector("features"))
+    training = examples.where(F.col("carted_at") < score_from - horizon).withColumn("label", _label())
+    scored = examples.where(F.col("carted_at") >= score_from)
+    counts = measure(training, carts=F.count("*"), bought=F.count_if("bought"))
     if 0 < counts["bought"] < counts["carts"]:
-        training = examples.where(in_training).withColumn("label", F.col("bought").cast("double"))
         scored = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training).transform(scored)
         probability = vector_to_array("probability")[1]
     else:
         # Without examples of both outcomes, only a smoothed base rate can be learned.
         probability = F.lit((counts["bought"] + 1) / (counts["carts"] + 2))
-    return scored.select(*PAIR, F.col("timestamp").alias("carted_at"), "bought", probability.alias("probability"))
+    return scored.select(*PAIR, "carted_at", "bought", probability.alias("probability"))
 
 
 def area_under_roc(scored: DataFrame) -> float:
     """How well `purchase_chances` tells the outcomes apart: 0.5 is guessing, 1 is perfect."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return evaluator.evaluate(scored.select("probability", F.col("bought").cast("double").alias("label")))
+    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored.withColumn("label", _label()))
+
+
+def _label() -> Column:
+    return F.col("bought").cast("double")

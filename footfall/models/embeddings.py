@@ -1,52 +1,63 @@
 """Item vectors from browsing order, by random projection (Chen et al., "FastRP", 2019).
 
-Each item starts as a pseudo-random vector and is repeatedly blended with the items viewed next
+Each item starts as a pseudo-random vector and is repeatedly averaged with the items viewed next
 to it. The result is a projection of where short walks from the item lead, so items with the same
 surroundings point the same way. Unlike Word2Vec, no machine ever holds all the vectors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.browsing import item_views, moves, undirected
-from footfall.operators.graph import random_walk
+from footfall.analytics.browsing import item_views
+from footfall.operators.running import with_previous
+from footfall.operators.skew import lookup
 from footfall.workspace import materialize, measure
 
-# The part of its own vector that an item keeps in each pass.
-KEPT_SHARE = 0.3
-# A trace of the starting vector, which gives a direction even to an item without neighbours.
+# A trace of the starting vector, which gives a direction even to an item that equals the mean.
 IDENTITY_SHARE = 1e-6
 
 
-def item_vectors(events: DataFrame, size: int = 32, min_views: int = 5, passes: int = 4) -> DataFrame:
-    """A `vector` of length 1 for each item with at least `min_views` views. Rarer items serve as context."""
-    views = materialize(item_views(events))
-    axes = [f"x{index}" for index in range(size)]
-
-    def start(axis: str) -> str:
-        return f"(xxhash64('{axis}', node) / pow(2, 63))"
+def item_vectors(events: DataFrame, size: int = 32, min_views: int = 5, passes: int = 3) -> DataFrame:
+    """A `vector` of length 1 for each item with at least `min_views` views. Rarer items serve as context.
 
-    # Values are scaled by the node's weight. The edges are symmetric, so sending them along the
-    # walk then equals averaging over the neighbours.
-    with random_walk(undirected(moves(views))) as walk:
-        values = walk.nodes.selectExpr("node", "shards", *(f"weight * {start(axis)} AS {axis}" for axis in axes))
-        share = f"IF(stays, {KEPT_SHARE}D, {1 - KEPT_SHARE}D * chance)"
-        blended = [F.expr(f"sum({axis} * share) AS {axis}") for axis in axes]
-        for _ in range(passes):
-            values = walk.send(values).withColumn("share", F.expr(share)).groupBy("node", "shards").agg(*blended)
-        values = materialize(values.join(walk.nodes.select("node", "weight"), "node"))
+    Each axis is a column of its own until the end, so a pass is a join and a plain hash aggregate.
+    """
+    contexts = materialize(_contexts(events))
+    axes = [f"x{index}" for index in range(size)]
+    vectors = _averaged(contexts.selectExpr("*", *(f"{_start(axis, 'context')} AS {axis}" for axis in axes)), axes)
+    for _ in range(passes - 1):
+        by_context = vectors.select(F.col("itemid").alias("context"), *axes)
+        vectors = _averaged(lookup(contexts, by_context, ["context"]), axes)
 
     # All vectors drift towards their common mean, which says nothing about any item.
-    sums = measure(values, **{axis: F.sum(axis) for axis in axes})
-    means = {axis: (sums[axis] or 0.0) / (walk.total_weight or 1) for axis in axes}
-    centred = (f"coalesce({axis} / weight - ({means[axis]}D), 0) + {IDENTITY_SHARE}D * {start(axis)}" for axis in axes)
+    mean = measure(vectors, **{axis: F.expr(f"sum(n_views * {axis}) / sum(n_views)") for axis in axes})
+    centred = (f"{axis} - ({mean[axis] or 0}D) + {IDENTITY_SHARE}D * {_start(axis, 'itemid')}" for axis in axes)
     length = F.sqrt(F.aggregate("direction", F.lit(0.0), lambda total, x: total + x * x))
     return (
-        views.groupBy(F.col("itemid").alias("node"))
-        .agg(F.count("*").alias("n_views"))
-        .where(F.col("n_views") >= min_views)
-        .join(values, "node", "left")
-        .select(F.col("node").alias("itemid"), "n_views", F.array(*map(F.expr, centred)).alias("direction"))
+        vectors.where(F.col("n_views") >= min_views)
+        .select("itemid", "n_views", F.array(*map(F.expr, centred)).alias("direction"))
         .withColumn("length", length)
         .select("itemid", "n_views", F.transform("direction", lambda x: x / F.col("length")).alias("vector"))
     )
+
+
+def _contexts(events: DataFrame) -> DataFrame:
+    """The `weight` of each `context` item for an `itemid`: the moves between them, or for itself its views."""
+    views = with_previous(item_views(events), ["visitorid"], ["timestamp", "itemid"])
+    item = F.col("itemid")
+    before = F.nullif(F.col("previous.itemid"), item)
+    pairs = F.stack(F.lit(3), item, item, item, before, before, item).alias("itemid", "context")
+    return views.select(pairs).dropna().groupBy("itemid", "context").agg(F.count("*").alias("weight"))
+
+
+def _start(axis: str, item: str) -> str:
+    """SQL for a number between -1 and 1 that depends on nothing but the axis and the item."""
+    return f"(xxhash64('{axis}', {item}) / pow(2, 63))"
+
+
+def _averaged(contexts: DataFrame, axes: Sequence[str]) -> DataFrame:
+    n_views = F.max(F.when(F.col("context") == F.col("itemid"), F.col("weight")))
+    means = (F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes)
+    return materialize(contexts.groupBy("itemid").agg(n_views.alias("n_views"), *means))

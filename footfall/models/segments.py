@@ -1,6 +1,9 @@
 """Cluster visitors by how much they view, cart and buy."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ def segment_visitors(events: DataFrame, k: int = 5, starts: int = 3) -> DataFram
 
     Most visitors have the same few counts, so the model is fitted on the distinct points, each
     weighted by its visitors. That is the same objective at a fraction of the cost. The best of
-    `starts` fits is kept, as one can end in a poor local optimum.
+    `starts` concurrent fits is kept, as one can end in a poor local optimum.
     """
     features = array_to_vector(F.array(*map(F.log1p, FUNNEL_COLUMNS)))
     visitors = materialize(funnel_by_visitor(events))
@@ -23,7 +26,11 @@ def segment_visitors(events: DataFrame, k: int = 5, starts: int = 3) -> DataFram
     if points.count() < 2:
         return visitors.withColumn("segment", F.lit(0))
 
-    points = points.withColumn("features", features)
-    fits = (KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="segment") for seed in range(starts))
-    best = min((kmeans.fit(points) for kmeans in fits), key=lambda model: model.summary.trainingCost)
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
+        return kmeans.fit(points.withColumn("features", features))
+
+    with ThreadPoolExecutor(starts) as pool:
+        fits = [pool.submit(inheritable_thread_target(events.sparkSession)(fit), seed) for seed in range(starts)]
+    best = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
     return best.transform(visitors.withColumn("features", features)).drop("features")

@@ -1,121 +1,97 @@
 """Graph algorithms as repeated joins. Progress is stored in the shared folder as they go."""
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.keyed import lookup
-from footfall.operators.tiles import tile_count
+from footfall.operators.skew import lookup, tile_count
 from footfall.session import shuffle_partitions
-from footfall.workspace import materialize, measure
+from footfall.workspace import cached, materialize, measure
 
 HUB_DEGREE = 200_000
-STEPS_PER_CHECK = 8
+PASSES_PER_CHECK = 6
 
 
-@dataclass(frozen=True)
-class Walk:
-    """The steps of a random walk on a weighted graph, laid out to be joined many times.
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
+    """The PageRank `score` of each `node` of the edges (`node`, `target`, `weight`).
 
-    `nodes` has `node`, `weight` (of the edges that leave it) and `shards`. `steps` has `node`,
-    `shard`, `target`, `target_shards`, `chance` and `stays`. Besides its edges, every node has
-    one step with `stays` set and chance 0, which carries its own values into the next pass.
-    """
-
-    nodes: DataFrame
-    steps: DataFrame
-    n_nodes: int
-    total_weight: float
-    has_hubs: bool
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Move the rows of `values`, keyed by `node` and `shards`, along every step.
-
-        In the result, `node` and `shards` are the target's; `chance` and `stays` are the step's.
-        """
-        keys = ["node"]
-        if self.has_hubs:
-            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            keys.append("shard")
-        moved = self.steps.join(values.hint("merge"), keys).drop("node", "shard", "shards")
-        return moved.withColumnsRenamed({"target": "node", "target_shards": "shards"})
-
-
-@contextmanager
-def random_walk(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> Iterator[Walk]:
-    """Prepare edges (`node`, `target`, `weight`) for walking; they stay cached within the block.
+    Solves mass = 1 + damping * (mass moved one step), which scaled to sum 1 is PageRank with
+    uniform jumps from dead ends. The edges are shuffled and sorted once, so a pass moves only
+    masses. The edges of a node with more than `hub_degree` of them are split into shards.
 
-    They are shuffled and sorted once, so that a pass moves only the values of the nodes. The
-    edges of a node with more than `hub_degree` of them are split into shards of about that size.
+    Each score should end within the relative `tolerance` of its limit. Changes travel as walkers
+    do: if the last pass changed no mass by more than a share e, a node's remaining error is at
+    most e times the mean `age` of its walkers, their steps since the last jump.
     """
     edges = materialize(edges)
-    ends = edges.select("node", "weight").unionByName(edges.select(F.col("target").alias("node")), True)
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
-            tile_count(F.count("weight") + 1, hub_degree).alias("shards"),
-        )
-    )
-    totals = measure(
-        nodes,
-        n_nodes=F.count("*"),
-        total_weight=F.coalesce(F.sum("weight"), F.lit(0)),
-        has_hubs=F.count_if(F.col("shards") > 1) > 0,
-    )
-    moves = (
-        edges.join(nodes.withColumnRenamed("weight", "leaving"), "node")
-        .join(nodes.select(F.col("node").alias("target"), F.col("shards").alias("target_shards")), "target")
-        .select(
-            "node",
-            F.pmod(F.hash("target"), F.col("shards")).alias("shard"),
-            "target",
-            "target_shards",
-            (F.col("weight") / F.col("leaving")).alias("chance"),
-            F.lit(False).alias("stays"),
-        )
-    )
-    keys = ["node", "shard"] if totals["has_hubs"] else ["node"]
-    steps = (
-        moves.union(nodes.select("node", F.lit(0), "node", "shards", F.lit(0.0), F.lit(True)))
-        .repartition(shuffle_partitions(edges.sparkSession), *keys)
-        .sortWithinPartitions(*keys)
-        .persist()
+    nodes = materialize(_numbered_nodes(edges, hub_degree))
+    graph = measure(nodes, mean_weight=F.avg("weight"), has_hubs=F.max("shards") > 1)
+    keys = ["id", "shard"] if graph["has_hubs"] else ["id"]
+    steps = _steps(edges, nodes).repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(*keys)
+
+    # Walkers leave a node about as often as they reach it, so its weight is a good first guess.
+    mean_age = damping / (1 - damping)
+    guess = 1 + mean_age * F.col("weight") / graph["mean_weight"]
+    masses = nodes.select("id", "shards", guess.alias("mass"), F.lit(mean_age).alias("age"))
+    change = F.abs(1 - F.col("before") / F.col("mass"))
+    with cached(steps):
+        while True:
+            for _ in range(PASSES_PER_CHECK):
+                masses = _move_masses(masses, steps, keys, damping)
+            masses = materialize(masses)
+            state = measure(masses, error=F.max(change) * F.max("age"), mass=F.sum("mass"))
+            if (state["error"] or 0) <= tolerance:
+                return nodes.join(masses, "id").select("node", (F.col("mass") / state["mass"]).alias("score"))
+
+
+def _numbered_nodes(edges: DataFrame, hub_degree: int) -> DataFrame:
+    """Each `node` with a numeric `id`, the `weight` of the edges that leave it, and their `shards`."""
+    targets = edges.select(F.col("target").alias("node"), F.lit(0).alias("weight"))
+    degree = F.count_if(F.col("weight") > 0)
+    return (
+        edges.select("node", "weight")
+        .union(targets)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("weight"), tile_count(degree + 1, hub_degree).alias("shards"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    try:
-        steps.count()
-        yield Walk(nodes, steps, **totals)
-    finally:
-        steps.unpersist()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """The PageRank `score` of each `node`, each within the relative `tolerance` of its limit.
+def _steps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `chance` of each step from an `id` to a `target_id`.
 
-    Solves mass = 1 + damping * (mass moved one step), which scaled to sum 1 is PageRank with
-    uniform jumps from dead ends. If the last pass changed every node by at most
-    e * (1 + mass / horizon), all later passes together change it by at most 2 * e * mass, as
-    `horizon` passes damp any change to nothing. Scaling can double that, hence the factor 4.
+    Every node also has a step to itself with chance 0, which keeps it in the next pass.
     """
-    with random_walk(edges, hub_degree) as walk:
-        horizon = 1 + math.log((1 - damping) ** 2 / max(walk.n_nodes, 1), damping)
-        # Walkers leave a node about as often as they reach it, so its weight is a good first guess.
-        moving_mass = walk.n_nodes * damping / (1 - damping) / (walk.total_weight or 1)
-        masses = walk.nodes.select("node", "shards", (1 + F.col("weight") * moving_mass).alias("mass"))
-        arrived = (1 + damping * F.sum(F.col("mass") * F.col("chance"))).alias("mass")
-        before = F.sum(F.when(F.col("stays"), F.col("mass"))).alias("before")
-        change = F.max(F.abs(F.col("mass") - F.col("before")) / (1 + F.col("mass") / horizon))
-        while True:
-            for _ in range(STEPS_PER_CHECK):
-                masses = walk.send(masses).groupBy("node", "shards").agg(arrived, before)
-            masses = materialize(masses)
-            totals = measure(masses, change=change, mass=F.sum("mass"))
-            if 4 * (totals["change"] or 0) <= tolerance:
-                return masses.select("node", (F.col("mass") / (totals["mass"] or 1)).alias("score"))
+    sources = nodes.withColumnRenamed("weight", "leaving")
+    targets = nodes.select("node", "id", "shards").toDF("target", "target_id", "target_shards")
+    moves = lookup(lookup(edges, sources, ["node"]), targets, ["target"]).select(
+        "id",
+        F.pmod(F.hash("target_id"), F.col("shards")).alias("shard"),
+        "target_id",
+        "target_shards",
+        (F.col("weight") / F.col("leaving")).alias("chance"),
+    )
+    return moves.union(nodes.select("id", F.lit(0), "id", "shards", F.lit(0.0)))
+
+
+def _move_masses(masses: DataFrame, steps: DataFrame, keys: list[str], damping: float) -> DataFrame:
+    """One pass: each node's new `mass` and `age`, and its mass `before`."""
+    if "shard" in keys:
+        masses = masses.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    arriving = F.col("mass") * F.col("chance") * damping
+    return (
+        steps.join(masses.hint("merge"), keys)
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(
+            F.max("target_shards").alias("shards"),
+            (1 + F.sum(arriving)).alias("mass"),
+            (F.sum(arriving * (F.col("age") + 1)) / (1 + F.sum(arriving))).alias("age"),
+            F.max(F.when(F.col("chance") == 0, F.col("mass"))).alias("before"),
+        )
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -128,11 +104,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     links = materialize(links.select("a", "b"))
     for seed in count():
-        neighbours = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        least = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab"))
-        names = materialize(neighbours.groupBy("node").agg(F.min(least)["name"].alias("name")))
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), _least_hashed_end(seed).alias("least"))
+        names = materialize(ends.groupBy("node").agg(F.min("least")["name"].alias("name")))
         renamings.append(names)
-        renamed = links.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
+        renamed = lookup(lookup(links, names.toDF("a", "name_a"), ["a"]), names.toDF("b", "name_b"), ["b"])
         links = materialize(
             renamed.where(F.col("name_a") != F.col("name_b"))
             .select(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b"))
@@ -143,8 +118,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     final = renamings.pop()
     for names in reversed(renamings):
-        later = names.join(final.toDF("name", "final_name"), "name", "left")
+        later = lookup(names, final.toDF("name", "final_name"), ["name"], "left")
         final = later.select("node", F.coalesce("final_name", "name").alias("name"))
     final = materialize(final)
     components = final.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(final, components, ["name"]).drop("name")
+
+
+def _least_hashed_end(seed: int) -> Column:
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in ("a", "b"))
+    return F.least(*hashed)

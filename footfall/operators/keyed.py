@@ -21,16 +21,6 @@ def newest(rows: DataFrame, column: str) -> datetime | None:
     return None if greatest is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=greatest)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a per-key `table`.
-
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle,
-    which an aggregate on the join key does not. Rebalancing the table restores that shape. It
-    also measures the table, so that it is broadcast if, and only if, it turns out small.
-    """
-    return rows.join(table.hint("rebalance"), list(keys), how)
-
-
 def merge_series(series: Sequence[DataFrame], key: str) -> DataFrame:
     """Put series side by side: one row per key at which any has a point, null where one has none."""
     return reduce(lambda merged, other: merged.join(other, key, "full"), series)

@@ -16,9 +16,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.keyed import lookup
 from footfall.operators.ranking import top_per_group
-from footfall.operators.tiles import TILE, tile_count, tiled_join
+from footfall.operators.skew import TILE, lookup, tile_count, tiled_join
 from footfall.workspace import materialize, measure
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.keyed import lookup
+from footfall.operators.skew import lookup
 from footfall.session import shuffle_partitions
 from footfall.workspace import materialize
 
@@ -41,7 +41,7 @@ def _support_for(count: int, total: int) -> float:
 
 
 def _frequent_items(contents: DataFrame, min_count: int) -> DataFrame:
-    return contents.groupBy("itemid").count().where(F.col("count") >= min_count)
+    return materialize(contents.groupBy("itemid").count().where(F.col("count") >= min_count))
 
 
 def mine_patterns(contents: DataFrame, min_support: float, min_confidence: float) -> Patterns:
@@ -98,8 +98,9 @@ def match_rules(contents: DataFrame, rules: DataFrame) -> DataFrame:
     Gives `visitorid`, the rule's columns, and `has_consequent`. Baskets are cut down to the items
     that occur in rules, and meet a rule only if they hold the first item of its antecedent.
     """
-    rule_items = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("itemid")).distinct()
-    baskets = lookup(contents, rule_items, ["itemid"]).groupBy("visitorid").agg(F.collect_list("itemid").alias("items"))
+    rule_items = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("itemid"))
+    relevant = lookup(contents, rule_items.distinct(), ["itemid"])
+    baskets = relevant.groupBy("visitorid").agg(F.collect_list("itemid").alias("items"))
     anchored_baskets = baskets.withColumn("anchor", F.explode("items"))
     anchored_rules = rules.withColumn("anchor", F.col("antecedent")[0])
     return (

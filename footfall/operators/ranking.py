@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.running import running
+from footfall.operators.skew import lookup
 from footfall.workspace import materialize
 
 
@@ -21,11 +21,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number all rows of each group from 1, in a new bigint column `rank`.
 
-    A range shuffle cuts the groups into even slices, which are numbered side by side. The slices
-    are stored first, since a second evaluation would sample other boundaries.
+    A range shuffle cuts the groups into even slices, which are numbered side by side and then
+    shifted by the sizes of the slices before them. The slices are stored first, since a second
+    evaluation would choose other boundaries.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    return running(sliced, keys, order, F.col("_slice"), {"rank": (F.sum, F.lit(1))}, inclusive=True).drop("_slice")
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_number": F.monotonically_increasing_id()})
+    )
+    last_rank = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_size"), F.max("_number").alias("_last_number"))
+        .select(*keys, "_slice", (last_rank - F.col("_last_number")).alias("_shift"))
+    )
+    shifted = lookup(sliced, materialize(shifts), [*keys, "_slice"])
+    return shifted.select(*rows.columns, (F.col("_number") + F.col("_shift")).alias("rank"))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

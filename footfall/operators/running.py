@@ -1,62 +1,99 @@
-"""Running and trailing aggregates that never sort a whole key in one task."""
+"""Window functions along each key's time line that never sort a hot key in one task.
 
-from collections.abc import Callable, Sequence
+An ordinary key is one window partition. A hot key is cut into blocks of time, and each block is
+headed by one row that carries what it needs from the blocks before it. Only those rows, one per
+block, are ever brought together for a key. The input is scanned more than once, so it should be
+a stored table.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-Fold = tuple[Callable[[str], Column], Column]
+from footfall.functions.times import time_slot
+from footfall.operators.skew import is_hot
+
+BLOCK = timedelta(minutes=10)
+
+# New columns by name, each with its aggregate function and that function's input.
+Folds = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    folds: dict[str, Fold],
+    time: str,
+    folds: Folds,
+    *,
     inclusive: bool = False,
+    backwards: bool = False,
+    block: timedelta = BLOCK,
 ) -> DataFrame:
-    """Add columns that aggregate the earlier rows of each key; null where there are none.
-
-    `folds` maps each new column to an aggregate and its input. The aggregate must be able to
-    combine its own results, as `sum`, `min` and `max` are. With `inclusive`, a row counts itself.
+    """Add columns that aggregate the key's rows with an earlier `time`; null where there are none.
 
-    `block` cuts a key's rows into stretches, such as hours, and must never fall along `order`.
-    Each block is scanned on its own, headed by one row that carries the total of all earlier
-    blocks. Only those totals, one per block, are ever brought together for a key.
+    With `inclusive`, rows of the same instant count too. With `backwards`, the later rows count
+    in place of the earlier ones. Rows without a time are left out. Each aggregate must be able
+    to combine its own results, as `sum`, `min` and `max` are.
     """
-    rows = rows.withColumns({"_block": block, **{name: value for name, (_, value) in folds.items()}})
 
-    def folded(window) -> dict[str, Column]:
+    def folded(window: WindowSpec) -> dict[str, Column]:
         return {name: aggregate(name).over(window) for name, (aggregate, _) in folds.items()}
 
-    blocks = Window.partitionBy(*keys).orderBy("_block")
+    direction = -1 if backwards else 1
+    hot = is_hot(rows, keys)
+    rows = rows.where(F.isnotnull(time)).withColumns(
+        {
+            "_step": direction * F.unix_micros(time),
+            "_block": F.when(hot, direction * time_slot(time, block)),
+            **{name: value for name, (_, value) in folds.items()},
+        }
+    )
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*keys, "_block")
+        rows.where(hot)
+        .groupBy(*keys, "_block")
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in folds.items()))
-        .withColumns(folded(blocks.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_carried", F.row_number().over(blocks) > 1)
-        .where("_carried")
-    )
-    within_block = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.asc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        .withColumns(folded(earlier_blocks))
     )
+    # A carried row has no step, and so sorts ahead of its block.
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_step")
     return (
         rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns(folded(within_block))
-        .where(F.isnull("_carried"))
-        .drop("_block", "_carried")
+        .withColumns(folded(in_block.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)))
+        .where(F.isnotnull("_step"))
+        .drop("_step", "_block")
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
-    """Add `previous`, a struct of the `order` columns of the key's preceding row: a skew-proof `lag`."""
-    return running(rows, keys, order, block, {"previous": (F.max, F.struct(*order))})
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: timedelta = BLOCK) -> DataFrame:
+    """The distinct values of `keys` and `order`, each with `previous`: the `order` columns of the row before.
+
+    The first `order` column is the time, and must not be null.
+    """
+    rows, current = rows.select(*keys, *order), F.struct(*order)
+    hot = is_hot(rows, keys)
+    # Copies of a row would share a block, so a hot key sheds them first.
+    blocks = rows.where(hot).distinct().withColumn("_block", time_slot(order[0], block))
+    next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block"))
+    carried = (
+        blocks.groupBy(*keys, "_block")
+        .agg(F.max(current).alias("last"))
+        .select(*keys, "last.*", next_block.alias("_block"), F.lit(True).alias("_carried"))
+        .where(F.isnotnull("_block"))
+    )
+    return (
+        rows.where(~hot)
+        .unionByName(blocks, allowMissingColumns=True)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("previous", F.lag(current).over(Window.partitionBy(*keys, "_block").orderBy(*order)))
+        .where(F.isnull("_carried") & ~F.col("previous").eqNullSafe(current))
+        .drop("_block", "_carried")
+    )
 
 
-def trailing(series: DataFrame, keys: Sequence[str], step: Column, reach: int, folds: dict[str, Fold]) -> DataFrame:
+def trailing(series: DataFrame, keys: Sequence[str], step: Column, reach: int, folds: Folds) -> DataFrame:
     """Add columns that aggregate each row with those up to `reach` steps before it.
 
     `step` numbers the periods of the series, and may have gaps. The series is cut into blocks,

@@ -11,22 +11,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.keyed import lookup
-from footfall.operators.tiles import tile_count, tiled_join
+from footfall.operators.skew import lookup, tile_count, tiled_join
 from footfall.workspace import materialize
 
 
-def similar_pairs(contents: DataFrame, min_jaccard: float) -> DataFrame:
+def similar_pairs(contents: DataFrame, min_jaccard: float, min_audience: int = 1) -> DataFrame:
     """All pairs `item_a` < `item_b` whose visitors have a `jaccard` of at least `min_jaccard`.
 
-    `contents` holds distinct (`visitorid`, `itemid`) rows and should be a stored table.
+    `contents` holds distinct (`visitorid`, `itemid`) rows and should be a stored table. Items
+    with fewer than `min_audience` visitors are not compared.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    threshold = Fraction(str(min_jaccard))
+    threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
     pair = ["small", "large", "small_size", "large_size"]
     common = (
-        materialize(_candidates(_placed(contents), threshold).select(*pair))
+        materialize(_candidates(_placed(contents, min_audience), threshold).select(*pair))
         .join(contents.select(F.col("itemid").alias("small"), "visitorid"), "small")
         .join(contents.select(F.col("itemid").alias("large"), "visitorid"), ["large", "visitorid"], "left_semi")
         .groupBy(*pair)
@@ -42,17 +42,16 @@ def similar_pairs(contents: DataFrame, min_jaccard: float) -> DataFrame:
 
 def _share_of(total: Column, share: Fraction) -> Column:
     """`share` of `total`, rounded up, in exact arithmetic."""
-    scaled = total.cast("decimal(19)") * share.numerator
-    return F.call_function("div", scaled + (share.denominator - 1), F.lit(share.denominator))
+    return F.call_function("div", total * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
-def _placed(contents: DataFrame) -> DataFrame:
+def _placed(contents: DataFrame, min_audience: int) -> DataFrame:
     """Add the visitor's `activity`, the audience's `size`, and its `tail`: members at least as active.
 
     Tails come from a histogram of activity per item, so a large audience is never sorted.
     """
     activity = contents.groupBy("visitorid").agg(F.count("*").alias("activity"))
-    rated = lookup(contents, activity, ["visitorid"])
+    rated = lookup(contents, materialize(activity), ["visitorid"])
     per_item = Window.partitionBy("itemid")
     tails = (
         rated.groupBy("itemid", "activity")
@@ -64,7 +63,9 @@ def _placed(contents: DataFrame) -> DataFrame:
             F.sum("count").over(per_item).alias("size"),
         )
     )
-    return materialize(lookup(rated.where(F.col("activity") > 1), tails, ["itemid", "activity"]))
+    can_meet = F.col("activity") > 1
+    compared = tails.where(can_meet & (F.col("size") >= min_audience))
+    return materialize(lookup(rated.where(can_meet), compared, ["itemid", "activity"]))
 
 
 def _candidates(placed: DataFrame, threshold: Fraction) -> DataFrame:

@@ -35,7 +35,7 @@ CONTROL_COLUMNS = {
 
 
 def batch_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all five batch views, and report the row count and a control total of each."""
+    """Rewrite the five batch views in one go; a row count and control total per view prove what was stored."""
     store = new_views(spark)
     refresh_batch_views(raw_events(spark, data_dir), store)
     totals = (
@@ -50,66 +50,71 @@ def batch_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ten_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the ten most frequent items of each event."""
+    """Store each event's ten leading items, which the dashboard shows as its best-seller lists."""
     return published(TOP_ITEMS, items.top_items(items.item_counts(raw_events(spark, data_dir))))
 
 
 def top_abandoned_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the ten items most often left in the cart."""
+    """Store the ten items whose carts are least often bought, as a hint at price or stock trouble."""
     return published(TOP_ABANDONED, items.most_abandoned(raw_events(spark, data_dir)))
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the funnel totals and conversion rates."""
+    """Store one row that tells how many views become cart adds, and how many of those become sales."""
     return published(CONVERSION, traffic.conversion(raw_events(spark, data_dir)))
 
 
 def event_counts_30s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load event counts per 30-second window into their keyed view."""
+    """Upsert the archive's traffic in half-minute steps, so that history can be charted without a scan."""
     store = new_views(spark)
     load_window_counts(raw_events(spark, data_dir), store)
     return store.read(WINDOW_COUNTS)
 
 
 def sql_top_viewed(spark: SparkSession, data_dir: str, question: str = MOST_VIEWED_QUESTION) -> DataFrame:
-    """Answer SQL over the archive; by default, which ten items are viewed most."""
+    """Put a SQL `question` to the archive, there called `batch_view`; by default, its ten most viewed items."""
     return ask(raw_events(spark, data_dir), question)
 
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count archived rows per event value."""
+    """Tally the archive by event name, which reveals misspelt and unknown names that no funnel counts."""
     return traffic.counts_by_event(raw_events(spark, data_dir))
 
 
 def item_event_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole catalogue for each event."""
+    """Give every item its place in each event's ranking, for work on the long tail."""
     return items.ranked_items(items.item_counts(raw_events(spark, data_dir)))
 
 
 def item_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give cart adds, purchases and abandonment for every item."""
+    """Set each item's purchases against its cart adds; the full table behind the abandonment chart."""
     return items.abandonment(raw_events(spark, data_dir))
 
 
 def daily_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's top ten items, and where they stood the day before."""
+    """Draw up daily charts of the ten leading items, with yesterday's place to show climbers and newcomers."""
     return items.daily_leaders(raw_events(spark, data_dir))
 
 
+def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick out each day's items with far more viewers than in the week before, to feature or restock them."""
+    return items.trending(raw_events(spark, data_dir))
+
+
 def daily_conversion_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the funnel and its rates for every day, with a trailing week."""
+    """Track the funnel day by day, beside a seven-day rate that evens out the weekdays."""
     return traffic.daily_conversion(raw_events(spark, data_dir))
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the minutes in which an event jumps far above the hour before."""
+    """Flag minutes with five times the traffic of the preceding hour: a sale, a robot or a tracker fault."""
     return traffic.spikes(raw_events(spark, data_dir))
 
 
 def incremental_item_counts(
     spark: SparkSession, data_dir: str, load_ends: Sequence[datetime] = (HOLDOUT_START, LAST_WEEK_START)
 ) -> DataFrame:
-    """Build per-item totals load by load. The last load takes all the rest, untimed rows included."""
+    """Grow stored item totals one load at a time. The last load takes all the rest, untimed rows included."""
     store, rest, time = new_views(spark), raw_events(spark, data_dir), F.col("timestamp")
     for load, end in enumerate(load_ends, start=1):
         apply_load(rest.where(time < end), load, store)

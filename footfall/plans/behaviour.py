@@ -2,40 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import carts, visitors
+from footfall.analytics import carts, visitors, visits
 from footfall.sources.tables import raw_events
 
 
 def item_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per item the visitors who viewed, then carted, then bought it."""
+    """Follow visitors through view, cart and purchase of one item, so that no rate can exceed 100%."""
     return carts.ordered_funnel(raw_events(spark, data_dir))
 
 
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who left which item in the cart."""
+    """Find the carts that still wait for a purchase: the mailing list for a reminder."""
     return carts.unbought_carts(raw_events(spark, data_dir))
 
 
 def purchase_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each purchase back to its cart add and first view."""
+    """Show for each purchase when the buyer first looked, how often, and how long the cart stood."""
     return carts.lead_times(raw_events(spark, data_dir))
 
 
+def cart_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart how quickly carts turn into purchases, hour by hour, to choose when a reminder is worth sending."""
+    return carts.cart_survival(raw_events(spark, data_dir))
+
+
+def item_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name what an item's viewers bought in its place, to offer alternatives and to see where sales go."""
+    return carts.bought_instead(raw_events(spark, data_dir))
+
+
+def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which items people buy again, and after how many days, to time replenishment offers."""
+    return carts.repurchases(raw_events(spark, data_dir))
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each visitor's events into visits."""
-    return visitors.sessions(raw_events(spark, data_dir))
+    """Group the archive into visits, ended by half an hour of silence, and count what happened in each."""
+    return visits.sessions(raw_events(spark, data_dir))
+
+
+def landing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each item as a way into the shop: the visits that start there, and how they end."""
+    return visits.landings(raw_events(spark, data_dir))
 
 
 def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each visitor's recency, activity, orders and favourite item."""
+    """Build one row per visitor for customer work: when seen, how active, what ordered, what liked most."""
     return visitors.profiles(raw_events(spark, data_dir))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of new visitors."""
+    """Tabulate what becomes of each week's newcomers in the weeks after, as a measure of loyalty."""
     return visitors.retention(raw_events(spark, data_dir))
 
 
 def conversion_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the funnel for robots and for people."""
+    """Split the funnel by people, robots and unknown visitors, since crawlers drag the shop's rate down."""
     return visitors.conversion_by_kind(visitors.visitor_kinds(raw_events(spark, data_dir)))

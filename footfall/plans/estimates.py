@@ -11,21 +11,21 @@ DAILY_VISITORS = View("daily_visitor_sketches", "day date, sketch binary", key=(
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different visitors viewed, carted and bought each item."""
+    """Size each item's audience with sketches; unlike raw counts, this cannot be driven up by one visitor."""
     return sketches.item_reach(raw_events(spark, data_dir))
 
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily, weekly and four-weekly visitors from stored daily sketches."""
+    """Store one visitor sketch per day, and merge those into the audience of the last 1, 7 and 28 days."""
     stored = published(DAILY_VISITORS, sketches.daily_visitor_sketches(raw_events(spark, data_dir)))
     return sketches.rolling_visitors(stored)
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the items that take a large share of all views."""
+    """Spot the items with 0.2% or more of all views, in memory that does not grow with the catalogue."""
     return sketches.heavy_items(raw_events(spark, data_dir))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each hour's typical and worst delays on the way to the broker."""
+    """Watch how long events travel to the broker: median, tail and maximum for each hour of arrival."""
     return sketches.arrival_delays(event_messages(spark, data_dir))

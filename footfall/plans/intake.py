@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.payloads import PAYLOAD_TYPE, parse_whole, whole_number
+from footfall.functions.payloads import PAYLOAD_TYPE, whole_number
 from footfall.jobs.publish import publish
 from footfall.jobs.system import INGEST_GROUP, catch_up
 from footfall.jobs.upkeep import backfill, compact
 from footfall.plans.scratch import new_archive, new_streams, new_views
-from footfall.schemas import ARCHIVE_SCHEMA
+from footfall.schemas import DATED_ARCHIVE_SCHEMA
 from footfall.sources import tables
 from footfall.sources.exports import export_inventory
 from footfall.sources.topic import FolderTopic, decode
@@ -22,72 +22,72 @@ from footfall.workspace import new_folder
 def _sent(spark: SparkSession, topic: FolderTopic, schema: str) -> DataFrame:
     """The messages in a topic, with their fields exactly as sent."""
     messages = spark.read.schema(schema).parquet(topic.path)
-    fields = messages.select("*", F.inline(F.array(parse_whole("payload", PAYLOAD_TYPE))))
+    fields = messages.select("*", F.inline(F.array(F.from_json("payload", PAYLOAD_TYPE))))
     return fields.withColumn("timestamp", F.col("timestamp").cast("bigint"))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every topic message into typed columns."""
+    """Turn the topic's JSON into typed columns, one row per message, with null for whatever is unusable."""
     decoded = decode(tables.event_messages(spark, data_dir))
     order = whole_number(F.col("transactionid")).alias("transactionid")
     return decoded.select("msg_offset", "itemid", "visitorid", "event", order, "timestamp", "event_ts")
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic into an empty archive."""
+    """Stream the topic into an empty archive, keeping one event per visitor and millisecond."""
     archive = new_archive(spark)
-    run(start_ingest(tables.topic(data_dir).stream(spark, INGEST_GROUP), archive, new_streams(spark)))
+    run(start_ingest(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), archive, new_streams(spark)))
     return archive.read()
 
 
 def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the topic to a copy of the archive, then rebuild the top items from that."""
+    """Stream the topic into a copy of the archive, then rank the top items over old and new events alike."""
     archive, store = new_archive(spark), new_views(spark)
     archive.append(tables.raw_events(spark, data_dir))
-    catch_up(tables.topic(data_dir), archive, store, new_folder(spark, "checkpoints"))
+    catch_up(tables.topic(spark, data_dir), archive, store, new_folder(spark, "checkpoints"))
     return store.read(TOP_ITEMS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the topic, and return the messages that were set aside."""
+    """Screen the topic for incomplete messages, and return those held back, each with what is wrong."""
     path = new_folder(spark, "screened")
-    run(start_screening(tables.topic(data_dir).stream(spark, INGEST_GROUP), path, new_streams(spark)))
+    run(start_screening(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), path, new_streams(spark)))
     return quarantined_messages(spark, path)
 
 
 def event_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each export file holds."""
+    """Take stock of the export files before they are used: readable or not, how many events, from when to when."""
     return export_inventory(tables.event_files(spark, data_dir))
 
 
 def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the export files to an empty topic, and return its messages."""
+    """Send the exported events to an empty topic as if they happened now, and return its messages."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publish(tables.event_files(spark, data_dir), topic)
     return _sent(spark, topic, "file_name string, position int, payload string")
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive to an empty topic, and return its messages."""
+    """Stream the archive back out to an empty topic, times unchanged, for a consumer that must start over."""
     topic = FolderTopic(new_folder(spark, "topic"))
     run(start_replay(tables.archive(spark, data_dir), topic, new_streams(spark)))
     return _sent(spark, topic, "payload string")
 
 
 def import_tracker_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the tracker's log into an empty archive."""
+    """Translate a general tracker's log into archive rows, on which all the batch plans can then run."""
     return new_archive(spark).append(from_tracker(tables.tracker_log(spark, data_dir)))
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive without repeats, in one folder per day."""
+    """Write a tidy copy of the archive: no exact repeats, a folder per day, and few files in each."""
     target = new_folder(spark, "archive")
     compact(tables.raw_events(spark, data_dir), target)
-    return spark.read.schema(f"{ARCHIVE_SCHEMA}, event_date date").parquet(target)
+    return spark.read.schema(DATED_ARCHIVE_SCHEMA).parquet(target)
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export files into a copy of the archive, and return the inserted events."""
+    """Fill the holes in a copy of the archive from the export files, and return the events that were added."""
     archive = new_archive(spark)
     archive.append(tables.raw_events(spark, data_dir))
     return backfill(tables.event_files(spark, data_dir), archive)

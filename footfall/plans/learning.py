@@ -19,32 +19,32 @@ log = logging.getLogger(__name__)
 
 
 def item_recommender(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Recommend ten new items to each visitor, and log the hits beside those of plain popularity."""
+    """Learn from events before `split`, suggest ten unseen items per visitor, and log hits against popularity."""
     events = raw_events(spark, data_dir)
     model = train_recommender(events.where(F.col("timestamp") < split))
     recommended = materialize(model.recommend())
-    hits = model.hit_counts(events.where(F.col("timestamp") >= split), model=recommended, popular=model.most_popular())
+    hits = model.hit_counts(recommended, events.where(F.col("timestamp") >= split))
     log.info("Of %d testable visitors, the model hit %d and popularity %d", *hits.first())
     return recommended
 
 
 def cart_purchase_model(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Predict whether each later cart add ends in a purchase, and log the area under the ROC curve."""
+    """Score each cart add from `split` on by its chance of a sale, and log the area under the ROC curve."""
     scored = materialize(purchase_chances(raw_events(spark, data_dir), split))
     log.info("Area under the ROC curve: %.4f", area_under_roc(scored))
     return scored
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster visitors into five segments."""
+    """Sort visitors into five k-means segments, from passers-by to heavy buyers, for targeting."""
     return segment_visitors(raw_events(spark, data_dir))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, start: datetime = LAST_WEEK_START) -> DataFrame:
-    """Forecast a week of hourly views, cart adds and purchases."""
+    """Predict the funnel's hourly load for the week from `start`, beside what happened, for capacity planning."""
     return forecast_week(raw_events(spark, data_dir), start)
 
 
 def item_embeddings(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Learn a vector per item from browsing order."""
+    """Place items in a vector space by the browsing before `split`, for similarity search and as model input."""
     return item_vectors(raw_events(spark, data_dir).where(F.col("timestamp") < split))

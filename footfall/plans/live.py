@@ -20,7 +20,7 @@ from footfall.workspace import materialize, new_folder
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.topic(data_dir).stream(spark, SPEED_GROUP)
+    return tables.topic(spark, data_dir).stream(spark, SPEED_GROUP)
 
 
 def _final_view(
@@ -32,49 +32,49 @@ def _final_view(
 
 
 def speed_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running counts per event, and return the last snapshot."""
+    """Count the topic by event name, saving a snapshot at each trigger, and return the last snapshot."""
     return last_snapshot(_final_view(spark, data_dir, speed.start_running_counts, REAL_TIME_VIEW))
 
 
 def speed_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep views, cart adds and purchases per 10-second window."""
+    """Maintain the live funnel in ten-second steps, the data of the dashboard's rate chart."""
     return _final_view(spark, data_dir, speed.start_event_rates, EVENT_RATE)
 
 
 def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a count per 10-second window for every event value."""
+    """Maintain ten-second counts for every event name, so that a new or misspelt one shows at once."""
     return _final_view(spark, data_dir, speed.start_window_counts, speed.LIVE_WINDOW_COUNTS)
 
 
 def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a top ten of items per event for each five minutes."""
+    """Maintain five-minute leader boards of viewed, carted and bought items, to see what is hot right now."""
     return _final_view(spark, data_dir, speed.start_top_items, speed.LIVE_TOP_ITEMS)
 
 
 def stream_sliding_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the funnel of the last five minutes, moving on each minute."""
+    """Maintain conversion over five minutes, advanced each minute, where a broken checkout shows quickly."""
     return _final_view(spark, data_dir, speed.start_sliding_conversion, speed.LIVE_CONVERSION)
 
 
 def stream_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the active visitors of each minute."""
+    """Maintain a sketched head count of the shop for every minute."""
     return _final_view(spark, data_dir, speed.start_active_visitors, speed.LIVE_VISITORS)
 
 
 def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match cart adds with purchases, and flag those unbought after 30 minutes."""
+    """Give each live cart add half an hour to be bought, and record whether and when it was."""
     return carts.settled_carts(_final_view(spark, data_dir, carts.start_cart_outcomes, carts.CART_OUTCOMES))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build visits from the topic; those still open at its end are stored beside the closed ones."""
+    """Assemble visits as messages come in, each with its outcome; those still open at the end are included."""
     path, streams = new_folder(spark, "sessions"), new_streams(spark)
     run(visits.start_sessions(_messages(spark, data_dir), path, streams))
     return visits.closed_sessions(spark, path).union(materialize(visits.open_sessions(spark, streams)))
 
 
 def stream_rule_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each cart add with the best companion item from the batch rules."""
+    """Mine the archive for companion items, then attach the best one to every cart add in the topic."""
     store, path = new_views(spark), new_folder(spark, "offers")
     carts.refresh_offers(tables.raw_events(spark, data_dir), store)
     run(carts.start_offers(_messages(spark, data_dir), store, path, new_streams(spark)))
@@ -82,7 +82,7 @@ def stream_rule_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_speed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the topic's live tail to the archive's item counts."""
+    """Add what the topic has seen since the archive's newest event to the archive's item counts."""
     store = new_views(spark)
     item_totals.refresh_batch_counts(tables.raw_events(spark, data_dir), store)
     run(item_totals.start_live_counts(_messages(spark, data_dir), store, new_streams(spark)))
@@ -92,7 +92,7 @@ def batch_speed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_topic_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest and both live views side by side, and report the funnel totals that each stored."""
     archive, store = new_archive(spark), new_views(spark)
-    run(start_live(tables.topic(data_dir), archive, store, new_streams(spark)))
+    run(start_live(tables.topic(spark, data_dir), archive, store, new_streams(spark)))
     outputs = {
         "archive": archive.read().agg(*funnel_counts()),
         REAL_TIME_VIEW.name: last_snapshot(store.read(REAL_TIME_VIEW)).agg(*funnel_counts(weight="count")),

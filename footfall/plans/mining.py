@@ -13,73 +13,73 @@ from footfall.sources.views import ITEMSETS, RULES
 
 
 def purchase_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect each visitor's purchased items."""
+    """List everything that each visitor has ever bought; itemsets and rules are mined from these lists."""
     return baskets.visitor_baskets(raw_events(spark, data_dir))
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild orders from purchase events."""
+    """Gather purchase events into orders by their number. More than one visitor marks a reused number."""
     return baskets.orders(raw_events(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sets of items that the same visitors often buy."""
+    """Store every combination of items found in at least 0.5% of the buyers' baskets."""
     patterns = baskets.basket_patterns(raw_events(spark, data_dir))
     return published(ITEMSETS, baskets.as_text(patterns.itemsets, "items"))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish rules of the form: who buys these items also buys that one."""
+    """Store what buyers of some items tend to buy as well, with confidence and lift, for cross-selling."""
     patterns = baskets.basket_patterns(raw_events(spark, data_dir))
     return published(RULES, baskets.as_text(patterns.rules, "antecedent"))
 
 
 def cart_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine rules from baskets of carted as well as purchased items."""
+    """Mine rules with cart adds counted like purchases, which gives far more baskets to learn from."""
     patterns = baskets.basket_patterns(raw_events(spark, data_dir), baskets.Mining(events=(CART, PURCHASE)))
     return baskets.as_text(patterns.rules, "antecedent")
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the frequent itemsets to candidates for bundles."""
+    """Drop the itemsets that only ever occur inside a larger one; what remains could be sold as bundles."""
     return baskets.bundles(baskets.basket_patterns(raw_events(spark, data_dir)).itemsets)
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the mined rules to every buyer's basket."""
+    """Suggest to each buyer the items that the rules expect in their basket but that it lacks."""
     return baskets.suggestions(raw_events(spark, data_dir))
 
 
 def rule_holdout_check(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Test whether rules from earlier purchases hold for later ones."""
+    """Mine rules before `split` and measure them again after it, to weed out those that were chance."""
     return baskets.rule_holdout(raw_events(spark, data_dir), split)
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every item the five that its buyers most often also bought."""
+    """Fill each item page's also-bought box with five partners, even for items too rare to have a rule."""
     return affinity.companions(raw_events(spark, data_dir))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group items into families linked by common buyers."""
+    """Chain items with two or more common buyers into families: categories as the customers see them."""
     return affinity.families(raw_events(spark, data_dir))
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of items viewed by nearly the same visitors."""
+    """Pair up the items whose viewers largely coincide, such as variants and duplicate listings."""
     return affinity.lookalikes(raw_events(spark, data_dir))
 
 
 def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which item is viewed next after each item."""
+    """Tabulate where visitors go from each item page, as counts and as shares."""
     return browsing.transitions(raw_events(spark, data_dir))
 
 
 def browsing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine the orders in which many visitors discover items."""
+    """Find the routes of two to four items along which many visitors got to know the catalogue."""
     return browsing.discovery_paths(raw_events(spark, data_dir))
 
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each item is in the visitors' paths."""
+    """Rate items by PageRank over the visitors' moves, which brings out the hubs of the catalogue."""
     return browsing.centrality(raw_events(spark, data_dir))

@@ -7,25 +7,30 @@ from footfall.sources.tables import event_messages, raw_events
 
 
 def schema_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that a narrower message schema would turn into null."""
+    """List the quoted times and the float or long order numbers that a consumer with integer fields would lose."""
     return audits.narrow_schema_losses(event_messages(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many messages each lateness limit would drop."""
+    """Count, hour by hour, what lateness limits from ten seconds to ten minutes would cost in messages."""
     return audits.lateness(event_messages(spark, data_dir))
 
 
 def dedup_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many real events the duplicate rule discards."""
+    """Split what the duplicate rule drops into true repeats and different events that share a millisecond."""
     return audits.dedup_losses(event_messages(spark, data_dir))
 
 
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the archive's flaws day by day."""
+    """Count each day's flawed and repeated archive rows, so that a tracker fault can be dated."""
     return audits.quality_by_day(raw_events(spark, data_dir))
 
 
 def archive_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the archive with the topic hour by hour."""
+    """Match topic and archive event by event, and count per hour what only one of them has."""
     return audits.reconciliation(raw_events(spark, data_dir), event_messages(spark, data_dir))
+
+
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field and JSON type that producers send, with first and last sighting, to catch schema drift."""
+    return audits.field_census(event_messages(spark, data_dir))

@@ -22,42 +22,47 @@ def _rate_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the three live tiles with the latest running counts."""
+    """Read the newest running total of views, cart adds and purchases, for the dashboard's three tiles."""
     return dashboard.latest_counts(count_snapshots(spark, data_dir))
 
 
 def snapshot_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn running-count snapshots into events per day."""
+    """Recover daily event totals from the running counts, allowing for the times they were reset."""
     return dashboard.daily_increase(count_snapshots(spark, data_dir))
 
 
 def serve_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the rate chart."""
+    """Read the three lines of the rate chart, aligned on the start of each window."""
     return dashboard.rate_series(_rate_view(spark, data_dir))
 
 
 def serve_recent_rates(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
-    """Read the last five minutes of the rate view."""
+    """Read the five minutes of the rate view that end at `until`, by default at its newest window."""
     return dashboard.recent_rates(_rate_view(spark, data_dir), until)
 
 
 def rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the rate view to minutes, hours and days."""
+    """Sum the rate view per minute, hour and day, for charts that span more than a few minutes."""
     return dashboard.rate_rollups(_rate_view(spark, data_dir))
 
 
+def rate_view_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of over a minute that the rate view lacks, so that outages can be backfilled."""
+    return dashboard.silences(_rate_view(spark, data_dir))
+
+
 def serve_top_ten_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the three top-ten panels."""
+    """Read the stored top items as one table: the most viewed, carted and bought item at each rank."""
     return dashboard.top_items_panels(top_ten_items(spark, data_dir))
 
 
 def serve_abandoned_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the abandonment chart."""
+    """Read the stored abandoned items in chart order, with the most carts left behind first."""
     return dashboard.abandoned_chart(top_abandoned_items(spark, data_dir))
 
 
 def serve_conversion_gauges(spark: SparkSession, data_dir: str, earlier_run: datetime = HOLDOUT_START) -> DataFrame:
-    """Feed the funnel gauges from a run over all events, beside one over those before `earlier_run`."""
+    """Read the gauges after a run over all events, each beside its value from a run up to `earlier_run`."""
     store, events = new_views(spark), raw_events(spark, data_dir)
     store.upsert(CONVERSION, conversion(events.where(F.col("timestamp") < earlier_run)))
     store.upsert(CONVERSION, conversion(events))
@@ -65,10 +70,10 @@ def serve_conversion_gauges(spark: SparkSession, data_dir: str, earlier_run: dat
 
 
 def serve_top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the itemset panel."""
+    """Read the ten stored itemsets that occur in the most baskets."""
     return dashboard.itemset_panel(frequent_itemsets(spark, data_dir))
 
 
 def serve_top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the rule panel."""
+    """Read the ten stored rules with the highest confidence, and order them by lift for display."""
     return dashboard.rule_panel(association_rules(spark, data_dir))

@@ -1,15 +1,7 @@
-WITH paused AS (
-    SELECT *, epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY visitorid ORDER BY "timestamp") AS pause
-    FROM raw_events
-    WHERE visitorid IS NOT NULL AND "timestamp" IS NOT NULL
-),
-numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY visitorid ORDER BY "timestamp") AS visit FROM paused
-)
 SELECT visitorid, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS n_events,
     count(*) FILTER (event = 'view') AS n_view,
     count(*) FILTER (event = 'addtocart') AS addtocart,
     count(*) FILTER (event = 'transaction') AS "transaction",
     count(DISTINCT itemid) AS n_items
-FROM numbered
+FROM {{visits}}
 GROUP BY visitorid, visit

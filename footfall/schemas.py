@@ -6,6 +6,7 @@ PURCHASE = "transaction"
 FUNNEL_EVENTS = (VIEW, CART, PURCHASE)
 
 ARCHIVE_SCHEMA = "itemid string, visitorid string, event string, transactionid double, timestamp timestamp"
+DATED_ARCHIVE_SCHEMA = f"{ARCHIVE_SCHEMA}, event_date date"
 ARCHIVE_COLUMNS = ("itemid", "visitorid", "event", "transactionid", "timestamp")
 
 MESSAGE_SCHEMA = "msg_offset bigint, arrived_at timestamp, payload string"

@@ -5,31 +5,41 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that are fixed once Spark has started.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The jobs run many short queries. These three let them share compiled code and plan faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keeps stream state off the heap, and uploads only its changes at each trigger.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Hash rather than sort a join's smaller side, once all its partitions are measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
-def build_session(name: str) -> SparkSession:
-    """Return a session with the recommended settings, except where the deployment chose its own.
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session tuned for the jobs. Results are the same in any other session.
 
-    The settings affect speed only. Results are the same in any session.
+    `settings` override all else. `SQL_DEFAULTS` also yield to the cluster's own configuration.
     """
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in unless_set(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the `defaults` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Width for shuffles that adaptive execution cannot resize: as configured, else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -1,5 +1,6 @@
 """The append-only Parquet archive of raw events."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 from functools import reduce
 
@@ -7,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
-from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
-from footfall.sources.folders import Folder
-from footfall.sources.topic import parquet_stream
+from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DATED_ARCHIVE_SCHEMA
+from footfall.sources.folders import Folder, parquet_stream
 
-STREAMED = "streamed"
-LOADS = "loads"
+# The entries of the top folder that hold events: Parquet files and partition folders.
+HISTORY = "{part-*,*.parquet,*=*}"
 
 
 class Archive:
@@ -26,56 +26,59 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-
-    @property
-    def stream_path(self) -> str:
-        return f"{self.folder.path}/{STREAMED}"
+        self.streamed = self.folder / "streamed"
+        self.loads = self.folder / "loads"
 
     def read(self, day: date | None = None) -> DataFrame:
         """All events, or those of one UTC day, for which other days' folders are skipped.
 
         The files are listed now, so everything derived from the result sees the same events.
         """
-        parts = [self._scan(paths) for paths in self._parts()] or [self._scan([])]
-        if day is not None:
-            parts = [_on_day(part, day) for part in parts]
-        return reduce(DataFrame.union, (part.select(*ARCHIVE_COLUMNS) for part in parts))
+        parts = self._scans()
+        return _united(parts if day is None else (_on_day(part, day) for part in parts))
 
     def stream(self, **options: str) -> DataFrame:
-        """All events as a stream. Its checkpoint is tied to the loads that the archive has now."""
-        paths = [path for part in self._parts() for path in part]
-        parts = (parquet_stream(self.spark, path, ARCHIVE_SCHEMA, **options) for path in paths)
-        return reduce(DataFrame.union, (part.select(*ARCHIVE_COLUMNS) for part in parts))
+        """All events as a stream. Loads that are added while it runs follow when it is resumed."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"There is no archive at {self.folder.path}")
+        paths = [self.folder.path]
+        if not self.folder.is_file():
+            # A checkpoint needs the same sources at every start, so a missing part is a glob without a match.
+            streamed = self.streamed.path if self.streamed.exists() else self.streamed.glob_of([])
+            paths = [self._history(), self.loads.glob_of(self._complete_loads()), streamed]
+        return _united(parquet_stream(self.spark, path, DATED_ARCHIVE_SCHEMA, **options) for path in paths)
 
     def append(self, events: DataFrame) -> DataFrame:
         """Add a batch load, visible only once it is complete, and return it as stored."""
-        loads = self.folder / LOADS
-        number = max(map(int, loads.names("[0-9]*")), default=0) + 1
-        path = f"{loads.path}/{number:06d}"
+        number = max(map(int, self.loads.names("[0-9]*")), default=0) + 1
+        path = f"{self.loads.path}/{number:06d}"
         events.select(*ARCHIVE_COLUMNS).write.parquet(path)
-        return self._scan([path])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths)
-
-    def _parts(self) -> list[list[str]]:
-        """The archive's paths, in groups that share a folder layout and so can share a scan."""
-        streamed, loads = self.folder / STREAMED, self.folder / LOADS
-        if self.folder.is_file() or not (streamed.exists() or loads.exists()):
-            return [[self.folder.path]]
-        parts = [
-            self._history(),
-            [f"{loads.path}/{name}" for name in loads.names("*/_SUCCESS")],
-            [streamed.path] if streamed.exists() else [],
-        ]
-        return [paths for paths in parts if paths]
-
-    def _history(self) -> list[str]:
-        """What the folder held before the jobs added to it."""
-        if (self.folder / "_spark_metadata").exists():
-            return [self.folder.path]
-        names = [name for name in self.folder.names("[^_.]*") if name not in (STREAMED, LOADS)]
-        return [f"{self.folder.path}/{{{','.join(names)}}}"] if names else []
+        return self._scan(path)
+
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(ARCHIVE_SCHEMA).options(**options).parquet(*paths)
+
+    def _scans(self) -> list[DataFrame]:
+        """One scan for each part, since the parts differ in their folder layout."""
+        if self.folder.is_file() or not (self.streamed.exists() or self.loads.exists()):
+            return [self._scan(self.folder.path)]
+        scans = [self._scan(*(f"{self.loads.path}/{name}" for name in self._complete_loads()))]
+        if self.folder.has(HISTORY):
+            scans.append(self._scan(self._history(), basePath=self.folder.path))
+        if self.streamed.exists():
+            scans.append(self._scan(self.streamed.path))
+        return scans
+
+    def _complete_loads(self) -> list[str]:
+        return self.loads.names("*/_SUCCESS")
+
+    def _history(self) -> str:
+        """What the folder held before the jobs added to it. If a stream wrote that, its commit log decides."""
+        return self.folder.path if self.folder.has("_spark_metadata") else f"{self.folder.path}/{HISTORY}"
+
+
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (part.select(*ARCHIVE_COLUMNS) for part in parts))
 
 
 def _on_day(events: DataFrame, day: date) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Folder listings, small text files and file streams on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -28,11 +30,22 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def remove(self) -> None:
+        """Delete the folder with its content. Only for a folder that this run has created."""
+        self._files.delete(self._location, True)
+
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob."""
+        return bool(self._matches(pattern))
+
+    def glob_of(self, names: Sequence[str]) -> str:
+        """A glob that matches exactly the named entries."""
+        return f"{self.path}/{{{','.join(names) or 'none'}}}"
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob. `*/x` gives those that contain an `x`."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus((self / pattern)._location) or []
-        return sorted(match.getPath().toString().split("/")[-depth] for match in matches)
+        return sorted(match.getPath().toString().split("/")[-depth] for match in self._matches(pattern))
 
     def read_text(self) -> str:
         stream = self._files.open(self._location)
@@ -48,3 +61,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus((self / pattern)._location) or []
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """Stream a Parquet folder or glob, or a single file, which the file source takes only as a glob."""
+    if Folder(spark, path).is_file():
+        parent, _, name = path.rpartition("/")
+        path = Folder(spark, parent or ".").glob_of([name])
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -2,18 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.schemas import EXPORT_SCHEMA, MESSAGE_SCHEMA, TRACKER_SCHEMA
+from footfall.schemas import EXPORT_SCHEMA, TRACKER_SCHEMA
 from footfall.sources.archive import Archive
+from footfall.sources.folders import Folder
 from footfall.sources.topic import FolderTopic
 from footfall.sources.views import REAL_TIME_VIEW, VERSIONED_EVENT_RATE
 
+# Spark reads at least this many bytes in one task, while a sixteenth of it is worth a task to decode.
+READ_SPLIT_BYTES = 4 * 2**20
+DECODE_SPLIT_BYTES = READ_SPLIT_BYTES // 16
+
 
 def archive(spark: SparkSession, data_dir: str) -> Archive:
+    """The folder's event archive."""
     return Archive(spark, f"{data_dir}/raw_events.parquet")
 
 
-def topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(f"{data_dir}/event_messages.parquet")
+def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The folder's message topic. One whose scan would leave most cores idle is spread before it is decoded."""
+    path, cores = f"{data_dir}/event_messages.parquet", spark.sparkContext.defaultParallelism
+    size = Folder(spark, path).size()
+    if 2 * DECODE_SPLIT_BYTES <= size < cores * READ_SPLIT_BYTES / 2:
+        return FolderTopic(path, tasks=min(cores, size // DECODE_SPLIT_BYTES))
+    return FolderTopic(path)
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +34,7 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, as a table."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(topic(data_dir).path)
+    return topic(spark, data_dir).read(spark)
 
 
 def event_files(spark: SparkSession, data_dir: str) -> DataFrame:

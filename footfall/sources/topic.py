@@ -1,6 +1,6 @@
 """The message topic: a Kafka topic, or a folder of Parquet files that takes its place.
 
-Either kind is read as a stream of `msg_offset`, `arrived_at` and `payload`.
+Either kind is read, as a stream or a table, with the columns `msg_offset`, `arrived_at` and `payload`.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.payloads import PAYLOAD_TYPE, epoch_millis, parse_whole
 from footfall.schemas import MESSAGE_SCHEMA
-from footfall.sources.folders import Folder
+from footfall.sources.folders import parquet_stream
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,11 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, group: str) -> DataFrame:
         return self.from_records(spark.readStream.format("kafka").options(**self.source_options(group)).load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the brokers still hold, as a table."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        return self.from_records(spark.read.format("kafka").options(**options).load())
+
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
@@ -57,16 +62,27 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a Parquet file or folder. `options` go to the file source, e.g. `maxFilesPerTrigger`."""
+    """Messages in a Parquet file or folder. `options` go to the file source, e.g. `maxFilesPerTrigger`.
+
+    With `tasks`, the messages are shuffled to that many tasks, for a topic that comes in too few files.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    tasks: int | None = None
 
     sink_format = "parquet"
 
     def stream(self, spark: SparkSession, group: str) -> DataFrame:
         """Folders have no consumer groups: each reader's progress lives in its checkpoint."""
-        return parquet_stream(spark, self.path, MESSAGE_SCHEMA, **self.options)
+        return self._spread(parquet_stream(spark, self.path, MESSAGE_SCHEMA, **self.options))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages, as a table."""
+        return self._spread(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.tasks, "msg_offset") if self.tasks else messages
 
     def sink_options(self) -> dict[str, str]:
         return {"path": self.path}
@@ -95,14 +111,6 @@ def send(messages: DataFrame, topic: Topic) -> None:
     topic.to_records(messages).write.format(topic.sink_format).options(**topic.sink_options()).mode("append").save()
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Stream a Parquet folder, or a single file, which the file source takes only as a glob."""
-    if Folder(spark, path).is_file():
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add the fields of each `payload` to a table or stream of messages.
 

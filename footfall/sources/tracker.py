@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.payloads import parse_whole
+from footfall.functions.payloads import parse_whole, translate
 from footfall.schemas import CART, PURCHASE, VIEW
 
 # The tracker's event types that belong to the funnel, and their names in the archive.
@@ -12,8 +12,7 @@ TRACKER_EVENTS = {"view": VIEW, "click": CART, "purchase": PURCHASE}
 
 def from_tracker(log: DataFrame) -> DataFrame:
     """Funnel events of a log in `TRACKER_SCHEMA`. The item is the field `k` of the JSON in `props`."""
-    names = F.create_map(*(F.lit(name) for pair in TRACKER_EVENTS.items() for name in pair))
-    event = F.try_element_at(names, "event_type")
+    event = translate(F.col("event_type"), TRACKER_EVENTS)
     return log.where(F.col("event_type").isin(*TRACKER_EVENTS)).select(
         parse_whole("props", "struct<k:string>")["k"].alias("itemid"),
         F.col("user_id").cast("string").alias("visitorid"),

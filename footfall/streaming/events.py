@@ -1,20 +1,23 @@
 """The topic as a stream of events, with or without duplicates."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import interval
+from footfall.functions.times import HOUR, interval, time_slot
 from footfall.schemas import ARCHIVE_COLUMNS
 from footfall.session import shuffle_partitions
 from footfall.sources.topic import decode
 
 # Messages that agree in these columns are copies of one event.
-DUPLICATE_KEY = ("visitorid", "timestamp")
-BUCKETS_PER_PARTITION = 8
+DUPLICATE_KEY = ["visitorid", "timestamp"]
+# Which copy is the first. Offsets can repeat across a topic's partitions, so the content settles ties.
+COPY_ORDER = ["msg_offset", "itemid", "event", "transactionid"]
+BUCKETS_PER_PARTITION = 4
 
 
 def timed_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
@@ -30,8 +33,7 @@ def unique_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
     trigger is first reduced to the lowest offset per key, and a retry gives the same result.
     """
     events = decode(messages).select("msg_offset", *ARCHIVE_COLUMNS)
-    firsts = first_in_trigger(events, DUPLICATE_KEY, order=("msg_offset", "itemid", "event", "transactionid"))
-    return _with_event_time(firsts, lateness).dropDuplicates(list(DUPLICATE_KEY))
+    return _with_event_time(_first_in_trigger(events), lateness).dropDuplicates(DUPLICATE_KEY)
 
 
 def _with_event_time(events: DataFrame, lateness: timedelta) -> DataFrame:
@@ -39,26 +41,29 @@ def _with_event_time(events: DataFrame, lateness: timedelta) -> DataFrame:
     return timed.withWatermark("timestamp", interval(lateness))
 
 
-def first_in_trigger(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row by `order` for each key within each trigger, without any state.
+def _first_in_trigger(events: DataFrame) -> DataFrame:
+    """Keep the first copy of each event within each trigger, without any state.
 
     A stream can be neither sorted nor ranked, and an aggregation here would bar those that follow,
     so this runs on Arrow batches. Each batch is reduced before the shuffle, which leaves little
-    of even a flood of copies, and each hash bucket of keys is reduced after it.
+    of even a flood of copies. After it, each group is one hash bucket of one hour's keys, so
+    groups shrink as partitions are added, and do not grow with the length of a backlog.
     """
-    keys, sort_keys = list(keys), [(column, "ascending") for column in order]
 
-    def first_rows(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by(sort_keys)
-        positions = ordered.select(keys).append_column("position", pa.array(range(len(ordered)), pa.int64()))
-        firsts = positions.group_by(keys, use_threads=False).aggregate([("position", "min")])
+    def first_copies(table: pa.Table) -> pa.Table:
+        ordered = table.sort_by([(column, "ascending") for column in COPY_ORDER])
+        positions = ordered.select(DUPLICATE_KEY).append_column("position", pa.array(np.arange(len(ordered))))
+        firsts = positions.group_by(DUPLICATE_KEY, use_threads=False).aggregate([("position", "min")])
         return ordered.take(firsts["position_min"])
 
-    def first_rows_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_copies_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from first_rows(pa.Table.from_batches([batch])).to_batches()
-
-    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    thinned = rows.mapInArrow(first_rows_of_each, rows.schema)
-    bucketed = thinned.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-    return bucketed.groupBy("bucket").applyInArrow(first_rows, bucketed.schema).drop("bucket")
+            yield from first_copies(pa.Table.from_batches([batch])).to_batches()
+
+    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(events.sparkSession)
+    group = {
+        "hour": time_slot(F.timestamp_millis("timestamp"), HOUR),
+        "bucket": F.pmod(F.xxhash64(*DUPLICATE_KEY), F.lit(n_buckets)),
+    }
+    thinned = events.mapInArrow(first_copies_of_each, events.schema).withColumns(group)
+    return thinned.groupBy(*group).applyInArrow(first_copies, thinned.schema).drop(*group)

@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import interval
-from footfall.session import session_settings, shuffle_partitions
+from footfall.session import session_settings, shuffle_partitions, unless_set
 from footfall.sources.folders import Folder
 from footfall.sources.views import View, ViewStore
 
 POLL_SECONDS = 0.1
 
+STREAM_DEFAULTS = {
+    # Keeps the state off the heap, and uploads only its changes at each trigger.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task merges its own events into sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 class LostCheckpointError(RuntimeError):
     """A folder holds a stream's output, but the checkpoint that wrote it is gone."""
@@ -74,20 +84,22 @@ class Streams:
     ) -> StreamingQuery:
         """Upsert each trigger's rows into a view, after `finish` has shaped them."""
         store.create(view)
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: store.upsert(view, finish(batch)))
-        return self._start(rows, writer, view.name, every)
+        writer = rows.writeStream.foreachBatch(lambda batch, _: store.upsert(view, finish(batch)))
+        return self._start(rows, writer.outputMode(output_mode), view.name, every)
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str, every: timedelta) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.trigger or every)}
-        # A query copies the session's settings as it starts.
+        checkpoint = self.checkpoint(name)
         settings = {
+            **unless_set(spark, STREAM_DEFAULTS),
             "spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark)),
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            # The trigger after the last message clears out old state, and fixes what is late from then on.
             "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         }
+        # A query copies the session's settings as it starts.
         with session_settings(spark, settings):
-            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
+            return writer.queryName(checkpoint).trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def _require_checkpoint(self, output: Folder, name: str) -> None:
         """A file sink skips batch numbers that it has seen, so a new checkpoint would lose data silently."""

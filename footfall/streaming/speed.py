@@ -6,7 +6,7 @@ Totals are kept in Spark's state store and written whole, so a repeated write ch
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,6 @@ from footfall.operators.ranking import top_per_group
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW, VERSIONED_EVENT_RATE, WINDOW_COUNTS, View, ViewStore
 from footfall.streaming.events import timed_events, unique_events
 from footfall.streaming.runner import Streams
-from footfall.workspace import materialize
 
 SNAPSHOT_TRIGGER = timedelta(seconds=5)
 WINDOW_TRIGGER = timedelta(seconds=10)
@@ -37,7 +36,9 @@ LIVE_TOP_ITEMS = View(
     "window_start timestamp, event string, rank int, itemid string, total_count bigint",
     key=("window_start", "event", "rank"),
 )
-LIVE_VISITORS = View("live_visitors", "window_start timestamp, n_messages bigint, visitors bigint", key=("window_start",))
+LIVE_VISITORS = View(
+    "live_visitors", "window_start timestamp, n_messages bigint, visitors bigint", key=("window_start",)
+)
 
 
 def start_running_counts(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
@@ -103,9 +104,14 @@ def start_top_items(
     board = ["window_start", "event"]
 
     def new_leaders(changed: DataFrame) -> DataFrame:
-        risers = materialize(top_per_group(changed, board, by_popularity(), k).select(*LIVE_TOP_ITEMS.types))
-        holders = store.read(LIVE_TOP_ITEMS).join(risers, board, "left_semi")
-        contenders = risers.unionByName(holders).groupBy(*board, "itemid").agg(F.max("total_count").alias("total_count"))
+        risers = top_per_group(changed, board, by_popularity(), k).withColumn("rose", F.lit(True))
+        contenders = (
+            risers.unionByName(store.read(LIVE_TOP_ITEMS), allowMissingColumns=True)
+            .withColumn("contested", F.bool_or("rose").over(Window.partitionBy(*board)))
+            .where("contested")
+            .groupBy(*board, "itemid")
+            .agg(F.max("total_count").alias("total_count"))
+        )
         return top_per_group(contenders, board, by_popularity(), k)
 
     counts = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.analytics.visitors import SESSION_GAP
+from footfall.analytics.visits import SESSION_GAP
 from footfall.functions.funnel import is_event, known
 from footfall.functions.times import interval
 from footfall.schemas import CART, PURCHASE

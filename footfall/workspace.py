@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from footfall.sources.folders import Folder
+
+# The folders of the open `temporary_workspace` blocks, innermost last.
+_workspaces: list[Folder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`.
@@ -24,7 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/footfall-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = _workspaces[-1].path if _workspaces else shared_folder(spark)
+    return f"{parent}/footfall-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Make a folder for the working tables of a block, and remove that folder when the block ends.
+
+    Results may be scans of working tables, so they must be written or fetched within the block.
+    """
+    own_folder = Folder(spark, new_folder(spark, "workspace"))
+    own_folder.create()
+    _workspaces.append(own_folder)
+    try:
+        yield
+    finally:
+        _workspaces.pop()
+        own_folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,6 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` on the executors for a block. Filling the cache at once shows the planner its layout."""
+    try:
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def measure(table: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
     """Whole-table aggregates as Python values, by name."""
     return table.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first().asDict()
