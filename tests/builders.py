@@ -1,12 +1,17 @@
 """Small made-up inputs. Times are given in seconds after `START`."""
 
 import json
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.schemas import ARCHIVE_SCHEMA
 from footfall.sources.topic import FolderTopic
@@ -29,21 +34,41 @@ def payload(seconds: float | None, visitor="v", event="view", item="i", **fields
     return json.dumps({"timestamp": time, "visitorid": visitor, "event": event, "itemid": item, **fields})
 
 
-def events_of(spark: SparkSession, rows) -> DataFrame:
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table. It is handed over as Arrow, so scanning it needs no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
+
+
+def events_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Archive rows from (seconds, visitor, event, item) tuples."""
-    return spark.createDataFrame(
-        [(item, visitor, event, None, None if time is None else at(time)) for time, visitor, event, item in rows],
-        ARCHIVE_SCHEMA,
-    )
+    events = [(item, visitor, event, None, None if time is None else at(time)) for time, visitor, event, item in rows]
+    return table_of(spark, events, ARCHIVE_SCHEMA)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples, sorted with nulls first, and with times in UTC."""
-    table = frame.select(*(columns or frame.columns)).toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns))
+def contents_of(spark: SparkSession, baskets: dict) -> DataFrame:
+    """(`visitorid`, `itemid`) rows from each visitor's items."""
+    rows = [(visitor, item) for visitor, items in baskets.items() for item in items]
+    return table_of(spark, rows, "visitorid string, itemid string")
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples `in_order`, with times in UTC."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def write_rows(path: Path, schema: pa.Schema, rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
@@ -60,7 +85,9 @@ class Inbox:
     def deliver(self, *payloads: str | None) -> None:
         """The file holds the messages in reverse, so that row order cannot stand in for the offset."""
         rows = [(offset, START, text) for offset, text in enumerate(payloads, self.n_delivered)]
-        write_rows(self.folder / f"{self.n_delivered}.parquet", MESSAGE_COLUMNS, reversed(rows))
+        # A running stream must not see the file before it is complete.
+        write_rows(self.folder / "_incoming", MESSAGE_COLUMNS, reversed(rows))
+        (self.folder / "_incoming").rename(self.folder / f"{self.n_delivered}.parquet")
         self.n_delivered += len(payloads)
 
     def stream(self) -> DataFrame:

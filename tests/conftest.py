@@ -2,8 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from footfall.operators.skew import HOT_ROWS_SETTING
+from footfall.session import build_session, session_settings
 from footfall.sources.archive import Archive
 from footfall.sources.stores import ParquetViews
 from footfall.streaming.runner import Streams
@@ -12,16 +13,17 @@ from tests.odd_shop import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The time zone is 5:45 off UTC, so any day or hour that is not computed in UTC shows up."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("footfall tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -46,6 +48,18 @@ def empty_shop(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty_shop"))
 
 
+@pytest.fixture(params=["shop", "odd_shop"])
+def any_shop(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_hot_keys(spark):
+    """Treat keys as hot from a handful of rows on, so that small tables take both paths of an operator."""
+    with session_settings(spark, {HOT_ROWS_SETTING: "5"}):
+        yield
+
+
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "topic")

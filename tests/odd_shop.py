@@ -24,7 +24,9 @@ SCHEMAS = {
         {"write_id": LONG, "window_start": INSTANT, "window_end": INSTANT}
         | dict.fromkeys(["n_view", "addtocart", "transaction"], INT)
     ),
-    "events": pa.schema({"event_id": LONG, "ts": pa.timestamp("us"), "user_id": LONG, "event_type": TEXT, "props": TEXT}),
+    "events": pa.schema(
+        {"event_id": LONG, "ts": pa.timestamp("us"), "user_id": LONG, "event_type": TEXT, "props": TEXT}
+    ),
 }
 
 ITEMS = [None, "", "7", "07", "7 ", "7.0", "10", "x", "X", "é", "～", "\U0001f6d2", 'a"b\\', "9\n"]
@@ -33,9 +35,12 @@ EVENTS = [*["view"] * 8, *["addtocart"] * 3, *["transaction"] * 3, None, "", "Vi
 ORDERS = [None, None, 1.0, 2.0, 3.0, 0.0, -4.0, 2.5, 5e9, 2.0**53, float("nan"), float("inf")]
 DAYS = [-15, -14, -14, -13, -8, -7, -7, -1, 0]
 SECONDS = [-0.001, 0, 0.001, 10, 29.999, 30, 60, 1800, 1800.001, 3580, 3600, 3600.001, 5400, 86399.999]
-BAD_TIMES = [None, "", "n/a", "2025-04-28", 0, "0", -5, 1745800000, 17458000000000000, 1745800000000.5, "12\n", True]
+BAD_TIMES = [None, "", "n/a", "2025-04-28", 0, "0", -5, 17458000000000000, 1745800000000.5, "12\n", True]
+# Seconds sent for milliseconds are a valid time, in January 1970.
+ODD_TIMES = [*BAD_TIMES, 1745800000]
 JSON_ORDERS = [None, 4000, 4000.0, 2.5, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 1e20, "4000", "4.5", "NaN", [1]]
-BAD_PAYLOADS = [None, "", " ", "ping", "17", "null", "[]", '[{"event": "view"}]', '{"event": "vi', '{"event": "view"} x']
+NO_OBJECTS = [None, "", " ", "ping", "17", "null", "[]", '[{"event": "view"}]']
+BAD_PAYLOADS = [*NO_OBJECTS, '{"event": "vi', '{"event": "view"} x']
 BAD_FILES = [None, "", "failed", "{}", "[1]", "[null]", '[{"event": "view"}, 2]', '[{"event": "view"}', "[{}] x"]
 
 
@@ -81,7 +86,7 @@ def _raw_events(dice: random.Random) -> list[tuple]:
 
 def _json_event(dice: random.Random, time: datetime) -> dict:
     event = {
-        "timestamp": dice.choices([millis(time), str(millis(time)), dice.choice(BAD_TIMES)], [8, 1, 1])[0],
+        "timestamp": dice.choices([millis(time), str(millis(time)), dice.choice(ODD_TIMES)], [8, 1, 1])[0],
         "visitorid": dice.choice([*VISITORS[:12], *range(12)]),
         "event": dice.choice(EVENTS),
         "itemid": dice.choice([*ITEMS, *[7] * 12]),
@@ -125,5 +130,6 @@ def _rate_writes(dice: random.Random) -> list[tuple]:
 def _tracker_log(dice: random.Random) -> list[tuple]:
     times = [None, datetime(2024, 3, 31, 2, 30, 0, 999999), datetime(2024, 1, 1)]
     kinds = ["view", "click", "purchase", "signup", "Click", None]
-    props = [None, "", "{}", '{"k": 5}', '{"k": "é "}', '{"k": null}', '{"K": 1}', '{"a": {"k": 1}}', '[{"k": 1}]', '{"k": 1']
+    objects = ["{}", '{"k": 5}', '{"k": "é "}', '{"k": null}', '{"K": 1}', '{"a": {"k": 1}}']
+    props = [None, "", *objects, '[{"k": 1}]', '{"k": 1']
     return [(n // 2, *map(dice.choice, (times, [None, 0, -3, 2**40], kinds, props))) for n in range(120)]

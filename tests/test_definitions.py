@@ -19,14 +19,27 @@ FREE_COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["small_shop", "odd_shop", "empty_shop"])
-def test_plan_matches_its_definition(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
+def assert_plan_matches(spark, name: str, data_dir: str) -> None:
     result = PLANS[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
     assert_matches(result, data_dir, definition(name))
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_shop(spark, small_shop, name):
+    assert_plan_matches(spark, name, small_shop)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.usefixtures("many_hot_keys")
+def test_on_odd_rows(spark, odd_shop, name):
+    assert_plan_matches(spark, name, odd_shop)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_empty_tables(spark, empty_shop, name):
+    assert_plan_matches(spark, name, empty_shop)
+
+
 @pytest.mark.parametrize("name", sorted(set(PLANS) - set(DEFINED)))
 def test_other_plans_accept_empty_tables(spark, empty_shop, name):
     fixed_sizes = {"traffic_forecast": 504, "live_topic_run": 3}
