@@ -19,12 +19,9 @@ def archive(spark: SparkSession, data_dir: str) -> Archive:
 
 
 def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The folder's message topic. One whose scan would leave most cores idle is spread before it is decoded."""
-    path, cores = f"{data_dir}/event_messages.parquet", spark.sparkContext.defaultParallelism
-    size = Folder(spark, path).size()
-    if 2 * DECODE_SPLIT_BYTES <= size < cores * READ_SPLIT_BYTES / 2:
-        return FolderTopic(path, tasks=min(cores, size // DECODE_SPLIT_BYTES))
-    return FolderTopic(path)
+    """The folder's message topic."""
+    path = f"{data_dir}/event_messages.parquet"
+    return FolderTopic(path, tasks=_decoding_tasks(spark, path))
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +36,9 @@ def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files, one to a row."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir}/event_files.parquet")
+    path = f"{data_dir}/event_files.parquet"
+    files, tasks = spark.read.schema(EXPORT_SCHEMA).parquet(path), _decoding_tasks(spark, path)
+    return files.repartition(tasks, "file_name") if tasks else files
 
 
 def count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +54,10 @@ def rate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another tracker's event log."""
     return spark.read.schema(TRACKER_SCHEMA).parquet(f"{data_dir}/events.parquet")
+
+
+def _decoding_tasks(spark: SparkSession, path: str) -> int | None:
+    """Over how many tasks to spread a table of JSON, if its scan alone would leave most cores idle."""
+    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // DECODE_SPLIT_BYTES)
+    return tasks if tasks > 1 and size < cores * READ_SPLIT_BYTES / 2 else None
