@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.funnel import FUNNEL_COLUMNS, conversion_rates, funnel_counts, funnel_sums, is_event, known
 from footfall.functions.times import MINUTE, time_slot, utc_day, utc_week
+from footfall.operators.skew import lookup
 from footfall.schemas import PURCHASE
+from footfall.workspace import materialize
 
 
 def funnel_by_visitor(events: DataFrame) -> DataFrame:
@@ -61,20 +63,30 @@ def retention(events: DataFrame) -> DataFrame:
     )
 
 
-def visitor_kinds(events: DataFrame, max_per_minute: int = 30) -> DataFrame:
-    """Each visitor's funnel counts and `kind`: 'human', 'robot', or 'unknown' for the null id.
+def robots(events: DataFrame, max_per_minute: int = 30) -> DataFrame:
+    """Each `visitorid` that acts at more than `max_per_minute` different instants within some clock minute.
 
-    A robot acts at more than `max_per_minute` different instants within some clock minute.
+    Few minutes have even that many rows, so instants are told apart only in those.
     """
-    kind = (
-        F.when(F.isnull("visitorid"), "unknown").when(F.max("instants") > max_per_minute, "robot").otherwise("human")
-    )
+    minute = ["visitorid", "minute"]
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*minute).count().where(F.col("count") > max_per_minute)
+
+    timed = events.where(known("visitorid", "timestamp")).withColumn("minute", time_slot("timestamp", MINUTE))
+    suspect_rows = lookup(timed, materialize(crowded(timed)), minute, "left_semi")
+    return crowded(suspect_rows.select(*minute, "timestamp").distinct()).select("visitorid").distinct()
+
+
+def visitor_kinds(events: DataFrame, max_per_minute: int = 30) -> DataFrame:
+    """Each visitor's funnel counts and `kind`: 'human', 'robot', or 'unknown' for the null id."""
+    flagged = robots(events, max_per_minute).withColumn("is_robot", F.lit(True))
+    kind = F.when(F.isnull("visitorid"), "unknown").when(F.col("is_robot"), "robot").otherwise("human")
     return (
-        events.groupBy("visitorid", time_slot("timestamp", MINUTE))
-        .agg(F.count_distinct("timestamp").alias("instants"), *funnel_counts())
-        .groupBy("visitorid")
-        .agg(kind.alias("kind"), *funnel_sums())
-        .select("visitorid", "kind", *FUNNEL_COLUMNS)
+        events.groupBy("visitorid")
+        .agg(*funnel_counts())
+        .join(flagged, "visitorid", "left")
+        .select("visitorid", kind.alias("kind"), *FUNNEL_COLUMNS)
     )
 
 

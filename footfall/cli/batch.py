@@ -15,6 +15,7 @@ from footfall.sources.exports import read_exports
 from footfall.sources.stores import open_views
 from footfall.sources.tracker import from_tracker
 from footfall.streaming.carts import refresh_offers
+from footfall.streaming.runner import Streams
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Ingest the waiting messages, then rebuild the top items."""
-    system.catch_up(args.topic, Archive(spark, args.archive), open_views(spark, args.views), args.checkpoints)
+    system.catch_up(args.topic, Archive(spark, args.archive), open_views(spark, args.views), Streams(args.checkpoints))
 
 
 def window_counts(spark: SparkSession, args: Namespace) -> None:

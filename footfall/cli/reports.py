@@ -11,7 +11,7 @@ from footfall.jobs.item_totals import merged_counts
 from footfall.plans.catalogue import PLANS
 from footfall.sources import views
 from footfall.sources.archive import Archive
-from footfall.sources.stores import open_views
+from footfall.sources.stores import ParquetViews, open_views
 
 PREVIEW_ROWS = 50
 
@@ -56,6 +56,12 @@ def item_counts(spark: SparkSession, args: Namespace) -> None:
     _deliver(merged_counts(open_views(spark, args.views)), args)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of Parquet views that are no longer read."""
+    for path in ParquetViews(spark, args.views).superseded():
+        print(path)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL question over the archive."""
     _deliver(ask(Archive(spark, args.archive).read(), args.question), args)
@@ -74,6 +80,7 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = [
     Command("panel", panel, ["--views", "--output"], menu={name: query for name, (_, query) in PANELS.items()}),
     Command("item-counts", item_counts, ["--views", "--output"]),
+    Command("superseded", superseded, ["--views"]),
     Command("sql", sql, ["question", "--archive", "--output"]),
     Command("audit", audit, ["--topic", "--output"], menu=TOPIC_AUDITS),
     Command("plan", plan, ["--tables", "--output"], menu=PLANS),

@@ -1,6 +1,8 @@
 """Decoding and encoding of JSON events. No input, however broken, raises an error."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,24 +13,36 @@ PAYLOAD_TYPE = "struct<itemid:string, visitorid:string, event:string, transactio
 
 MILLIS_PATTERN = r"\A[0-9]{1,13}\z"
 LARGEST_EXACT_DOUBLE = float(2**53)
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Plain JSON, without Spark's extensions, and with room for a very long id sent as a bare number.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
 
 
 def parse_whole(text: Column | str, json_type: str) -> Column:
     """Parse `text` as `json_type`; null unless all of the text is one JSON value of that kind.
 
     On its own, `from_json` overlooks trailing garbage and reports broken text as an object with
-    null fields. Inside an envelope, both become syntax errors.
+    null fields. So the text is parsed inside an array, where an end mark must directly follow it.
     """
-    envelope = F.concat(F.lit('[{"body":'), text, F.lit("}]"))
-    return F.get(F.from_json(envelope, f"array<struct<body:{json_type}>>", STRICT_JSON), 0)["body"]
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{json_type}>", JSON_OPTIONS)
+    return F.get(_only_if(marked, lambda values: (F.size(values) == 2) & F.isnull(F.get(values, 1))), 0)
 
 
 def parse_objects(text: Column | str, object_type: str = PAYLOAD_TYPE) -> Column:
     """Parse `text` as an array of objects; null if it is anything else."""
-    # Filtering a list of one tests the array without parsing it a second time.
-    parsed = F.array(parse_whole(text, f"array<{object_type}>"))
-    return F.get(F.filter(parsed, lambda elements: ~F.exists(elements, F.isnull)), 0)
+    return _only_if(parse_whole(text, f"array<{object_type}>"), lambda elements: ~F.exists(elements, F.isnull))
+
+
+def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """`value` if it meets `condition`, else null. Filtering a list of one computes the value only once."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
+def may_contain(text: Column, *words: str) -> Column:
+    """False only if JSON `text` cannot hold any of the plain `words`, which is far cheaper to tell than parsing.
+
+    Any letter can hide in a Unicode escape, so text with one always passes.
+    """
+    return reduce(or_, (text.contains(word) for word in (*words, "\\u")))
 
 
 def epoch_millis(text: Column) -> Column:
@@ -69,12 +83,12 @@ def restamp(json_object: Column, millis: Column) -> Column:
     Each field is read twice: as text, which keeps 4000.0 apart from 4000, and as a variant,
     which tells "4000" from 4000.
     """
-    texts = F.map_entries(F.from_json(json_object, "map<string, string>"))
-    variants = F.map_values(F.from_json(json_object, "map<string, variant>"))
+    texts = F.map_entries(F.from_json(json_object, "map<string, string>", JSON_OPTIONS))
+    variants = F.map_values(F.from_json(json_object, "map<string, variant>", JSON_OPTIONS))
 
     def field(entry: Column, variant: Column) -> Column:
-        as_json = F.to_json(variant)
-        value = F.when(as_json.startswith('"'), as_json).otherwise(F.coalesce(entry["value"], F.lit("null")))
+        quoted = F.when(F.schema_of_variant(variant) == "STRING", F.to_json(variant))
+        value = F.coalesce(quoted, entry["value"], F.lit("null"))
         name = F.to_json(entry["key"].cast("variant"))
         return F.when(entry["key"] != "timestamp", F.concat(name, F.lit(":"), value))
 

@@ -69,7 +69,9 @@ def apply_load(events: DataFrame, load: int, store: ViewStore) -> bool:
 
 def refresh_batch_counts(events: DataFrame, store: ViewStore) -> None:
     """Store the archive's item counts, and the mark up to which they reach."""
-    counts = materialize(events.groupBy(*ITEM).agg(F.count("*").alias("total_count"), F.max("timestamp").alias("latest")))
+    counts = materialize(
+        events.groupBy(*ITEM).agg(F.count("*").alias("total_count"), F.max("timestamp").alias("latest"))
+    )
     mark = measure(counts, mark=F.unix_micros(F.max("latest")))["mark"] or NO_MARK
     store.replace(BATCH_COUNTS, counts.where(known(*ITEM)).withColumn("mark", F.lit(mark)))
     store.replace(BATCH_MARK, events.sparkSession.sql("SELECT ? AS mark", [mark]))
@@ -78,7 +80,7 @@ def refresh_batch_counts(events: DataFrame, store: ViewStore) -> None:
 def start_live_counts(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
     """Count the topic's events after the stored mark. Each mark has its own checkpoint and counts."""
     mark = _stored_mark(store)
-    tail = unique_events(messages, streams.lateness).where(known(*ITEM) & (F.unix_micros("timestamp") > mark))
+    tail = unique_events(messages, streams).where(known(*ITEM) & (F.unix_micros("timestamp") > mark))
     counts = item_counts(tail).withColumn("mark", F.lit(mark))
     return streams.within(f"after-{mark}").to_view(counts, WINDOW_TRIGGER, store, LIVE_COUNTS)
 

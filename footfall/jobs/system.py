@@ -1,6 +1,7 @@
 """The whole system from one entry point."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +24,7 @@ def start_live(topic: Topic, archive: Archive, store: ViewStore, streams: Stream
     yield from start_speed_layer(topic.stream(archive.spark, SPEED_GROUP), store, streams)
 
 
-def catch_up(topic: Topic, archive: Archive, store: ViewStore, checkpoints: str) -> None:
+def catch_up(topic: Topic, archive: Archive, store: ViewStore, streams: Streams) -> None:
     """Append the waiting messages to the archive, then rebuild the top items from all of it."""
-    run(start_ingest(topic.stream(archive.spark, INGEST_GROUP), archive, Streams(checkpoints, drain=True)))
+    run(start_ingest(topic.stream(archive.spark, INGEST_GROUP), archive, replace(streams, drain=True)))
     store.replace(TOP_ITEMS, top_items(item_counts(archive.read())))

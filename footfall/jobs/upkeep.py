@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.funnel import known
 from footfall.functions.times import utc_day
+from footfall.operators.skew import lookup
+from footfall.schemas import ARCHIVE_COLUMNS
 from footfall.sources.archive import Archive
 from footfall.sources.exports import exported_events
+from footfall.workspace import materialize
 
 
 def compact(events: DataFrame, target: str, max_rows_per_file: int = 20_000_000) -> None:
@@ -28,19 +31,22 @@ def compact(events: DataFrame, target: str, max_rows_per_file: int = 20_000_000)
 
 
 def missing_events(files: DataFrame, archived: DataFrame) -> DataFrame:
-    """The exported events whose visitor and time are not archived; of several, the first by file and place."""
+    """The exported events whose visitor and time are not archived; of several, the first by file and place.
+
+    The archive is searched for the candidates, not the other way round. So a small backfill only
+    scans the archive, where an anti join would have to shuffle all of it.
+    """
     key = ["visitorid", "timestamp"]
     first = F.min(F.struct("file_name", "position", "itemid", "event", "transactionid"))
-    return (
+    candidates = materialize(
         exported_events(files)
         .where(known(*key))
         .groupBy(*key)
         .agg(first.alias("first"))
-        # The count, unlike a plain anti join, folds the archive's repeats before the shuffle.
-        .join(archived.groupBy(*key).count(), key, "left")
-        .where(F.isnull("count"))
-        .select("first.itemid", "visitorid", "first.event", "first.transactionid", "timestamp")
+        .select(*key, "first.itemid", "first.event", "first.transactionid")
     )
+    present = lookup(archived.select(*key), candidates.select(*key), key, "left_semi").distinct()
+    return candidates.join(present, key, "left_anti").select(*ARCHIVE_COLUMNS)
 
 
 def backfill(files: DataFrame, archive: Archive) -> DataFrame:

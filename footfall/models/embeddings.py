@@ -15,8 +15,8 @@ from footfall.operators.running import with_previous
 from footfall.operators.skew import lookup
 from footfall.workspace import materialize, measure
 
-# A trace of the starting vector, which gives a direction even to an item that equals the mean.
-IDENTITY_SHARE = 1e-6
+# Gives a direction even to a vector that equals the mean of all.
+NUDGE = 1e-9
 
 
 def item_vectors(events: DataFrame, size: int = 32, min_views: int = 5, passes: int = 3) -> DataFrame:
@@ -33,13 +33,14 @@ def item_vectors(events: DataFrame, size: int = 32, min_views: int = 5, passes:
 
     # All vectors drift towards their common mean, which says nothing about any item.
     mean = measure(vectors, **{axis: F.expr(f"sum(n_views * {axis}) / sum(n_views)") for axis in axes})
-    centred = (f"{axis} - ({mean[axis] or 0}D) + {IDENTITY_SHARE}D * {_start(axis, 'itemid')}" for axis in axes)
-    length = F.sqrt(F.aggregate("direction", F.lit(0.0), lambda total, x: total + x * x))
+    centred = (f"{axis} - ({mean[axis] or 0}D) + {NUDGE}D AS {axis}" for axis in axes)
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    scaled = ", ".join(f"{axis} / length" for axis in axes)
     return (
         vectors.where(F.col("n_views") >= min_views)
-        .select("itemid", "n_views", F.array(*map(F.expr, centred)).alias("direction"))
-        .withColumn("length", length)
-        .select("itemid", "n_views", F.transform("direction", lambda x: x / F.col("length")).alias("vector"))
+        .selectExpr("itemid", "n_views", *centred)
+        .selectExpr("*", f"sqrt({squares}) AS length")
+        .selectExpr("itemid", "n_views", f"array({scaled}) AS vector")
     )
 
 

@@ -25,7 +25,7 @@ def forecast_week(events: DataFrame, start: datetime, decay: float = 0.8) -> Dat
         events.where(in_funnel() & (F.col("timestamp") < start + WEEK_HOURS * HOUR))
         .groupBy("event", floor_div(F.unix_micros("timestamp") - origin, micros(HOUR)).alias("hour"))
         .count()
-    ).select("event", "count", floor_div(F.col("hour"), WEEK_HOURS).alias("week"), F.pmod("hour", WEEK_HOURS).alias("hour"))
+    ).withColumns({"week": floor_div(F.col("hour"), WEEK_HOURS), "hour": F.pmod("hour", WEEK_HOURS)})
 
     count = F.col("count")
     weight = F.when(F.col("week") < 0, F.pow(F.lit(decay), -F.col("week")))

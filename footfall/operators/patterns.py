@@ -51,10 +51,11 @@ def mine_patterns(contents: DataFrame, min_support: float, min_confidence: float
     """
     n_baskets = contents.select("visitorid").distinct().count()
     min_count = least_count(min_support, n_baskets)
-    baskets = (
+    baskets = materialize(
         lookup(contents, _frequent_items(contents, min_count), ["itemid"], "left")
         .groupBy("visitorid")
         .agg(F.collect_list(F.when(F.isnotnull("count"), F.col("itemid"))).alias("items"))
+        .select("items")
     )
     model = FPGrowth(
         minSupport=_support_for(min_count, n_baskets),

@@ -42,7 +42,7 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each item as a way into the shop: the visits that start there, and how they end."""
+    """Rate each item as a way into the shop: the visits that start there, and how they end."""
     return visits.landings(raw_events(spark, data_dir))
 
 

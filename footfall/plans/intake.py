@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.payloads import PAYLOAD_TYPE, whole_number
+from footfall.functions.payloads import JSON_OPTIONS, PAYLOAD_TYPE, whole_number
 from footfall.jobs.publish import publish
 from footfall.jobs.system import INGEST_GROUP, catch_up
 from footfall.jobs.upkeep import backfill, compact
@@ -22,7 +22,7 @@ from footfall.workspace import new_folder
 def _sent(spark: SparkSession, topic: FolderTopic, schema: str) -> DataFrame:
     """The messages in a topic, with their fields exactly as sent."""
     messages = spark.read.schema(schema).parquet(topic.path)
-    fields = messages.select("*", F.inline(F.array(F.from_json("payload", PAYLOAD_TYPE))))
+    fields = messages.select("*", F.inline(F.array(F.from_json("payload", PAYLOAD_TYPE, JSON_OPTIONS))))
     return fields.withColumn("timestamp", F.col("timestamp").cast("bigint"))
 
 
@@ -36,7 +36,7 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty archive, keeping one event per visitor and millisecond."""
     archive = new_archive(spark)
-    run(start_ingest(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), archive, new_streams(spark)))
+    run(start_ingest(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), archive, new_streams(spark, data_dir)))
     return archive.read()
 
 
@@ -44,14 +44,14 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the archive, then rank the top items over old and new events alike."""
     archive, store = new_archive(spark), new_views(spark)
     archive.append(tables.raw_events(spark, data_dir))
-    catch_up(tables.topic(spark, data_dir), archive, store, new_folder(spark, "checkpoints"))
+    catch_up(tables.topic(spark, data_dir), archive, store, new_streams(spark, data_dir))
     return store.read(TOP_ITEMS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic for incomplete messages, and return those held back, each with what is wrong."""
     path = new_folder(spark, "screened")
-    run(start_screening(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), path, new_streams(spark)))
+    run(start_screening(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), path, new_streams(spark, data_dir)))
     return quarantined_messages(spark, path)
 
 
@@ -70,7 +70,7 @@ def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive back out to an empty topic, times unchanged, for a consumer that must start over."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    run(start_replay(tables.archive(spark, data_dir), topic, new_streams(spark)))
+    run(start_replay(tables.archive(spark, data_dir), topic, new_streams(spark, data_dir)))
     return _sent(spark, topic, "payload string")
 
 

@@ -2,24 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources import tables
 from footfall.sources.archive import Archive
+from footfall.sources.folders import Folder
 from footfall.sources.stores import ParquetViews
 from footfall.sources.views import View
 from footfall.streaming.runner import Streams
 from footfall.workspace import new_folder
 
+# This much Parquet is some 400,000 messages, whose state fits in any one core's share of the heap.
+SMALL_BACKLOG_BYTES = 8 * 2**20
+
 
 def new_archive(spark: SparkSession) -> Archive:
+    """An archive that holds nothing yet."""
     return Archive(spark, new_folder(spark, "archive"))
 
 
 def new_views(spark: SparkSession) -> ParquetViews:
+    """A store that holds no views yet."""
     return ParquetViews(spark, new_folder(spark, "views"))
 
 
-def new_streams(spark: SparkSession) -> Streams:
-    """Streams that process what is waiting and stop."""
-    return Streams(new_folder(spark, "checkpoints"), drain=True)
+def new_streams(spark: SparkSession, data_dir: str) -> Streams:
+    """Streams that process what waits in the data folder and stop. Their state grows with its topic."""
+    backlog = Folder(spark, tables.topic(spark, data_dir).path).size()
+    small_state = backlog < SMALL_BACKLOG_BYTES * spark.sparkContext.defaultParallelism
+    return Streams(new_folder(spark, "checkpoints"), drain=True, small_state=small_state)
 
 
 def published(view: View, rows: DataFrame) -> DataFrame:

@@ -12,5 +12,7 @@ aged AS (
     FROM carts
 ),
 sales AS (SELECT age AS hour, count(*) AS bought FROM aged WHERE bought_at IS NOT NULL AND age < 168 GROUP BY age),
-hours AS (SELECT hour::INT AS hour, (SELECT count(*) FROM aged WHERE age >= sales.hour) AS open_carts, bought FROM sales)
+hours AS (
+    SELECT hour::INT AS hour, (SELECT count(*) FROM aged WHERE age >= sales.hour) AS open_carts, bought FROM sales
+)
 SELECT *, product(1 - bought / open_carts) OVER (ORDER BY hour) AS still_open FROM hours

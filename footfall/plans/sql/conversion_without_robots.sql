@@ -4,7 +4,9 @@ WITH robots AS (
     HAVING count(DISTINCT "timestamp") > 30
 ),
 labelled AS (
-    SELECT *, CASE WHEN visitorid IS NULL THEN 'unknown' WHEN visitorid IN (FROM robots) THEN 'robot' ELSE 'human' END AS kind
+    SELECT *,
+        CASE WHEN visitorid IS NULL THEN 'unknown' WHEN visitorid IN (FROM robots) THEN 'robot'
+            ELSE 'human' END AS kind
     FROM raw_events
 )
 SELECT kind, count(DISTINCT visitorid) AS n_visitors,

@@ -41,9 +41,20 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Width for shuffles that adaptive execution cannot resize: as configured, else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """Width for shuffles that adaptive execution cannot resize: as configured, else one per core.
+
+    A cluster may not have all its executors yet, so there it is never below Spark's own default.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    width = int(spark.conf.get(setting))
+    if spark.conf.get(setting, None):
+        return width
+    return context.defaultParallelism if is_local(spark) else max(context.defaultParallelism, width)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -60,17 +60,18 @@ class ParquetViews:
             rows = latest_per_key(rows, view.key, view.version or "write")
         return rows.drop("write")
 
-    def superseded(self, view: View) -> list[str]:
+    def superseded(self) -> list[str]:
         """Paths of the generations that no new read uses, for a retention job to expire."""
-        folder, current = self.root / view.name, self._current_number(view)
-        return [f"{folder.path}/generation={n}" for n in _numbers(folder, "generation=*") if n < current]
-
-    def _current_number(self, view: View) -> int:
-        """Generation 0 is the empty view, which needs no first write."""
-        return max(_numbers(self.root / view.name, "generation=*/write=0/_SUCCESS"), default=0)
+        paths = []
+        for name in self.root.names("*/_view.json"):
+            folder = self.root / name
+            current = _current_number(folder)
+            paths += [f"{folder.path}/generation={n}" for n in _numbers(folder, "generation=*") if n < current]
+        return paths
 
     def _current_generation(self, view: View) -> Folder:
-        return self.root / f"{view.name}/generation={self._current_number(view)}"
+        folder = self.root / view.name
+        return folder / f"generation={_current_number(folder)}"
 
     def _start_generation(self, view: View, rows: DataFrame) -> None:
         folder = self.root / view.name
@@ -78,6 +79,11 @@ class ParquetViews:
         rows.write.parquet(f"{folder.path}/generation={number}/write=0")
 
 
+def _current_number(view_folder: Folder) -> int:
+    """The newest complete generation. Generation 0 is the empty view, which needs no first write."""
+    return max(_numbers(view_folder, "generation=*/write=0/_SUCCESS"), default=0)
+
+
 def _numbers(folder: Folder, pattern: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in folder.names(pattern))
 
@@ -93,6 +99,7 @@ class CassandraViews:
         self.spark = spark
         self.namespace = f"{self.CATALOG}.`{keyspace}`"
         self.replicas = replicas
+        self._created: set[View] = set()
         catalog = f"spark.sql.catalog.{self.CATALOG}"
         spark.conf.set(catalog, "com.datastax.spark.connector.datasource.CassandraCatalog")
         spark.conf.set(f"{catalog}.spark.cassandra.connection.host", host)
@@ -111,8 +118,10 @@ class CassandraViews:
         ]
 
     def create(self, view: View) -> None:
-        for statement in self.statements(view):
-            self.spark.sql(statement)
+        if view not in self._created:
+            for statement in self.statements(view):
+                self.spark.sql(statement)
+            self._created.add(view)
 
     def replace(self, view: View, rows: DataFrame) -> None:
         """The rows are computed and checked before the table is emptied."""

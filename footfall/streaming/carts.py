@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.analytics.baskets import Mining, basket_patterns, best_offers
 from footfall.analytics.carts import PAIR
 from footfall.functions.funnel import is_event, known
+from footfall.functions.payloads import may_contain
 from footfall.functions.times import interval, micros
 from footfall.schemas import CART, PURCHASE
 from footfall.sources.topic import decode
@@ -36,30 +37,32 @@ def start_cart_outcomes(
     A stream-to-stream join would pair every cart add with every purchase in reach. Instead, the
     distinct times of a visitor and item are kept in windows twice as long as `timeout`. A window
     answers for the cart adds of its first half, and leaves the state when the watermark passes it.
+    However busy a visitor is, a window cannot hold more times than it has milliseconds.
     """
     time = F.unix_micros("timestamp")
     in_first_half = time - F.unix_micros("window.start") < micros(timeout)
     windows = (
-        timed_events(messages, streams.lateness)
+        timed_events(messages.where(may_contain(F.col("payload"), CART, PURCHASE)), streams)
         .where(is_event(CART, PURCHASE) & known(*PAIR))
         .withColumn("window", F.window("timestamp", interval(2 * timeout), interval(timeout)))
         .where(is_event(PURCHASE) | in_first_half)
         .groupBy(*PAIR, "window")
         .agg(F.collect_set(F.struct(time.alias("time"), is_event(PURCHASE).alias("is_purchase"))).alias("actions"))
     )
-
-    def outcomes(changed: DataFrame) -> DataFrame:
-        backwards = Window.partitionBy(*PAIR, "window").orderBy(F.desc("time"))
-        next_purchase = F.min(F.when(F.col("is_purchase"), F.col("time"))).over(backwards)
-        due = F.col("time") + micros(timeout)
-        return (
-            changed.select(*PAIR, "window", F.inline("actions"))
-            .withColumn("bought_at", F.timestamp_micros(F.when(next_purchase <= due, next_purchase)))
-            .where(~F.col("is_purchase"))
-            .withColumns({"carted_at": F.timestamp_micros("time"), "due_at": F.timestamp_micros(due)})
-        )
-
-    return streams.to_view(windows, CART_TRIGGER, store, CART_OUTCOMES, outcomes)
+    return streams.to_view(windows, CART_TRIGGER, store, CART_OUTCOMES, lambda changed: _outcomes(changed, timeout))
+
+
+def _outcomes(windows: DataFrame, timeout: timedelta) -> DataFrame:
+    """One row for each cart add in the windows, with the next purchase if that came in time."""
+    backwards = Window.partitionBy(*PAIR, "window").orderBy(F.desc("time"))
+    next_purchase = F.min(F.when(F.col("is_purchase"), F.col("time"))).over(backwards)
+    due = F.col("time") + micros(timeout)
+    return (
+        windows.select(*PAIR, "window", F.inline("actions"))
+        .withColumn("bought_at", F.timestamp_micros(F.when(next_purchase <= due, next_purchase)))
+        .where(~F.col("is_purchase"))
+        .withColumns({"carted_at": F.timestamp_micros("time"), "due_at": F.timestamp_micros(due)})
+    )
 
 
 def settled_carts(outcomes: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -80,7 +83,7 @@ def refresh_offers(events: DataFrame, store: ViewStore, mining: Mining = Mining(
 def start_offers(messages: DataFrame, store: ViewStore, path: str, streams: Streams) -> StreamingQuery:
     """Append an offer to the table at `path` for each cart add whose item has a stored companion."""
     offers = (
-        decode(messages)
+        decode(messages.where(may_contain(F.col("payload"), CART)))
         .where(is_event(CART))
         .join(store.read(ITEM_OFFERS), "itemid")
         .select("msg_offset", *PAIR, "offer", "confidence")

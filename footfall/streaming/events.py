@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, interval, time_slot
 from footfall.schemas import ARCHIVE_COLUMNS
-from footfall.session import shuffle_partitions
 from footfall.sources.topic import decode
+from footfall.streaming.runner import Streams
 
 # Messages that agree in these columns are copies of one event.
 DUPLICATE_KEY = ["visitorid", "timestamp"]
@@ -20,12 +20,12 @@ COPY_ORDER = ["msg_offset", "itemid", "event", "transactionid"]
 BUCKETS_PER_PARTITION = 4
 
 
-def timed_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
+def timed_events(messages: DataFrame, streams: Streams) -> DataFrame:
     """Every message in the archive's columns, with a watermark on `timestamp`."""
-    return _with_event_time(decode(messages), lateness)
+    return _with_event_time(decode(messages), streams.lateness)
 
 
-def unique_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
+def unique_events(messages: DataFrame, streams: Streams) -> DataFrame:
     """Like `timed_events`, but of the messages with one visitor and event time only the first.
 
     `dropDuplicates` remembers the keys of earlier triggers until the watermark passes them. Within
@@ -33,7 +33,8 @@ def unique_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
     trigger is first reduced to the lowest offset per key, and a retry gives the same result.
     """
     events = decode(messages).select("msg_offset", *ARCHIVE_COLUMNS)
-    return _with_event_time(_first_in_trigger(events), lateness).dropDuplicates(DUPLICATE_KEY)
+    firsts = _first_in_trigger(events, BUCKETS_PER_PARTITION * streams.partitions(messages.sparkSession))
+    return _with_event_time(firsts, streams.lateness).dropDuplicates(DUPLICATE_KEY)
 
 
 def _with_event_time(events: DataFrame, lateness: timedelta) -> DataFrame:
@@ -41,7 +42,7 @@ def _with_event_time(events: DataFrame, lateness: timedelta) -> DataFrame:
     return timed.withWatermark("timestamp", interval(lateness))
 
 
-def _first_in_trigger(events: DataFrame) -> DataFrame:
+def _first_in_trigger(events: DataFrame, n_buckets: int) -> DataFrame:
     """Keep the first copy of each event within each trigger, without any state.
 
     A stream can be neither sorted nor ranked, and an aggregation here would bar those that follow,
@@ -50,6 +51,7 @@ def _first_in_trigger(events: DataFrame) -> DataFrame:
     groups shrink as partitions are added, and do not grow with the length of a backlog.
     """
 
+    # Nested functions are sent to the executors by value, so these need not have the package.
     def first_copies(table: pa.Table) -> pa.Table:
         ordered = table.sort_by([(column, "ascending") for column in COPY_ORDER])
         positions = ordered.select(DUPLICATE_KEY).append_column("position", pa.array(np.arange(len(ordered))))
@@ -60,7 +62,6 @@ def _first_in_trigger(events: DataFrame) -> DataFrame:
         for batch in batches:
             yield from first_copies(pa.Table.from_batches([batch])).to_batches()
 
-    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(events.sparkSession)
     group = {
         "hour": time_slot(F.timestamp_millis("timestamp"), HOUR),
         "bucket": F.pmod(F.xxhash64(*DUPLICATE_KEY), F.lit(n_buckets)),

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import interval
@@ -14,12 +14,16 @@ from footfall.sources.views import View, ViewStore
 
 POLL_SECONDS = 0.1
 
-STREAM_DEFAULTS = {
-    # Keeps the state off the heap, and uploads only its changes at each trigger.
+# Keeps the state off the heap, and uploads only its changes at each trigger.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+REQUIRED_SETTINGS = {
+    # The trigger after the last message clears out old state, and fixes what is late from then on.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # Each task merges its own events into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -36,7 +40,9 @@ class Streams:
     With `drain`, a job processes what is waiting and stops; a later run resumes from there.
     Otherwise it fires at its own interval, or at `trigger` if that is set. Messages that lie
     `lateness` or more behind the newest one are dropped, which bounds the state.
-    `state_partitions` is fixed for the life of a checkpoint.
+
+    The state is kept in RocksDB, unless `small_state` promises that it fits on the heap, which is
+    faster. That choice and `state_partitions` are fixed for the life of a checkpoint.
     """
 
     checkpoints: str
@@ -44,8 +50,14 @@ class Streams:
     trigger: timedelta | None = None
     lateness: timedelta = timedelta(seconds=20)
     state_partitions: int | None = None
+    small_state: bool = False
+
+    def partitions(self, spark: SparkSession) -> int:
+        """The width of a stream's shuffles."""
+        return self.state_partitions or shuffle_partitions(spark)
 
     def checkpoint(self, name: str) -> str:
+        """The checkpoint folder of the stream `name`."""
         return f"{self.checkpoints.rstrip('/')}/{name}"
 
     def within(self, name: str) -> "Streams":
@@ -92,10 +104,9 @@ class Streams:
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.trigger or every)}
         checkpoint = self.checkpoint(name)
         settings = {
-            **unless_set(spark, STREAM_DEFAULTS),
-            "spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark)),
-            # The trigger after the last message clears out old state, and fixes what is late from then on.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+            "spark.sql.shuffle.partitions": str(self.partitions(spark)),
+            **({} if self.small_state else unless_set(spark, ROCKSDB_STATE)),
+            **REQUIRED_SETTINGS,
         }
         # A query copies the session's settings as it starts.
         with session_settings(spark, settings):

@@ -47,13 +47,13 @@ def start_running_counts(messages: DataFrame, store: ViewStore, streams: Streams
     def snapshot(counts: DataFrame) -> DataFrame:
         return counts.withColumns({"id": F.expr("uuid()"), "time_stamp": F.current_timestamp()})
 
-    counts = counts_by_event(unique_events(messages, streams.lateness))
+    counts = counts_by_event(unique_events(messages, streams))
     return streams.to_view(counts, SNAPSHOT_TRIGGER, store, REAL_TIME_VIEW, snapshot, output_mode="complete")
 
 
 def start_event_rates(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
     """Keep views, cart adds and purchases per 10-second window up to date."""
-    rates = funnel_by_window(unique_events(messages, streams.lateness), RATE_WINDOW)
+    rates = funnel_by_window(unique_events(messages, streams), RATE_WINDOW)
     return streams.to_view(rates, WINDOW_TRIGGER, store, EVENT_RATE)
 
 
@@ -70,7 +70,7 @@ def start_rate_updates(updates: DataFrame, store: ViewStore, streams: Streams) -
 
 def start_window_counts(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
     """Keep a count per 10-second window for every event value, which shows a new or misspelt one at once."""
-    counts = counts_by_window(unique_events(messages, streams.lateness), RATE_WINDOW)
+    counts = counts_by_window(unique_events(messages, streams), RATE_WINDOW)
     return streams.to_view(counts, WINDOW_TRIGGER, store, LIVE_WINDOW_COUNTS)
 
 
@@ -78,14 +78,14 @@ def start_sliding_conversion(
     messages: DataFrame, store: ViewStore, streams: Streams, length: timedelta = 5 * MINUTE, slide: timedelta = MINUTE
 ) -> StreamingQuery:
     """Keep the funnel and its rates up to date for overlapping windows."""
-    funnel = funnel_by_window(unique_events(messages, streams.lateness), length, slide)
+    funnel = funnel_by_window(unique_events(messages, streams), length, slide)
     return streams.to_view(funnel.withColumns(conversion_rates()), WINDOW_TRIGGER, store, LIVE_CONVERSION)
 
 
 def start_active_visitors(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
     """Keep each minute's messages and estimated visitors up to date, with one small sketch per open minute."""
     minutes = (
-        timed_events(messages, streams.lateness)
+        timed_events(messages, streams)
         .where(known("visitorid"))
         .groupBy(F.window("timestamp", interval(MINUTE)))
         .agg(F.count("*").alias("n_messages"), F.hll_sketch_estimate(visitor_sketch()).alias("visitors"))
@@ -115,7 +115,7 @@ def start_top_items(
         return top_per_group(contenders, board, by_popularity(), k)
 
     counts = (
-        unique_events(messages, streams.lateness)
+        unique_events(messages, streams)
         .where(in_funnel() & known("itemid"))
         .groupBy(F.window("timestamp", interval(length)), "event", "itemid")
         .agg(F.count("*").alias("total_count"))

@@ -29,7 +29,7 @@ def start_sessions(messages: DataFrame, path: str, streams: Streams, gap: timede
     step = F.when(is_event(PURCHASE), BOUGHT_BIT).when(is_event(CART), CARTED_BIT).otherwise(0)
     time = F.unix_micros("timestamp")
     sessions = (
-        timed_events(messages, streams.lateness)
+        timed_events(messages, streams)
         .where(known("visitorid"))
         .groupBy("visitorid", F.session_window("timestamp", interval(gap)))
         # The state names its columns after the aggregates. The same names let one projection serve both.

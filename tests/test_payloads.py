@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.payloads import encode_event, restamp, whole_number
+from footfall.functions.payloads import encode_event, may_contain, parse_objects, restamp, whole_number
 from footfall.functions.times import HOUR, floor_time, utc_day, utc_week
 from footfall.schemas import ARCHIVE_SCHEMA
 from footfall.sources.topic import decode
@@ -27,10 +27,27 @@ def test_bare_and_quoted_numbers_mean_the_same(spark):
 
 
 def test_anything_but_one_whole_object_gives_no_fields(spark):
-    payloads = [*BAD_PAYLOADS, "{'event': 'view'}", '{"event": "view"}{}', '{"event": "view", "client": {"a": 1}']
+    tails = ["{}", ", {}", "}", "]", "}]", "]]", "]}]", ', "more": 1', '}, {"more": 1']
+    payloads = [*BAD_PAYLOADS, "{'event': 'view'}", *('{"event": "view"}' + tail for tail in tails)]
     assert set(decoded(spark, payloads, "well_formed", "event")) == {(False, None)}
 
 
+def test_text_that_is_cut_off_anywhere_is_unreadable(spark):
+    event = {"transactionid": "x", "event": "view", "client": {"tags": [{}]}}
+    message, export = json.dumps(event), json.dumps([event, event])
+    assert decoded(spark, (message[:end] for end in range(len(message) + 1)), "well_formed", "event") == [
+        *[(False, None)] * len(message),
+        (True, "view"),
+    ]
+    files = table_of(spark, [(export[:end],) for end in range(len(export) + 1)], "content string")
+    assert rows_of(files.where(parse_objects("content").isNotNull())) == [(export,)]
+
+
+def test_a_bare_id_of_thousands_of_digits_is_kept(spark):
+    digits = "9" * 5000
+    assert decoded(spark, [f'{{"itemid": {digits}, "event": "view"}}'], "itemid", "event") == [(digits, "view")]
+
+
 def test_a_bad_field_leaves_the_others_intact(spark):
     payloads = [json.dumps({"timestamp": time, "transactionid": {"a": 1}, "event": "view"}) for time in BAD_TIMES]
     rows = decoded(spark, payloads, "well_formed", "event_ts", "transactionid", "event")
@@ -42,6 +59,13 @@ def test_nested_and_misspelt_fields_are_ignored(spark):
     assert decoded(spark, [text], "well_formed", "itemid", "event") == [(True, None, None)]
 
 
+def test_the_quick_check_passes_words_that_hide_in_escapes(spark):
+    payloads = ['{"event": "addtocart"}', '{"event": "\\u0061ddtocart"}', '{"event": "view"}', None]
+    messages = table_of(spark, enumerate(payloads), "msg_offset bigint, payload string")
+    passed = decode(messages.where(may_contain(F.col("payload"), "addtocart")))
+    assert rows_of(passed, "msg_offset", "event") == [(0, "addtocart"), (1, "addtocart")]
+
+
 @pytest.mark.parametrize(
     "number, whole",
     [(4000.0, 4000), (2.0**53 - 1, 2**53 - 1), (2.0**53, None), (2.5, None), (float("nan"), None)],
@@ -59,6 +83,7 @@ def test_events_survive_a_round_trip_through_json(spark):
 def test_restamping_changes_only_the_top_level_time(spark):
     objects = [
         {},
+        {"itemid": 10**2000},
         {"timestamp": "old", "a": 4000.0, "b": 4000, "c": "4000", "d": None, 'e"\n': [1, {"timestamp": 2}], "f": True},
     ]
     texts = table_of(spark, enumerate(map(json.dumps, objects)), "n int, text string")

@@ -1,7 +1,6 @@
 """Each estimate stays within its stated error of the exact answer."""
 
 import pandas as pd
-import pytest
 
 from footfall.plans import estimates, live
 from footfall.plans.sql import definition

@@ -64,8 +64,8 @@ def test_many_upserts_are_folded(spark, tmp_path, stock):
     for amount in range(5):
         store.upsert(STOCK, stock(("a", amount), (str(amount), 0)))
     assert rows_of(store.read(STOCK)) == [*((str(n), 0) for n in range(5)), ("a", 4)]
-    assert len(store.superseded(STOCK)) == 2
-    assert not any(old in file for old in store.superseded(STOCK) for file in store.read(STOCK).inputFiles())
+    assert len(store.superseded()) == 2
+    assert not any(old in file for old in store.superseded() for file in store.read(STOCK).inputFiles())
 
 
 def test_a_cassandra_location_declares_partition_and_clustering_keys(spark):

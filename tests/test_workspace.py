@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from footfall.session import session_settings
+from footfall.session import session_settings, shuffle_partitions
 from footfall.workspace import materialize, shared_folder, temporary_workspace
 
 
@@ -29,6 +29,13 @@ def test_a_temporary_workspace_removes_its_own_tables_only(spark):
     assert kept.count() == 3
 
 
+def test_fixed_shuffles_follow_the_setting_or_else_the_cores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert shuffle_partitions(spark) == 3
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert shuffle_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
 def test_settings_are_restored(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "2"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
