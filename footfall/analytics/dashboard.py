@@ -97,7 +97,7 @@ def top_items_panels(top_items: DataFrame) -> DataFrame:
     panels = [
         top_items_panel(top_items, event).toDF("rank", f"{event}_itemid", f"{event}_count") for event in FUNNEL_EVENTS
     ]
-    return merge_series(panels, "rank")
+    return merge_series(panels, "rank").orderBy("rank")
 
 
 def abandoned_chart(top_abandoned: DataFrame, k: int = 10) -> DataFrame:

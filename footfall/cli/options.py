@@ -37,13 +37,14 @@ OPTIONS = {
     "--trigger": dict(type=seconds, help="seconds between triggers, in place of each stream's own"),
     "--lateness": dict(type=seconds, default=Streams.lateness, help="lateness limit in seconds"),
     "--state-partitions": dict(type=int, help="partitions of the state, fixed for the life of a checkpoint"),
+    "--small-state": dict(action="store_true", help="keep the state on the heap, not in RocksDB"),
     "--min-support": dict(type=float, default=Mining.min_support, help="least share of baskets for an itemset"),
     "--min-confidence": dict(type=float, default=Mining.min_confidence, help="least confidence for a rule"),
     "--keep-conversion-history": dict(action="store_true", help="add this run to the conversion view"),
     "--conf": dict(type=setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
     "question": dict(help="SQL over the table batch_view"),
 }
-STREAM_OPTIONS = ("--checkpoints", "--drain", "--trigger", "--lateness", "--state-partitions")
+STREAM_OPTIONS = ("--checkpoints", "--drain", "--trigger", "--lateness", "--state-partitions", "--small-state")
 MINING_OPTIONS = ("--min-support", "--min-confidence")
 
 

@@ -1,8 +1,6 @@
 """Subcommands that run streams, until they are stopped or, with `--drain`, until they have caught up."""
 
 from argparse import Namespace
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +11,6 @@ from footfall.sources.archive import Archive
 from footfall.sources.stores import open_views
 from footfall.streaming import carts, speed
 from footfall.streaming.ingest import start_ingest, start_replay, start_screening
-from footfall.streaming.monitor import progress_logged
 from footfall.streaming.runner import Streams, run
 from footfall.streaming.visits import start_sessions
 
@@ -29,59 +26,49 @@ LIVE_VIEWS = {
 }
 
 
-@contextmanager
-def _streams(spark: SparkSession, args: Namespace) -> Iterator[Streams]:
-    with progress_logged(spark):
-        yield Streams(args.checkpoints, args.drain, args.trigger, args.lateness, args.state_partitions)
+def _streams(args: Namespace) -> Streams:
+    return Streams(args.checkpoints, args.drain, args.trigger, args.lateness, args.state_partitions, args.small_state)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run ingest and speed together."""
-    with _streams(spark, args) as streams:
-        run(start_live(args.topic, Archive(spark, args.archive), open_views(spark, args.views), streams))
+    run(start_live(args.topic, Archive(spark, args.archive), open_views(spark, args.views), _streams(args)))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's events to the archive."""
-    with _streams(spark, args) as streams:
-        run(start_ingest(args.topic.stream(spark, INGEST_GROUP), Archive(spark, args.archive), streams))
+    run(start_ingest(args.topic.stream(spark, INGEST_GROUP), Archive(spark, args.archive), _streams(args)))
 
 
 def speed_layer(spark: SparkSession, args: Namespace) -> None:
     """Keep the running counts and the 10-second rates up to date."""
-    with _streams(spark, args) as streams:
-        run(speed.start_speed_layer(args.topic.stream(spark, SPEED_GROUP), open_views(spark, args.views), streams))
+    run(speed.start_speed_layer(args.topic.stream(spark, SPEED_GROUP), open_views(spark, args.views), _streams(args)))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep one live view up to date."""
-    with _streams(spark, args) as streams:
-        run(LIVE_VIEWS[args.name](args.topic.stream(spark, SPEED_GROUP), open_views(spark, args.views), streams))
+    run(LIVE_VIEWS[args.name](args.topic.stream(spark, SPEED_GROUP), open_views(spark, args.views), _streams(args)))
 
 
 def sessions(spark: SparkSession, args: Namespace) -> None:
     """Append each visit to a table once it has ended."""
-    with _streams(spark, args) as streams:
-        run(start_sessions(args.topic.stream(spark, SPEED_GROUP), args.target, streams))
+    run(start_sessions(args.topic.stream(spark, SPEED_GROUP), args.target, _streams(args)))
 
 
 def offers(spark: SparkSession, args: Namespace) -> None:
     """Append a companion item to a table for each cart add; run mine-offers first."""
-    with _streams(spark, args) as streams:
-        messages = args.topic.stream(spark, SPEED_GROUP)
-        run(carts.start_offers(messages, open_views(spark, args.views), args.target, streams))
+    messages = args.topic.stream(spark, SPEED_GROUP)
+    run(carts.start_offers(messages, open_views(spark, args.views), args.target, _streams(args)))
 
 
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Sort the topic's messages into accepted and quarantined ones."""
-    with _streams(spark, args) as streams:
-        run(start_screening(args.topic.stream(spark, INGEST_GROUP), args.target, streams))
+    run(start_screening(args.topic.stream(spark, INGEST_GROUP), args.target, _streams(args)))
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Send the archive to a topic again, with the original times."""
-    with _streams(spark, args) as streams:
-        run(start_replay(Archive(spark, args.archive), args.topic, streams))
+    run(start_replay(Archive(spark, args.archive), args.topic, _streams(args)))
 
 
 COMMANDS = [

@@ -20,6 +20,11 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def clock_millis() -> Column:
+    """The executor's clock as each row is computed; `current_timestamp` is fixed for a whole query."""
+    return F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division that rounds down, exact for every bigint."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

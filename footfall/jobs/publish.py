@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.payloads import restamp
+from footfall.functions.times import clock_millis
 from footfall.session import shuffle_partitions
 from footfall.sources.exports import exported_objects
 from footfall.sources.topic import Topic, send
 
 
 def publish(files: DataFrame, topic: Topic) -> None:
-    """Send each event of every readable file as one message, stamped with the time of sending.
+    """Send each event of every readable file as one message, stamped with its own time of sending.
 
-    Files differ greatly in size, so their events are spread evenly before they are rewritten.
+    The events are sent in a scrambled order. That spreads a large file over all tasks, and one
+    visitor's events over the whole run: those sent in one millisecond would count as duplicates.
     """
-    objects = exported_objects(files).repartition(shuffle_partitions(files.sparkSession), "file_name", "position")
-    now = F.unix_millis(F.current_timestamp())
-    send(objects.withColumn("payload", restamp(F.col("payload"), now)), topic)
+    scrambled = F.xxhash64("file_name", "position")
+    objects = exported_objects(files).repartition(shuffle_partitions(files.sparkSession), scrambled)
+    stamped = restamp(F.col("payload"), clock_millis())
+    send(objects.sortWithinPartitions(scrambled).withColumn("payload", stamped), topic)

@@ -10,27 +10,38 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.visitors import funnel_by_visitor
 from footfall.functions.funnel import FUNNEL_COLUMNS
-from footfall.workspace import materialize
+from footfall.workspace import materialize, measure
+
+ROWS_PER_POINT = 20
 
 
 def segment_visitors(events: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
     """Each visitor's funnel counts and k-means `segment`, on the logarithms of 1 plus each count.
 
     Most visitors have the same few counts, so the model is fitted on the distinct points, each
-    weighted by its visitors. That is the same objective at a fraction of the cost. The best of
-    `starts` concurrent fits is kept, as one can end in a poor local optimum.
+    weighted by its visitors. That is the same objective at a fraction of the cost.
     """
-    features = array_to_vector(F.array(*map(F.log1p, FUNNEL_COLUMNS)))
     visitors = materialize(funnel_by_visitor(events))
-    points = materialize(visitors.groupBy(*FUNNEL_COLUMNS).count())
-    if points.count() < 2:
+    points = materialize(visitors.groupBy(*FUNNEL_COLUMNS).agg(F.count("*").alias("weight")))
+    sizes = measure(points, points=F.count("*"), mean_weight=F.avg("weight"))
+    if sizes["points"] < 2:
         return visitors.withColumn("segment", F.lit(0))
 
-    def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
-        return kmeans.fit(points.withColumn("features", features))
+    # Spark draws the starting centres without regard to weights, which would favour the outliers.
+    # So the weight of a common point is split over several rows.
+    copies = F.ceil(F.col("weight") / max(1, sizes["mean_weight"] / ROWS_PER_POINT)).cast("int")
+    rows = points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
+    return _best_fit(_with_features(rows), k, starts).transform(_with_features(visitors)).drop("features")
+
+
+def _with_features(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("features", array_to_vector(F.array(*map(F.log1p, FUNNEL_COLUMNS))))
+
 
+def _best_fit(rows: DataFrame, k: int, starts: int) -> KMeansModel:
+    """The best of several concurrent fits, as one can end in a poor local optimum."""
+    in_session = inheritable_thread_target(rows.sparkSession)
+    settings = dict(k=k, maxIter=100, weightCol="weight", predictionCol="segment")
     with ThreadPoolExecutor(starts) as pool:
-        fits = [pool.submit(inheritable_thread_target(events.sparkSession)(fit), seed) for seed in range(starts)]
-    best = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(visitors.withColumn("features", features)).drop("features")
+        fits = [pool.submit(in_session(KMeans(seed=seed, **settings).fit), rows) for seed in range(starts)]
+    return min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)

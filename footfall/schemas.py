@@ -1,5 +1,7 @@
 """Column layouts and event names shared by all jobs."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 VIEW = "view"
 CART = "addtocart"
 PURCHASE = "transaction"
@@ -14,3 +16,8 @@ EXPORT_SCHEMA = "file_name string, content string"
 
 # The tracker stores `ts` without a zone. Declaring it an instant makes Parquet read it as UTC.
 TRACKER_SCHEMA = "event_id bigint, ts timestamp, user_id bigint, event_type string, props string"
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The limit tells the planner so, and reading it starts no task."""
+    return spark.createDataFrame([], schema).limit(0)

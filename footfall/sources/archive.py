@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
-from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DATED_ARCHIVE_SCHEMA
+from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DATED_ARCHIVE_SCHEMA, empty_table
 from footfall.sources.folders import Folder, parquet_stream
 
 # The entries of the top folder that hold events: Parquet files and partition folders.
@@ -62,12 +62,14 @@ class Archive:
         """One scan for each part, since the parts differ in their folder layout."""
         if self.folder.is_file() or not (self.streamed.exists() or self.loads.exists()):
             return [self._scan(self.folder.path)]
-        scans = [self._scan(*(f"{self.loads.path}/{name}" for name in self._complete_loads()))]
+        scans = []
         if self.folder.has(HISTORY):
             scans.append(self._scan(self._history(), basePath=self.folder.path))
+        if loads := self._complete_loads():
+            scans.append(self._scan(*(f"{self.loads.path}/{name}" for name in loads)))
         if self.streamed.exists():
             scans.append(self._scan(self.streamed.path))
-        return scans
+        return scans or [empty_table(self.spark, ARCHIVE_SCHEMA)]
 
     def _complete_loads(self) -> list[str]:
         return self.loads.names("*/_SUCCESS")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.keyed import latest_per_key
+from footfall.schemas import empty_table
 from footfall.sources.folders import Folder
 from footfall.sources.views import View, ViewStore
 from footfall.workspace import materialize
@@ -52,10 +53,10 @@ class ParquetViews:
             raise FileNotFoundError(f"There is no view {view.name} in {self.root.path}")
         generation = self._current_generation(view)
         writes = _numbers(generation, "write=*/_SUCCESS")
-        reader = self.spark.read.schema(view.schema)
         if not writes:
-            return reader.parquet()
-        rows = reader.option("basePath", generation.path).parquet(*(f"{generation.path}/write={n}" for n in writes))
+            return empty_table(self.spark, view.schema)
+        reader = self.spark.read.schema(view.schema).option("basePath", generation.path)
+        rows = reader.parquet(*(f"{generation.path}/write={n}" for n in writes))
         if writes != [0]:
             rows = latest_per_key(rows, view.key, view.version or "write")
         return rows.drop("write")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,10 @@ class View:
 
     def conform_whole(self, rows: DataFrame) -> DataFrame:
         """Like `conform`, for the view's entire content: a repeated key fails the job as well."""
-        copies = F.count("*").over(Window.partitionBy(*self.key))
+        values = (F.first(column).alias(column) for column in self.types if column not in self.key)
+        keyed = self.conform(rows).groupBy(*self.key).agg(F.count("*").alias("_copies"), *values)
         unique = F.when(F.col("_copies") == 1, True).otherwise(self._error("a key is repeated"))
-        return self.conform(rows).withColumn("_copies", copies).where(unique).drop("_copies")
+        return keyed.where(unique).select(*self.types)
 
     def _checked(self, column: str, kind: str) -> Column:
         value = F.col(column)

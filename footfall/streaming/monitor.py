@@ -1,17 +1,9 @@
-"""One log line per trigger, which shows whether a stream keeps up and what it drops."""
+"""Log lines that show whether a stream keeps up, and what it drops."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryProgress,
-)
+
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 log = logging.getLogger(__name__)
 
@@ -26,23 +18,14 @@ def describe(progress: StreamingQueryProgress) -> str:
     )
 
 
-@contextmanager
-def progress_logged(spark: SparkSession) -> Iterator[None]:
-    """Log the start, the triggers and the end of the session's streams for the length of a block."""
-    listener = _ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
-
-
-class _ProgressLog(StreamingQueryListener):
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("%s: started as query %s", event.name, event.id)
+class ProgressLog:
+    """Logs a query's latest trigger when polled, unless it has done so before."""
 
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        log.info("%s", describe(event.progress))
+    def __init__(self) -> None:
+        self._logged: dict[str, str] = {}
 
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        log.info("Query %s has %s", event.id, "failed" if event.exception else "stopped")
+    def poll(self, query: StreamingQuery) -> None:
+        progress = query.lastProgress if log.isEnabledFor(logging.INFO) else None
+        if progress and self._logged.get(progress.name) != progress.timestamp:
+            self._logged[progress.name] = progress.timestamp
+            log.info("%s", describe(progress))

@@ -11,8 +11,9 @@ from footfall.functions.times import interval
 from footfall.session import session_settings, shuffle_partitions, unless_set
 from footfall.sources.folders import Folder
 from footfall.sources.views import View, ViewStore
+from footfall.streaming.monitor import ProgressLog
 
-POLL_SECONDS = 0.1
+POLL_SECONDS = 0.2
 
 # Keeps the state off the heap, and uploads only its changes at each trigger.
 ROCKSDB_STATE = {
@@ -124,13 +125,15 @@ class Streams:
 
 def run(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, or fails to start, stop the rest and raise its error."""
-    started = []
+    started, progress = [], ProgressLog()
     try:
         for query in [queries] if isinstance(queries, StreamingQuery) else queries:
             started.append(query)
         active = started
         while active:
             active = [query for query in active if not query.awaitTermination(POLL_SECONDS)]
+            for query in started:
+                progress.poll(query)
     finally:
         for query in started:
             query.stop()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.analytics.visits import SESSION_GAP
 from footfall.functions.funnel import is_event, known
 from footfall.functions.times import interval
-from footfall.schemas import CART, PURCHASE
+from footfall.schemas import CART, PURCHASE, empty_table
 from footfall.sources.folders import Folder
 from footfall.streaming.events import timed_events
 from footfall.streaming.ingest import STORAGE_TRIGGER
@@ -47,7 +47,7 @@ def open_sessions(spark: SparkSession, streams: Streams) -> DataFrame:
     """The sessions still open at the last trigger, read from the stream's checkpoint."""
     checkpoint = Folder(spark, streams.checkpoint(STREAM_NAME))
     if not (checkpoint / "commits").names("[0-9]*"):
-        return spark.createDataFrame([], SESSION_SCHEMA)
+        return empty_table(spark, SESSION_SCHEMA)
     return spark.read.format("statestore").load(checkpoint.path).select("value.*").select(*_session_columns())
 
 

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("footfall tests", settings)
     session.sparkContext.setLogLevel("OFF")

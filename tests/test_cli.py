@@ -43,9 +43,10 @@ def test_help_describes_the_command_and_its_menu(name, capsys):
 
 
 @pytest.mark.usefixtures("exports")
-def test_from_export_files_to_the_dashboard(footfall):
+def test_from_export_files_to_the_dashboard(footfall, caplog):
     for job in ("publish", "live", "refresh"):
         footfall(job)
+    assert "checkpoints/ingest: trigger" in caplog.text
     tiles = footfall("panel", "latest-counts")
     assert rows_of(tiles, "event", "count") == [("addtocart", 1), ("transaction", 1), ("view", 2)]
     assert rows_of(footfall("panel", "top-items")) == [(1, "a", 2, "a", 1, "b", 1)]

@@ -4,6 +4,7 @@ import json
 import time
 
 from footfall.jobs.publish import publish
+from footfall.schemas import EXPORT_SCHEMA
 from footfall.sources.exports import read_exports
 from footfall.sources.topic import FolderTopic, KafkaTopic, decode, open_topic
 from tests.builders import START, payload, rows_of, table_of
@@ -41,6 +42,13 @@ def test_published_events_keep_their_fields_and_get_the_time_of_sending(spark, t
 
     started = int(time.time() * 1000)
     publish(read_exports(spark, str(exports)), topic)
-    sent = [json.loads(text) for (text,) in rows_of(topic.read(spark), "payload")]
+    sent = [json.loads(text) for _, text in rows_of(decode(topic.read(spark)), "itemid", "payload")]
     assert all(started <= message["timestamp"] <= time.time() * 1000 for message in sent)
     assert [message | {"timestamp": 0} for message in sent] == [event | {"timestamp": 0} for event in events]
+
+
+def test_a_visitors_published_events_do_not_turn_into_duplicates(spark, tmp_path):
+    events = [{"visitorid": number // 2} for number in range(40_000)]
+    topic = FolderTopic(str(tmp_path))
+    publish(table_of(spark, [("a.json", json.dumps(events))], EXPORT_SCHEMA), topic)
+    assert decode(topic.read(spark)).select("visitorid", "timestamp").distinct().count() > 0.95 * len(events)
