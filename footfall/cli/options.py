@@ -2,7 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -36,6 +36,7 @@ OPTIONS = {
     "--drain": dict(action="store_true", help="process what is waiting, then stop"),
     "--trigger": dict(type=seconds, help="seconds between triggers, in place of each stream's own"),
     "--lateness": dict(type=seconds, default=Streams.lateness, help="lateness limit in seconds"),
+    "--max-lead": dict(type=seconds, help="seconds by which an event time may lie ahead of its arrival"),
     "--state-partitions": dict(type=int, help="partitions of the state, fixed for the life of a checkpoint"),
     "--small-state": dict(action="store_true", help="keep the state on the heap, not in RocksDB"),
     "--min-support": dict(type=float, default=Mining.min_support, help="least share of baskets for an itemset"),
@@ -44,7 +45,7 @@ OPTIONS = {
     "--conf": dict(type=setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
     "question": dict(help="SQL over the table batch_view"),
 }
-STREAM_OPTIONS = ("--checkpoints", "--drain", "--trigger", "--lateness", "--state-partitions", "--small-state")
+STREAM_OPTIONS = tuple(f"--{option.name.replace('_', '-')}" for option in fields(Streams))
 MINING_OPTIONS = ("--min-support", "--min-confidence")
 
 

@@ -1,6 +1,7 @@
 """Subcommands that run streams, until they are stopped or, with `--drain`, until they have caught up."""
 
 from argparse import Namespace
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +28,7 @@ LIVE_VIEWS = {
 
 
 def _streams(args: Namespace) -> Streams:
-    return Streams(args.checkpoints, args.drain, args.trigger, args.lateness, args.state_partitions, args.small_state)
+    return Streams(**{option.name: getattr(args, option.name) for option in fields(Streams)})
 
 
 def live(spark: SparkSession, args: Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import in_funnel
@@ -11,49 +11,58 @@ from footfall.schemas import FUNNEL_EVENTS
 from footfall.workspace import materialize
 
 WEEK_HOURS = 7 * 24
+# Added to the variance of the week numbers, so that a single week gives a flat trend.
+TREND_RIDGE = 0.01
 
 
 def forecast_week(events: DataFrame, start: datetime, decay: float = 0.8) -> DataFrame:
     """For each funnel event and each hour of the week from `start`, the `forecast` and the `actual` count.
 
-    The forecast is the weekly level, times the weekday's share, times the hour of the day's share.
-    All three come from the events before `start`, each week weighing `decay` times the next. Weeks
-    without any event are taken as missing, not as quiet.
+    The forecast is the week's expected total, times the weekday's share, times the hour of the
+    day's share. All three come from the events before `start`, each week weighing `decay` times
+    the next. Weeks without any event are taken as missing, not as quiet.
     """
     origin = F.unix_micros(F.lit(start))
     hours = materialize(
         events.where(in_funnel() & (F.col("timestamp") < start + WEEK_HOURS * HOUR))
         .groupBy("event", floor_div(F.unix_micros("timestamp") - origin, micros(HOUR)).alias("hour"))
         .count()
-    ).withColumns({"week": floor_div(F.col("hour"), WEEK_HOURS), "hour": F.pmod("hour", WEEK_HOURS)})
-
-    count = F.col("count")
-    weight = F.when(F.col("week") < 0, F.pow(F.lit(decay), -F.col("week")))
-    levels = (
-        hours.groupBy("event", "week")
-        .agg(F.sum(count).alias("count"))
-        .groupBy("event")
-        .agg(F.try_divide(F.sum(count * weight), F.sum(weight)).alias("level"))
+        .withColumns({"week": floor_div(F.col("hour"), WEEK_HOURS), "hour": F.pmod("hour", WEEK_HOURS)})
     )
-    cells = hours.groupBy("event", "hour").agg(
-        F.sum(count * weight).alias("usual"), F.sum(F.when(F.col("week") == 0, count)).alias("actual")
-    )
-
-    def share(period):
-        within = F.sum("usual").over(Window.partitionBy("event", period))
-        return F.try_divide(within, F.sum("usual").over(Window.partitionBy("event")))
+    past = hours.where(F.col("week") < 0).withColumn("weight", F.pow(F.lit(decay), -F.col("week")))
+    usual = past.groupBy("event", "hour").agg(F.sum(F.col("count") * F.col("weight")).alias("usual"))
+    actual = hours.where(F.col("week") == 0).select("event", "hour", F.col("count").alias("actual"))
 
     week = events.sparkSession.range(WEEK_HOURS).select(
         F.explode(F.lit(list(FUNNEL_EVENTS))).alias("event"), F.col("id").alias("hour")
     )
-    forecast = F.col("level") * share(floor_div(F.col("hour"), 24)) * share(F.col("hour") % 24)
+    forecast = F.col("total") * _share_of(floor_div(F.col("hour"), 24)) * _share_of(F.col("hour") % 24)
     return (
-        week.join(cells, ["event", "hour"], "left")
-        .join(levels, "event", "left")
+        week.join(usual, ["event", "hour"], "left")
+        .join(actual, ["event", "hour"], "left")
+        .join(_next_totals(past), "event", "left")
         .select(
             "event",
             F.timestamp_micros(origin + F.col("hour") * micros(HOUR)).alias("hour_start"),
             F.coalesce("actual", F.lit(0)).alias("actual"),
-            F.coalesce(forecast, F.lit(0.0)).alias("forecast"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def _next_totals(past: DataFrame) -> DataFrame:
+    """Each event's `total` for week 0, on the weighted least-squares line through its weekly totals."""
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * F.col("weight")), F.sum("weight"))
+
+    week, total = F.col("week"), F.col("total")
+    slope = (mean(week * total) - mean(week) * mean(total)) / (mean(week * week) - mean(week) ** 2 + TREND_RIDGE)
+    weeks = past.groupBy("event", "week", "weight").agg(F.sum("count").alias("total"))
+    return weeks.groupBy("event").agg((mean(total) - slope * mean(week)).alias("total"))
+
+
+def _share_of(period: Column) -> Column:
+    """The part of an event's usual week that falls in the row's period. The windows see one row per hour."""
+    within = F.sum("usual").over(Window.partitionBy("event", period))
+    return F.try_divide(within, F.sum("usual").over(Window.partitionBy("event")))

@@ -4,6 +4,7 @@ Baskets are taken in levels. A level counts pairs only in baskets of bounded siz
 baskets that remain, items held by exactly the same visitors are interchangeable, so each such
 set is merged into one node. That shrinks the baskets: however many items five wholesalers
 bought, these fall into at most 31 nodes. The next level then does the same with the nodes.
+Baskets that do not shrink are paired in the end, in tiles, so that no task gets one whole.
 
 The outcome is a table of blocks, each saying that every item of one node shares at least so many
 visitors with every item of another. The greatest block over a pair of items is its exact count.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
 from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DATED_ARCHIVE_SCHEMA, empty_table
-from footfall.sources.folders import Folder, parquet_stream
+from footfall.sources.folders import Folder, parquet_stream, write_marked
 
 # The entries of the top folder that hold events: Parquet files and partition folders.
 HISTORY = "{part-*,*.parquet,*=*}"
@@ -52,7 +52,7 @@ class Archive:
         """Add a batch load, visible only once it is complete, and return it as stored."""
         number = max(map(int, self.loads.names("[0-9]*")), default=0) + 1
         path = f"{self.loads.path}/{number:06d}"
-        events.select(*ARCHIVE_COLUMNS).write.parquet(path)
+        write_marked(events.select(*ARCHIVE_COLUMNS), path)
         return self._scan(path)
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:

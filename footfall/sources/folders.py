@@ -66,6 +66,11 @@ class Folder:
         return self._files.globStatus((self / pattern)._location) or []
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder that gets a `_SUCCESS` file once complete, even where a cluster turns those off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a Parquet folder or glob, or a single file, which the file source takes only as a glob."""
     if Folder(spark, path).is_file():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.keyed import latest_per_key
 from footfall.schemas import empty_table
-from footfall.sources.folders import Folder
+from footfall.sources.folders import Folder, write_marked
 from footfall.sources.views import View, ViewStore
 from footfall.workspace import materialize
 
@@ -44,7 +44,7 @@ class ParquetViews:
         self.create(view)
         generation = self._current_generation(view)
         number = max(_numbers(generation, "write=*"), default=0) + 1
-        view.conform(rows).write.parquet(f"{generation.path}/write={number}")
+        write_marked(view.conform(rows), f"{generation.path}/write={number}")
         if number >= self.fold_after:
             self._start_generation(view, self.read(view))
 
@@ -77,7 +77,7 @@ class ParquetViews:
     def _start_generation(self, view: View, rows: DataFrame) -> None:
         folder = self.root / view.name
         number = max(_numbers(folder, "generation=*"), default=0) + 1
-        rows.write.parquet(f"{folder.path}/generation={number}/write=0")
+        write_marked(rows, f"{folder.path}/generation={number}/write=0")
 
 
 def _current_number(view_folder: Folder) -> int:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, interval, time_slot
+from footfall.functions.times import HOUR, interval, micros, time_slot
 from footfall.schemas import ARCHIVE_COLUMNS
 from footfall.sources.topic import decode
 from footfall.streaming.runner import Streams
@@ -22,7 +22,7 @@ BUCKETS_PER_PARTITION = 4
 
 def timed_events(messages: DataFrame, streams: Streams) -> DataFrame:
     """Every message in the archive's columns, with a watermark on `timestamp`."""
-    return _with_event_time(decode(messages), streams.lateness)
+    return _with_event_time(_decoded(messages, streams.max_lead), streams.lateness)
 
 
 def unique_events(messages: DataFrame, streams: Streams) -> DataFrame:
@@ -32,11 +32,19 @@ def unique_events(messages: DataFrame, streams: Streams) -> DataFrame:
     one trigger it would keep an arbitrary copy, and copies can differ in item or event. So each
     trigger is first reduced to the lowest offset per key, and a retry gives the same result.
     """
-    events = decode(messages).select("msg_offset", *ARCHIVE_COLUMNS)
+    events = _decoded(messages, streams.max_lead)
     firsts = _first_in_trigger(events, BUCKETS_PER_PARTITION * streams.partitions(messages.sparkSession))
     return _with_event_time(firsts, streams.lateness).dropDuplicates(DUPLICATE_KEY)
 
 
+def _decoded(messages: DataFrame, max_lead: timedelta | None) -> DataFrame:
+    events = decode(messages)
+    if max_lead is not None:
+        plausible = F.unix_micros("event_ts") - F.unix_micros("arrived_at") <= micros(max_lead)
+        events = events.withColumn("timestamp", F.when(plausible, F.col("timestamp")))
+    return events.select("msg_offset", *ARCHIVE_COLUMNS)
+
+
 def _with_event_time(events: DataFrame, lateness: timedelta) -> DataFrame:
     timed = events.select(*ARCHIVE_COLUMNS).withColumn("timestamp", F.timestamp_millis("timestamp"))
     return timed.withWatermark("timestamp", interval(lateness))

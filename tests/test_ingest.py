@@ -1,6 +1,7 @@
 """Ingest, screening and replay across stops and restarts. All messages are made up."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
@@ -8,7 +9,7 @@ from footfall.sources.topic import FolderTopic, decode
 from footfall.streaming.ingest import accepted_events, quarantined_messages, start_ingest, start_replay, start_screening
 from footfall.streaming.monitor import describe
 from footfall.streaming.runner import LostCheckpointError, run
-from tests.builders import events_of, payload, rows_of
+from tests.builders import at, events_of, payload, rows_of
 
 
 def test_the_lowest_offset_wins_among_a_flood_of_copies(inbox, archive, streams):
@@ -40,7 +41,16 @@ def test_the_duplicate_memory_is_bounded_by_the_lateness_limit(inbox, archive, s
     inbox.deliver(*(payload(second) for second in range(500)))
     query = start_ingest(inbox.stream(), archive, streams)
     run(query)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 20
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numShufflePartitions) == (20, streams.state_partitions)
+    assert "rocksdbPutCount" in state.customMetrics
+
+
+def test_a_time_from_the_far_future_need_not_make_the_rest_late(inbox, archive, streams):
+    for delivery in (payload(10**9, item="wrong clock"), payload(5, item="sound")):
+        inbox.deliver(delivery)
+        run(start_ingest(inbox.stream(), archive, replace(streams, max_lead=timedelta(seconds=10))))
+    assert rows_of(archive.read(), "itemid", "timestamp") == [("sound", at(5)), ("wrong clock", None)]
 
 
 def test_ingest_refuses_to_start_without_its_checkpoint(inbox, archive, streams, tmp_path):

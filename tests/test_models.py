@@ -134,6 +134,14 @@ def test_the_forecast_beats_repeating_last_week(spark, any_shop):
             assert (np.subtract(actual, forecast) ** 2).sum() <= 0.9 * (np.subtract(actual, last_week) ** 2).sum()
 
 
+def test_the_forecast_follows_steady_growth(spark):
+    week = 7 * 86400
+    views = [(3600 - age * week, "v", "view", "i") for age in range(1, 6) for _ in range(100 - 10 * age)]
+    carts = [(-week, "v", "addtocart", "i")] * 7 + [(-2880 * week, "v", "addtocart", "i")]
+    expected = forecast_week(events_of(spark, views + carts), at(0)).where("forecast > 1e-9").drop("actual")
+    assert rows_of(expected) == [("addtocart", at(0), pytest.approx(7)), ("view", at(3600), pytest.approx(100, abs=1))]
+
+
 def test_the_forecast_does_not_see_its_own_week(spark, small_shop):
     def forecasts(events):
         return [row[2] for row in rows_of(forecast_week(events, LAST_WEEK_START), "event", "hour_start", "forecast")]
