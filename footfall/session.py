@@ -5,13 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that are fixed once Spark has started.
+# Settings with which Spark is started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # The jobs run many short queries. These three let them share compiled code and plan faster.
+    # The jobs run many short queries. These let them share compiled code and plan faster.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Events compress so well that half a megabyte is worth a task. Splits of large inputs stay as they are.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join's smaller side, once all its partitions are measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -8,7 +8,7 @@ from footfall.sources.folders import Folder
 from footfall.sources.topic import FolderTopic
 from footfall.sources.views import REAL_TIME_VIEW, VERSIONED_EVENT_RATE
 
-# Spark reads at least this many bytes in one task, while a sixteenth of it is worth a task to decode.
+# A scan seldom gives a task fewer bytes than this, while a sixteenth of it is worth a task to decode.
 READ_SPLIT_BYTES = 4 * 2**20
 DECODE_SPLIT_BYTES = READ_SPLIT_BYTES // 16
 
