@@ -11,7 +11,7 @@ from footfall.analytics.dashboard import last_snapshot
 from footfall.functions.funnel import funnel_counts, funnel_sums
 from footfall.jobs import item_totals
 from footfall.jobs.system import SPEED_GROUP, start_live
-from footfall.plans.scratch import new_archive, new_streams, new_views
+from footfall.plans.scratch import new_archive, new_views, topic_streams
 from footfall.sources import tables
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW, View, ViewStore
 from footfall.streaming import carts, speed, visits
@@ -27,7 +27,7 @@ def _final_view(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, ViewStore, Streams], StreamingQuery], view: View
 ) -> DataFrame:
     store = new_views(spark)
-    run(start(_messages(spark, data_dir), store, new_streams(spark, data_dir)))
+    run(start(_messages(spark, data_dir), store, topic_streams(spark, data_dir)))
     return store.read(view)
 
 
@@ -68,7 +68,7 @@ def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble visits as messages come in, each with its outcome; those still open at the end are included."""
-    path, streams = new_folder(spark, "sessions"), new_streams(spark, data_dir)
+    path, streams = new_folder(spark, "sessions"), topic_streams(spark, data_dir)
     run(visits.start_sessions(_messages(spark, data_dir), path, streams))
     return visits.closed_sessions(spark, path).union(materialize(visits.open_sessions(spark, streams)))
 
@@ -77,7 +77,7 @@ def stream_rule_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the archive for companion items, then attach the best one to every cart add in the topic."""
     store, path = new_views(spark), new_folder(spark, "offers")
     carts.refresh_offers(tables.raw_events(spark, data_dir), store)
-    run(carts.start_offers(_messages(spark, data_dir), store, path, new_streams(spark, data_dir)))
+    run(carts.start_offers(_messages(spark, data_dir), store, path, topic_streams(spark, data_dir)))
     return spark.read.schema(carts.OFFER_SCHEMA).parquet(path)
 
 
@@ -85,14 +85,14 @@ def batch_speed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add what the topic has seen since the archive's newest event to the archive's item counts."""
     store = new_views(spark)
     item_totals.refresh_batch_counts(tables.raw_events(spark, data_dir), store)
-    run(item_totals.start_live_counts(_messages(spark, data_dir), store, new_streams(spark, data_dir)))
+    run(item_totals.start_live_counts(_messages(spark, data_dir), store, topic_streams(spark, data_dir)))
     return item_totals.merged_counts(store)
 
 
 def live_topic_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest and both live views side by side, and report the funnel totals that each stored."""
     archive, store = new_archive(spark), new_views(spark)
-    run(start_live(tables.topic(spark, data_dir), archive, store, new_streams(spark, data_dir)))
+    run(start_live(tables.topic(spark, data_dir), archive, store, topic_streams(spark, data_dir)))
     outputs = {
         "archive": archive.read().agg(*funnel_counts()),
         REAL_TIME_VIEW.name: last_snapshot(store.read(REAL_TIME_VIEW)).agg(*funnel_counts(weight="count")),

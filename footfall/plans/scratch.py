@@ -1,5 +1,7 @@
 """Fresh places for a plan's output."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import tables
@@ -24,11 +26,16 @@ def new_views(spark: SparkSession) -> ParquetViews:
     return ParquetViews(spark, new_folder(spark, "views"))
 
 
-def new_streams(spark: SparkSession, data_dir: str) -> Streams:
-    """Streams that process what waits in the data folder and stop. Their state grows with its topic."""
+def new_streams(spark: SparkSession) -> Streams:
+    """Streams that process what is waiting and stop."""
+    return Streams(new_folder(spark, "checkpoints"), drain=True)
+
+
+def topic_streams(spark: SparkSession, data_dir: str) -> Streams:
+    """`new_streams` for the data folder's topic, whose size decides where their state is kept."""
     backlog = Folder(spark, tables.topic(spark, data_dir).path).size()
-    small_state = backlog < SMALL_BACKLOG_BYTES * spark.sparkContext.defaultParallelism
-    return Streams(new_folder(spark, "checkpoints"), drain=True, small_state=small_state)
+    limit = SMALL_BACKLOG_BYTES * spark.sparkContext.defaultParallelism
+    return replace(new_streams(spark), small_state=backlog < limit)
 
 
 def published(view: View, rows: DataFrame) -> DataFrame:
