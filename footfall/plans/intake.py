@@ -35,8 +35,8 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty archive, keeping one event per visitor and millisecond."""
-    archive = new_archive(spark)
-    run(start_ingest(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), archive, topic_streams(spark, data_dir)))
+    archive, messages = new_archive(spark), tables.topic(spark, data_dir).stream(spark, INGEST_GROUP)
+    run(start_ingest(messages, archive, topic_streams(spark, data_dir)))
     return archive.read()
 
 

@@ -12,7 +12,7 @@ from footfall.sources.views import View
 from footfall.streaming.runner import Streams
 from footfall.workspace import new_folder
 
-# This much Parquet is some 400,000 messages, whose state fits in any one core's share of the heap.
+# This much Parquet is some 400,000 messages, whose state takes about 100 MB of one core's heap.
 SMALL_BACKLOG_BYTES = 8 * 2**20
 
 

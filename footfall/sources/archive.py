@@ -11,8 +11,9 @@ from footfall.functions.times import DAY
 from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DATED_ARCHIVE_SCHEMA, empty_table
 from footfall.sources.folders import Folder, parquet_stream, write_marked
 
-# The entries of the top folder that hold events: Parquet files and partition folders.
-HISTORY = "{part-*,*.parquet,*=*}"
+# The visible entries of the top folder other than `loads` and `streamed`. A glob cannot exclude a
+# word, so a name with one of their initials must show that it is a file or a partition.
+HISTORY = "{[^_.ls]*,[ls]*[.=_0-9]*}"
 
 
 class Archive:

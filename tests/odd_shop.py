@@ -35,6 +35,7 @@ EVENTS = [*["view"] * 8, *["addtocart"] * 3, *["transaction"] * 3, None, "", "Vi
 ORDERS = [None, None, 1.0, 2.0, 3.0, 0.0, -4.0, 2.5, 5e9, 2.0**53, float("nan"), float("inf")]
 DAYS = [-15, -14, -14, -13, -8, -7, -7, -1, 0]
 SECONDS = [-0.001, 0, 0.001, 10, 29.999, 30, 60, 1800, 1800.001, 3580, 3600, 3600.001, 5400, 86399.999]
+BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 59, 999999, UTC)
 BAD_TIMES = [None, "", "n/a", "2025-04-28", 0, "0", -5, 17458000000000000, 1745800000000.5, "12\n", True]
 # Seconds sent for milliseconds are a valid time, in January 1970.
 ODD_TIMES = [*BAD_TIMES, 1745800000]
@@ -81,6 +82,7 @@ def _raw_events(dice: random.Random) -> list[tuple]:
             rows.append((dice.choice(items), visitor, dice.choice(EVENTS), dice.choice(ORDERS), time))
     for visitor, instants in (("robot", 31), ("almost robot", 30)):
         rows += [(dice.choice(ITEMS), visitor, "view", None, at(second - 7200)) for second in range(instants)]
+    rows += [("7", "0", "view", None, time) for time in (BEFORE_1970, at(0.000999))]
     return rows + dice.sample(rows, 60) + [(None,) * 5] * 2
 
 
@@ -128,7 +130,7 @@ def _rate_writes(dice: random.Random) -> list[tuple]:
 
 
 def _tracker_log(dice: random.Random) -> list[tuple]:
-    times = [None, datetime(2024, 3, 31, 2, 30, 0, 999999), datetime(2024, 1, 1)]
+    times = [None, datetime(2024, 3, 31, 2, 30, 0, 999999), datetime(2024, 1, 1), BEFORE_1970.replace(tzinfo=None)]
     kinds = ["view", "click", "purchase", "signup", "Click", None]
     objects = ["{}", '{"k": 5}', '{"k": "é "}', '{"k": null}', '{"K": 1}', '{"a": {"k": 1}}']
     props = [None, "", *objects, '[{"k": 1}]', '{"k": 1']

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,8 @@ DAY = 86400
 
 def test_loads_join_the_history_once_they_are_complete(spark, archive):
     events_of(spark, [(0, "v", "view", "history")]).write.parquet(archive.folder.path)
+    for number, file in enumerate(list(Path(archive.folder.path).glob("part-*"))):
+        file.rename(file.with_name(f"{number:06d}_0"))
     unfinished = events_of(spark, [(1, "v", "view", "unfinished")]).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
         f"{archive.folder.path}/loads/000001"

@@ -10,11 +10,12 @@ from footfall.jobs.item_totals import merged_counts, refresh_batch_counts, start
 from footfall.jobs.system import start_live
 from footfall.plans.live import live_topic_run
 from footfall.plans.sql import definition
+from footfall.sources.stores import ParquetViews
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW
 from footfall.streaming import carts, speed, visits
 from footfall.streaming.runner import run
 from tests.builders import at, events_of, payload, rows_of
-from tests.compare import duckdb_table
+from tests.compare import assert_matches, duckdb_table
 
 
 @pytest.fixture
@@ -30,6 +31,28 @@ def feed(inbox, store, streams):
     return deliver_and_run
 
 
+@pytest.mark.parametrize(
+    "start, view, name",
+    [
+        (speed.start_event_rates, EVENT_RATE, "speed_event_rates"),
+        (speed.start_sliding_conversion, speed.LIVE_CONVERSION, "stream_sliding_conversion"),
+        (speed.start_top_items, speed.LIVE_TOP_ITEMS, "stream_top_items"),
+        (carts.start_cart_outcomes, carts.CART_OUTCOMES, "stream_cart_timeouts"),
+    ],
+)
+def test_many_triggers_give_the_same_view_as_one(spark, odd_shop, inbox, streams, tmp_path, start, view, name):
+    payloads = duckdb_table(odd_shop, "FROM event_messages ORDER BY msg_offset")["payload"].to_pylist()
+    store = ParquetViews(spark, str(tmp_path / "folded often"), fold_after=3)
+    patient = replace(streams, lateness=timedelta(days=36_500))
+    for first in range(0, len(payloads), 200):
+        inbox.deliver(*payloads[first : first + 200])
+        run(start(inbox.stream(), store, patient))
+
+    result = carts.settled_carts(store.read(view)) if view == carts.CART_OUTCOMES else store.read(view)
+    assert store.superseded()
+    assert_matches(result, odd_shop, definition(name))
+
+
 def test_a_window_that_changes_holds_its_new_total(feed, store):
     feed(speed.start_event_rates, payload(1), payload(2), payload(10, event="wishlist"))
     feed(speed.start_event_rates, payload(2), payload(3))
