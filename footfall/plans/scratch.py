@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import tables
 from footfall.sources.archive import Archive
-from footfall.sources.folders import Folder
 from footfall.sources.stores import ParquetViews
 from footfall.sources.views import View
 from footfall.streaming.runner import Streams
 from footfall.workspace import new_folder
 
-# This much Parquet is some 400,000 messages, whose state takes about 100 MB of one core's heap.
-SMALL_BACKLOG_BYTES = 8 * 2**20
+# The state of this many messages takes roughly 50 MB of heap.
+SMALL_BACKLOG_PER_CORE = 200_000
 
 
 def new_archive(spark: SparkSession) -> Archive:
@@ -32,9 +31,9 @@ def new_streams(spark: SparkSession) -> Streams:
 
 
 def topic_streams(spark: SparkSession, data_dir: str) -> Streams:
-    """`new_streams` for the data folder's topic, whose size decides where their state is kept."""
-    backlog = Folder(spark, tables.topic(spark, data_dir).path).size()
-    limit = SMALL_BACKLOG_BYTES * spark.sparkContext.defaultParallelism
+    """`new_streams` for the data folder's topic, whose length decides where their state is kept."""
+    backlog = replace(tables.topic(spark, data_dir), tasks=None).read(spark).count()
+    limit = SMALL_BACKLOG_PER_CORE * spark.sparkContext.defaultParallelism
     return replace(new_streams(spark), small_state=backlog < limit)
 
 
