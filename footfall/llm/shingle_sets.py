@@ -91,7 +91,9 @@ def _describe(doc_id: int, tokens: np.ndarray, threshold: Fraction) -> dict:
     prefix = min(len(shared) - math.ceil(threshold * size) + 1, size)
     if prefix <= 0:
         return {"doc_id": doc_id, "size": size, "prefix": 0}
-    digest, anchor = hashlib.sha256(tokens).digest()[:16], (shared & HASH_MASK).min()
+    # A set with a shingle of its own equals no other, whatever it shares.
+    identity = tokens if len(shared) == size else np.array([doc_id])
+    digest, anchor = hashlib.sha256(identity).digest()[:16], (shared & HASH_MASK).min()
     return {"doc_id": doc_id, "size": size, "prefix": prefix, "tokens": shared, "digest": digest, "anchor": anchor}
 
 

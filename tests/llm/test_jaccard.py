@@ -30,7 +30,7 @@ def crowded_corpus() -> list[str | None]:
     chance, base, passage = random.Random(0), prose(1, 80).split(), prose(2, 40)
     family = [" ".join(word if chance.random() > 0.015 else "changed" for word in base) for _ in range(120)]
     chain = [" ".join(prose(3, 400).split()[start : start + 70]) for start in range(0, 200, 8)]
-    quoting = [f"{passage} {prose(100 + extra, extra)}" for extra in range(40)]
+    quoting = [f"{passage} {prose(100 + number, number // 2)}" for number in range(60)]
     texts = [*family, *chain, *quoting, *[prose(4, 30)] * 50, *ODD_TEXTS * 2, ODD_TEXTS[-1] + " more"]
     chance.shuffle(texts)
     return texts
