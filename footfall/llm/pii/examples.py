@@ -26,7 +26,9 @@ NAMES = ("Aaaa", "Aaaaaa", "Aaaaa Aaaaaaa", "Aaa-Aaaa Aaaaa", "Aaaa Aaaaa Aaaaaa
 WORLD_PHONES = ("+9 (999) 999-9999", "+99 99 9999 9999", "+99 999 9999999", "+99999999999", "+9-999-999-9999")
 LOCAL_PHONES = ("999-9999", "999-999-9999", "999.999.9999", "9999999999", "9999/9999999", "(999) 999-9999")
 CARDS = ("9999999999999999", "9999-9999-9999-9999", "9999 9999 9999 9999", "999999999999999")
-SECRETS = ("9a99aa9a" * 5, "A9A99A9A" * 3, "aa_Aa9Aa99aA9aaA9", "aaaaaaa9")
+SECRETS = ("9a99aa9a" * 5, "a9aa9a9a" * 5, "A9A99A9A" * 3, "aa_Aa9Aa99aA9aaA9", "aaaaaaa9")
+LEAD_INS = ("aaa ", "aaa ", "Aaaa. ", "Aaaa, ")
+LEAD_OUTS = (" aaa", ", aaa", ". Aaaa", "\nAaaa", ", AAAA")
 HEADLINES = ("AAAAA", "AAA AAAA AA", "AAAA!! AAA, AAAAA. AA", "Aaaa. Aaa. Aa, Aaa", "Aaa Aaaa Aa Aaaa Aaa Aaaaa Aaa")
 NUMBERS = ("9", "99", "9999", "(9999)", "+9", "9.9", "9.99.9", "9999-99-99", "999999", "99999999", "9999 99", "Aa9")
 
@@ -43,7 +45,7 @@ def _plant(background: str, chance: random.Random) -> Example:
     phrases: list[Phrase] = [[(word, None)] for word in background.split(" ")]
     for story in (chance.choice([_person, _phone, _card, _secret]), _look_alikes):
         for phrase in story(chance):
-            padded = [("and ", None), *phrase, (chance.choice([" and", ", and", ". And"]), None)]
+            padded = [(_made_up(chance, LEAD_INS), None), *phrase, (_made_up(chance, LEAD_OUTS), None)]
             phrases.insert(chance.randint(0, len(phrases)), padded)
     text, spans = "", []
     for phrase in phrases:

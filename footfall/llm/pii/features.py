@@ -40,7 +40,7 @@ SIGNS = {"@": AT, ".": DOT, "-": DASH, "_": DASH, "/": DASH, "+": PLUS, "(": BRA
 NUMBER_ENDING, MOST_DIGITS, LONGEST_NAME = 7, 20, 3
 
 # Each template pairs a token's form with: its cue and the gap after that, its own role as a cue word, the rule that
-# covers it, its number of digits, and the forms of the tokens one space before and after it.
+# covers it, a number's length, and the forms of the tokens one space before and after it.
 TEMPLATES = ((len(Cue), len(Edge)), (len(Cue),), (len(RULE_KINDS) + 1,), (MOST_DIGITS + 1,), (len(Form), len(Form)))
 TEMPLATE_STARTS = offsets_of([len(Form) * math.prod(shape) for shape in TEMPLATES])
 FEATURES, LABELS = int(TEMPLATE_STARTS[-1]), len(KINDS) + 1
@@ -127,7 +127,7 @@ def read(texts: list[str]) -> Reading:
     before, after = np.zeros_like(forms), np.zeros_like(forms)
     before[close], after[close - 1] = forms[close - 1], forms[close]
     digits, roles = np.minimum(tokens.digits, MOST_DIGITS), tokens.roles[tokens.nodes]
-    values = (cues, gaps * (cues > 0)), (roles,), (rules,), (digits,), (before, after)
+    values = (cues, gaps * (cues > 0)), (roles,), (rules,), (digits * (forms >= Form.plus),), (before, after)
     features = [
         start + np.ravel_multi_index((forms, *value), (len(Form), *shape))
         for start, shape, value in zip(TEMPLATE_STARTS, TEMPLATES, values)
