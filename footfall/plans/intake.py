@@ -7,7 +7,7 @@ from footfall.functions.payloads import JSON_OPTIONS, PAYLOAD_TYPE, whole_number
 from footfall.jobs.publish import publish
 from footfall.jobs.system import INGEST_GROUP, catch_up
 from footfall.jobs.upkeep import backfill, compact
-from footfall.plans.scratch import new_archive, new_streams, new_views, topic_streams
+from footfall.plans.scratch import new_archive, new_streams, new_views
 from footfall.schemas import DATED_ARCHIVE_SCHEMA
 from footfall.sources import tables
 from footfall.sources.exports import export_inventory
@@ -35,8 +35,8 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty archive, keeping one event per visitor and millisecond."""
-    archive, messages = new_archive(spark), tables.topic(spark, data_dir).stream(spark, INGEST_GROUP)
-    run(start_ingest(messages, archive, topic_streams(spark, data_dir)))
+    archive, messages = new_archive(spark), tables.topic(data_dir).stream(spark, INGEST_GROUP)
+    run(start_ingest(messages, archive, new_streams(spark)))
     return archive.read()
 
 
@@ -44,14 +44,14 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the archive, then rank the top items over old and new events alike."""
     archive, store = new_archive(spark), new_views(spark)
     archive.append(tables.raw_events(spark, data_dir))
-    catch_up(tables.topic(spark, data_dir), archive, store, topic_streams(spark, data_dir))
+    catch_up(tables.topic(data_dir), archive, store, new_streams(spark))
     return store.read(TOP_ITEMS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic for incomplete messages, and return those held back, each with what is wrong."""
     path = new_folder(spark, "screened")
-    run(start_screening(tables.topic(spark, data_dir).stream(spark, INGEST_GROUP), path, new_streams(spark)))
+    run(start_screening(tables.topic(data_dir).stream(spark, INGEST_GROUP), path, new_streams(spark)))
     return quarantined_messages(spark, path)
 
 

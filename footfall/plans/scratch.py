@@ -1,19 +1,13 @@
 """Fresh places for a plan's output."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources import tables
 from footfall.sources.archive import Archive
 from footfall.sources.stores import ParquetViews
 from footfall.sources.views import View
 from footfall.streaming.runner import Streams
 from footfall.workspace import new_folder
 
-# The state of this many messages takes roughly 50 MB of heap.
-SMALL_BACKLOG_PER_CORE = 200_000
-
 
 def new_archive(spark: SparkSession) -> Archive:
     """An archive that holds nothing yet."""
@@ -30,13 +24,6 @@ def new_streams(spark: SparkSession) -> Streams:
     return Streams(new_folder(spark, "checkpoints"), drain=True)
 
 
-def topic_streams(spark: SparkSession, data_dir: str) -> Streams:
-    """`new_streams` for the data folder's topic, whose length decides where their state is kept."""
-    backlog = replace(tables.topic(spark, data_dir), tasks=None).read(spark).count()
-    limit = SMALL_BACKLOG_PER_CORE * spark.sparkContext.defaultParallelism
-    return replace(new_streams(spark), small_state=backlog < limit)
-
-
 def published(view: View, rows: DataFrame) -> DataFrame:
     """Make `rows` the content of the view, and read it back."""
     store = new_views(rows.sparkSession)

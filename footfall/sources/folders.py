@@ -28,10 +28,6 @@ class Folder:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._location).isFile()
 
-    def size(self) -> int:
-        """Bytes stored at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def create(self) -> None:
         self._files.mkdirs(self._location)
 

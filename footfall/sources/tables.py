@@ -4,24 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.schemas import EXPORT_SCHEMA, TRACKER_SCHEMA
 from footfall.sources.archive import Archive
-from footfall.sources.folders import Folder
 from footfall.sources.topic import FolderTopic
 from footfall.sources.views import REAL_TIME_VIEW, VERSIONED_EVENT_RATE
 
-# A scan seldom gives a task fewer bytes than this, while a sixteenth of it is worth a task to decode.
-READ_SPLIT_BYTES = 4 * 2**20
-DECODE_SPLIT_BYTES = READ_SPLIT_BYTES // 16
-
 
 def archive(spark: SparkSession, data_dir: str) -> Archive:
     """The folder's event archive."""
     return Archive(spark, f"{data_dir}/raw_events.parquet")
 
 
-def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+def topic(data_dir: str) -> FolderTopic:
     """The folder's message topic."""
-    path = f"{data_dir}/event_messages.parquet"
-    return FolderTopic(path, tasks=_decoding_tasks(spark, path))
+    return FolderTopic(f"{data_dir}/event_messages.parquet")
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +25,12 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, as a table."""
-    return topic(spark, data_dir).read(spark)
+    return topic(data_dir).read(spark)
 
 
 def event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files, one to a row."""
-    path = f"{data_dir}/event_files.parquet"
-    files, tasks = spark.read.schema(EXPORT_SCHEMA).parquet(path), _decoding_tasks(spark, path)
-    return files.repartition(tasks, "file_name") if tasks else files
+    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir}/event_files.parquet")
 
 
 def count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +46,3 @@ def rate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another tracker's event log."""
     return spark.read.schema(TRACKER_SCHEMA).parquet(f"{data_dir}/events.parquet")
-
-
-def _decoding_tasks(spark: SparkSession, path: str) -> int | None:
-    """Over how many tasks to spread a table of JSON, if its scan alone would leave most cores idle."""
-    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // DECODE_SPLIT_BYTES)
-    return tasks if tasks > 1 and size < cores * READ_SPLIT_BYTES / 2 else None

@@ -62,27 +62,20 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a Parquet file or folder. `options` go to the file source, e.g. `maxFilesPerTrigger`.
-
-    With `tasks`, the messages are shuffled to that many tasks, for a topic that comes in too few files.
-    """
+    """Messages in a Parquet file or folder. `options` go to the file source, e.g. `maxFilesPerTrigger`."""
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
-    tasks: int | None = None
 
     sink_format = "parquet"
 
     def stream(self, spark: SparkSession, group: str) -> DataFrame:
         """Folders have no consumer groups: each reader's progress lives in its checkpoint."""
-        return self._spread(parquet_stream(spark, self.path, MESSAGE_SCHEMA, **self.options))
+        return parquet_stream(spark, self.path, MESSAGE_SCHEMA, **self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, as a table."""
-        return self._spread(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.tasks, "msg_offset") if self.tasks else messages
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def sink_options(self) -> dict[str, str]:
         return {"path": self.path}

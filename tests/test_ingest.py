@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
+from footfall.plans.intake import raw_ingest
 from footfall.sources.topic import FolderTopic, decode
 from footfall.streaming.ingest import accepted_events, quarantined_messages, start_ingest, start_replay, start_screening
 from footfall.streaming.monitor import describe
@@ -46,6 +48,12 @@ def test_the_duplicate_memory_is_bounded_by_the_lateness_limit(inbox, archive, s
     assert "rocksdbPutCount" in state.customMetrics
 
 
+def test_a_plan_keeps_its_state_in_rocksdb_however_short_the_topic(spark, odd_shop, streams, monkeypatch):
+    monkeypatch.setattr("footfall.plans.intake.new_streams", lambda _: streams)
+    raw_ingest(spark, odd_shop)
+    assert "RocksDBStateStoreProvider" in Path(streams.checkpoint("ingest"), "offsets", "0").read_text()
+
+
 def test_a_time_from_the_far_future_need_not_make_the_rest_late(inbox, archive, streams):
     for delivery in (payload(10**9, item="wrong clock"), payload(5, item="sound")):
         inbox.deliver(delivery)
