@@ -1,14 +1,14 @@
 """The topic as a stream of events, with or without duplicates."""
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, interval, micros, time_slot
+from footfall.functions.times import MINUTE, interval, micros, time_slot
 from footfall.schemas import ARCHIVE_COLUMNS
 from footfall.sources.topic import decode
 from footfall.streaming.runner import Streams
@@ -17,37 +17,51 @@ from footfall.streaming.runner import Streams
 DUPLICATE_KEY = ["visitorid", "timestamp"]
 # Which copy is the first. Offsets can repeat across a topic's partitions, so the content settles ties.
 COPY_ORDER = ["msg_offset", "itemid", "event", "transactionid"]
-BUCKETS_PER_PARTITION = 4
 
 
 def timed_events(messages: DataFrame, streams: Streams) -> DataFrame:
-    """Every message in the archive's columns, with a watermark on `timestamp`."""
-    return _with_event_time(_decoded(messages, streams.max_lead), streams.lateness)
+    """Every message in the archive's columns, with a watermark on `timestamp`.
+
+    `stamped_at` is the event time as sent. `timestamp` is the same, unless `Streams.max_lead` holds it back.
+    """
+    return _with_event_time(_decoded(messages), streams)
 
 
 def unique_events(messages: DataFrame, streams: Streams) -> DataFrame:
-    """Like `timed_events`, but of the messages with one visitor and event time only the first.
+    """Like `timed_events`, but of the messages with one visitor and event time as sent only the first.
 
-    `dropDuplicates` remembers the keys of earlier triggers until the watermark passes them. Within
-    one trigger it would keep an arbitrary copy, and copies can differ in item or event. So each
+    The state remembers the keys of earlier triggers until the watermark passes them. Within one
+    trigger it would keep an arbitrary copy, and copies can differ in item or event. So each
     trigger is first reduced to the lowest offset per key, and a retry gives the same result.
     """
-    events = _decoded(messages, streams.max_lead)
-    firsts = _first_in_trigger(events, BUCKETS_PER_PARTITION * streams.partitions(messages.sparkSession))
-    return _with_event_time(firsts, streams.lateness).dropDuplicates(DUPLICATE_KEY)
+    firsts = _with_event_time(_first_in_trigger(_decoded(messages), streams.partitions(messages.sparkSession)), streams)
+    if streams.max_lead is None:
+        return firsts.dropDuplicates(DUPLICATE_KEY)
+    return firsts.dropDuplicatesWithinWatermark(["visitorid", "stamped_at"])
 
 
-def _decoded(messages: DataFrame, max_lead: timedelta | None) -> DataFrame:
-    events = decode(messages)
-    if max_lead is not None:
-        plausible = F.unix_micros("event_ts") - F.unix_micros("arrived_at") <= micros(max_lead)
-        events = events.withColumn("timestamp", F.when(plausible, F.col("timestamp")))
-    return events.select("msg_offset", *ARCHIVE_COLUMNS)
+def copy_groups(n_buckets: int) -> dict[str, Column]:
+    """The columns by which copies are brought together: one minute of event time, and a hash bucket of the key.
+
+    A group is thus a state partition's share of a minute, in a backlog of any length as in live traffic.
+    """
+    bucket = F.xxhash64(*DUPLICATE_KEY)
+    # Messages without a time are dealt over made-up minutes before the epoch.
+    minute = F.coalesce(time_slot(F.timestamp_millis("timestamp"), MINUTE), -F.shiftrightunsigned(bucket, 58) - 1)
+    return {"minute": minute, "bucket": F.pmod(bucket, F.lit(n_buckets))}
 
 
-def _with_event_time(events: DataFrame, lateness: timedelta) -> DataFrame:
-    timed = events.select(*ARCHIVE_COLUMNS).withColumn("timestamp", F.timestamp_millis("timestamp"))
-    return timed.withWatermark("timestamp", interval(lateness))
+def _decoded(messages: DataFrame) -> DataFrame:
+    return decode(messages).select("msg_offset", F.unix_micros("arrived_at").alias("arrival"), *ARCHIVE_COLUMNS)
+
+
+def _with_event_time(events: DataFrame, streams: Streams) -> DataFrame:
+    time = stamped = F.timestamp_millis("timestamp")
+    if streams.max_lead is not None:
+        limit = F.timestamp_micros(F.col("arrival") + micros(streams.max_lead))
+        time = F.when(stamped > limit, limit).otherwise(stamped)
+    timed = events.withColumns({"timestamp": time, "stamped_at": stamped}).select(*ARCHIVE_COLUMNS, "stamped_at")
+    return timed.withWatermark("timestamp", interval(streams.lateness))
 
 
 def _first_in_trigger(events: DataFrame, n_buckets: int) -> DataFrame:
@@ -55,24 +69,26 @@ def _first_in_trigger(events: DataFrame, n_buckets: int) -> DataFrame:
 
     A stream can be neither sorted nor ranked, and an aggregation here would bar those that follow,
     so this runs on Arrow batches. Each batch is reduced before the shuffle, which leaves little
-    of even a flood of copies. After it, each group is one hash bucket of one hour's keys, so
-    groups shrink as partitions are added, and do not grow with the length of a backlog.
+    of even a flood of copies. After it, each of the `copy_groups` is folded batch by batch.
     """
 
     # Nested functions are sent to the executors by value, so these need not have the package.
-    def first_copies(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by([(column, "ascending") for column in COPY_ORDER])
-        positions = ordered.select(DUPLICATE_KEY).append_column("position", pa.array(np.arange(len(ordered))))
-        firsts = positions.group_by(DUPLICATE_KEY, use_threads=False).aggregate([("position", "min")])
-        return ordered.take(firsts["position_min"])
+    def first_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+        order = pc.sort_indices(batch, [(column, "ascending") for column in DUPLICATE_KEY[::-1] + COPY_ORDER])
+        codes = [batch[column].dictionary_encode("encode").indices.take(order) for column in DUPLICATE_KEY]
+        return batch.take(order.filter(np.diff(codes, prepend=-1).any(axis=0)))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(first_copies, batches)
 
-    def first_copies_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
         for batch in batches:
-            yield from first_copies(pa.Table.from_batches([batch])).to_batches()
-
-    group = {
-        "hour": time_slot(F.timestamp_millis("timestamp"), HOUR),
-        "bucket": F.pmod(F.xxhash64(*DUPLICATE_KEY), F.lit(n_buckets)),
-    }
-    thinned = events.mapInArrow(first_copies_of_each, events.schema).withColumns(group)
-    return thinned.groupBy(*group).applyInArrow(first_copies, thinned.schema).drop(*group)
+            kept.append(batch)
+            if sum(map(len, kept[1:])) >= len(kept[0]):
+                kept = [first_copies(pa.concat_batches(kept))]
+        yield first_copies(pa.concat_batches(kept))
+
+    group = copy_groups(n_buckets)
+    thinned = events.mapInArrow(thin, events.schema).withColumns(group)
+    return thinned.groupBy(*group).applyInArrow(fold, thinned.schema).drop(*group)

@@ -21,8 +21,9 @@ SCREENED_SCHEMA = f"msg_offset bigint, reason string, payload string, {ARCHIVE_S
 
 def start_ingest(messages: DataFrame, archive: Archive, streams: Streams) -> StreamingQuery:
     """Append the topic's events to the archive, each once, in one folder per event date."""
-    events = unique_events(messages, streams).withColumn("event_date", utc_day("timestamp"))
-    return streams.to_folder(events, "ingest", STORAGE_TRIGGER, archive.streamed.path, partition_by="event_date")
+    events = unique_events(messages, streams).drop("timestamp").withColumnRenamed("stamped_at", "timestamp")
+    dated = events.withColumn("event_date", utc_day("timestamp"))
+    return streams.to_folder(dated, "ingest", STORAGE_TRIGGER, archive.streamed.path, partition_by="event_date")
 
 
 def start_replay(archive: Archive, topic: Topic, streams: Streams) -> StreamingQuery:

@@ -41,11 +41,11 @@ class Streams:
     With `drain`, a job processes what is waiting and stops; a later run resumes from there.
     Otherwise it fires at its own interval, or at `trigger` if that is set. Messages that lie
     `lateness` or more behind the newest one are dropped, which bounds the state. So one message
-    from the far future makes all others late. To guard against that, set `max_lead`: an event
-    time further ahead of the message's arrival is then taken as unknown.
+    from the far future makes all others late. To guard against that, set `max_lead`: windows
+    and lateness then place no event further ahead of its arrival. The archive keeps the time as sent.
 
     The state is kept in RocksDB, unless `small_state` promises that it fits on the heap, which is
-    faster. That choice and `state_partitions` are fixed for the life of a checkpoint.
+    faster. That choice, `state_partitions` and the use of `max_lead` are fixed for the life of a checkpoint.
     """
 
     checkpoints: str

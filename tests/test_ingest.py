@@ -5,13 +5,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.plans.intake import raw_ingest
 from footfall.sources.topic import FolderTopic, decode
+from footfall.streaming.events import copy_groups
 from footfall.streaming.ingest import accepted_events, quarantined_messages, start_ingest, start_replay, start_screening
 from footfall.streaming.monitor import describe
 from footfall.streaming.runner import LostCheckpointError, run
-from tests.builders import at, events_of, payload, rows_of
+from tests.builders import at, events_of, millis, payload, rows_of
 
 
 def test_the_lowest_offset_wins_among_a_flood_of_copies(inbox, archive, streams):
@@ -54,11 +56,18 @@ def test_a_plan_keeps_its_state_in_rocksdb_however_short_the_topic(spark, odd_sh
     assert "RocksDBStateStoreProvider" in Path(streams.checkpoint("ingest"), "offsets", "0").read_text()
 
 
-def test_a_time_from_the_far_future_need_not_make_the_rest_late(inbox, archive, streams):
-    for delivery in (payload(10**9, item="wrong clock"), payload(5, item="sound")):
-        inbox.deliver(delivery)
-        run(start_ingest(inbox.stream(), archive, replace(streams, max_lead=timedelta(seconds=10))))
-    assert rows_of(archive.read(), "itemid", "timestamp") == [("sound", at(5)), ("wrong clock", None)]
+def test_times_from_the_future_are_all_stored_once_and_make_nothing_late(inbox, archive, streams):
+    ahead = [16, 17, 18, 19, 20, 10**9]
+    for delivery in (ahead, [5, *ahead]):
+        inbox.deliver(*map(payload, delivery))
+        run(start_ingest(inbox.stream(), archive, replace(streams, max_lead=timedelta(seconds=15))))
+    assert rows_of(archive.read(), "timestamp") == [(at(second),) for second in (5, *ahead)]
+
+
+def test_a_busy_hour_and_untimed_messages_are_sorted_in_small_groups(spark):
+    time = F.when(F.col("id") % 2 == 0, millis(at(0)) + F.col("id") * 6)
+    events = spark.range(600_000).select(F.col("id").cast("string").alias("visitorid"), time.alias("timestamp"))
+    assert events.groupBy(*copy_groups(8).values()).count().agg(F.max("count")).first()[0] < 800
 
 
 def test_ingest_refuses_to_start_without_its_checkpoint(inbox, archive, streams, tmp_path):

@@ -59,6 +59,15 @@ def test_a_window_that_changes_holds_its_new_total(feed, store):
     assert rows_of(store.read(EVENT_RATE)) == [(at(0), at(10), 3, 0, 0), (at(10), at(20), 0, 0, 0)]
 
 
+def test_an_event_from_the_future_counts_once_at_the_greatest_lead(feed, store):
+    def start(messages, store, streams):
+        return speed.start_event_rates(messages, store, replace(streams, max_lead=timedelta(seconds=15)))
+
+    feed(start, payload(10**6), payload(10**7))
+    feed(start, payload(10**6), payload(1))
+    assert rows_of(store.read(EVENT_RATE), "window_start", "n_view") == [(at(0), 1), (at(10), 2)]
+
+
 def test_every_snapshot_is_complete_and_counts_carry_on(feed, store):
     feed(speed.start_running_counts, payload(1), payload(2, event=None))
     feed(speed.start_running_counts, payload(3))
