@@ -19,6 +19,7 @@ from footfall.streaming.runner import Streams
 
 CART_TRIGGER = timedelta(seconds=10)
 CART_TIMEOUT = timedelta(minutes=30)
+SLOTS_PER_TIMEOUT = 15
 
 CART_OUTCOMES = View(
     "cart_outcomes",
@@ -35,33 +36,42 @@ def start_cart_outcomes(
     """Store each cart add with the time when it is due and, once there is one, its first purchase until then.
 
     A stream-to-stream join would pair every cart add with every purchase in reach. Instead, the
-    distinct times of a visitor and item are kept in windows twice as long as `timeout`. A window
-    answers for the cart adds of its first half, and leaves the state when the watermark passes it.
-    However busy a visitor is, a window cannot hold more times than it has milliseconds.
+    state has a row per visitor, item and short slot of time. It holds the slot's own actions, and
+    of the purchases in the `timeout` after it only the first. So a busy visitor has many small
+    rows, which leave when the watermark passes them. Only the carts that a trigger changes are written.
     """
+    slot = timeout / SLOTS_PER_TIMEOUT
     time = F.unix_micros("timestamp")
-    in_first_half = time - F.unix_micros("window.start") < micros(timeout)
-    windows = (
+    in_slot = time - F.unix_micros("window.start") < micros(slot)
+    action = F.struct(time.alias("time"), "trigger", is_event(PURCHASE).alias("is_purchase"))
+    slots = (
         timed_events(messages.where(may_contain(F.col("payload"), CART, PURCHASE)), streams)
         .where(is_event(CART, PURCHASE) & known(*PAIR))
-        .withColumn("window", F.window("timestamp", interval(2 * timeout), interval(timeout)))
-        .where(is_event(PURCHASE) | in_first_half)
+        .withColumn("trigger", F.current_timestamp())
+        .withColumn("window", F.window("timestamp", interval(slot + timeout), interval(slot)))
+        .where(is_event(PURCHASE) | in_slot)
         .groupBy(*PAIR, "window")
-        .agg(F.collect_set(F.struct(time.alias("time"), is_event(PURCHASE).alias("is_purchase"))).alias("actions"))
+        .agg(
+            F.collect_set(F.when(in_slot, action)).alias("actions"),
+            F.min(F.when(~in_slot, action)).alias("later"),
+            F.max("trigger").alias("this_trigger"),
+        )
     )
-    return streams.to_view(windows, CART_TRIGGER, store, CART_OUTCOMES, lambda changed: _outcomes(changed, timeout))
+    return streams.to_view(slots, CART_TRIGGER, store, CART_OUTCOMES, lambda touched: _changed_carts(touched, timeout))
 
 
-def _outcomes(windows: DataFrame, timeout: timedelta) -> DataFrame:
-    """One row for each cart add in the windows, with the next purchase if that came in time."""
+def _changed_carts(slots: DataFrame, timeout: timedelta) -> DataFrame:
+    """The cart adds of the slots that came with this trigger, or whose first purchase in time did."""
     backwards = Window.partitionBy(*PAIR, "window").orderBy(F.desc("time"))
-    next_purchase = F.min(F.when(F.col("is_purchase"), F.col("time"))).over(backwards)
+    own_purchase = F.min(F.when(F.col("is_purchase"), F.struct("time", "trigger", "is_purchase"))).over(backwards)
     due = F.col("time") + micros(timeout)
     return (
-        windows.select(*PAIR, "window", F.inline("actions"))
-        .withColumn("bought_at", F.timestamp_micros(F.when(next_purchase <= due, next_purchase)))
-        .where(~F.col("is_purchase"))
-        .withColumns({"carted_at": F.timestamp_micros("time"), "due_at": F.timestamp_micros(due)})
+        slots.select(*PAIR, "window", "later", "this_trigger", F.inline("actions"))
+        .withColumn("next", F.coalesce(own_purchase, "later"))
+        .withColumn("purchase", F.when(F.col("next.time") <= due, F.col("next")))
+        .where(~F.col("is_purchase") & (F.greatest("trigger", "purchase.trigger") == F.col("this_trigger")))
+        .select(*PAIR, *map(F.timestamp_micros, ("time", due, "purchase.time")))
+        .toDF(*CART_OUTCOMES.types)
     )
 
 

@@ -153,6 +153,20 @@ def test_carts_are_settled_by_later_triggers_and_then_forgotten(feed, store):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_one_more_event_of_a_busy_pair_writes_only_the_carts_that_it_changes(spark, feed, store):
+    def rows_written():
+        return spark.read.parquet(f"{store.root.path}/{carts.CART_OUTCOMES.name}").count()
+
+    adds = [payload(second / 2, event="addtocart") for second in range(2000)]
+    feed(carts.start_cart_outcomes, *adds, payload(998, event="transaction"))
+    assert rows_written() == 2000
+    feed(carts.start_cart_outcomes, payload(1000, event="addtocart"))
+    assert rows_written() == 2001
+    feed(carts.start_cart_outcomes, payload(1200, event="transaction"))
+    assert rows_written() == 2005
+    assert rows_of(store.read(carts.CART_OUTCOMES).groupBy("bought_at").count()) == [(at(998), 1997), (at(1200), 4)]
+
+
 def test_a_session_that_spans_triggers_is_one_row(spark, inbox, streams, tmp_path):
     path = str(tmp_path / "sessions")
     for delivery in ([payload(0, event="addtocart")], [payload(1800)], [payload(9000)]):
