@@ -28,6 +28,7 @@ OPTIONS = {
     "--events": dict(required=True, help="Parquet events in the archive's columns"),
     "--exports": dict(required=True, help="folder of JSON array files"),
     "--tracker-log": dict(required=True, help="Parquet log of the other tracker"),
+    "--sessions": dict(required=True, help="folder that the sessions command writes to"),
     "--tables": dict(required=True, help="data folder with one <name>.parquet per table"),
     "--target": dict(required=True, help="folder to write to"),
     "--output": dict(help="new Parquet folder for the whole result; without it, a preview is printed"),

@@ -12,6 +12,7 @@ from footfall.plans.catalogue import PLANS
 from footfall.sources import views
 from footfall.sources.archive import Archive
 from footfall.sources.stores import ParquetViews, open_views
+from footfall.streaming.visits import read_sessions
 
 PREVIEW_ROWS = 50
 
@@ -56,6 +57,11 @@ def item_counts(spark: SparkSession, args: Namespace) -> None:
     _deliver(merged_counts(open_views(spark, args.views)), args)
 
 
+def visits(spark: SparkSession, args: Namespace) -> None:
+    """Read the table that the sessions command writes."""
+    _deliver(read_sessions(spark, args.sessions), args)
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of Parquet views that are no longer read."""
     for path in ParquetViews(spark, args.views).superseded():
@@ -80,6 +86,7 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = [
     Command("panel", panel, ["--views", "--output"], menu={name: query for name, (_, query) in PANELS.items()}),
     Command("item-counts", item_counts, ["--views", "--output"]),
+    Command("visits", visits, ["--sessions", "--output"]),
     Command("superseded", superseded, ["--views"]),
     Command("sql", sql, ["question", "--archive", "--output"]),
     Command("audit", audit, ["--topic", "--output"], menu=TOPIC_AUDITS),

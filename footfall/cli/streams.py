@@ -13,7 +13,7 @@ from footfall.sources.stores import open_views
 from footfall.streaming import carts, speed
 from footfall.streaming.ingest import start_ingest, start_replay, start_screening
 from footfall.streaming.runner import Streams, run
-from footfall.streaming.visits import start_sessions
+from footfall.streaming.visits import store_sessions
 
 LIVE_VIEWS = {
     "running-counts": speed.start_running_counts,
@@ -52,8 +52,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def sessions(spark: SparkSession, args: Namespace) -> None:
-    """Append each visit to a table once it has ended."""
-    run(start_sessions(args.topic.stream(spark, SPEED_GROUP), args.target, _streams(args)))
+    """Append each visit to a table once it has ended; after a drain, store the open ones too."""
+    store_sessions(args.topic.stream(spark, SPEED_GROUP), args.target, _streams(args))
 
 
 def offers(spark: SparkSession, args: Namespace) -> None:

@@ -16,7 +16,7 @@ from footfall.sources import tables
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW, View, ViewStore
 from footfall.streaming import carts, speed, visits
 from footfall.streaming.runner import Streams, run
-from footfall.workspace import materialize, new_folder
+from footfall.workspace import new_folder
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble visits as messages come in, each with its outcome; those still open at the end are included."""
-    path, streams = new_folder(spark, "sessions"), new_streams(spark)
-    run(visits.start_sessions(_messages(spark, data_dir), path, streams))
-    return visits.closed_sessions(spark, path).union(materialize(visits.open_sessions(spark, streams)))
+    path = new_folder(spark, "sessions")
+    visits.store_sessions(_messages(spark, data_dir), path, new_streams(spark))
+    return visits.read_sessions(spark, path)
 
 
 def stream_rule_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.analytics.visits import SESSION_GAP
 from footfall.functions.funnel import is_event, known
 from footfall.functions.times import interval
-from footfall.schemas import CART, PURCHASE, empty_table
+from footfall.schemas import CART, PURCHASE
 from footfall.sources.folders import Folder
+from footfall.sources.stores import ParquetViews
+from footfall.sources.views import View
 from footfall.streaming.events import timed_events
 from footfall.streaming.ingest import STORAGE_TRIGGER
-from footfall.streaming.runner import Streams
+from footfall.streaming.runner import Streams, run
 
 STREAM_NAME = "sessions"
 SESSION_SCHEMA = "visitorid string, session_start timestamp, session_end timestamp, outcome string"
+OPEN_SESSIONS = View("open_sessions", SESSION_SCHEMA, key=("visitorid", "session_start"))
 CARTED_BIT, BOUGHT_BIT = 1, 2
 
 
@@ -32,30 +35,41 @@ def start_sessions(messages: DataFrame, path: str, streams: Streams, gap: timede
         timed_events(messages, streams)
         .where(known("visitorid"))
         .groupBy("visitorid", F.session_window("timestamp", interval(gap)))
-        # The state names its columns after the aggregates. The same names let one projection serve both.
-        .agg(F.min(time).alias("min"), F.max(time).alias("max"), F.bit_or(step).alias("bit_or"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.bit_or(step).alias("steps"))
     )
-    return streams.to_folder(sessions.select(*_session_columns()), STREAM_NAME, STORAGE_TRIGGER, path)
+    return streams.to_folder(_described(sessions), STREAM_NAME, STORAGE_TRIGGER, path)
 
 
-def closed_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """The sessions that `start_sessions` has written."""
-    return spark.read.schema(SESSION_SCHEMA).parquet(path)
+def store_sessions(messages: DataFrame, path: str, streams: Streams, gap: timedelta = SESSION_GAP) -> None:
+    """Run `start_sessions`. When it has drained or is stopped, store the sessions that are still open as well.
 
-
-def open_sessions(spark: SparkSession, streams: Streams) -> DataFrame:
-    """The sessions still open at the last trigger, read from the stream's checkpoint."""
+    These also stay in the stream's state, so a later run can extend them.
+    """
+    spark = messages.sparkSession
+    run(start_sessions(messages, path, streams, gap))
     checkpoint = Folder(spark, streams.checkpoint(STREAM_NAME))
-    if not (checkpoint / "commits").names("[0-9]*"):
-        return empty_table(spark, SESSION_SCHEMA)
-    return spark.read.format("statestore").load(checkpoint.path).select("value.*").select(*_session_columns())
+    if (checkpoint / "commits").has("[0-9]*"):
+        state = spark.read.format("statestore").load(checkpoint.path).select("value.*")
+        ParquetViews(spark, path).replace(OPEN_SESSIONS, _described(state))
+
 
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Every session stored at `path`, once: the closed ones, and those left open that have not been closed since."""
+    closed = spark.read.schema(SESSION_SCHEMA).parquet(path)
+    if not (Folder(spark, path) / OPEN_SESSIONS.name).exists():
+        return closed
+    closed_until = closed.groupBy("visitorid").agg(F.max("session_end").alias("closed_until"))
+    left_open = ParquetViews(spark, path).read(OPEN_SESSIONS).join(closed_until, "visitorid", "left")
+    still_open = left_open.where(F.isnull("closed_until") | (F.col("closed_until") < F.col("session_start")))
+    return closed.union(still_open.drop("closed_until"))
 
-def _session_columns() -> list[Column]:
-    steps = F.col("bit_or")
-    return [
-        F.col("visitorid"),
-        F.timestamp_micros("min").alias("session_start"),
-        F.timestamp_micros("max").alias("session_end"),
+
+def _described(sessions: DataFrame) -> DataFrame:
+    """Rows of the result or of the state, both of which end in the three aggregates, in the stored columns."""
+    *_, first, last, steps = (sessions[position] for position in range(len(sessions.columns)))
+    return sessions.select(
+        "visitorid",
+        F.timestamp_micros(first).alias("session_start"),
+        F.timestamp_micros(last).alias("session_end"),
         F.when(steps >= BOUGHT_BIT, "bought").when(steps == CARTED_BIT, "carted").otherwise("browsed").alias("outcome"),
-    ]
+    )

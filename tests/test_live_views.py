@@ -167,13 +167,19 @@ def test_one_more_event_of_a_busy_pair_writes_only_the_carts_that_it_changes(spa
     assert rows_of(store.read(carts.CART_OUTCOMES).groupBy("bought_at").count()) == [(at(998), 1997), (at(1200), 4)]
 
 
-def test_a_session_that_spans_triggers_is_one_row(spark, inbox, streams, tmp_path):
+def test_every_session_is_stored_as_one_row_across_runs(spark, inbox, streams, tmp_path):
     path = str(tmp_path / "sessions")
-    for delivery in ([payload(0, event="addtocart")], [payload(1800)], [payload(9000)]):
-        inbox.deliver(*delivery)
-        run(visits.start_sessions(inbox.stream(), path, streams))
-    assert rows_of(visits.closed_sessions(spark, path)) == [("v", at(0), at(1800), "carted")]
-    assert rows_of(visits.open_sessions(spark, streams)) == [("v", at(9000), at(9000), "browsed")]
+    for second in (0, 1800):
+        inbox.deliver(payload(second, event="view" if second else "addtocart"))
+        visits.store_sessions(inbox.stream(), path, streams)
+        assert rows_of(visits.read_sessions(spark, path)) == [("v", at(0), at(second), "carted")]
+
+    first = ("v", at(0), at(2000), "carted")
+    inbox.deliver(payload(2000), payload(9000))
+    run(visits.start_sessions(inbox.stream(), path, streams))
+    assert rows_of(visits.read_sessions(spark, path)) == [first]
+    visits.store_sessions(inbox.stream(), path, streams)
+    assert rows_of(visits.read_sessions(spark, path)) == [first, ("v", at(9000), at(9000), "browsed")]
 
 
 def test_an_event_in_both_layers_counts_once(spark, feed, store):
