@@ -1,5 +1,8 @@
 """Decoding and encoding of JSON events. No input, however broken, raises an error."""
 
+import json
+import re
+import secrets
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
@@ -16,15 +19,34 @@ LARGEST_EXACT_DOUBLE = float(2**53)
 # Plain JSON, without Spark's extensions, and with room for a very long id sent as a bare number.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_INTEGER, JSON_EXPONENT = "-?(?:0|[1-9][0-9]*+)", "[eE][+-]?[0-9]++"
+# A text field sent as a bare number with a point or exponent, which the parser would spell anew.
+BARE_DECIMAL = (
+    r'("(?:itemid|visitorid|event)"\s*+:\s*+)'
+    rf"({JSON_INTEGER}(?:\.[0-9]++(?:{JSON_EXPONENT})?|{JSON_EXPONENT}))(?=\s*+[,}}])"
+)
+# A number that is drawn anew by each process and never stored, so no sender can know it.
+PRIVATE_MARK = secrets.randbits(52)
+
 
 def parse_whole(text: Column | str, json_type: str) -> Column:
-    """Parse `text` as `json_type`; null unless all of the text is one JSON value of that kind.
+    """Parse `text` as an object or an array of objects; null unless all of it is one JSON value of that type.
 
     On its own, `from_json` overlooks trailing garbage and reports broken text as an object with
-    null fields. So the text is parsed inside an array, where an end mark must directly follow it.
+    null fields. So the text is parsed inside an array, where an end mark must directly follow it:
+    a value of the same type whose first field holds `PRIVATE_MARK`.
     """
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{json_type}>", JSON_OPTIONS)
-    return F.get(_only_if(marked, lambda values: (F.size(values) == 2) & F.isnull(F.get(values, 1))), 0)
+    field = first[1] if (first := re.search(r"struct<(\w+)", json_type)) else "end"
+    is_array, end = json_type.startswith("array"), {field: PRIVATE_MARK}
+
+    def is_marked(values: Column) -> Column:
+        last = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
+        return (F.size(values) == 2) & (last[field].try_cast("bigint") == PRIVATE_MARK)
+
+    exact = F.regexp_replace(text, BARE_DECIMAL, '$1"$2"')
+    marked = F.concat(F.lit("["), exact, F.lit(f",{json.dumps([end] if is_array else end)}]"))
+    return F.get(_only_if(F.from_json(marked, f"array<{json_type}>", JSON_OPTIONS), is_marked), 0)
 
 
 def parse_objects(text: Column | str, object_type: str = PAYLOAD_TYPE) -> Column:
@@ -32,6 +54,17 @@ def parse_objects(text: Column | str, object_type: str = PAYLOAD_TYPE) -> Column
     return _only_if(parse_whole(text, f"array<{object_type}>"), lambda elements: ~F.exists(elements, F.isnull))
 
 
+def split_array(json_array: Column | str) -> Column:
+    """The elements of a well-formed JSON array, each as JSON with its numbers spelt as they were.
+
+    The parser would round them, so they pass through it as marked strings.
+    """
+    next_number = rf'\G((?:{JSON_STRING}|[^"0-9-]++)*+)([0-9-][0-9eE.+-]*+)'
+    hidden = F.regexp_replace(json_array, next_number, f'$1"{PRIVATE_MARK}:$2"')
+    elements = F.from_json(hidden, "array<string>", JSON_OPTIONS)
+    return F.transform(elements, lambda element: F.regexp_replace(element, f'"{PRIVATE_MARK}:([^"]++)"', "$1"))
+
+
 def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     """`value` if it meets `condition`, else null. Filtering a list of one computes the value only once."""
     return F.get(F.filter(F.array(value), condition), 0)
@@ -78,19 +111,22 @@ def encode_event() -> Column:
 
 
 def restamp(json_object: Column, millis: Column) -> Column:
-    """Set the top-level `timestamp` of a JSON object, and keep every other field as it is.
+    """Set the top-level `timestamp` of a well-formed JSON object, and keep the text of every other field.
 
-    Each field is read twice: as text, which keeps 4000.0 apart from 4000, and as a variant,
-    which tells "4000" from 4000.
+    No value is parsed. The text is cut after each bracket and comma outside strings, and put
+    together again without the parts that belong to the old time.
     """
-    texts = F.map_entries(F.from_json(json_object, "map<string, string>", JSON_OPTIONS))
-    variants = F.map_values(F.from_json(json_object, "map<string, variant>", JSON_OPTIONS))
-
-    def field(entry: Column, variant: Column) -> Column:
-        quoted = F.when(F.schema_of_variant(variant) == "STRING", F.to_json(variant))
-        value = F.coalesce(quoted, entry["value"], F.lit("null"))
-        name = F.to_json(entry["key"].cast("variant"))
-        return F.when(entry["key"] != "timestamp", F.concat(name, F.lit(":"), value))
-
-    stamp = F.concat(F.lit('"timestamp":'), millis.cast("string"))
-    return F.concat(F.lit("{"), F.concat_ws(",", stamp, F.zip_with(texts, variants, field)), F.lit("}"))
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "timestamp")
+
+    def add(state: Column, part: Column) -> Column:
+        starts_field = (state["depth"] == 1) & part.rlike(r'\A\s*"')
+        keep = F.when(starts_field, ~part.rlike(rf'\A\s*"{spellings}"')).otherwise(state["keep"])
+        last = F.substring(part, -1, 1)
+        depth = state["depth"] + F.when(last == ",", 0).when(last.isin("{", "["), 1).otherwise(-1)
+        text = F.concat_ws("", state["text"], F.when(keep, part))
+        return F.struct(depth.alias("depth"), keep.alias("keep"), text.alias("text"))
+
+    unclosed = F.regexp_replace(json_object, r"\}\s*\z", ",")
+    parts = F.regexp_extract_all(unclosed, F.lit(rf'(?:{JSON_STRING}|[^"\[\]{{}},]++)*+[\[\]{{}},]'), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("keep"), F.lit("{").alias("text"))
+    return F.concat(F.aggregate(parts, start, add)["text"], F.lit('"timestamp":'), millis.cast("string"), F.lit("}"))

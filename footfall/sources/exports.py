@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import FUNNEL_COLUMNS
-from footfall.functions.payloads import JSON_OPTIONS, epoch_millis, parse_objects
+from footfall.functions.payloads import epoch_millis, parse_objects, split_array
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +23,7 @@ def exported_events(files: DataFrame) -> DataFrame:
 def exported_objects(files: DataFrame) -> DataFrame:
     """The elements of all readable files as JSON text in `payload`, with `file_name` and `position`."""
     readable = parse_objects("content", "struct<event:string>").isNotNull()
-    objects = F.when(readable, F.from_json("content", "array<string>", JSON_OPTIONS))
+    objects = F.when(readable, split_array("content"))
     return files.select("file_name", F.posexplode(objects).alias("position", "payload"))
 
 

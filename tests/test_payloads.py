@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.payloads import encode_event, may_contain, parse_objects, restamp, whole_number
 from footfall.functions.times import HOUR, floor_time, utc_day, utc_week
+from footfall.plans import intake
 from footfall.schemas import ARCHIVE_SCHEMA
 from footfall.sources.topic import decode
-from tests.builders import at, millis, rows_of, table_of
-from tests.odd_shop import BAD_PAYLOADS, BAD_TIMES, ITEMS
+from tests.builders import at, millis, rows_of, table_of, write_rows
+from tests.odd_shop import BAD_PAYLOADS, BAD_TIMES, ITEMS, SCHEMAS
 
 
 def decoded(spark, payloads, *columns: str) -> list[tuple]:
@@ -92,6 +93,37 @@ def test_restamping_changes_only_the_top_level_time(spark):
         assert json.dumps(json.loads(text), sort_keys=True) == json.dumps(original | {"timestamp": 17}, sort_keys=True)
 
 
+def test_no_text_can_pose_as_complete(spark, tmp_path):
+    tails = [",null] junk", ',{"itemid":1}] junk', ',[{"itemid":1}]] junk']
+    messages = [(offset, at(0), '{"event":"view"}' + tail) for offset, tail in enumerate(tails)]
+    files = [(tail, '[{"event":"view"}]' + tail) for tail in tails]
+    for name, rows in {"event_messages": messages, "event_files": files}.items():
+        write_rows(tmp_path / f"{name}.parquet", SCHEMAS[name], rows)
+    assert rows_of(intake.parse_messages(spark, str(tmp_path)), "event") == [(None,)] * 3
+    assert rows_of(intake.message_quarantine(spark, str(tmp_path)), "reason") == [("malformed",)] * 3
+    assert rows_of(intake.event_file_scan(spark, str(tmp_path)), "readable") == [(False,)] * 3
+    assert intake.publish_event_files(spark, str(tmp_path)).isEmpty()
+
+
+def test_bare_decimal_ids_keep_their_spelling(spark):
+    text = r'{"note": "\"itemid\": 1.5,", "itemid" : 12345678.0, "visitorid":1.50e3 }'
+    assert decoded(spark, [text, '{"itemid": 01.5}'], "itemid", "visitorid") == [("12345678.0", "1.50e3"), (None, None)]
+
+
+def test_published_fields_keep_their_text(spark, tmp_path):
+    fields = [
+        '"event":"view","itemid":1,"c":{"a":1,"a":2}',
+        '"price":0.12345678901234567890123,"far":[1e400,-0],"itemid":12345678.0',
+        r'"note":"\"timestamp\":1},[7\\","inner":{"timestamp":[{}]}',
+    ]
+    old_times = ['"timestamp":5', r'"ti\u006Destamp":{"a":[1,2]}', '"timestamp":null,"timestamp":"x"']
+    content = "[" + ",".join(f"{{{time},{kept}}}" for time, kept in zip(old_times, fields)) + "]"
+    write_rows(tmp_path / "event_files.parquet", SCHEMAS["event_files"], [("a.json", content)])
+    sent = rows_of(intake.publish_event_files(spark, str(tmp_path)), "position", "payload", "timestamp")
+    assert [text for _, text, _ in sent] == [f'{{{kept},"timestamp":{row[2]}}}' for kept, row in zip(fields, sent)]
+    assert len(sent) == 3
+
+
 def test_periods_are_in_utc_and_round_down_before_1970(spark):
     times = table_of(spark, [(datetime(1969, 12, 31, 23, 59, 59, 999999, UTC),)], "time timestamp")
     periods = times.select(floor_time("time", HOUR).alias("hour"), utc_day("time"), utc_week("time"))
