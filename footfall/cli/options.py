@@ -39,6 +39,7 @@ OPTIONS = {
     "--lateness": dict(type=seconds, default=Streams.lateness, help="lateness limit in seconds"),
     "--max-lead": dict(type=seconds, help="seconds by which an event time may lie ahead of its arrival"),
     "--state-partitions": dict(type=int, help="partitions of the state, fixed for the life of a checkpoint"),
+    "--output-files": dict(type=int, help="most files that a trigger writes to each folder of a table"),
     "--small-state": dict(action="store_true", help="keep the state on the heap, not in RocksDB"),
     "--min-support": dict(type=float, default=Mining.min_support, help="least share of baskets for an itemset"),
     "--min-confidence": dict(type=float, default=Mining.min_confidence, help="least confidence for a rule"),

@@ -7,7 +7,7 @@ from footfall.functions.payloads import restamp
 from footfall.functions.times import clock_millis
 from footfall.session import shuffle_partitions
 from footfall.sources.exports import exported_objects
-from footfall.sources.topic import Topic, send
+from footfall.sources.topic import Topic
 
 
 def publish(files: DataFrame, topic: Topic) -> None:
@@ -19,4 +19,4 @@ def publish(files: DataFrame, topic: Topic) -> None:
     scrambled = F.xxhash64("file_name", "position")
     objects = exported_objects(files).repartition(shuffle_partitions(files.sparkSession), scrambled)
     stamped = restamp(F.col("payload"), clock_millis())
-    send(objects.sortWithinPartitions(scrambled).withColumn("payload", stamped), topic)
+    topic.send(objects.sortWithinPartitions(scrambled).withColumn("payload", stamped))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.analytics.dashboard import live_view_totals
 from footfall.jobs.system import INGEST_GROUP, SPEED_GROUP
 from footfall.plans.dates import DRILL_STOP
-from footfall.plans.scratch import new_archive, new_streams, new_views
+from footfall.plans.scratch import new_archive, new_streams, new_topic, new_views
 from footfall.sources import tables
 from footfall.sources.folders import parquet_stream
 from footfall.sources.topic import FolderTopic
@@ -22,7 +22,7 @@ from footfall.workspace import new_folder
 
 def _topic_in_two_deliveries(spark: SparkSession, data_dir: str, stop: datetime) -> Iterator[FolderTopic]:
     """Yield one topic twice: holding the messages that arrived before `stop`, then all of them."""
-    messages, topic = tables.event_messages(spark, data_dir), FolderTopic(new_folder(spark, "topic"))
+    messages, topic = tables.event_messages(spark, data_dir), new_topic(spark)
     before_stop = F.col("arrived_at") < stop
     for delivery in (before_stop, ~before_stop):
         messages.where(delivery).write.mode("append").parquet(topic.path)

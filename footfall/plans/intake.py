@@ -7,7 +7,7 @@ from footfall.functions.payloads import PAYLOAD_TYPE, parse_whole, whole_number
 from footfall.jobs.publish import publish
 from footfall.jobs.system import INGEST_GROUP, catch_up
 from footfall.jobs.upkeep import backfill, compact
-from footfall.plans.scratch import new_archive, new_streams, new_views
+from footfall.plans.scratch import new_archive, new_streams, new_topic, new_views
 from footfall.schemas import DATED_ARCHIVE_SCHEMA
 from footfall.sources import tables
 from footfall.sources.exports import export_inventory
@@ -62,14 +62,14 @@ def event_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the exported events to an empty topic as if they happened now, and return its messages."""
-    topic = FolderTopic(new_folder(spark, "topic"))
+    topic = new_topic(spark)
     publish(tables.event_files(spark, data_dir), topic)
     return _sent(spark, topic, "file_name string, position int, payload string")
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive back out to an empty topic, times unchanged, for a consumer that must start over."""
-    topic = FolderTopic(new_folder(spark, "topic"))
+    topic = new_topic(spark)
     run(start_replay(tables.archive(spark, data_dir), topic, new_streams(spark)))
     return _sent(spark, topic, "payload string")
 

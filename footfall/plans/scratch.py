@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.archive import Archive
+from footfall.sources.folders import Folder
 from footfall.sources.stores import ParquetViews
+from footfall.sources.topic import FolderTopic
 from footfall.sources.views import View
 from footfall.streaming.runner import Streams
 from footfall.workspace import new_folder
@@ -14,6 +16,13 @@ def new_archive(spark: SparkSession) -> Archive:
     return Archive(spark, new_folder(spark, "archive"))
 
 
+def new_topic(spark: SparkSession) -> FolderTopic:
+    """A topic that holds no messages yet."""
+    folder = Folder(spark, new_folder(spark, "topic"))
+    folder.create()
+    return FolderTopic(folder.path)
+
+
 def new_views(spark: SparkSession) -> ParquetViews:
     """A store that holds no views yet."""
     return ParquetViews(spark, new_folder(spark, "views"))

@@ -35,6 +35,10 @@ class Folder:
         """Delete the folder with its content. Only for a folder that this run has created."""
         self._files.delete(self._location, True)
 
+    def move_to(self, target: "Folder") -> None:
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob."""
         return bool(self._matches(pattern))

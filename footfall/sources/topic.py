@@ -3,6 +3,7 @@
 Either kind is read, as a stream or a table, with the columns `msg_offset`, `arrived_at` and `payload`.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.payloads import PAYLOAD_TYPE, epoch_millis, parse_whole
 from footfall.schemas import MESSAGE_SCHEMA
-from footfall.sources.folders import parquet_stream
+from footfall.sources.folders import Folder, parquet_stream, write_marked
 
 
 @dataclass(frozen=True)
@@ -23,8 +24,6 @@ class KafkaTopic:
     name: str = "event_message"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    sink_format = "kafka"
-
     def source_options(self, group: str) -> dict[str, str]:
         """A new consumer starts at the newest offset; one with a checkpoint resumes from that."""
         return {
@@ -46,6 +45,10 @@ class KafkaTopic:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Append the `payload` of every row. A delivery that is repeated arrives again."""
+        self.to_records(messages).write.format("kafka").options(**self.sink_options()).mode("append").save()
+
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
         return records.select(
@@ -67,8 +70,6 @@ class FolderTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    sink_format = "parquet"
-
     def stream(self, spark: SparkSession, group: str) -> DataFrame:
         """Folders have no consumer groups: each reader's progress lives in its checkpoint."""
         return parquet_stream(spark, self.path, MESSAGE_SCHEMA, **self.options)
@@ -77,14 +78,23 @@ class FolderTopic:
         """All messages, as a table."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def sink_options(self) -> dict[str, str]:
-        return {"path": self.path}
-
-    @staticmethod
-    def to_records(messages: DataFrame) -> DataFrame:
-        """The time of sending serves as the offset. Further columns are stored beside the payload."""
-        now = F.current_timestamp()
-        return messages.withColumns({"msg_offset": F.unix_micros(now), "arrived_at": now})
+    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Append the `payload` of every row, and any further columns, under offsets above all earlier ones.
+
+        The messages are written aside and then moved in. A named `delivery` that is repeated only
+        moves what is left of it, so it arrives once. There must be one sender at a time.
+        """
+        spark = messages.sparkSession
+        folder = Folder(spark, self.path)
+        attempts = folder / f"_deliveries/{delivery or uuid.uuid4()}"
+        if not attempts.has("*/_SUCCESS"):
+            folder.create()
+            first = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+            stamps = {"msg_offset": F.monotonically_increasing_id() + first, "arrived_at": F.current_timestamp()}
+            write_marked(messages.withColumns(stamps), f"{attempts.path}/{uuid.uuid4()}")
+        complete = attempts / attempts.names("*/_SUCCESS")[0]
+        for name in complete.names("part-*"):
+            (complete / name).move_to(folder / name)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -99,11 +109,6 @@ def open_topic(location: str) -> Topic:
     return FolderTopic(address, options)
 
 
-def send(messages: DataFrame, topic: Topic) -> None:
-    """Append the `payload` of every row to the topic."""
-    topic.to_records(messages).write.format(topic.sink_format).options(**topic.sink_options()).mode("append").save()
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add the fields of each `payload` to a table or stream of messages.
 

@@ -28,8 +28,7 @@ def start_ingest(messages: DataFrame, archive: Archive, streams: Streams) -> Str
 
 def start_replay(archive: Archive, topic: Topic, streams: Streams) -> StreamingQuery:
     """Send every archived event to the topic again, as JSON with its original time."""
-    records = topic.to_records(archive.stream().select(encode_event().alias("payload")))
-    return streams.to_sink(records, "replay", STORAGE_TRIGGER, topic.sink_format, topic.sink_options())
+    return streams.to_topic(archive.stream().select(encode_event().alias("payload")), "replay", STORAGE_TRIGGER, topic)
 
 
 def rejection_reason() -> Column:

@@ -1,6 +1,7 @@
 """Starting and awaiting streaming queries."""
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.functions.times import interval
 from footfall.session import session_settings, shuffle_partitions, unless_set
 from footfall.sources.folders import Folder
+from footfall.sources.topic import Topic
 from footfall.sources.views import View, ViewStore
 from footfall.streaming.monitor import ProgressLog
 
@@ -46,6 +48,8 @@ class Streams:
 
     The state is kept in RocksDB, unless `small_state` promises that it fits on the heap, which is
     faster. That choice, `state_partitions` and the use of `max_lead` are fixed for the life of a checkpoint.
+
+    A trigger writes at most `output_files` files to each folder of a table, by default one per task.
     """
 
     checkpoints: str
@@ -55,6 +59,7 @@ class Streams:
     state_partitions: int | None = None
     small_state: bool = False
     max_lead: timedelta | None = None
+    output_files: int | None = None
 
     def partitions(self, spark: SparkSession) -> int:
         """The width of a stream's shuffles."""
@@ -68,26 +73,24 @@ class Streams:
         """The same settings, with the checkpoints in a subfolder."""
         return replace(self, checkpoints=self.checkpoint(name))
 
-    def to_sink(
-        self,
-        rows: DataFrame,
-        name: str,
-        every: timedelta,
-        sink_format: str,
-        options: Mapping[str, str],
-        partition_by: str | None = None,
-    ) -> StreamingQuery:
-        """Append the stream to one of Spark's sinks."""
-        if "path" in options:
-            self._require_checkpoint(Folder(rows.sparkSession, options["path"]), name)
-        writer = rows.writeStream.outputMode("append").format(sink_format).options(**options)
-        return self._start(rows, writer.partitionBy(partition_by) if partition_by else writer, name, every)
+    def to_topic(self, messages: DataFrame, name: str, every: timedelta, topic: Topic) -> StreamingQuery:
+        """Send each trigger's messages as one delivery, which is named after the checkpoint's id and the trigger."""
+
+        def deliver(batch: DataFrame, number: int) -> None:
+            identity = json.loads(Folder(batch.sparkSession, f"{self.checkpoint(name)}/metadata").read_text())
+            topic.send(batch, f"{identity['id']}-{number}")
+
+        return self._start(messages, messages.writeStream.foreachBatch(deliver), name, every)
 
     def to_folder(
         self, rows: DataFrame, name: str, every: timedelta, path: str, partition_by: str | None = None
     ) -> StreamingQuery:
         """Append the stream to a Parquet folder, exactly once."""
-        return self.to_sink(rows, name, every, "parquet", {"path": path}, partition_by)
+        self._require_checkpoint(Folder(rows.sparkSession, path), name)
+        if self.output_files:
+            rows = rows.repartition(self.output_files)
+        writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+        return self._start(rows, writer.partitionBy(partition_by) if partition_by else writer, name, every)
 
     def to_view(
         self,

@@ -70,6 +70,12 @@ def test_a_busy_hour_and_untimed_messages_are_sorted_in_small_groups(spark):
     assert events.groupBy(*copy_groups(8).values()).count().agg(F.max("count")).first()[0] < 800
 
 
+def test_the_number_of_files_per_trigger_is_a_setting(inbox, archive, streams):
+    inbox.deliver(*(payload(second) for second in range(200)))
+    run(start_ingest(inbox.stream(), archive, replace(streams, state_partitions=6, output_files=2)))
+    assert (len(archive.read().inputFiles()), archive.read().count()) == (2, 200)
+
+
 def test_ingest_refuses_to_start_without_its_checkpoint(inbox, archive, streams, tmp_path):
     inbox.deliver(payload(0))
     run(start_ingest(inbox.stream(), archive, streams))
@@ -100,3 +106,4 @@ def test_replay_sends_each_event_once_while_the_archive_grows(spark, inbox, arch
 
     assert rows_of(archive.read(), "itemid") == [("history",), ("loaded",), ("streamed",)]
     assert rows_of(decode(topic.read(spark)), "itemid", "event_ts") == rows_of(archive.read(), "itemid", "timestamp")
+    assert len(set(rows_of(topic.read(spark), "msg_offset"))) == 3

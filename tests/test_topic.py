@@ -3,9 +3,13 @@
 import json
 import time
 
+import pytest
+from pyspark.sql import functions as F
+
 from footfall.jobs.publish import publish
 from footfall.schemas import EXPORT_SCHEMA
 from footfall.sources.exports import read_exports
+from footfall.sources.folders import Folder
 from footfall.sources.topic import FolderTopic, KafkaTopic, decode, open_topic
 from tests.builders import START, payload, rows_of, table_of
 
@@ -52,3 +56,27 @@ def test_a_visitors_published_events_do_not_turn_into_duplicates(spark, tmp_path
     topic = FolderTopic(str(tmp_path))
     publish(table_of(spark, [("a.json", json.dumps(events))], EXPORT_SCHEMA), topic)
     assert decode(topic.read(spark)).select("visitorid", "timestamp").distinct().count() > 0.95 * len(events)
+
+
+def test_offsets_are_unique_and_rise_from_send_to_send(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for text in "ab":
+        topic.send(spark.range(500).select(F.lit(text).alias("payload")))
+    offsets, payloads = zip(*rows_of(topic.read(spark), "msg_offset", "payload"))
+    assert len(set(offsets)) == 1000 and "".join(payloads) == "a" * 500 + "b" * 500
+
+
+def test_a_delivery_that_stopped_halfway_arrives_once(spark, tmp_path, monkeypatch):
+    topic, move = FolderTopic(str(tmp_path)), Folder.move_to
+    messages = spark.range(0, 9, 1, 3).select(F.col("id").cast("string").alias("payload"))
+
+    def move_and_stop(file, target):
+        move(file, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_and_stop)
+        topic.send(messages, "first")
+    for _ in range(2):
+        topic.send(messages, "first")
+    assert rows_of(topic.read(spark), "payload") == rows_of(messages)
