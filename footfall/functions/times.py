@@ -1,10 +1,11 @@
 """Time arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime.fromtimestamp(0, UTC)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -15,6 +16,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(count: int) -> datetime:
+    """The instant that many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=count)
+
+
 def interval(span: timedelta) -> str:
     """`span` as the text that Spark's windows and watermarks take."""
     return f"{micros(span)} microseconds"

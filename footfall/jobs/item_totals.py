@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.analytics.items import item_counts
 from footfall.functions.funnel import known
+from footfall.functions.times import from_micros
 from footfall.sources.views import View, ViewStore
 from footfall.streaming.events import unique_events
 from footfall.streaming.runner import Streams
@@ -28,7 +28,12 @@ APPLIED_LOADS = View("applied_loads", "load int, applied_at timestamp", key=("lo
 # `mark` is the newest archived time in epoch microseconds, or NO_MARK if the archive has no times.
 BATCH_COUNTS = View("batch_item_counts", "event string, itemid string, total_count bigint, mark bigint", key=ITEM)
 BATCH_MARK = View("batch_item_mark", "mark bigint", key=("mark",))
-LIVE_COUNTS = View("live_item_counts", BATCH_COUNTS.schema, key=("itemid", "event", "mark"))
+LIVE_COUNTS = View(
+    "live_item_counts",
+    "timestamp timestamp, event string, itemid string, count bigint",
+    key=("timestamp", *ITEM),
+    time="timestamp",
+)
 NO_MARK = 0
 
 
@@ -78,24 +83,20 @@ def refresh_batch_counts(events: DataFrame, store: ViewStore) -> None:
 
 
 def start_live_counts(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
-    """Count the topic's events after the stored mark. Each mark has its own checkpoint and counts."""
-    mark = _stored_mark(store)
-    tail = unique_events(messages, streams).where(known(*ITEM) & (F.unix_micros("timestamp") > mark))
-    counts = item_counts(tail).withColumn("mark", F.lit(mark))
-    return streams.within(f"after-{mark}").to_view(counts, WINDOW_TRIGGER, store, LIVE_COUNTS)
+    """Count the topic's events per item and instant. The stream knows no mark, so a refresh does not disturb it."""
+    counts = unique_events(messages, streams).where(known("timestamp", *ITEM)).groupBy("timestamp", *ITEM).count()
+    return streams.to_view(counts, WINDOW_TRIGGER, store, LIVE_COUNTS)
 
 
 def merged_counts(store: ViewStore) -> DataFrame:
-    """Batch counts plus the live counts that start at their mark, so that no event is counted twice."""
-    batch = store.read(BATCH_COUNTS).select(*ITEM, F.col("total_count").alias("batch_count"))
-    live = store.read(LIVE_COUNTS).where(F.col("mark") == _stored_mark(store))
+    """Batch counts plus the live counts after their mark, so that no event is counted twice."""
+    counts = store.read(BATCH_COUNTS)
+    # The mark on the counts is always theirs. The separate one serves when there are no counts.
+    mark = (counts.first() or store.read(BATCH_MARK).first())["mark"]
+    live = store.read(LIVE_COUNTS, since=from_micros(mark + 1)).groupBy(*ITEM).agg(F.sum("count").alias("speed_count"))
     return (
-        batch.join(live.select(*ITEM, F.col("total_count").alias("speed_count")), list(ITEM), "full")
+        counts.select(*ITEM, F.col("total_count").alias("batch_count"))
+        .join(live, list(ITEM), "full")
         .fillna(0)
         .withColumn("total_count", F.col("batch_count") + F.col("speed_count"))
     )
-
-
-def _stored_mark(store: ViewStore) -> int:
-    """The mark on the counts is always theirs. The separate one serves when there are no counts."""
-    return (store.read(BATCH_COUNTS).first() or store.read(BATCH_MARK).first())["mark"]

@@ -1,12 +1,14 @@
 """Operators on tables that have one row per key."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.times import from_micros
+
 
 def latest_per_key(writes: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep for each key the row with the greatest `version`, nulls and all."""
@@ -15,10 +17,15 @@ def latest_per_key(writes: DataFrame, keys: Sequence[str], version: str) -> Data
     return latest.select(*writes.columns)
 
 
+def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """A whole-table aggregate of instants, as a value that later filters can push down to their scans."""
+    found = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if found is None else from_micros(found)
+
+
 def newest(rows: DataFrame, column: str) -> datetime | None:
-    """The greatest instant in `column`, as a value that later filters can push down to their scans."""
-    greatest = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return None if greatest is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=greatest)
+    """The greatest instant in `column`."""
+    return instant(rows, F.max(column))
 
 
 def merge_series(series: Sequence[DataFrame], key: str) -> DataFrame:

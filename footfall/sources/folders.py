@@ -71,9 +71,15 @@ class Folder:
         return self._files.globStatus((self / pattern)._location) or []
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
-    """Write a new Parquet folder that gets a `_SUCCESS` file once complete, even where a cluster turns those off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def write_marked(rows: DataFrame, path: str, **partitions: Column) -> None:
+    """Write a new Parquet folder that gets a `_SUCCESS` file once complete, even where a cluster turns those off.
+
+    With `partitions` it has a subfolder per value, with few files in each: small ones share a task, large ones are split.
+    """
+    if partitions:
+        rows = rows.withColumns(partitions).hint("rebalance", *partitions)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partitions).parquet(path)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

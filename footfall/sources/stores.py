@@ -1,17 +1,19 @@
-"""Two homes for keyed views: Parquet folders and Cassandra tables."""
+"""Keyed views in Parquet folders, and the choice between those and Cassandra."""
 
 import json
 from dataclasses import asdict
+from datetime import datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import DAY, EPOCH, time_slot
 from footfall.operators.keyed import latest_per_key
 from footfall.schemas import empty_table
+from footfall.sources.cassandra import CassandraViews
 from footfall.sources.folders import Folder, write_marked
 from footfall.sources.views import View, ViewStore
-from footfall.workspace import materialize
 
 
 class ParquetViews:
@@ -20,6 +22,10 @@ class ParquetViews:
     Replacing a view starts a generation with write 0; an upsert adds the next write, so it costs
     only its own rows. A write counts once Spark has marked it complete, and no file is ever
     changed. So a failed job leaves the view as it was, and readers are never disturbed.
+
+    Every `fold_after` upserts are folded into a new generation, which keeps reads short. For a
+    view with a time, write 0 has a folder per day. A fold rewrites only the days that the upserts
+    touched and lists where the others are, so its cost does not grow with the age of the view.
     """
 
     def __init__(self, spark: SparkSession, root: str, fold_after: int = 100):
@@ -37,110 +43,101 @@ class ParquetViews:
 
     def replace(self, view: View, rows: DataFrame) -> None:
         self.create(view)
-        self._start_generation(view, view.conform_whole(rows))
+        self._start_generation(view, view.conform_whole(rows), kept=[])
 
     def upsert(self, view: View, rows: DataFrame) -> None:
-        """Every `fold_after` writes are folded into a new generation, which keeps reads short."""
         self.create(view)
-        generation = self._current_generation(view)
-        number = max(_numbers(generation, "write=*"), default=0) + 1
-        write_marked(view.conform(rows), f"{generation.path}/write={number}")
+        generation = _Generation(self.root / view.name)
+        number = max(_numbers(generation.folder, "write=*"), default=0) + 1
+        write_marked(view.conform(rows), f"{generation.folder.path}/write={number}")
         if number >= self.fold_after:
-            self._start_generation(view, self.read(view))
+            self._fold(view, generation)
 
-    def read(self, view: View) -> DataFrame:
+    def read(self, view: View, since: datetime | None = None) -> DataFrame:
         if not (self.root / view.name).exists():
             raise FileNotFoundError(f"There is no view {view.name} in {self.root.path}")
-        generation = self._current_generation(view)
-        writes = _numbers(generation, "write=*/_SUCCESS")
-        if not writes:
-            return empty_table(self.spark, view.schema)
-        reader = self.spark.read.schema(view.schema).option("basePath", generation.path)
-        rows = reader.parquet(*(f"{generation.path}/write={n}" for n in writes))
-        if writes != [0]:
-            rows = latest_per_key(rows, view.key, view.version or "write")
-        return rows.drop("write")
+        generation = _Generation(self.root / view.name)
+        if since is None:
+            return generation.read(view, generation.bases(view))
+        first_day = (since - EPOCH) // DAY
+        recent = [base for base in generation.bases(view) if _number(base) >= first_day]
+        return generation.read(view, recent).where(F.col(view.time) >= since)
 
     def superseded(self) -> list[str]:
-        """Paths of the generations that no new read uses, for a retention job to expire."""
+        """Paths that no new read uses, for a retention job to expire."""
         paths = []
         for name in self.root.names("*/_view.json"):
-            folder = self.root / name
-            current = _current_number(folder)
-            paths += [f"{folder.path}/generation={n}" for n in _numbers(folder, "generation=*") if n < current]
+            current = _Generation(self.root / name)
+            kept = [f"{current.home.path}/{base}/" for base in current.kept()]
+            for number in _numbers(current.home, "generation=*"):
+                paths += _unused(current.home / f"generation={number}", kept) if number < current.number else []
         return paths
 
-    def _current_generation(self, view: View) -> Folder:
-        folder = self.root / view.name
-        return folder / f"generation={_current_number(folder)}"
-
-    def _start_generation(self, view: View, rows: DataFrame) -> None:
-        folder = self.root / view.name
-        number = max(_numbers(folder, "generation=*"), default=0) + 1
-        write_marked(rows, f"{folder.path}/generation={number}/write=0")
-
-
-def _current_number(view_folder: Folder) -> int:
-    """The newest complete generation. Generation 0 is the empty view, which needs no first write."""
-    return max(_numbers(view_folder, "generation=*/write=0/_SUCCESS"), default=0)
+    def _fold(self, view: View, generation: "_Generation") -> None:
+        bases, kept = generation.bases(view), []
+        if view.time:
+            days = generation.upserts(view).select(time_slot(view.time, DAY)).distinct().collect()
+            touched = {day for (day,) in days}
+            kept = [base for base in bases if _number(base) not in touched]
+        self._start_generation(view, generation.read(view, sorted(set(bases) - set(kept))), kept)
+
+    def _start_generation(self, view: View, rows: DataFrame, kept: list[str]) -> None:
+        home = self.root / view.name
+        folder = home / f"generation={max(_numbers(home, 'generation=*'), default=0) + 1}"
+        (folder / "_kept.json").write_text(json.dumps(kept))
+        days = {"day": time_slot(view.time, DAY)} if view.time else {}
+        write_marked(rows, f"{folder.path}/write=0", **days)
+
+
+class _Generation:
+    """The newest complete generation in a view's folder. Generation 0 is the empty view, which has no write 0."""
+
+    def __init__(self, home: Folder):
+        newest_first = reversed(_numbers(home, "generation=*"))
+        self.number = next((n for n in newest_first if (home / f"generation={n}/write=0/_SUCCESS").exists()), 0)
+        self.home, self.folder = home, home / f"generation={self.number}"
+
+    def kept(self) -> list[str]:
+        """The day folders of earlier generations that still count."""
+        return json.loads((self.folder / "_kept.json").read_text()) if self.number else []
+
+    def bases(self, view: View) -> list[str]:
+        """The folders, relative to the view's, on which the upserts build."""
+        own = f"generation={self.number}/write=0"
+        if view.time:
+            return self.kept() + [f"{own}/{day}" for day in (self.home / own).names("day=*")]
+        return [own] if self.number else []
+
+    def upserts(self, view: View) -> DataFrame | None:
+        """The rows of all complete upserts, with the number of their `write`."""
+        writes = [f"{self.folder.path}/write={n}" for n in _numbers(self.folder, "write=*/_SUCCESS") if n]
+        reader = self.home.spark.read.schema(view.schema).option("basePath", self.folder.path)
+        return reader.parquet(*writes) if writes else None
+
+    def read(self, view: View, bases: list[str]) -> DataFrame:
+        """The given bases with all upserts applied."""
+        spark, paths = self.home.spark, [f"{self.home.path}/{base}" for base in bases]
+        rows = spark.read.schema(view.schema).parquet(*paths) if paths else empty_table(spark, view.schema)
+        if (upserts := self.upserts(view)) is None:
+            return rows
+        writes = rows.withColumn("write", F.lit(0)).union(upserts)
+        return latest_per_key(writes, view.key, view.version or "write").drop("write")
+
+
+def _unused(folder: Folder, kept: list[str]) -> list[str]:
+    """The largest parts of a folder that hold none of the kept paths."""
+    inside = [path for path in kept if path.startswith(f"{folder.path}/")]
+    if not inside:
+        return [folder.path]
+    return [path for name in folder.names("*=*") for path in _unused(folder / name, inside)]
+
+
+def _number(name: str) -> int:
+    return int(name.rpartition("=")[2])
 
 
 def _numbers(folder: Folder, pattern: str) -> list[int]:
-    return sorted(int(name.partition("=")[2]) for name in folder.names(pattern))
-
-
-class CassandraViews:
-    """Views as Cassandra tables. Needs the Spark Cassandra Connector on the class path."""
-
-    CATALOG = "footfall_views"
-
-    def __init__(
-        self, spark: SparkSession, host: str, port: int = 9042, keyspace: str = "event_data_view", replicas: int = 1
-    ):
-        self.spark = spark
-        self.namespace = f"{self.CATALOG}.`{keyspace}`"
-        self.replicas = replicas
-        self._created: set[View] = set()
-        catalog = f"spark.sql.catalog.{self.CATALOG}"
-        spark.conf.set(catalog, "com.datastax.spark.connector.datasource.CassandraCatalog")
-        spark.conf.set(f"{catalog}.spark.cassandra.connection.host", host)
-        spark.conf.set(f"{catalog}.spark.cassandra.connection.port", str(port))
-
-    def statements(self, view: View) -> list[str]:
-        """Spark SQL that creates the keyspace and table. The first key column is the partition key."""
-        partition_key, *clustering = view.key
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in view.types.items())
-        order = ", ".join(f"{column}.asc" for column in clustering)
-        return [
-            f"CREATE DATABASE IF NOT EXISTS {self.namespace} "
-            f"WITH DBPROPERTIES (class='SimpleStrategy', replication_factor='{self.replicas}')",
-            f"CREATE TABLE IF NOT EXISTS {self._table(view)} ({columns}) USING cassandra "
-            f"PARTITIONED BY ({partition_key})" + (f" TBLPROPERTIES (clustering_key='{order}')" if order else ""),
-        ]
-
-    def create(self, view: View) -> None:
-        if view not in self._created:
-            for statement in self.statements(view):
-                self.spark.sql(statement)
-            self._created.add(view)
-
-    def replace(self, view: View, rows: DataFrame) -> None:
-        """The rows are computed and checked before the table is emptied."""
-        self.create(view)
-        checked = materialize(view.conform_whole(rows))
-        checked.writeTo(self._table(view)).option("confirm.truncate", "true").overwrite(F.lit(True))
-
-    def upsert(self, view: View, rows: DataFrame) -> None:
-        if view.version:
-            raise ValueError(f"Cassandra orders writes by time, so it cannot hold the versioned view {view.name}")
-        self.create(view)
-        view.conform(rows).writeTo(self._table(view)).append()
-
-    def read(self, view: View) -> DataFrame:
-        return self.spark.table(self._table(view)).select(*view.types)
-
-    def _table(self, view: View) -> str:
-        return f"{self.namespace}.{view.name}"
+    return sorted(map(_number, folder.names(pattern)))
 
 
 def open_views(spark: SparkSession, location: str) -> ViewStore:

@@ -1,6 +1,7 @@
 """The keyed views that the jobs publish and the dashboard reads."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,17 @@ class View:
 
     A later write replaces the row with its key. If `version` names a column, the row with the
     greatest value in it wins instead, in whatever order the writes come.
+
+    A view that grows with time names a `time` column, which the key must determine, so that a store
+    can leave old days alone. `uuids` are the text columns that a store with such a type holds as UUIDs.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     version: str | None = None
+    time: str | None = None
+    uuids: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -37,7 +43,7 @@ class View:
 
     def _checked(self, column: str, kind: str) -> Column:
         value = F.col(column)
-        missing = self._error(f"key column {column} is null") if column in self.key else F.lit(None)
+        missing = self._error(f"key column {column} is null") if column in (*self.key, self.time) else F.lit(None)
         converted = F.coalesce(value.try_cast(kind), self._error(f"{column} does not fit {kind}"))
         return F.when(value.isNotNull(), converted).otherwise(missing)
 
@@ -57,18 +63,29 @@ class ViewStore(Protocol):
     def upsert(self, view: View, rows: DataFrame) -> None:
         """Write `rows` over those with the same keys, creating the view if need be."""
 
-    def read(self, view: View) -> DataFrame:
-        """The current content of the view."""
+    def read(self, view: View, since: datetime | None = None) -> DataFrame:
+        """The current content of the view, or its rows whose `time` is `since` or later."""
 
 
-REAL_TIME_VIEW = View("real_time_view", "id string, event string, count int, time_stamp timestamp", key=("id",))
+REAL_TIME_VIEW = View(
+    "real_time_view",
+    "id string, event string, count int, time_stamp timestamp",
+    key=("id",),
+    time="time_stamp",
+    uuids=("id",),
+)
 EVENT_RATE = View(
     "real_time_event_rate",
     "window_start timestamp, window_end timestamp, n_view int, addtocart int, transaction int",
     key=("window_start",),
+    time="window_start",
 )
 VERSIONED_EVENT_RATE = View(
-    "versioned_event_rate", f"{EVENT_RATE.schema}, write_id bigint", key=EVENT_RATE.key, version="write_id"
+    "versioned_event_rate",
+    f"{EVENT_RATE.schema}, write_id bigint",
+    key=EVENT_RATE.key,
+    version="write_id",
+    time=EVENT_RATE.time,
 )
 TOP_ITEMS = View(
     "top10_items", "event string, itemid string, total_count int, rank int", key=("event", "rank", "itemid")
@@ -82,6 +99,7 @@ WINDOW_COUNTS = View(
     "event_counts_30s",
     "event string, window_start timestamp, window_end timestamp, count int",
     key=("event", "window_start"),
+    time="window_start",
 )
 CONVERSION = View(
     "conversion_rate",

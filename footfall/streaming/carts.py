@@ -25,6 +25,7 @@ CART_OUTCOMES = View(
     "cart_outcomes",
     "visitorid string, itemid string, carted_at timestamp, due_at timestamp, bought_at timestamp",
     key=("visitorid", "itemid", "carted_at"),
+    time="carted_at",
 )
 ITEM_OFFERS = View("item_offers", "itemid string, offer string, confidence double", key=("itemid",))
 OFFER_SCHEMA = "msg_offset bigint, visitorid string, itemid string, offer string, confidence double"

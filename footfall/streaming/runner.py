@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +69,6 @@ class Streams:
         """The checkpoint folder of the stream `name`."""
         return f"{self.checkpoints.rstrip('/')}/{name}"
 
-    def within(self, name: str) -> "Streams":
-        """The same settings, with the checkpoints in a subfolder."""
-        return replace(self, checkpoints=self.checkpoint(name))
-
     def to_topic(self, messages: DataFrame, name: str, every: timedelta, topic: Topic) -> StreamingQuery:
         """Send each trigger's messages as one delivery, which is named after the checkpoint's id and the trigger."""
 
@@ -101,10 +97,16 @@ class Streams:
         finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
         output_mode: str = "update",
     ) -> StreamingQuery:
-        """Upsert each trigger's rows into a view, after `finish` has shaped them."""
+        """Upsert each trigger's rows into a view, after `finish` has shaped them. It may persist its argument."""
+
+        def upsert(batch: DataFrame, _: int) -> None:
+            try:
+                store.upsert(view, finish(batch))
+            finally:
+                batch.unpersist()
+
         store.create(view)
-        writer = rows.writeStream.foreachBatch(lambda batch, _: store.upsert(view, finish(batch)))
-        return self._start(rows, writer.outputMode(output_mode), view.name, every)
+        return self._start(rows, rows.writeStream.foreachBatch(upsert).outputMode(output_mode), view.name, every)
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str, every: timedelta) -> StreamingQuery:
         spark = rows.sparkSession

@@ -4,6 +4,7 @@ Totals are kept in Spark's state store and written whole, so a repeated write ch
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from footfall.analytics.sketches import visitor_sketch
 from footfall.analytics.traffic import counts_by_event, counts_by_window, flatten_window, funnel_by_window
 from footfall.functions.funnel import conversion_rates, in_funnel, known
 from footfall.functions.times import MINUTE, interval
+from footfall.operators.keyed import instant
 from footfall.operators.ranking import top_per_group
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW, VERSIONED_EVENT_RATE, WINDOW_COUNTS, View, ViewStore
 from footfall.streaming.events import timed_events, unique_events
@@ -24,20 +26,25 @@ SNAPSHOT_TRIGGER = timedelta(seconds=5)
 WINDOW_TRIGGER = timedelta(seconds=10)
 RATE_WINDOW = timedelta(seconds=10)
 
-LIVE_WINDOW_COUNTS = View("live_event_counts", WINDOW_COUNTS.schema, WINDOW_COUNTS.key)
+LIVE_WINDOW_COUNTS = replace(WINDOW_COUNTS, name="live_event_counts")
 LIVE_CONVERSION = View(
     "live_conversion",
     "window_start timestamp, window_end timestamp, n_view bigint, addtocart bigint, transaction bigint, "
     "view_to_cart_rate double, cart_to_transaction_rate double",
     key=("window_start",),
+    time="window_start",
 )
 LIVE_TOP_ITEMS = View(
     "live_top_items",
     "window_start timestamp, event string, rank int, itemid string, total_count bigint",
     key=("window_start", "event", "rank"),
+    time="window_start",
 )
 LIVE_VISITORS = View(
-    "live_visitors", "window_start timestamp, n_messages bigint, visitors bigint", key=("window_start",)
+    "live_visitors",
+    "window_start timestamp, n_messages bigint, visitors bigint",
+    key=("window_start",),
+    time="window_start",
 )
 
 
@@ -99,14 +106,17 @@ def start_top_items(
     """Keep the top `k` items of each funnel event and window up to date.
 
     Counts only grow, so the new leaders are among the old ones and the items that just changed.
-    The view is keyed by rank, so an item that falls out is overwritten by its successor.
+    The view is keyed by rank, so an item that falls out is overwritten by its successor. Of the
+    view, a trigger reads only the windows from its oldest change on.
     """
     board = ["window_start", "event"]
 
     def new_leaders(changed: DataFrame) -> DataFrame:
+        oldest = instant(changed.persist(), F.min("window_start"))
+        leaders = store.read(LIVE_TOP_ITEMS, oldest) if oldest else changed
         risers = top_per_group(changed, board, by_popularity(), k).withColumn("rose", F.lit(True))
         contenders = (
-            risers.unionByName(store.read(LIVE_TOP_ITEMS), allowMissingColumns=True)
+            risers.unionByName(leaders, allowMissingColumns=True)
             .withColumn("contested", F.bool_or("rose").over(Window.partitionBy(*board)))
             .where("contested")
             .groupBy(*board, "itemid")

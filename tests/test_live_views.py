@@ -14,7 +14,7 @@ from footfall.sources.stores import ParquetViews
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW
 from footfall.streaming import carts, speed, visits
 from footfall.streaming.runner import run
-from tests.builders import at, events_of, payload, rows_of
+from tests.builders import at, events_of, millis, payload, rows_of
 from tests.compare import assert_matches, duckdb_table
 
 
@@ -192,3 +192,29 @@ def test_an_event_in_both_layers_counts_once(spark, feed, store):
     archive_until(2)
     feed(start_live_counts, payload(4))
     assert rows_of(merged_counts(store)) == [("view", "i", 3, 2, 5)]
+
+
+def test_a_refresh_under_a_running_stream_keeps_the_live_tail(spark, inbox, store, streams):
+    query = start_live_counts(inbox.stream(), store, replace(streams, drain=False, trigger=timedelta(seconds=0.2)))
+    try:
+        for archived, delivery, expected in [(2, [1, 2, 3], (2, 2, 4)), (3, [4], (3, 2, 5))]:
+            refresh_batch_counts(events_of(spark, [(second, "v", "view", "i") for second in range(archived)]), store)
+            inbox.deliver(*map(payload, delivery))
+            query.processAllAvailable()
+            assert rows_of(merged_counts(store)) == [("view", "i", *expected)]
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 4
+
+
+def test_a_trigger_of_the_top_list_reads_no_earlier_day(spark, inbox, streams, tmp_path):
+    store = ParquetViews(spark, str(tmp_path / "views"), fold_after=1)
+    inbox.deliver(*(payload(-86400 * age) for age in range(20)))
+    run(speed.start_top_items(inbox.stream(), store, streams))
+    # Corrupted on purpose: a read of any earlier day would fail.
+    for file in tmp_path.glob("views/*/*/*/day=*/*.parquet"):
+        if file.parent.name != f"day={millis(at(0)) // 86_400_000}":
+            file.write_text("corrupted")
+    inbox.deliver(payload(1))
+    run(speed.start_top_items(inbox.stream(), store, streams))
+    assert rows_of(store.read(speed.LIVE_TOP_ITEMS, since=at(0)), "total_count") == [(2,)]

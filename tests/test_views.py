@@ -5,9 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from footfall.sources.stores import CassandraViews, ParquetViews, open_views
-from footfall.sources.views import TOP_ITEMS, View
-from tests.builders import rows_of, table_of
+from footfall.sources.stores import ParquetViews
+from footfall.sources.views import View
+from tests.builders import at, rows_of, table_of
 
 STOCK = View("stock", "item string, amount int", key=("item",))
 
@@ -68,10 +68,20 @@ def test_many_upserts_are_folded(spark, tmp_path, stock):
     assert not any(old in file for old in store.superseded() for file in store.read(STOCK).inputFiles())
 
 
-def test_a_cassandra_location_declares_partition_and_clustering_keys(spark):
-    store = open_views(spark.newSession(), "cassandra://views.example:9142/shop")
-    keyspace, table = store.statements(TOP_ITEMS)
-    assert isinstance(store, CassandraViews)
-    assert store.spark.conf.get("spark.sql.catalog.footfall_views.spark.cassandra.connection.port") == "9142"
-    assert "IF NOT EXISTS footfall_views.`shop` " in keyspace
-    assert table.endswith("PARTITIONED BY (event) TBLPROPERTIES (clustering_key='rank.asc, itemid.asc')")
+def test_folds_and_recent_reads_leave_old_days_alone(spark, tmp_path):
+    view = View("readings", "time timestamp, amount int", key=("time",), time="time")
+    store, today = ParquetViews(spark, str(tmp_path), fold_after=2), at(0)
+    history = [(at(-86400 * age), age) for age in range(30, 0, -1)]
+    store.replace(view, table_of(spark, history, view.schema))
+    old_files = set(store.read(view).inputFiles())
+    for amount in range(5):
+        store.upsert(view, table_of(spark, [(today, amount)], view.schema))
+
+    assert len(old_files) == 30 and old_files < set(store.read(view).inputFiles())
+    assert old_files.isdisjoint(store.read(view, since=today).inputFiles())
+    assert rows_of(store.read(view, since=today)) == [(today, 4)]
+    store.upsert(view, table_of(spark, [(history[0][0], None)], view.schema))
+    assert rows_of(store.read(view)) == [(history[0][0], None), *history[1:], (today, 4)]
+    used, superseded = set(store.read(view).inputFiles()), store.superseded()
+    for file in tmp_path.rglob("*.parquet"):
+        assert any(map(file.is_relative_to, superseded)) != (f"file://{file}" in used)
