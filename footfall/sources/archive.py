@@ -1,5 +1,6 @@
 """The append-only Parquet archive of raw events."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -7,13 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY
+from footfall.functions.times import DAY, utc_day
 from footfall.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DATED_ARCHIVE_SCHEMA, empty_table
-from footfall.sources.folders import Folder, parquet_stream, write_marked
+from footfall.sources.folders import Folder, parquet_stream, visible_except, write_marked
 
-# The visible entries of the top folder other than `loads` and `streamed`. A glob cannot exclude a
-# word, so a name with one of their initials must show that it is a file or a partition.
-HISTORY = "{[^_.ls]*,[ls]*[.=_0-9]*}"
+# What the top folder holds beside the jobs' own folders.
+HISTORY = visible_except("loads", "streamed")
 
 
 class Archive:
@@ -21,7 +21,8 @@ class Archive:
 
     The ingest appends to `streamed/`, and each batch load has its own folder in `loads/`. They
     are kept apart because readers of a streaming sink see only the files in its commit log:
-    streaming into the top folder would hide all history that lies there.
+    streaming into the top folder would hide all history that lies there. A load can come with
+    notes: small tables in `_notes/`, which count only once the load is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,45 +30,63 @@ class Archive:
         self.folder = Folder(spark, path)
         self.streamed = self.folder / "streamed"
         self.loads = self.folder / "loads"
+        self.note_folder = self.folder / "_notes"
 
     def read(self, day: date | None = None) -> DataFrame:
         """All events, or those of one UTC day, for which other days' folders are skipped.
 
         The files are listed now, so everything derived from the result sees the same events.
         """
-        parts = self._scans()
+        parts = self._scans(day)
         return _united(parts if day is None else (_on_day(part, day) for part in parts))
 
     def stream(self, **options: str) -> DataFrame:
         """All events as a stream. Loads that are added while it runs follow when it is resumed."""
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no archive at {self.folder.path}")
-        paths = [self.folder.path]
-        if not self.folder.is_file():
-            # A checkpoint needs the same sources at every start, so a missing part is a glob without a match.
-            streamed = self.streamed.path if self.streamed.exists() else self.streamed.glob_of([])
-            paths = [self._history(), self.loads.glob_of(self._complete_loads()), streamed]
-        return _united(parquet_stream(self.spark, path, DATED_ARCHIVE_SCHEMA, **options) for path in paths)
-
-    def append(self, events: DataFrame) -> DataFrame:
-        """Add a batch load, visible only once it is complete, and return it as stored."""
-        number = max(map(int, self.loads.names("[0-9]*")), default=0) + 1
-        path = f"{self.loads.path}/{number:06d}"
-        write_marked(events.select(*ARCHIVE_COLUMNS), path)
-        return self._scan(path)
+        if self.folder.is_file():
+            return parquet_stream(self.spark, self.folder.path, ARCHIVE_SCHEMA, **options)
+        # A checkpoint needs the same sources at every start, so a missing part is a glob without a match.
+        loads = self.loads.glob_of(self._complete_loads())
+        streamed = self.streamed.path if self.streamed.exists() else self.streamed.glob_of([])
+        parts = [
+            parquet_stream(self.spark, self._history(), DATED_ARCHIVE_SCHEMA, **options),
+            parquet_stream(self.spark, loads, ARCHIVE_SCHEMA, recursiveFileLookup="true", **options),
+            parquet_stream(self.spark, streamed, DATED_ARCHIVE_SCHEMA, **options),
+        ]
+        return _united(parts)
+
+    def append(self, events: DataFrame, **notes: DataFrame) -> DataFrame:
+        """Add a batch load with a folder per day, visible only once it is complete, and return it as stored."""
+        attempts = self.loads.names("[0-9]*") + self.note_folder.names("[0-9]*")
+        load = f"{max(map(int, attempts), default=0) + 1:06d}"
+        for name, note in notes.items():
+            write_marked(note, f"{self.note_folder.path}/{load}/{name}")
+        write_marked(events.select(*ARCHIVE_COLUMNS), f"{self.loads.path}/{load}", event_date=utc_day("timestamp"))
+        return self._scan(f"{self.loads.path}/{load}", recursiveFileLookup="true")
+
+    def notes(self) -> dict[str, DataFrame]:
+        """The notes of all complete loads, by name."""
+        paths = defaultdict(list)
+        for load in self._complete_loads():
+            for name in (self.note_folder / load).names():
+                paths[name].append(f"{self.note_folder.path}/{load}/{name}")
+        return {name: self.spark.read.parquet(*own) for name, own in paths.items()}
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         return self.spark.read.schema(ARCHIVE_SCHEMA).options(**options).parquet(*paths)
 
-    def _scans(self) -> list[DataFrame]:
+    def _scans(self, day: date | None) -> list[DataFrame]:
         """One scan for each part, since the parts differ in their folder layout."""
         if self.folder.is_file() or not (self.streamed.exists() or self.loads.exists()):
             return [self._scan(self.folder.path)]
-        scans = []
+        scans, loads = [], [self.loads / name for name in self._complete_loads()]
         if self.folder.has(HISTORY):
             scans.append(self._scan(self._history(), basePath=self.folder.path))
-        if loads := self._complete_loads():
-            scans.append(self._scan(*(f"{self.loads.path}/{name}" for name in loads)))
+        if day is not None:
+            loads = [load / f"event_date={day}" if load.has("event_date=*") else load for load in loads]
+        if paths := [load.path for load in loads if load.exists()]:
+            scans.append(self._scan(*paths, recursiveFileLookup="true"))
         if self.streamed.exists():
             scans.append(self._scan(self.streamed.path))
         return scans or [empty_table(self.spark, ARCHIVE_SCHEMA)]

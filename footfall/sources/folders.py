@@ -71,6 +71,20 @@ class Folder:
         return self._files.globStatus((self / pattern)._location) or []
 
 
+def visible_except(*words: str) -> str:
+    """A glob for every name but the hidden ones and exactly these words.
+
+    A glob cannot negate. But any other name either stops short of a word, or leaves all of them at some character.
+    """
+    stems = sorted({word[:length] for word in words for length in range(len(word) + 1)})
+    patterns = [stem for stem in stems if stem and stem not in words]
+    for stem in stems:
+        barred = "".join(sorted({word[len(stem) :][:1] for word in words if word.startswith(stem)}))
+        barred += "" if stem else "_."
+        patterns.append(f"{stem}[^{barred}]*" if barred else f"{stem}?*")
+    return f"{{{','.join(patterns)}}}"
+
+
 def write_marked(rows: DataFrame, path: str, **partitions: Column) -> None:
     """Write a new Parquet folder that gets a `_SUCCESS` file once complete, even where a cluster turns those off.
 

@@ -46,8 +46,9 @@ def test_compaction_gives_bounded_files_in_day_folders(spark, tmp_path):
 
 def test_a_compacted_archive_takes_further_loads(spark, archive):
     compact(events_of(spark, [(0, "v", "view", "a"), (DAY, "v", "view", "b")]), archive.folder.path)
-    archive.append(events_of(spark, [(DAY + 1, "v", "view", "c")]))
+    archive.append(events_of(spark, [(DAY + 1, "v", "view", "c"), (2 * DAY, "v", "view", "d")]))
     one_day = archive.read(date(2025, 4, 29))
+    assert not any("2025-04-30" in file for file in one_day.inputFiles())
     assert rows_of(one_day, "itemid") == [("b",), ("c",)]
     assert "PartitionFilters: [isnotnull(event_date" in physical_plan(one_day)
 

@@ -13,7 +13,8 @@ from footfall.streaming.events import copy_groups
 from footfall.streaming.ingest import accepted_events, quarantined_messages, start_ingest, start_replay, start_screening
 from footfall.streaming.monitor import describe
 from footfall.streaming.runner import LostCheckpointError, run
-from tests.builders import at, events_of, millis, payload, rows_of
+from tests.builders import at, events_of, millis, payload, rows_of, write_rows
+from tests.odd_shop import SCHEMAS
 
 
 def test_the_lowest_offset_wins_among_a_flood_of_copies(inbox, archive, streams):
@@ -107,3 +108,18 @@ def test_replay_sends_each_event_once_while_the_archive_grows(spark, inbox, arch
     assert rows_of(archive.read(), "itemid") == [("history",), ("loaded",), ("streamed",)]
     assert rows_of(decode(topic.read(spark)), "itemid", "event_ts") == rows_of(archive.read(), "itemid", "timestamp")
     assert len(set(rows_of(topic.read(spark), "msg_offset"))) == 3
+
+
+def test_history_files_of_any_name_survive_loads_ingest_and_replays(spark, inbox, archive, streams, tmp_path):
+    names = ["shop-events", "legacy", "s", "load", "loads2", "streamed-old", "part-0"]
+    for name in [*names, "_hidden", ".hidden"]:
+        write_rows(Path(archive.folder.path, name), SCHEMAS["raw_events"], [(name, "v", "view", None, at(0))])
+    topic = FolderTopic(str(tmp_path / "replayed"))
+    run(start_replay(archive, topic, streams))
+    archive.append(events_of(spark, [(1, "v", "view", "loaded")]))
+    inbox.deliver(payload(2, item="ingested"))
+    run(start_ingest(inbox.stream(), archive, streams))
+    run(start_replay(archive, topic, streams))
+
+    expected = sorted((name,) for name in [*names, "loaded", "ingested"])
+    assert rows_of(archive.read(), "itemid") == rows_of(decode(topic.read(spark)), "itemid") == expected
