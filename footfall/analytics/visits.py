@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.funnel import funnel_counts, is_event, known, percent
 from footfall.functions.times import micros, time_slot
-from footfall.operators.skew import is_hot, lookup
+from footfall.operators.skew import lookup, split_hot
 from footfall.schemas import CART, PURCHASE
 
 SESSION_GAP = timedelta(minutes=30)
@@ -21,15 +21,14 @@ def per_session(events: DataFrame, aggregates: Sequence[Column], gap: timedelta
     sorted: no pause within a time slot of length `gap` can end a session, so its sessions are found
     among the first and last times of the slots, and each event then looks up its slot's session.
     """
-    events = events.where(known("visitorid", "timestamp"))
-    hot = is_hot(events, ["visitorid"])
-    slotted = events.where(hot).withColumn("slot", time_slot("timestamp", gap))
+    quiet, hot = split_hot(events.where(known("visitorid", "timestamp")).drop("transactionid"), ["visitorid"])
+    slotted = hot.withColumn("slot", time_slot("timestamp", gap))
     slots = slotted.groupBy("visitorid", "slot").agg(F.min("timestamp").alias("from"), F.max("timestamp").alias("to"))
 
     def aggregated(labelled: DataFrame) -> DataFrame:
         return labelled.groupBy("visitorid", "session_start").agg(*aggregates)
 
-    ordinary = _with_session_start(events.where(~hot), "timestamp", "timestamp", gap)
+    ordinary = _with_session_start(quiet, "timestamp", "timestamp", gap)
     busy = lookup(slotted, _with_session_start(slots, "from", "to", gap), ["visitorid", "slot"])
     return aggregated(ordinary).union(aggregated(busy))
 

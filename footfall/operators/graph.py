@@ -14,7 +14,11 @@ PASSES_PER_CHECK = 6
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, hub_degree: int = HUB_DEGREE
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    hub_degree: int = HUB_DEGREE,
+    most_passes: int = 600,
 ) -> DataFrame:
     """The PageRank `score` of each `node` of the edges (`node`, `target`, `weight`).
 
@@ -38,13 +42,14 @@ def pagerank(
     masses = nodes.select("id", "shards", guess.alias("mass"), F.lit(mean_age).alias("age"))
     change = F.abs(1 - F.col("before") / F.col("mass"))
     with cached(steps):
-        while True:
+        for _ in range(most_passes // PASSES_PER_CHECK):
             for _ in range(PASSES_PER_CHECK):
                 masses = _move_masses(masses, steps, keys, damping)
             masses = materialize(masses)
             state = measure(masses, error=F.max(change) * F.max("age"), mass=F.sum("mass"))
             if (state["error"] or 0) <= tolerance:
                 return nodes.join(masses, "id").select("node", (F.col("mass") / state["mass"]).alias("score"))
+    raise RuntimeError(f"PageRank did not reach the tolerance {tolerance} within {most_passes} passes")
 
 
 def _numbered_nodes(edges: DataFrame, hub_degree: int) -> DataFrame:

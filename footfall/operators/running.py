@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.times import time_slot
-from footfall.operators.skew import is_hot
+from footfall.operators.skew import is_hot, split_hot
 
 BLOCK = timedelta(minutes=10)
 
@@ -72,10 +72,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bl
 
     The first `order` column is the time, and must not be null.
     """
-    rows, current = rows.select(*keys, *order), F.struct(*order)
-    hot = is_hot(rows, keys)
+    (ordinary, hot), current = split_hot(rows.select(*keys, *order), keys), F.struct(*order)
     # Copies of a row would share a block, so a hot key sheds them first.
-    blocks = rows.where(hot).distinct().withColumn("_block", time_slot(order[0], block))
+    blocks = hot.distinct().withColumn("_block", time_slot(order[0], block))
     next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block"))
     carried = (
         blocks.groupBy(*keys, "_block")
@@ -84,8 +83,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bl
         .where(F.isnotnull("_block"))
     )
     return (
-        rows.where(~hot)
-        .unionByName(blocks, allowMissingColumns=True)
+        ordinary.unionByName(blocks, allowMissingColumns=True)
         .unionByName(carried, allowMissingColumns=True)
         .withColumn("previous", F.lag(current).over(Window.partitionBy(*keys, "_block").orderBy(*order)))
         .where(F.isnull("_carried") & ~F.col("previous").eqNullSafe(current))

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import lookup, tile_count, tiled_join
+from footfall.operators.skew import counted_join, lookup
 from footfall.workspace import materialize
 
 
@@ -84,7 +84,6 @@ def _candidates(placed: DataFrame, threshold: Fraction) -> DataFrame:
         early = placed.where(F.col("tail") >= _share_of(F.col("size"), least_share) - spare("size"))
         return early.select(
             "visitorid",
-            tile_count("activity").alias("tiles"),
             F.col("itemid").alias(name),
             F.col("size").alias(f"{name}_size"),
             F.col("tail").alias(f"{name}_tail"),
@@ -93,7 +92,7 @@ def _candidates(placed: DataFrame, threshold: Fraction) -> DataFrame:
     small = prefix("small", 2 * overlap_share).withColumn("spare", spare("small_size"))
     needed = _share_of(F.col("small_size") + F.col("large_size"), overlap_share)
     return (
-        tiled_join(small, prefix("large", threshold), "visitorid", "small", "large")
+        counted_join(small, prefix("large", threshold), "visitorid", "small", "large")
         .where(F.expr("(small_size, small) < (large_size, large)"))
         .where(F.col("small_size") >= needed)
         .where(F.least("small_tail", "large_tail") >= needed - F.col("spare"))

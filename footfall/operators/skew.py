@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import shuffle_partitions
+from footfall.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.footfall.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
@@ -22,11 +23,25 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     if not keys:
         return F.lit(True)
+    hot_keys = _hot_fingerprints(rows, keys)
+    return F.xxhash64(*keys).isin(hot_keys) if hot_keys else F.lit(False)
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the hot ones, stored so that they can be read again cheaply."""
+    if not keys:
+        return rows.limit(0), materialize(rows)
+    hot_keys = _hot_fingerprints(rows, keys)
+    if not hot_keys:
+        return rows, rows.limit(0)
+    hot = F.xxhash64(*keys).isin(hot_keys)
+    return rows.where(~hot), materialize(rows.where(hot))
+
+
+def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fingerprint = F.xxhash64(*keys)
-    hot_keys = rows.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > hot_rows)
-    largest = hot_keys.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
-    return fingerprint.isin([key["fingerprint"] for key in largest]) if largest else F.lit(False)
+    hot_keys = rows.groupBy(F.xxhash64(*keys).alias("fingerprint")).count().where(F.col("count") > hot_rows)
+    return [key["fingerprint"] for key in hot_keys.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,21 +61,33 @@ def tile_count(size: Column | str, tile: int = TILE) -> Column:
     return F.ceil(F.try_divide(size, F.lit(tile))).cast("int")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
-    """Many-to-many join on `key`, for sides that both hold the key's `tile_count` in a column `tiles`.
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, tiles: Sequence[str] = ("tiles", "tiles")
+) -> DataFrame:
+    """Many-to-many join on `key`. Both sides hold the columns `tiles`: the key's `tile_count` on the left and right.
 
     Each side is hashed by its id into that many stripes, and each pair of stripes is joined on
     its own. The work of one join key is then bounded, whatever the size of the original key.
     """
-    every_stripe = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tile = [key, "_left_stripe", "_right_stripe"]
+    stripes = ["_left_stripe", "_right_stripe"]
 
-    def striped(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        own_stripe = F.pmod(F.hash(row_id), F.col("tiles"))
-        copies = side.select("*", own_stripe.alias(own), every_stripe.alias(other)).drop("tiles")
+    def striped(side: DataFrame, row_id: str, own: int) -> DataFrame:
+        own_stripe = F.pmod(F.hash(row_id), F.col(tiles[own])).alias(stripes[own])
+        every_other = F.explode(F.sequence(F.lit(0), F.col(tiles[1 - own]) - 1)).alias(stripes[1 - own])
+        copies = side.select("*", own_stripe, every_other).drop(*tiles)
         # A fixed width keeps adaptive execution from merging inputs whose output is much larger.
-        return copies.repartition(shuffle_partitions(side.sparkSession), *tile)
+        return copies.repartition(shuffle_partitions(side.sparkSession), key, *stripes)
 
-    left = striped(left, left_id, "_left_stripe", "_right_stripe")
-    right = striped(right, right_id, "_right_stripe", "_left_stripe")
-    return left.join(right, tile).drop("_left_stripe", "_right_stripe")
+    return striped(left, left_id, 0).join(striped(right, right_id, 1), [key, *stripes]).drop(*stripes)
+
+
+def counted_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """A `tiled_join` that first counts each key on each side, for sides of very different sizes.
+
+    A row is copied only as often as the other side demands, and not at all if that lacks its key.
+    """
+    tiles = ["_left_tiles", "_right_tiles"]
+    sides = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    counts = (tile_count(F.count_if(F.col("side") == side)).alias(name) for side, name in enumerate(tiles))
+    on_both = materialize(sides.groupBy(key).agg(*counts).where(F.least(*tiles) > 0))
+    return tiled_join(lookup(left, on_both, [key]), lookup(right, on_both, [key]), key, left_id, right_id, tiles)

@@ -53,3 +53,9 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
 
     components = connected_components(table_of(spark, links, "a string, b string"))
     assert rows_of(components) == sorted((node, min(group), len(group)) for node, group in groups.items())
+
+
+def test_pagerank_gives_up_with_an_error(spark):
+    edges = table_of(spark, [("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], "node string, target string, weight int")
+    with pytest.raises(RuntimeError, match="did not reach"):
+        pagerank(edges, tolerance=1e-12, most_passes=6)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from footfall.analytics import baskets, items, traffic, visits
+from footfall.analytics import baskets, browsing, items, traffic, visits
 from footfall.functions.funnel import known
 from footfall.plans.serving import serve_recent_rates
 from footfall.sources import tables
@@ -28,6 +28,13 @@ def test_one_scan_and_one_shuffle(events, analysis):
     assert (count_of("Scan", result), count_of("Exchange", result)) == (1, 1)
 
 
+@pytest.mark.usefixtures("many_hot_keys")
+@pytest.mark.parametrize("analysis", [visits.sessions, browsing.moves])
+def test_hot_visitors_add_no_scan_of_the_archive_to_the_plan(events, analysis):
+    result = analysis(events)
+    assert count_of("Scan", result) == 3 and physical_plan(result).count("raw_events.parquet") == 1
+
+
 def test_top_items_are_cut_on_both_sides_of_the_shuffle(events):
     top = items.top_items(items.item_counts(events))
     assert count_of("WindowGroupLimit", top) == 2

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import is_hot, lookup, tile_count, tiled_join
+from footfall.operators.similarity import similar_pairs
+from footfall.operators.skew import counted_join, is_hot, lookup, tile_count, tiled_join
 from footfall.session import session_settings
-from tests.builders import physical_plan, rows_of, table_of
+from tests.builders import contents_of, physical_plan, rows_of, table_of
 
 # Scales adaptive execution down to test size, without the settings that would hide a poor plan.
 SMALL_CLUSTER = {
@@ -43,3 +44,25 @@ def test_tiled_join_equals_a_plain_join(spark):
     rows = table_of(spark, [("big", n, 11) for n in range(11)] + [("small", 0, 1)], "key string, id int, size int")
     left, right = (rows.select("key", F.col("id").alias(name), tile_count("size", 3).alias("tiles")) for name in "ab")
     assert rows_of(tiled_join(left, right, "key", "a", "b")) == rows_of(left.join(right, "key"), "key", "a", "b")
+
+
+def test_counted_join_equals_a_plain_join(spark):
+    left = spark.range(1500).select(F.least(F.col("id"), F.lit(3)).alias("key"), F.col("id").alias("a"))
+    right = spark.range(9).select((F.col("id") % 3 + 2).alias("key"), F.col("id").alias("b"))
+    assert rows_of(counted_join(left, right, "key", "a", "b")) == rows_of(left.join(right, "key"))
+
+
+def test_two_crawlers_over_twice_the_catalogue_give_twice_the_shuffled_rows(spark, monkeypatch):
+    copies = []
+
+    def counting_join(left, right, key, left_id, right_id, tiles):
+        copies.append(sum(side.agg(F.sum(other)).first()[0] for side, other in zip((left, right), tiles[::-1])))
+        return tiled_join(left, right, key, left_id, right_id, tiles)
+
+    monkeypatch.setattr("footfall.operators.skew.tiled_join", counting_join)
+    for size in (3000, 6000):
+        items = list(map(str, range(size)))
+        fans = {f"fan {first} {n}": items[first : first + 2] for first in range(0, size, 2) for n in range(3)}
+        contents = contents_of(spark, {"crawler": items, "other crawler": items, **fans})
+        assert similar_pairs(contents, 0.4, 5).count() == size // 2
+    assert copies[1] == 2 * copies[0]
