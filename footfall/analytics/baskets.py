@@ -65,6 +65,12 @@ def as_text(patterns: DataFrame, column: str) -> DataFrame:
     return patterns.withColumn(column, F.array_join(column, ","))
 
 
+def keyed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Like `as_text`, with a backslash before each comma or backslash of an id, so that no two sets share a key."""
+    escaped = F.transform("items", lambda item: F.regexp_replace(item, r"[,\\]", r"\\$0"))
+    return as_text(itemsets.withColumn("items", escaped), "items")
+
+
 def bundles(itemsets: DataFrame) -> DataFrame:
     """Candidates for bundles: the frequent itemsets that no larger set explains."""
     closed = closed_sets(itemsets).select("items", F.size("items").alias("n_items"), "freq", "maximal")

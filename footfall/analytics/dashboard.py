@@ -63,6 +63,11 @@ def recent_rates(rates: DataFrame, until: datetime | None = None, span: timedelt
     return rates.where(F.col("window_start").between(until - span, until))
 
 
+def latest_window(windows: DataFrame) -> DataFrame:
+    """The newest window of a live view."""
+    return windows.where(F.col("window_start") == newest(windows, "window_start"))
+
+
 def rate_rollups(rates: DataFrame) -> DataFrame:
     """The rate view summed per minute, hour and day, with the busiest window's views."""
     periods = (
@@ -114,8 +119,8 @@ def conversion_gauges(runs: DataFrame) -> DataFrame:
 
 
 def itemset_panel(itemsets: DataFrame, k: int = 10) -> DataFrame:
-    """The most frequent itemsets."""
-    return numbered(itemsets, [F.desc("freq"), "items"], k)
+    """The most frequent itemsets, without the escapes of their keys."""
+    return numbered(itemsets.withColumn("items", F.regexp_replace("items", r"\\(.)", "$1")), [F.desc("freq"), "items"], k)
 
 
 def rule_panel(rules: DataFrame, k: int = 10) -> DataFrame:

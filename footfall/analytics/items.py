@@ -94,16 +94,19 @@ def trending(events: DataFrame, k: int = 10, baseline_days: int = 7, min_visitor
 
     The `surprise` is the rise in standard deviations of a Poisson count, so that a small item can
     trend as well as a large one. Visitors are counted, not views, so one robot cannot make a trend.
+    The mean is over the days on which the archive has any view; with no such day, nothing trends.
     """
-    days = (
+    days = materialize(
         events.where(is_event(VIEW) & known("visitorid", "itemid", "timestamp"))
         .groupBy(utc_day("timestamp").alias("day"), "itemid")
         .agg(F.count_distinct("visitorid").alias("visitors"))
     )
-    visitors, baseline = F.col("visitors"), F.col("baseline")
+    visitors, baseline, step = F.col("visitors"), F.col("baseline"), F.unix_date("day")
+    calendar = trailing(days.select("day").distinct(), [], step, baseline_days, {"covered": (F.sum, F.lit(1))})
+    recent = trailing(days, ["itemid"], step, baseline_days, {"recent": (F.sum, visitors)})
     rising = (
-        trailing(days, ["itemid"], F.unix_date("day"), baseline_days, {"recent": (F.sum, visitors)})
-        .withColumn("baseline", (F.col("recent") - visitors) / baseline_days)
+        lookup(recent, calendar, ["day"])
+        .withColumn("baseline", F.try_divide(F.col("recent") - visitors, F.col("covered") - 1))
         .where((visitors >= min_visitors) & (visitors > baseline))
         .withColumn("surprise", (visitors - baseline) / F.sqrt(baseline + 1))
     )

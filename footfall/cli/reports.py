@@ -12,6 +12,7 @@ from footfall.plans.catalogue import PLANS
 from footfall.sources import views
 from footfall.sources.archive import Archive
 from footfall.sources.stores import ParquetViews, open_views
+from footfall.streaming import carts, speed
 from footfall.streaming.visits import read_sessions
 
 PREVIEW_ROWS = 50
@@ -29,6 +30,10 @@ PANELS = {
     "conversion": (views.CONVERSION, dashboard.conversion_gauges),
     "itemsets": (views.ITEMSETS, dashboard.itemset_panel),
     "rules": (views.RULES, dashboard.rule_panel),
+    "abandoned-carts": (carts.CART_OUTCOMES, carts.abandoned_carts),
+    "live-top-items": (speed.LIVE_TOP_ITEMS, dashboard.latest_window),
+    "live-conversion": (speed.LIVE_CONVERSION, dashboard.recent_rates),
+    "live-visitors": (speed.LIVE_VISITORS, dashboard.recent_rates),
 }
 TOPIC_AUDITS = {
     "fields": audits.field_census,

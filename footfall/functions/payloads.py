@@ -44,7 +44,7 @@ def parse_whole(text: Column | str, json_type: str) -> Column:
         last = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
         return (F.size(values) == 2) & (last[field].try_cast("bigint") == PRIVATE_MARK)
 
-    exact = F.regexp_replace(text, BARE_DECIMAL, '$1"$2"')
+    exact = F.regexp_replace(text, BARE_DECIMAL, '$1"$2"') if PAYLOAD_TYPE in json_type else text
     marked = F.concat(F.lit("["), exact, F.lit(f",{json.dumps([end] if is_array else end)}]"))
     return F.get(_only_if(F.from_json(marked, f"array<{json_type}>", JSON_OPTIONS), is_marked), 0)
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from footfall.analytics.baskets import Mining, as_text, basket_patterns
+from footfall.analytics.baskets import Mining, as_text, basket_patterns, keyed_itemsets
 from footfall.analytics.items import item_counts, most_abandoned, top_items
 from footfall.analytics.traffic import conversion, counts_by_window
 from footfall.sources.views import CONVERSION, ITEMSETS, RULES, TOP_ABANDONED, TOP_ITEMS, WINDOW_COUNTS, ViewStore
@@ -28,7 +28,7 @@ def refresh_batch_views(
     store.replace(TOP_ITEMS, top_items(counts))
     store.replace(TOP_ABANDONED, most_abandoned(counts, weight="total_count"))
     write_conversion(CONVERSION, conversion(counts, weight="total_count"))
-    store.replace(ITEMSETS, as_text(patterns.itemsets, "items"))
+    store.replace(ITEMSETS, keyed_itemsets(patterns.itemsets))
     store.replace(RULES, as_text(patterns.rules, "antecedent"))
 
 

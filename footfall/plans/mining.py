@@ -25,7 +25,7 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every combination of items found in at least 0.5% of the buyers' baskets."""
     patterns = baskets.basket_patterns(raw_events(spark, data_dir))
-    return published(ITEMSETS, baskets.as_text(patterns.itemsets, "items"))
+    return published(ITEMSETS, baskets.keyed_itemsets(patterns.itemsets))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

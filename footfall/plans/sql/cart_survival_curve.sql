@@ -11,7 +11,7 @@ aged AS (
         (epoch_us(coalesce(bought_at, (SELECT max("timestamp") FROM raw_events))) - epoch_us(ts)) // 3600000000 AS age
     FROM carts
 ),
-sales AS (SELECT age AS hour, count(*) AS bought FROM aged WHERE bought_at IS NOT NULL AND age < 168 GROUP BY age),
+sales AS (SELECT age AS hour, count(*) AS bought FROM aged WHERE bought_at IS NOT NULL GROUP BY age),
 hours AS (
     SELECT hour::INT AS hour, (SELECT count(*) FROM aged WHERE age >= sales.hour) AS open_carts, bought FROM sales
 )

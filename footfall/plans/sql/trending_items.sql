@@ -4,9 +4,16 @@ WITH days AS (
     WHERE event = 'view'
     GROUP BY ALL
 ),
+calendar AS (
+    SELECT today.day, count(*) AS covered
+    FROM (SELECT DISTINCT day FROM days) AS today
+    JOIN (SELECT DISTINCT day FROM days) AS earlier ON today.day - earlier.day BETWEEN 1 AND 7
+    GROUP BY ALL
+),
 compared AS (
-    SELECT today.*, coalesce(sum(earlier.visitors), 0) / 7 AS baseline
+    SELECT today.*, coalesce(sum(earlier.visitors), 0) / any_value(covered) AS baseline
     FROM days AS today
+    JOIN calendar USING (day)
     LEFT JOIN days AS earlier ON earlier.itemid = today.itemid AND today.day - earlier.day BETWEEN 1 AND 7
     GROUP BY ALL
 ),

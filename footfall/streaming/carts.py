@@ -1,6 +1,6 @@
 """Live reactions to cart adds: time-outs and companion offers."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +86,12 @@ def settled_carts(outcomes: DataFrame, now: datetime | None = None) -> DataFrame
     return outcomes.drop("due_at").withColumn("abandoned", F.isnull("bought_at"))
 
 
+def abandoned_carts(outcomes: DataFrame) -> DataFrame:
+    """The carts that have fallen due by now without a purchase, the latest first."""
+    settled = settled_carts(outcomes, datetime.now(UTC))
+    return settled.where("abandoned").select(*PAIR, "carted_at").orderBy(F.desc("carted_at"))
+
+
 def refresh_offers(events: DataFrame, store: ViewStore, mining: Mining = Mining()) -> None:
     """Mine the archived `events`, and store the best companion of each item for `start_offers`."""
     store.replace(ITEM_OFFERS, best_offers(basket_patterns(events, mining).rules))

@@ -72,3 +72,13 @@ def test_an_imported_log_can_be_replayed_to_the_other_streams(spark, footfall, o
         footfall(job)
     imported = footfall("plan", "import_tracker_events", f"--tables={odd_shop}")
     assert spark.read.parquet(str(tmp_path / "screen")).count() == imported.count() > 0
+
+
+def test_every_live_view_has_a_panel(footfall, inbox):
+    inbox.deliver(payload(0), payload(1, event="addtocart"))
+    for view in ("cart-outcomes", "top-items", "conversion", "visitors"):
+        footfall("watch", view, "--state-partitions=1")
+    assert rows_of(footfall("panel", "abandoned-carts"), "visitorid", "itemid") == [("v", "i")]
+    assert rows_of(footfall("panel", "live-top-items"), "event", "rank") == [("addtocart", 1), ("view", 1)]
+    assert set(rows_of(footfall("panel", "live-conversion"), "view_to_cart_rate")) == {(100.0,)}
+    assert rows_of(footfall("panel", "live-visitors"), "visitors") == [(1,)]
