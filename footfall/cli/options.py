@@ -45,6 +45,7 @@ OPTIONS = {
     "--min-confidence": dict(type=float, default=Mining.min_confidence, help="least confidence for a rule"),
     "--keep-conversion-history": dict(action="store_true", help="add this run to the conversion view"),
     "--conf": dict(type=setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
+    "model": dict(help="name of the model's plan"),
     "question": dict(help="SQL over the table batch_view"),
 }
 STREAM_OPTIONS = tuple(f"--{option.name.replace('_', '-')}" for option in fields(Streams))

@@ -8,6 +8,7 @@ from footfall.analytics import audits, dashboard, sketches
 from footfall.cli.options import Command
 from footfall.jobs.batch_views import ask
 from footfall.jobs.item_totals import merged_counts
+from footfall.models.reports import read_reports
 from footfall.plans.catalogue import PLANS
 from footfall.sources import views
 from footfall.sources.archive import Archive
@@ -88,6 +89,11 @@ def plan(spark: SparkSession, args: Namespace) -> None:
     _deliver(PLANS[args.name](spark, args.tables), args)
 
 
+def reports(spark: SparkSession, args: Namespace) -> None:
+    """List how well each run of a model's plan did on held-out events."""
+    _deliver(read_reports(spark, args.model), args)
+
+
 COMMANDS = [
     Command("panel", panel, ["--views", "--output"], menu={name: query for name, (_, query) in PANELS.items()}),
     Command("item-counts", item_counts, ["--views", "--output"]),
@@ -96,4 +102,5 @@ COMMANDS = [
     Command("sql", sql, ["question", "--archive", "--output"]),
     Command("audit", audit, ["--topic", "--output"], menu=TOPIC_AUDITS),
     Command("plan", plan, ["--tables", "--output"], menu=PLANS),
+    Command("reports", reports, ["model", "--output"]),
 ]

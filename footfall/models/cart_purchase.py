@@ -2,16 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.carts import PAIR, cart_moments
 from footfall.functions.times import DAY, micros
 from footfall.operators.running import running
-from footfall.workspace import materialize, measure
+from footfall.workspace import materialize
 
 
 def cart_examples(events: DataFrame, horizon: timedelta = DAY) -> DataFrame:
@@ -45,23 +42,7 @@ def purchase_chances(events: DataFrame, score_from: datetime, horizon: timedelta
     A logistic regression is trained on the cart adds whose outcome was known by then, so on
     those more than `horizon` earlier.
     """
-    examples = materialize(cart_examples(events, horizon)).withColumn("features", array_to_vector("features"))
-    training = examples.where(F.col("carted_at") < score_from - horizon).withColumn("label", _label())
-    scored = examples.where(F.col("carted_at") >= score_from)
-    counts = measure(training, carts=F.count("*"), bought=F.count_if("bought"))
-    if 0 < counts["bought"] < counts["carts"]:
-        scored = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training).transform(scored)
-        probability = vector_to_array("probability")[1]
-    else:
-        # Without examples of both outcomes, only a smoothed base rate can be learned.
-        probability = F.lit((counts["bought"] + 1) / (counts["carts"] + 2))
-    return scored.select(*PAIR, "carted_at", "bought", probability.alias("probability"))
-
-
-def area_under_roc(scored: DataFrame) -> float:
-    """How well `purchase_chances` tells the outcomes apart: 0.5 is guessing, 1 is perfect."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored.withColumn("label", _label()))
-
-
-def _label() -> Column:
-    return F.col("bought").cast("double")
+    examples = materialize(cart_examples(events, horizon))
+    training = examples.where(F.col("carted_at") < score_from - horizon)
+    scored = with_probability(training, examples.where(F.col("carted_at") >= score_from), "bought")
+    return scored.select(*PAIR, "carted_at", "bought", "probability")

@@ -1,37 +1,36 @@
 """Models trained on the earlier part of the archive and checked against the later part."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.models.cart_purchase import area_under_roc, purchase_chances
+from footfall.models.cart_purchase import purchase_chances
 from footfall.models.embeddings import item_vectors
 from footfall.models.forecast import forecast_week
+from footfall.models.outcomes import quality
 from footfall.models.recommender import train_recommender
+from footfall.models.reports import store_report
 from footfall.models.segments import segment_visitors
 from footfall.plans.dates import HOLDOUT_START, LAST_WEEK_START
 from footfall.sources.tables import raw_events
 from footfall.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 def item_recommender(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Learn from events before `split`, suggest ten unseen items per visitor, and log hits against popularity."""
+    """Learn from events before `split`, suggest ten unseen items per visitor, and report hits against popularity."""
     events = raw_events(spark, data_dir)
     model = train_recommender(events.where(F.col("timestamp") < split))
     recommended = materialize(model.recommend())
     hits = model.hit_counts(recommended, events.where(F.col("timestamp") >= split))
-    log.info("Of %d testable visitors, the model hit %d and popularity %d", *hits.first())
+    store_report("item_recommender", hits)
     return recommended
 
 
 def cart_purchase_model(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Score each cart add from `split` on by its chance of a sale, and log the area under the ROC curve."""
+    """Score each cart add from `split` on by its chance of a sale, and report the area under the ROC curve."""
     scored = materialize(purchase_chances(raw_events(spark, data_dir), split))
-    log.info("Area under the ROC curve: %.4f", area_under_roc(scored))
+    store_report("cart_purchase_model", quality(scored, "bought"))
     return scored
 
 

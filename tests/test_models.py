@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.models.cart_purchase import cart_examples
 from footfall.models.forecast import forecast_week
 from footfall.models.recommender import train_recommender
+from footfall.models.reports import read_reports
 from footfall.plans import learning
 from footfall.plans.dates import HOLDOUT_START, LAST_WEEK_START
 from footfall.plans.sql import definition
@@ -44,6 +45,8 @@ def test_recommendations_are_new_ranked_and_beat_popularity(spark, any_shop):
         assert scores == sorted(scores, reverse=True)
         hits += not items.isdisjoint(later.get(visitor, ()))
         baseline_hits += not set(baseline).isdisjoint(later.get(visitor, ()))
+    report = read_reports(spark, "item_recommender").first()
+    assert (report["model"], report["baseline"]) == (hits, baseline_hits)
     if len(audience) > 100:
         assert hits > 1.1 * baseline_hits
 
@@ -57,6 +60,24 @@ def test_hits_are_counted_for_visitors_who_found_something_new(spark):
     assert rows_of(model.hit_counts(model.recommend(1), events, k=1)) == [(3, 2, 1)]
 
 
+def test_a_move_that_is_not_kept_by_name_still_changes_the_scores(spark):
+    def scores(walk: str) -> dict[str, float]:
+        paths = {"walker": walk, "newcomer": "a", **{f"fan {item}": f"{item}z" * 3 for item in "abc"}}
+        views = [(time, visitor, "view", item) for visitor, path in paths.items() for time, item in enumerate(path)]
+        model = train_recommender(events_of(spark, views), named_steps=1)
+        assert {"z"} == {target for item, target in rows_of(model.neighbours, "itemid", "target") if item != "z"}
+        return dict(rows_of(model.recommend().where("visitorid = 'newcomer'"), "itemid", "score"))
+
+    assert scores("abc")["b"] > scores("acb")["b"]
+
+
+def test_ranks_beyond_the_broadcast_head_give_the_same_lists(spark, odd_shop, monkeypatch):
+    model = train_recommender(raw_events(spark, odd_shop), named_steps=1)
+    lists = rows_of(model.recommend(), "visitorid", "rank", "itemid")
+    monkeypatch.setattr("footfall.models.recommender.HEAD_RANKS", 3)
+    assert rows_of(model.recommend(), "visitorid", "rank", "itemid") == lists
+
+
 def test_cart_outcomes_are_labelled_and_predicted(spark, any_shop):
     scored = learning.cart_purchase_model(spark, any_shop)
     labels = f"""
