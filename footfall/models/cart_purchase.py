@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.carts import PAIR, cart_moments
 from footfall.functions.times import DAY, micros
+from footfall.models.outcomes import with_probability
 from footfall.operators.running import running
 from footfall.workspace import materialize
 
