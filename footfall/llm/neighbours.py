@@ -85,7 +85,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     index = build_index(vectors)
     recalls = recall_by_probes(index, queries, k)
     probes = min(sum(measured < recall for measured in recalls) + 1, len(recalls))
-    return search(index, queries, k, probes).withColumns({"probes": F.lit(probes), "recall": F.lit(recalls[probes - 1])})
+    figures = {"probes": F.lit(probes), "recall": F.lit(recalls[probes - 1])}
+    return search(index, queries, k, probes).withColumns(figures)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -101,15 +102,16 @@ def _nearest(index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_r
     def route(embeddings: pa.Array) -> pa.Array:
         order = np.argsort(-router.probabilities(_matrix(embeddings, router.dimension)), axis=1, kind="stable")
         earlier = np.cumsum(sizes[order], axis=1) - sizes[order]
-        probed = (np.arange(len(sizes)) < probes) | (earlier <= k)
-        return Ragged(order[probed].astype(np.int32), offsets_of(probed.sum(axis=1))).to_arrow()
+        chosen = (np.arange(len(sizes)) < probes) | (earlier <= k)
+        return Ragged(order[chosen].astype(np.int32), offsets_of(chosen.sum(axis=1))).to_arrow()
 
     def rerank(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_in_tile(asked, stored, router.dimension, k) if len(stored) else [], FOUND)
 
     stripes = F.lit([max(1, math.ceil(size / tile_rows)) for size in sizes])[F.col("partition")]
     bands = F.lit(max(1, math.ceil(queries.count() / tile_rows)))
-    routed = queries.select("*", F.posexplode(F.arrow_udf(route, "array<int>")("embedding")).alias("probe", "partition"))
+    probed = F.arrow_udf(route, "array<int>")("embedding")
+    routed = queries.select("*", F.posexplode(probed).alias("probe", "partition"))
     asked = _tiles(routed.withColumn("band", _one_of(bands)).withColumn("stripe", _each_of(stripes)))
     stored = _tiles(index.rows.withColumn("stripe", _one_of(stripes)).withColumn("band", _each_of(bands)))
     found = asked.cogroup(stored).applyInArrow(rerank, from_arrow_schema(FOUND))

@@ -137,7 +137,8 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 1)
     model = fit_ngram_model(docs.where(~F.col("held_out")))
     scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts, scores = ["n_tokens", "n_known", "train_tokens"], ["base_score", "score", "perplexity"]
+    return scored.select("doc_id", "held_out", *counts, *scores)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_odd_texts_and_roles_come_back_and_only_answers_are_learned(spark, chat)
 
 
 def test_tied_repeated_and_null_keys(spark, chat):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (None, 0, "x", "y")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (None, 0, "x", "y")]
     (row,) = read_conversations(prefix_trees(spark.createDataFrame(rows, TURNS), chat), chat).collect()
     assert [turn.text for turn in row.turns] == ["a", "a", "b", "last"]
     assert prefix_trees(spark.createDataFrame([], TURNS), chat).isEmpty()

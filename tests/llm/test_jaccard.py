@@ -5,7 +5,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.llm.blocks import pack, unpack
 from footfall.llm.jaccard import JaccardJoin, drop_near_copies, similar_groups, similar_pairs
@@ -21,8 +20,8 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 
 def links_of(sets: list[frozenset], threshold: Fraction) -> set[tuple[int, int]]:
-    pairs = combinations(enumerate(sets), 2)
-    return {(a, b) for (a, x), (b, y) in pairs if x and (shared := len(x & y)) >= threshold * (len(x) + len(y) - shared)}
+    pairs = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    return {(a, b) for a, b, shared, sizes in pairs if shared and shared >= threshold * (sizes - shared)}
 
 
 def crowded_corpus() -> list[str | None]:
@@ -56,7 +55,9 @@ def test_the_suffix_filter_rejects_suffixes_that_lie_apart():
     assert suffix_bound(sets, *np.array([[0], [1], [0], [20]])).tolist() == [2]
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(2, 0.8, block_sets=8, block_tokens=500, shard_bytes=20_000)])
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(), JaccardJoin(2, 0.8, block_sets=8, block_tokens=500, shard_bytes=20_000)]
+)
 def test_groups_equal_brute_force(spark, join):
     texts = crowded_corpus()
     sets = [shingles(text, join.width) for text in texts]

@@ -19,13 +19,13 @@ def trigrams(text: str) -> Counter:
 
 
 def test_scores_equal_plain_naive_bayes(spark):
-    counts = {name: sum((trigrams(text) for text, lang in EXAMPLES if lang == name), Counter()) for name in ("de", "en")}
+    counts = {"de": trigrams(EXAMPLES[2][0]), "en": trigrams(EXAMPLES[0][0]) + trigrams(EXAMPLES[1][0])}
     seen, texts = counts["de"].keys() | counts["en"].keys(), ["ist", "is, 1 IS", "the Katze", "ö", "zzz"]
     model = fit_languages(spark.createDataFrame(EXAMPLES, LABELLED), Ngrams(longest=3, bits=20))
     for text, row in zip(texts, by_id(identify_languages(documents(spark, texts), model))):
-        weights = {}
+        weights, grams = {}, [gram for gram in trigrams(text).elements() if gram in seen]
         for (name, own), prior in zip(counts.items(), (1, 2)):
-            shares = [(own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in trigrams(text).elements() if gram in seen]
+            shares = [(own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in grams]
             weights[name] = prior * math.prod(shares) ** (1 / 3)
         assert row.lang_pred == max(weights, key=weights.get)
         assert row.score == pytest.approx(max(weights.values()) / sum(weights.values()), abs=1e-5)
@@ -63,6 +63,6 @@ def test_without_labels_no_language_is_known(spark):
 
 
 def test_too_many_labels_are_refused(spark):
-    labelled = spark.range(MOST_LANGUAGES + 1).select(F.lit("a").alias("text"), F.col("id").cast("string").alias("lang"))
+    labelled = spark.createDataFrame([("a", str(number)) for number in range(MOST_LANGUAGES + 1)], LABELLED)
     with pytest.raises(ValueError, match="languages"):
         fit_languages(labelled)

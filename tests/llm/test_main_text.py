@@ -24,8 +24,8 @@ SURROUNDINGS = f"""<!DOCTYPE html><html><head><title>A <b> title</title><style>p
     [
         (f"<article><header><h1>Title</h1></header><div><div><p>{STORY}</div></div></article>", f"Title {STORY}"),
         (f"<div class='x'><p>{STORY}<div class='adSlot'>Buy</div><form>Join</form><p>End</div>", f"{STORY} End"),
-        (f"<main><p>{STORY}<p hidden>no<p>un<b>bro</b>ken<br>line<ul><li>a<li>b</ul></main>", f"{STORY} unbroken line a b"),
-        (f"<article>{STORY} <!-- <p>no --> &lt;p&gt;&amp;amp;\n\t&#233;&nbsp;1 < 2</article>", f"{STORY} <p>&amp; é 1 < 2"),
+        (f"<main><p>{STORY}<p hidden>no<p>o<b>n</b>e<br>two<ul><li>a<li>b</ul></main>", f"{STORY} one two a b"),
+        (f"<main>{STORY} <!-- <p>no --> &lt;p&gt;&amp;amp;\n\t&#233;&nbsp;1 < 2</main>", f"{STORY} <p>&amp; é 1 < 2"),
         (f"<article><p>{STORY} <a href=x>link</a>.<table><tr><td>1<td>2</table></article>", f"{STORY} link. 1 2"),
     ],
     ids=["wrapped", "interrupted", "unclosed", "references", "links and tables"],
@@ -79,6 +79,7 @@ def test_odd_rows_and_tied_votes(spark):
 
 
 def test_sample_pages_give_their_article_elements(spark, shop):
-    for page, row in zip(*(by_id(rows, "page_id") for rows in (read_table(spark, shop, "pages"), page_articles(spark, shop)))):
-        inner = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
-        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split()) and row.n_chars == len(row.text)
+    for row in read_table(spark, shop, "pages").join(page_articles(spark, shop), "page_id", "left").collect():
+        inner = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
+        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+        assert row.n_chars == len(row.text)

@@ -19,7 +19,8 @@ def clustered(count: int) -> np.ndarray:
 def brute_force(vectors: dict[int, list[float]], queries: list[int], k: int) -> set[tuple]:
     found = set()
     for query in queries:
-        scores = {other: np.cumsum(np.multiply(vectors[query], vectors[other]))[-1] for other in vectors.keys() - {query}}
+        others = vectors.keys() - {query}
+        scores = {other: np.cumsum(np.multiply(vectors[query], vectors[other]))[-1] for other in others}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found |= {(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)}
     return found

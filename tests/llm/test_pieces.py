@@ -11,7 +11,7 @@ from footfall.llm.pieces import decoded, encode_texts
 from footfall.llm.queries import PIECE_MODEL, encoded_documents, piece_model, read_table, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_extras
 
-FRAGMENTS = [" ", "  ", " " * 19, "a", "aaaa", "the", "inter", "national", "=" * 17, "-", "\n", ";\r", "é", "😀", "𓀀", "▁", "<s>"]
+FRAGMENTS = [" ", "  ", " " * 19, "=" * 17, "\n", ";\r", *"a aaaa the inter national - é 😀 𓀀 ▁ <s>".split()]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,8 @@ def test_odd_rows_make_the_round_trip(spark, library):
 
 def test_odd_ids_decode(spark, library):
     word = library.encode("word")
-    lists = spark.createDataFrame([(None,), ([],), ([1, *word, 2],), ([None, -1, 10**6, *word],), ([230],)], "ids array<int>")
+    cases = [None, [], [1, *word, 2], [None, -1, 10**6, *word], [230]]
+    lists = spark.createDataFrame([(ids,) for ids in cases], "ids array<int>")
     assert [row[0] for row in lists.select(decoded("ids", piece_model())).collect()] == ["", "", "word", "word", "�"]
 
 

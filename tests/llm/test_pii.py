@@ -21,7 +21,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "B", "é", "😀", "@", "@x.y", ".", "-", "_", "+", "+1 ", " ", "(", ")", "1", "1.2.", "256", "4111 1111 ", "1111"]
+FRAGMENTS = [" ", "+1 ", "4111 1111 ", *"a B é 😀 @ @x.y . - _ + ( ) 1 1.2. 256 1111".split()]
 FAR = f" {prose(1, 300)} "
 
 
@@ -103,7 +103,7 @@ def test_the_field_finds_what_a_neighbouring_number_hides_from_the_rules(tagger)
 
 
 def test_look_alikes_are_left_alone(tagger):
-    text = "Dear Customer, order 4111111111111112 of 2024-05-17 ships. The Quick Brown Fox (1999) is version 4.0. STOP!!"
+    text = "Dear Customer, order 4111111111111112 of 2024-05-17 ships. The Brown Fox (1999) is version 4.0. STOP!!"
     assert found(text, tagger) == []
 
 
