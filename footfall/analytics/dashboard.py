@@ -120,7 +120,8 @@ def conversion_gauges(runs: DataFrame) -> DataFrame:
 
 def itemset_panel(itemsets: DataFrame, k: int = 10) -> DataFrame:
     """The most frequent itemsets, without the escapes of their keys."""
-    return numbered(itemsets.withColumn("items", F.regexp_replace("items", r"\\(.)", "$1")), [F.desc("freq"), "items"], k)
+    plain = itemsets.withColumn("items", F.regexp_replace("items", r"\\(.)", "$1"))
+    return numbered(plain, [F.desc("freq"), "items"], k)
 
 
 def rule_panel(rules: DataFrame, k: int = 10) -> DataFrame:

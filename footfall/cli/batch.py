@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 from footfall.analytics.baskets import Mining
 from footfall.cli.options import MINING_OPTIONS, Command
-from footfall.jobs import batch_views, item_totals, system, upkeep
+from footfall.jobs import batch_views, forgetting, item_totals, system, upkeep
 from footfall.jobs.publish import publish
+from footfall.jobs.repair import repair_rates
 from footfall.schemas import TRACKER_SCHEMA
 from footfall.sources.archive import Archive
 from footfall.sources.exports import read_exports
@@ -78,7 +79,30 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     upkeep.compact(Archive(spark, args.archive).read(), args.target)
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Write a successor to the archive that keeps only daily counts of its old rows."""
+    forgetting.expire(Archive(spark, args.archive), Archive(spark, args.target), args.as_of, args.days_kept)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write a successor to the archive without the visitors who ask to be forgotten."""
+    forgetting.erase(Archive(spark, args.archive), Archive(spark, args.target), spark.read.parquet(args.requests))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Recount the rate view's windows from the archive."""
+    repaired = repair_rates(Archive(spark, args.archive).read(args.day), open_views(spark, args.views))
+    log.info("Windows by status: %s", dict(repaired.groupBy("status").count().collect()))
+
+
+def set_up(spark: SparkSession, args: Namespace) -> None:
+    """Create all of the dashboard's views, and fill them from the archive and the waiting messages."""
+    archive, store = Archive(spark, args.archive), open_views(spark, args.views)
+    system.set_up_views(args.topic, archive, store, Streams(args.checkpoints))
+
+
 COMMANDS = [
+    Command("set-up", set_up, ["--topic", "--archive", "--views", "--checkpoints"]),
     Command("refresh", refresh, ["--archive", "--views", *MINING_OPTIONS, "--keep-conversion-history"]),
     Command("catch-up", catch_up, ["--topic", "--archive", "--views", "--checkpoints"]),
     Command("window-counts", window_counts, ["--archive", "--views"]),
@@ -89,4 +113,7 @@ COMMANDS = [
     Command("backfill", backfill, ["--exports", "--archive"]),
     Command("import", import_tracker, ["--tracker-log", "--archive"]),
     Command("compact", compact, ["--archive", "--target"]),
+    Command("expire", expire, ["--archive", "--target", "--as-of", "--days-kept"]),
+    Command("erase", erase, ["--archive", "--target", "--requests"]),
+    Command("repair", repair, ["--archive", "--views", "--day"]),
 ]

@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,10 @@ OPTIONS = {
     "--target": dict(required=True, help="folder to write to"),
     "--output": dict(help="new Parquet folder for the whole result; without it, a preview is printed"),
     "--number": dict(required=True, type=int, help="number of the load, counting from 1"),
+    "--requests": dict(required=True, help="Parquet table with the visitorid of each request"),
+    "--as-of": dict(required=True, type=date.fromisoformat, help="UTC date of the run, as YYYY-MM-DD"),
+    "--days-kept": dict(type=int, default=28, help="days before that date whose rows stay"),
+    "--day": dict(type=date.fromisoformat, help="only this UTC day, as YYYY-MM-DD"),
     "--checkpoints": dict(required=True, help="folder for the streams' checkpoints"),
     "--drain": dict(action="store_true", help="process what is waiting, then stop"),
     "--trigger": dict(type=seconds, help="seconds between triggers, in place of each stream's own"),

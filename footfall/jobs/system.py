@@ -6,9 +6,10 @@ from dataclasses import replace
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.analytics.items import item_counts, top_items
+from footfall.jobs.batch_views import load_window_counts, refresh_batch_views
 from footfall.sources.archive import Archive
 from footfall.sources.topic import Topic
-from footfall.sources.views import TOP_ITEMS, ViewStore
+from footfall.sources.views import DASHBOARD_VIEWS, TOP_ITEMS, ViewStore
 from footfall.streaming.ingest import start_ingest
 from footfall.streaming.runner import Streams, run
 from footfall.streaming.speed import start_speed_layer
@@ -28,3 +29,13 @@ def catch_up(topic: Topic, archive: Archive, store: ViewStore, streams: Streams)
     """Append the waiting messages to the archive, then rebuild the top items from all of it."""
     run(start_ingest(topic.stream(archive.spark, INGEST_GROUP), archive, replace(streams, drain=True)))
     store.replace(TOP_ITEMS, top_items(item_counts(archive.read())))
+
+
+def set_up_views(topic: Topic, archive: Archive, store: ViewStore, streams: Streams) -> None:
+    """Create all of the dashboard's views in a store, and fill them from the archive and the waiting messages."""
+    for view in DASHBOARD_VIEWS:
+        store.create(view)
+    events = archive.read()
+    refresh_batch_views(events, store)
+    load_window_counts(events, store)
+    run(start_speed_layer(topic.stream(archive.spark, SPEED_GROUP), store, replace(streams, drain=True)))

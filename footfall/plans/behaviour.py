@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import carts, visitors, visits
+from footfall.analytics import attribution, carts, visitors, visits
 from footfall.sources.tables import raw_events
 
 
@@ -21,6 +21,11 @@ def purchase_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.lead_times(raw_events(spark, data_dir))
 
 
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share out each sale among the items that its buyer viewed in the week before, to see which pages sell."""
+    return attribution.attribution(raw_events(spark, data_dir))
+
+
 def cart_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how quickly carts turn into purchases, hour by hour, to choose when a reminder is worth sending."""
     return carts.cart_survival(raw_events(spark, data_dir))

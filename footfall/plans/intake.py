@@ -1,12 +1,17 @@
 """Getting events into and out of the archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.funnel import is_event
 from footfall.functions.payloads import PAYLOAD_TYPE, parse_whole, whole_number
+from footfall.jobs.forgetting import all_time_counts, erase, expire
 from footfall.jobs.publish import publish
 from footfall.jobs.system import INGEST_GROUP, catch_up
 from footfall.jobs.upkeep import backfill, compact
+from footfall.plans.dates import RETENTION_RUN
 from footfall.plans.scratch import new_archive, new_streams, new_topic, new_views
 from footfall.schemas import DATED_ARCHIVE_SCHEMA
 from footfall.sources import tables
@@ -91,3 +96,19 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = new_archive(spark)
     archive.append(tables.raw_events(spark, data_dir))
     return backfill(tables.event_files(spark, data_dir), archive)
+
+
+def archive_retention(
+    spark: SparkSession, data_dir: str, as_of: date = RETENTION_RUN, days_kept: int = 28
+) -> DataFrame:
+    """Write an archive of the last four weeks with daily counts for all before, and return the counts of both."""
+    successor = new_archive(spark)
+    expire(tables.archive(spark, data_dir), successor, as_of, days_kept)
+    return all_time_counts(successor)
+
+
+def visitor_erasure(spark: SparkSession, data_dir: str, request_event: str = "removefromcart") -> DataFrame:
+    """Write the archive without the visitors who ask to be forgotten, which here is by sending `request_event`."""
+    source, successor = tables.archive(spark, data_dir), new_archive(spark)
+    erase(source, successor, source.read().where(is_event(request_event)))
+    return successor.read()

@@ -11,6 +11,7 @@ from footfall.models.forecast import forecast_week
 from footfall.models.outcomes import quality
 from footfall.models.recommender import train_recommender
 from footfall.models.reports import store_report
+from footfall.models.returning import return_chances
 from footfall.models.segments import segment_visitors
 from footfall.plans.dates import HOLDOUT_START, LAST_WEEK_START
 from footfall.sources.tables import raw_events
@@ -34,6 +35,13 @@ def cart_purchase_model(spark: SparkSession, data_dir: str, split: datetime = HO
     return scored
 
 
+def visitor_return_model(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
+    """Score each visitor known at `split` by the chance of a return within two weeks, to win back the unlikely."""
+    scored = materialize(return_chances(raw_events(spark, data_dir), split))
+    store_report("visitor_return_model", quality(scored, "came_back"))
+    return scored
+
+
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort visitors into five k-means segments, from passers-by to heavy buyers, for targeting."""
     return segment_visitors(raw_events(spark, data_dir))

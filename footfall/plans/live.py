@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.analytics.dashboard import last_snapshot
 from footfall.functions.funnel import funnel_counts, funnel_sums
 from footfall.jobs import item_totals
-from footfall.jobs.system import SPEED_GROUP, start_live
+from footfall.jobs.system import SPEED_GROUP, set_up_views, start_live
 from footfall.plans.scratch import new_archive, new_streams, new_views
 from footfall.sources import tables
-from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW, View, ViewStore
+from footfall.sources.stores import open_views
+from footfall.sources.views import DASHBOARD_VIEWS, EVENT_RATE, REAL_TIME_VIEW, View, ViewStore
 from footfall.streaming import carts, speed, visits
 from footfall.streaming.runner import Streams, run
 from footfall.workspace import new_folder
@@ -100,3 +101,19 @@ def live_topic_run(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     labelled = (totals.select(F.lit(name).alias("output"), "*") for name, totals in outputs.items())
     return reduce(DataFrame.union, labelled)
+
+
+def external_store_publish(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Create and fill all eight views at `location`, by default a new folder, and count the rows and keys read back."""
+    store = open_views(spark, location) if location else new_views(spark)
+    set_up_views(tables.topic(data_dir), tables.archive(spark, data_dir), store, new_streams(spark))
+    inventory = (
+        store.read(view).agg(
+            F.lit(view.name).alias("view_name"),
+            F.lit(",".join(view.key)).alias("key"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct(*view.key).alias("n_keys"),
+        )
+        for view in DASHBOARD_VIEWS
+    )
+    return reduce(DataFrame.union, inventory)

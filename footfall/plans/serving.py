@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import dashboard
 from footfall.analytics.traffic import conversion
+from footfall.jobs.repair import repair_rates
 from footfall.operators.keyed import latest_per_key
 from footfall.plans.batch import top_abandoned_items, top_ten_items
 from footfall.plans.dates import HOLDOUT_START
 from footfall.plans.mining import association_rules, frequent_itemsets
 from footfall.plans.scratch import new_views
 from footfall.sources.tables import count_snapshots, rate_writes, raw_events
-from footfall.sources.views import CONVERSION, VERSIONED_EVENT_RATE
+from footfall.sources.views import CONVERSION, EVENT_RATE, VERSIONED_EVENT_RATE
 
 
-def _rate_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rate_view(spark: SparkSession, data_dir: str, log: str = "rate_writes") -> DataFrame:
     view = VERSIONED_EVENT_RATE
-    return latest_per_key(rate_writes(spark, data_dir), view.key, view.version).drop(view.version)
+    return latest_per_key(rate_writes(spark, data_dir, log), view.key, view.version).drop(view.version)
 
 
 def serve_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,13 @@ def rate_view_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.silences(_rate_view(spark, data_dir))
 
 
+def rate_view_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the rate view from its recent writes, correct it from the archive, and tell what each window needed."""
+    store = new_views(spark)
+    store.upsert(EVENT_RATE, _rate_view(spark, data_dir, "recent_rate_writes"))
+    return repair_rates(raw_events(spark, data_dir), store)
+
+
 def serve_top_ten_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored top items as one table: the most viewed, carted and bought item at each rank."""
     return dashboard.top_items_panels(top_ten_items(spark, data_dir))

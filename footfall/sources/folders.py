@@ -88,7 +88,7 @@ def visible_except(*words: str) -> str:
 def write_marked(rows: DataFrame, path: str, **partitions: Column) -> None:
     """Write a new Parquet folder that gets a `_SUCCESS` file once complete, even where a cluster turns those off.
 
-    With `partitions` it has a subfolder per value, with few files in each: small ones share a task, large ones are split.
+    With `partitions` it has a subfolder per value. Small ones get a single file, and large ones several tasks.
     """
     if partitions:
         rows = rows.withColumns(partitions).hint("rebalance", *partitions)

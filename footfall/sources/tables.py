@@ -38,9 +38,9 @@ def count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REAL_TIME_VIEW.schema).parquet(f"{data_dir}/count_snapshots.parquet")
 
 
-def rate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of writes to the rate view."""
-    return spark.read.schema(VERSIONED_EVENT_RATE.schema).parquet(f"{data_dir}/rate_writes.parquet")
+def rate_writes(spark: SparkSession, data_dir: str, log: str = "rate_writes") -> DataFrame:
+    """A log of writes to the rate view."""
+    return spark.read.schema(VERSIONED_EVENT_RATE.schema).parquet(f"{data_dir}/{log}.parquet")
 
 
 def tracker_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,4 @@ RULES = View(
     "antecedent string, consequent string, confidence double, lift double",
     key=("antecedent", "consequent"),
 )
+DASHBOARD_VIEWS = (REAL_TIME_VIEW, EVENT_RATE, TOP_ITEMS, TOP_ABANDONED, WINDOW_COUNTS, CONVERSION, ITEMSETS, RULES)

@@ -28,6 +28,7 @@ SCHEMAS = {
         {"event_id": LONG, "ts": pa.timestamp("us"), "user_id": LONG, "event_type": TEXT, "props": TEXT}
     ),
 }
+SCHEMAS["recent_rate_writes"] = SCHEMAS["rate_writes"]
 
 ITEMS = [None, "", "7", "07", "7 ", "7.0", "10", "x", "X", "é", "～", "\U0001f6d2", 'a"b\\', "9\n"]
 VISITORS = [None, "", "1 ", "é", *map(str, range(120))]
@@ -61,6 +62,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "count_snapshots": _snapshots(dice),
         "rate_writes": _rate_writes(dice),
         "events": _tracker_log(dice),
+        "recent_rate_writes": _rate_writes(dice),
     }
     for name, rows in tables.items():
         dice.shuffle(rows)
@@ -83,7 +85,8 @@ def _raw_events(dice: random.Random) -> list[tuple]:
     for visitor, instants in (("robot", 31), ("almost robot", 30)):
         rows += [(dice.choice(ITEMS), visitor, "view", None, at(second - 7200)) for second in range(instants)]
     rows += [("7", "0", "view", None, time) for time in (BEFORE_1970, at(0.000999))]
-    return rows + dice.sample(rows, 60) + [(None,) * 5] * 2
+    leaving = [("7", visitor, "removefromcart", None, None) for visitor in (None, "", "1", "1")]
+    return rows + dice.sample(rows, 60) + leaving + [(None,) * 5] * 2
 
 
 def _json_event(dice: random.Random, time: datetime) -> dict:

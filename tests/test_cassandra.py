@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from footfall.plans.live import external_store_publish
 from footfall.sources.cassandra import SOURCE, CassandraViews
 from footfall.sources.stores import open_views
 from footfall.sources.views import REAL_TIME_VIEW, TOP_ITEMS, VERSIONED_EVENT_RATE
@@ -90,3 +91,10 @@ def test_a_key_that_cannot_be_stored_fails_before_the_table_is_emptied(spark, ca
 def test_a_versioned_view_is_refused(spark):
     with pytest.raises(ValueError, match="versioned"):
         open_views(spark, LOCATION).upsert(VERSIONED_EVENT_RATE, top_items(spark))
+
+
+def test_all_views_are_created_first_and_hold_what_a_folder_holds(spark, odd_shop, cassandra):
+    inventory = rows_of(external_store_publish(spark, odd_shop, LOCATION))
+    assert cassandra.calls[:16] == ["CREATE KEYSPACE", "CREATE TABLE"] * 8
+    assert inventory == rows_of(external_store_publish(spark, odd_shop))
+    assert all(n_rows == n_keys > 0 for *_, n_rows, n_keys in inventory)

@@ -42,5 +42,5 @@ def test_on_empty_tables(spark, empty_shop, name):
 
 @pytest.mark.parametrize("name", sorted(set(PLANS) - set(DEFINED)))
 def test_other_plans_accept_empty_tables(spark, empty_shop, name):
-    fixed_sizes = {"traffic_forecast": 504, "live_topic_run": 3}
+    fixed_sizes = {"traffic_forecast": 504, "live_topic_run": 3, "external_store_publish": 8}
     assert len(PLANS[name](spark, empty_shop).collect()) == fixed_sizes.get(name, 0)

@@ -11,6 +11,7 @@ from footfall.models.cart_purchase import cart_examples
 from footfall.models.forecast import forecast_week
 from footfall.models.recommender import train_recommender
 from footfall.models.reports import read_reports
+from footfall.models.returning import return_chances
 from footfall.plans import learning
 from footfall.plans.dates import HOLDOUT_START, LAST_WEEK_START
 from footfall.plans.sql import definition
@@ -111,6 +112,25 @@ def test_cart_features_ignore_the_same_instant_and_the_future(spark):
     assert features([*past, cart, *rest]) == features([*past, cart]) == [(pytest.approx(record * 2),)]
 
 
+def test_returns_are_labelled_and_predicted_without_the_future(spark, any_shop):
+    scored = learning.visitor_return_model(spark, any_shop)
+    labels = f"""
+        SELECT visitorid, max(ts) FILTER (ts < '{HOLDOUT_START}') AS last_seen,
+            bool_or(ts >= '{HOLDOUT_START}' AND ts - INTERVAL 14 DAYS < '{HOLDOUT_START}') AS came_back
+        FROM (SELECT visitorid, "timestamp" AS ts FROM raw_events WHERE visitorid IS NOT NULL)
+        GROUP BY visitorid HAVING last_seen IS NOT NULL
+    """
+    assert_matches(scored.drop("probability"), any_shop, labels)
+    report = read_reports(spark, "visitor_return_model").first()
+    if report.n_rows >= 4000:
+        assert report.area_under_roc >= 0.55 and abs(report.predicted_rate - report.actual_rate) <= 0.1
+
+    blind = return_chances(raw_events(spark, any_shop).where(F.col("timestamp") < HOLDOUT_START), HOLDOUT_START)
+    assert dict(rows_of(blind, "visitorid", "probability")) == pytest.approx(
+        dict(rows_of(scored, "visitorid", "probability"))
+    )
+
+
 def least_spread(points: np.ndarray, k: int) -> float:
     """The lowest sum of squares that Lloyd's algorithm reaches from many random starts."""
     dice, spreads = np.random.default_rng(0), []

@@ -3,6 +3,9 @@
 import pytest
 
 from footfall.analytics import audits, baskets, carts, dashboard, items, visits
+from footfall.analytics.attribution import attribution
+from footfall.jobs.repair import repair_rates
+from footfall.sources.views import EVENT_RATE
 from footfall.streaming import speed
 from footfall.streaming.runner import run
 from tests.builders import at, events_of, payload, rows_of, table_of
@@ -18,7 +21,10 @@ def test_only_a_rise_above_the_archived_days_is_a_trend(spark):
         for day, size in enumerate(sizes)
         for visitor in range(size)
     ]
-    assert rows_of(items.trending(events_of(spark, views))) == [(at(2 * DAY).date(), 1, "rising", 11, 3.0, 4.0)]
+    assert rows_of(items.trending(events_of(spark, views))) == [
+        (at(DAY).date(), 1, "rising", 4, 2.0, 2 / 3**0.5),
+        (at(2 * DAY).date(), 1, "rising", 11, 3.0, 4.0),
+    ]
 
 
 def test_the_survival_curve_reaches_the_last_purchase(spark):
@@ -70,3 +76,20 @@ def test_ids_with_commas_give_distinct_itemset_keys(spark):
     keyed = baskets.keyed_itemsets(itemsets)
     assert rows_of(keyed, "freq", "items") == [(1, r"a\\,b"), (2, r"a\,b"), (3, "a,b")]
     assert rows_of(dashboard.itemset_panel(keyed), "position", "items") == [(1, "a,b"), (2, "a,b"), (3, r"a\,b")]
+
+
+def test_a_purchase_is_credited_to_the_views_of_its_week(spark):
+    views = [(-7 * DAY - 1, "v", "view", "too old"), (-7 * DAY, "v", "view", "a"), (-5, "v", "view", "a")]
+    views += [(0, "v", "view", "b"), (0, "v", "view", "b"), (0, "v", "view", "c"), (1, "v", "view", "too late")]
+    purchases = [(0, "v", "transaction", "x"), (0, "v", "transaction", "y"), (0, "direct", "transaction", "x")]
+    credits = rows_of(attribution(events_of(spark, views + purchases)))
+    assert credits == [(None, 1, 1, 1.0), ("a", 2, 0, 1.0), ("b", 0, 0, 0.5), ("c", 0, 2, 0.5)]
+
+
+def test_a_second_repair_confirms_the_first(spark, store):
+    live = [(at(start), at(start + 10), views, 0, 0) for start, views in {0: 1, 10: 5, 20: None, 40: 7}.items()]
+    store.replace(EVENT_RATE, table_of(spark, live, EVENT_RATE.schema))
+    events = events_of(spark, [(second, "v", "view", "i") for second in (9.999, 10, 20, 30)])
+    first, second = (rows_of(repair_rates(events, store), "window_start", "n_view", "status") for _ in range(2))
+    assert [row[2] for row in first] == ["confirmed", "corrected", "corrected", "inserted", "untouched"]
+    assert [row[1:] for row in second] == [*[(1, "confirmed")] * 4, (7, "untouched")]
