@@ -1,15 +1,20 @@
 """Shuffling many small integer records as compressed blocks.
 
-As a row of its own, a record of an n-gram would cost more than ten times the text that it stands for. So a task
-sends all that it has for one shard as a single row, and Spark groups these rows by shard.
+As a row of its own, the record of an n-gram would cost several times the text that it stands for. So a task sends all
+that it has for one shard as a single row, and Spark groups these rows by shard. With very many shards, blocks would
+shrink to single records. They then go to coarse ranges of shards first, and are merged and cut finer on the way: one
+more shuffle for each thousandfold growth of the corpus.
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import groups, narrowed
@@ -21,12 +26,36 @@ BLOCKS = "shard int, block binary"
 # How much text gives the records of one shard, and how much a task reads before it sends its records.
 SHARD_BYTES = 2**23
 SEND_BYTES = 2**22
+# The most blocks into which one batch of records is cut.
+FAN_OUT = 1024
 
 
-def shard_count(docs: DataFrame, shard_bytes: int) -> int:
+@dataclass(frozen=True)
+class Shards:
+    """`count` shards. On its way, a block stands for as many of them as each of the `spans` says, at last for one."""
+
+    count: int
+    spans: tuple[int, ...]
+
+    def send(self, hashes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Blocks that take each record, a column of a matrix of unsigned fields, to the shard of its hash."""
+        return _addressed(shard_of(hashes, self.count), records, self.spans[0])
+
+    def receive(self, sent: DataFrame) -> GroupedData:
+        """The sent blocks by `shard`, ready for `unpack`. Rows without a block keep the shard that they name."""
+        for span, finer in pairwise(self.spans):
+            # A range of shards is shared out by sender, which is the same when a lost task is run again.
+            lanes = sent.withColumn("lane", F.spark_partition_id() % span).groupBy("shard", "lane")
+            sent = lanes.applyInArrow(_relay(span, finer), sent.schema)
+        return sent.groupBy("shard")
+
+
+def shards_for(docs: DataFrame, shard_bytes: int) -> Shards:
     """Enough shards for the records of every `text`, so that a shard needs the same memory in any corpus."""
     total = measure(docs, size=F.sum(F.octet_length("text").cast("long") + ROW_BYTES))["size"] or 0
-    return max(math.ceil(total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    count = max(math.ceil(total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    hops = max(math.ceil(math.log(count, FAN_OUT)), 1)
+    return Shards(count, tuple(math.ceil(count ** (1 / hops)) ** hop for hop in reversed(range(hops))))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -34,29 +63,42 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards)) >> 32
 
 
-def pack(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One block per shard, from a matrix with a row per unsigned field and a column per record.
+def unpack(blocks: pa.ChunkedArray) -> np.ndarray:
+    """The records of the blocks, as one matrix of the narrowest type that holds them."""
+    decompressor, parts = zstandard.ZstdDecompressor(), []
+    for value in blocks:
+        block = value.as_py()
+        fields, width = block[:2]
+        planes = np.frombuffer(decompressor.decompress(block[2:]), np.uint8).reshape(fields, width, -1)
+        parts.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f"<u{width}").reshape(fields, -1))
+    return np.concatenate(parts, axis=1)
+
+
+def _addressed(shards: np.ndarray, records: np.ndarray, span: int) -> pa.RecordBatch:
+    """One block per range of `span` shards. In a range of several, a last field tells them apart.
 
-    Bytes of equal significance are stored together, which makes small and repeated numbers cheap.
+    Bytes of equal significance are compressed together, which makes small and repeated numbers cheap.
     """
-    records, compressor = narrowed(records), zstandard.ZstdCompressor(level=1)
-    numbers, blocks = [], []
-    for shard, positions in groups(shards):
+    records = narrowed(np.vstack([records, narrowed(shards % span)]) if span > 1 else records)
+    compressor, numbers, blocks = zstandard.ZstdCompressor(level=1), [], []
+    for number, positions in groups(shards // span):
         planes = records.take(positions, axis=1).view(np.uint8).reshape(len(records), -1, records.itemsize)
         stream = compressor.compressobj(planes.size)
-        parts = [bytes([records.itemsize])]
+        parts = [bytes([len(records), records.itemsize])]
         for plane in np.ascontiguousarray(planes.transpose(0, 2, 1)).reshape(-1, len(positions)):
             parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        numbers.append(shard)
+        numbers.append(number)
         blocks.append(b"".join([*parts, stream.flush()]))
     return pa.record_batch({"shard": pa.array(numbers, pa.int32()), "block": pa.array(blocks, pa.binary())})
 
 
-def unpack(blocks: pa.ChunkedArray, fields: int) -> np.ndarray:
-    """The records of all the blocks that are not null, as one matrix of the narrowest type that holds them."""
-    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((fields, 0), np.uint8)]
-    for value in blocks.drop_null():
-        block = value.as_py()
-        planes = np.frombuffer(decompressor.decompress(block[1:]), np.uint8).reshape(fields, block[0], -1)
-        parts.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f"<u{block[0]}").reshape(fields, -1))
-    return np.concatenate(parts, axis=1)
+def _relay(span: int, finer: int) -> Callable[[pa.Table], pa.Table]:
+    def cut_finer(rows: pa.Table) -> pa.Table:
+        sent = [rows.drop_columns("lane").filter(rows["block"].is_null())]
+        if blocks := rows["block"].drop_null():
+            records = unpack(blocks)
+            shards = records[-1].astype(np.int64) + rows["shard"][0].as_py() * span
+            sent.append(pa.table(_addressed(shards, records[:-1], finer)))
+        return pa.concat_tables(sent, promote_options="permissive")
+
+    return cut_finer

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from footfall.llm.arrays import GOLDEN, Ragged, counted, mix, narrowed, offsets_of, ranges, runs, struct_of
-from footfall.llm.blocks import BLOCKS, SEND_BYTES, SHARD_BYTES, pack, shard_count, shard_of, unpack
+from footfall.llm.blocks import BLOCKS, SEND_BYTES, SHARD_BYTES, Shards, shards_for, unpack
 from footfall.llm.frames import releasing_shuffles, with_fields
 from footfall.llm.hash_arrays import HashArrays, share, write_shard
 from footfall.llm.text import map_texts, text_slices, whole_text, word_hashes
@@ -61,7 +61,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 3, shard_bytes: int = SHARD_BY
     if order < 1:
         raise ValueError("The order must be at least 1.")
     spark, texts = docs.sparkSession, docs.select(whole_text())
-    shards = shard_count(texts, shard_bytes)
+    shards = shards_for(texts, shard_bytes)
     words, tokens, types = _count_words(texts, shards)
 
     def send_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,14 +72,14 @@ def fit_ngram_model(docs: DataFrame, order: int = 3, shard_bytes: int = SHARD_BY
 
     folder, rows = _model_folder(spark, "ngrams"), texts.mapInArrow(send_ngrams, BLOCKS)
     for length in range(order, 0, -1):
-        finish = _order_step(length, _fields(length, order), shards, folder)
-        rows = rows.groupBy("shard").applyInArrow(finish, BLOCKS_AND_RECEIPTS)
+        rows = shards.receive(rows).applyInArrow(_order_step(length, shards, folder), BLOCKS_AND_RECEIPTS)
     receipts = _finish(rows.select("shard", "receipt.*"), folder)
 
     tables, tallies = [], []
     for length in range(1, order + 1):
         own = [receipt for receipt in receipts if receipt.order == length]
-        tables.append(HashArrays(folder, {row.shard: row.file for row in own}, shards, _fields(length, order)))
+        fields = 1 if length == order else LOWER_FIELDS
+        tables.append(HashArrays(folder, {row.shard: row.file for row in own}, shards.count, fields))
         tallies.append(sum((np.array(row.tallies) for row in own), np.zeros(5, np.int64)))
     empty_context = sum(row.total for row in receipts if row.order == 1), *tallies[0][:2], tallies[0][2:].sum()
     return NgramModel(words, tokens, types, tables, [estimate_discounts(tally[:4]) for tally in tallies], empty_context)
@@ -122,43 +122,39 @@ def estimate_discounts(tallies: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _count_words(texts: DataFrame, shards: int) -> tuple[HashArrays, int, int]:
+def _count_words(texts: DataFrame, shards: Shards) -> tuple[HashArrays, int, int]:
     """The table of words, with the numbers of all tokens and of distinct ones."""
     folder = _model_folder(texts.sparkSession, "words")
 
     def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SEND_BYTES):
             hashes, counts = counted(_token_hashes(batch["text"]).values)
-            yield pack(shard_of(hashes, shards), np.vstack([hashes, counts.view(np.uint64)]))
+            yield shards.send(hashes, np.vstack([hashes, counts.view(np.uint64)]))
 
     def store_words(blocks: pa.Table) -> pa.Table:
-        shard, records = blocks["shard"][0].as_py(), unpack(blocks["block"], 2).astype(np.uint64)
+        shard, records = blocks["shard"][0].as_py(), unpack(blocks["block"]).astype(np.uint64)
         hashes, (_, counts) = _add_up(records[0], records, 1)
         # Frequent words get small numbers, which compress well.
         numbers = np.empty_like(counts)
-        numbers[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(counts)) * shards + shard + FIRST_WORD
-        file = write_shard(folder, shards, hashes, np.vstack([counts, numbers]), whole_hashes=True)
+        numbers[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(counts)) * shards.count + shard + FIRST_WORD
+        file = write_shard(folder, shards.count, hashes, np.vstack([counts, numbers]), whole_hashes=True)
         return pa.Table.from_pylist([{"shard": shard, "file": file, "tokens": int(counts.sum()), "types": len(counts)}])
 
-    grouped = texts.mapInArrow(send_words, BLOCKS).groupBy("shard")
+    grouped = shards.receive(texts.mapInArrow(send_words, BLOCKS))
     receipts = _finish(grouped.applyInArrow(store_words, "shard long, file string, tokens long, types long"), folder)
-    words = HashArrays(folder, {row.shard: row.file for row in receipts}, shards, fields=2)
+    words = HashArrays(folder, {row.shard: row.file for row in receipts}, shards.count, fields=2)
     return words, sum(row.tokens for row in receipts), sum(row.types for row in receipts)
 
 
-def _fields(length: int, order: int) -> int:
-    return 1 if length == order else LOWER_FIELDS
-
-
-def _order_step(length: int, fields: int, shards: int, folder: str) -> Callable[[pa.Table], pa.Table]:
+def _order_step(length: int, shards: Shards, folder: str) -> Callable[[pa.Table], pa.Table]:
     """The function that stores a shard of the n-grams of one length, and sends on what the next lower order needs."""
 
     def finish(rows: pa.Table) -> pa.Table:
-        records = unpack(rows["block"], length + fields)
         sent = [rows.filter(rows["block"].is_null())]
-        if records.size:
+        if blocks := rows["block"].drop_null():
+            records = unpack(blocks)
             hashes, records = _add_up(_ngram_hashes(records[:length]), records, length)
-            file, counts = write_shard(folder, shards, hashes, records[length:]), records[length]
+            file, counts = write_shard(folder, shards.count, hashes, records[length:]), records[length]
             tallies = np.bincount(np.minimum(counts, 5).astype(np.intp), minlength=6)[1:]
             receipt = pa.array([(length, file, int(counts.sum()), tallies)], RECEIPT)
             sent.append(pa.table({"shard": rows["shard"][:1], "receipt": receipt}))
@@ -179,9 +175,9 @@ def _lower_order(records: np.ndarray, length: int) -> Iterator[np.ndarray]:
     yield np.vstack([*words[:-1], nothing, counts, counts == 1, counts == 2, counts > 2])
 
 
-def _send(records: np.ndarray, length: int, shards: int) -> pa.RecordBatch:
+def _send(records: np.ndarray, length: int, shards: Shards) -> pa.RecordBatch:
     hashes, sums = _add_up(_ngram_hashes(records[:length]), records, length)
-    return pack(shard_of(hashes, shards), sums)
+    return shards.send(hashes, sums)
 
 
 def _add_up(hashes: np.ndarray, records: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:

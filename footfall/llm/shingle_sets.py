@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.arrays import Ragged, counted, mix, runs
-from footfall.llm.blocks import BLOCKS, SEND_BYTES, pack, shard_count, shard_of, unpack
+from footfall.llm.blocks import BLOCKS, SEND_BYTES, shards_for, unpack
 from footfall.llm.frames import releasing_shuffles
 from footfall.llm.text import shingle_hashes, text_slices
 
@@ -52,7 +52,7 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction, shard_bytes: i
     Postings go to the shard of their shingle to be counted, and the shared ones on to the shard of their document.
     Frequent shingles are counted beforehand and go by document at once, so no shingle can overfill a shard.
     """
-    shards = shard_count(docs, shard_bytes)
+    shards = shards_for(docs, shard_bytes)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_tokens(docs, width))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,25 +63,25 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction, shard_bytes: i
             tokens = np.insert(tokens, sets.offsets[1:], sets.sizes + SIZE_MARK)
             owners = np.repeat(ids, sets.sizes + 1)
             routes = mix(np.where(tokens > HASH_MASK, owners, tokens))
-            yield pack(shard_of(routes, shards), np.vstack([tokens, owners]))
+            yield shards.send(routes, np.vstack([tokens, owners]))
 
     def rank(blocks: pa.Table) -> pa.Table:
-        tokens, owners = unpack(blocks["block"], 2).astype(np.uint64, copy=False)
+        tokens, owners = unpack(blocks["block"]).astype(np.uint64, copy=False)
         hashes, holders = counted(tokens[tokens <= HASH_MASK])
         hashes, holders = hashes[holders > 1], holders[holders > 1]
         tokens = pc.coalesce(pc.take(_tokens(hashes, holders), pc.index_in(tokens, pa.array(hashes))), tokens)
         shared = np.vstack([tokens.to_numpy(), owners]).compress(tokens.to_numpy() > HASH_MASK, axis=1)
-        return pa.table(pack(shard_of(mix(shared[1]), shards), shared))
+        return pa.table(shards.send(mix(shared[1]), shared))
 
     def gather(blocks: pa.Table) -> pa.Table:
-        tokens, owners = unpack(blocks["block"], 2).view(np.int64)
+        tokens, owners = unpack(blocks["block"]).view(np.int64)
         order = np.argsort(owners, kind="stable")
         offsets = runs(owners[order])
         documents = zip(owners[order[offsets[:-1]]].tolist(), Ragged(tokens[order], offsets))
         return pa.Table.from_pylist([_describe(*document, threshold) for document in documents], RANKED_SETS)
 
-    ranked = docs.mapInArrow(post, BLOCKS).groupBy("shard").applyInArrow(rank, BLOCKS)
-    return ranked.groupBy("shard").applyInArrow(gather, from_arrow_schema(RANKED_SETS))
+    ranked = shards.receive(docs.mapInArrow(post, BLOCKS)).applyInArrow(rank, BLOCKS)
+    return shards.receive(ranked).applyInArrow(gather, from_arrow_schema(RANKED_SETS))
 
 
 def _describe(doc_id: int, tokens: np.ndarray, threshold: Fraction) -> dict:

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm.blocks import pack, unpack
 from footfall.llm.jaccard import JaccardJoin, drop_near_copies, similar_groups, similar_pairs
 from footfall.llm.queries import NEAR_COPY_GROUPS_SQL, near_copy_groups
 from footfall.llm.set_filters import OrderedSets, linked_sets, suffix_bound
@@ -58,7 +57,8 @@ def test_the_suffix_filter_rejects_suffixes_that_lie_apart():
 @pytest.mark.parametrize(
     "join", [JaccardJoin(), JaccardJoin(2, 0.8, block_sets=8, block_tokens=500, shard_bytes=20_000)]
 )
-def test_groups_equal_brute_force(spark, join):
+def test_groups_equal_brute_force(spark, join, monkeypatch):
+    monkeypatch.setattr("footfall.llm.blocks.FAN_OUT", 12)
     texts = crowded_corpus()
     sets = [shingles(text, join.width) for text in texts]
     links, least = links_of(sets, join.ratio), list(range(len(texts)))
@@ -95,10 +95,3 @@ def test_an_empty_table(spark):
 
 def test_the_corpus_matches_its_definition(spark, shop):
     assert_matches(near_copy_groups(spark, shop), shop, NEAR_COPY_GROUPS_SQL)
-
-
-def test_blocks_keep_their_records():
-    records = np.array([[1, 2**64 - 1, 3, 70_000], [5, 6, 7, 8]], np.uint64)
-    blocks = pa.Table.from_batches([pack(np.array([9, 0, 9, 0]), records), pack(np.array([0]), records[:, :1])])
-    assert blocks["shard"].to_pylist() == [0, 9, 0]
-    assert (unpack(blocks["block"], 2) == records[:, [1, 3, 0, 2, 0]]).all()

@@ -57,7 +57,8 @@ def test_the_plain_model_gives_distributions():
 
 
 @pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**6), (2, 10**6), (3, 6000), (4, 10**6)])
-def test_scores_equal_those_of_the_plain_model(spark, order, shard_bytes):
+def test_scores_equal_those_of_the_plain_model(spark, order, shard_bytes, monkeypatch):
+    monkeypatch.setattr("footfall.llm.blocks.FAN_OUT", 12)
     texts = [*(prose(seed, 25, 1200) for seed in range(290, 310)), "A B c d", "a b c d", "</s> <s>", *ODD_TEXTS[:-2]]
     plain, model = PlainModel(TRAINING, order), fit_ngram_model(documents(spark, TRAINING), order, shard_bytes)
     assert (model.tokens, model.types) == (plain.words.total(), len(plain.words))
