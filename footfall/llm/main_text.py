@@ -101,7 +101,7 @@ def _scores(page: Page) -> dict[Container, float]:
         bonus = ARTICLE_BONUS if container.tag == "article" else CONTENT_BONUS if container.says_content else 1
         return bonus * BOILERPLATE_PENALTY**container.marks
 
-    eligible = (each for each in page.containers if not each.marks or (each.says_content and not each.is_boilerplate))
+    eligible = (container for container in page.containers if not container.marks or container.says_content)
     return {container: plain[container] * weight(container) for container in eligible}
 
 

@@ -64,7 +64,6 @@ class Container:
     tag: str
     path: tuple[str, ...]
     marks: int = 0
-    is_boilerplate: bool = False
     says_content: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -125,7 +124,7 @@ class Page:
         self._open[tag] += 1
         if tag in CONTAINERS:
             path = (*top.container.path[1 - PATH_STEPS :], ".".join([tag, *names]))
-            self._top.container = Container(top.container, tag, path, self._top.marks, is_boilerplate, says_content)
+            self._top.container = Container(top.container, tag, path, self._top.marks, says_content)
             self.containers.append(self._top.container)
 
     def _close(self, tag: str) -> None:

@@ -40,13 +40,14 @@ def test_the_article_is_taken_whole_and_alone(inner, expected):
         ("plain  text", "plain text"),
         ("<nav><a>Home</a></nav><div class='ad'>Buy</div><footer>Bye</footer>", ""),
         ("<form><div id='content'>Inside a form</div></form>", "Inside a form"),
+        ("<article class='post comments-open'>Still the story</article>", "Still the story"),
         ("<div class=a>one</div><aside></aside></div></p><script>never closed", "one"),
         ("<p>cut off<a href='", "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<a " * 50_000, ""),
     ],
-    ids=["no markup", "no article", "form", "stray tags", "cut", "deep", "huge reference", "endless tag"],
+    ids=["no markup", "no article", "form", "odd class", "stray tags", "cut", "deep", "huge reference", "endless tag"],
 )
 def test_broken_pages(page, expected):
     assert article(page, []) == expected
