@@ -22,23 +22,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are not clearly in one of the labelled languages: null and letterless texts too.
 
     A document needs no `lang` of its own to stay, but if none has one, no language is known and none stays.
+    A tie between languages is not clear. Repeated rows share their fate.
     """
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id. Wordless texts all stay."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    A similarity of exactly 0.75 links. A repeated id stays once. Null and wordless texts and null ids all stay.
+    """
     return drop_near_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`, and recount `n_chars`. All rows stay, and null stays null."""
+    """Replace personal data by marks such as `[EMAIL]`, and recount `n_chars`.
+
+    All rows stay, repeated ones too, and null and empty texts are unchanged. A token whose labels tie is not masked.
+    """
     masked = redact(docs, fit_tagger(seed_examples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality and toxic text to its target share. No document is repeated, and wordless ones go."""
+    """Thin out low-quality and toxic text to its target share, without drawing any row twice.
+
+    Null and wordless texts go. Texts that tie in their probabilities have one rate, and repeated rows share their fate.
+    """
     classifier = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     return resample(docs, fit_mixture(docs, classifier, QUALITY_WEIGHTS, max_rate=1.0))
 

@@ -87,7 +87,8 @@ def prefix_trees(turns: DataFrame, chat: ChatFormat, max_tokens: int = 8192, max
     conversation gets a row of its own and is never cut; it is the one thing that must fit in a task.
 
     A null role or text is empty. Turns are ordered by `turn` with nulls last, and ties by role and text. Repeated
-    rows are all kept. Rows without a `conv_id` belong to no conversation.
+    rows are all kept. Rows without a `conv_id` belong to no conversation. Other columns are ignored, and an empty
+    table gives no trees.
     """
     tokenizer = turns.sparkSession.sparkContext.broadcast(chat.tokenizer())
 

@@ -22,7 +22,8 @@ def fingerprint(text: Column | str, width: int = 5, samples: int = SAMPLES) -> C
     """The fingerprint of a whole text, whose terms are its shingles of `width` words, weighted by their counts.
 
     It has four hex digits per sample. Equal texts, and so repeated rows, have equal fingerprints. Null, empty and
-    blank texts have the one of all zeros. A text of fewer than `width` words is a single term.
+    blank texts have the one of all zeros. A text of fewer than `width` words is a single term. Ties in cost
+    go to the lesser hash. As a column expression it suits empty tables, and clashes with no other column.
     """
     seeds = sample_seeds(samples)
 

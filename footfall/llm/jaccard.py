@@ -59,6 +59,7 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     """One row per `doc_id`: `n_shingles`, the least id that links lead to as `component_id`, and its `n_links`.
 
     Rows with the same id are one document, which has the greatest of their texts. Rows without an id take no part.
+    Texts of any length count whole. Other columns are ignored, and an empty table gives no rows.
     """
     members, sets = _fold_equal_sets(docs, join)
     found = store(_verify(sets, join, _spanning_links, "set_id long, root long, partners long"))

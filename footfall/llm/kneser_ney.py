@@ -91,7 +91,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     `n_tokens` counts its tokens, and `n_known` those seen in training. `score` is its log10 probability, and
     `perplexity` is 10 ** (-score / n_tokens). `base_score` is the log10 probability under word counts alone, each
     raised by a half. A null or empty text is just the end token. Repeated rows stay, with equal results. A model
-    of no texts knows only the unknown word, and gives every text the score 0.
+    of no texts knows only the unknown word, and gives every text the score 0. An empty table stays empty. Other
+    columns stay too, except those that have one of the new names.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -98,7 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to each row the most probable language of its whole `text`, `lang_pred`, and its probability, `score`.
 
     Ties go to the first language in alphabetical order. A text that is null or has no letter is `und` with score 0,
-    as is every text if the model has learned no language. Repeated rows stay, with equal results.
+    as is every text if the model has learned no language. Repeated rows stay, with equal results. An empty table
+    stays empty. Other columns stay too, except those that have one of the two new names.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model))
 

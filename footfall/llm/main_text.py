@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     The article is in the containers with the first winning path that the page has. A page with none of them, or with
     a null or hostless `url`, uses the path of its own best container, the first if several tie. Boilerplate inside is
     left out. References are decoded, and the blocks joined in page order with all white space as single spaces.
-    Null, empty or article-less html gives the empty text. Repeated rows stay, with equal results.
+    Null, empty or article-less html gives the empty text. Repeated rows stay, with equal results. An empty table
+    stays empty. Other columns stay too, except one named `text`.
     """
 
     def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:

@@ -91,7 +91,7 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     Copies are the rate rounded up or down by a hash of the seed, `doc_id` and `text`, so a retry draws the same.
     Documents with equal probabilities have equal rates, and repeated rows equal copies. A null or empty text has no
-    tokens and rate 0.
+    tokens and rate 0. An empty table stays empty. Other columns stay too, except those with one of the new names.
     """
     rated = with_fields(docs, _classified(mixture.classifier, mixture))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53

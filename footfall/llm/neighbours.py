@@ -6,7 +6,7 @@ partition that holds a third of the vectors makes more tasks, not longer ones. N
 
 Tables have the columns `vec_id` and `embedding`. Rows without an id take no part, nor do vectors that are null, zero,
 or hold a null or non-finite component. Of rows with the same id, the greatest vector counts. A shorter vector is read
-as filled up with zeros.
+as filled up with zeros. Other columns, whatever their names, are ignored.
 """
 
 import math

@@ -36,6 +36,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CH
     """Add to each row the `token_ids` of its whole `text`. A null or empty text has none.
 
     Ties between pieces are broken as the library breaks them. Repeated rows stay; a long text is encoded only once.
+    An empty table stays empty. Other columns stay too, null or not, except one named `token_ids`.
     """
     if chunk_chars < 2 * model.longest:
         raise ValueError(f"A chunk must hold at least {2 * model.longest} characters.")

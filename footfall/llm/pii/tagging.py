@@ -34,7 +34,8 @@ def find_personal_data(docs: DataFrame, tagger: crf.Potentials) -> DataFrame:
 
     A span has a `kind`, a `start` and an exclusive `end` in code points. Every rule match is a span, marked `by_rule`;
     the field adds spans that overlap none of those. If labels tie, the token is no personal data. A null or empty
-    text has no spans. Repeated rows stay, with equal results.
+    text has no spans. Repeated rows stay, with equal results. An empty table stays empty. Other columns stay too,
+    except one named `spans`.
     """
     spans = map_texts(lambda texts: pa.array(tag(texts.to_pylist(), tagger), SPANS), from_arrow_type(SPANS))
     return docs.withColumn("spans", spans)
@@ -43,7 +44,8 @@ def find_personal_data(docs: DataFrame, tagger: crf.Potentials) -> DataFrame:
 def redact(docs: DataFrame, tagger: crf.Potentials) -> DataFrame:
     """Replace each span of `find_personal_data` in `text` by its kind, as in `[EMAIL]`. All rows stay.
 
-    Spans that overlap become one mark, of the kind of the first. A null text stays null.
+    Spans that overlap become one mark, of the kind of the first. A null text stays null, an empty table
+    empty, and all other columns as they are.
     """
 
     def mask(texts: pa.Array) -> pa.Array:

@@ -79,6 +79,13 @@ def test_a_model_of_no_texts(spark):
     assert score_texts(empty, model).isEmpty()
 
 
+def test_a_model_in_a_folder_that_workers_cannot_map_is_fetched(spark, monkeypatch):
+    docs = documents(spark, TRAINING[:50])
+    mounted = by_id(score_texts(docs, fit_ngram_model(docs)))
+    monkeypatch.setattr("footfall.llm.hash_arrays._mounted_path", lambda folder: None)
+    assert by_id(score_texts(docs, fit_ngram_model(docs))) == mounted
+
+
 def test_the_model_beats_word_counts_on_held_out_documents(spark, shop):
     totals = document_perplexities(spark, shop).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert 0 > totals[0] > totals[1]
