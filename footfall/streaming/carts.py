@@ -52,11 +52,8 @@ def start_cart_outcomes(
         .withColumn("window", F.window("timestamp", interval(slot + timeout), interval(slot)))
         .where(is_event(PURCHASE) | in_slot)
         .groupBy(*PAIR, "window")
-        .agg(
-            F.collect_set(F.when(in_slot, action)).alias("actions"),
-            F.min(F.when(~in_slot, action)).alias("later"),
-            F.max("trigger").alias("this_trigger"),
-        )
+        .agg(F.collect_set(F.when(in_slot, action)).alias("actions"), F.min(F.when(~in_slot, action)).alias("later"))
+        .withColumn("this_trigger", F.current_timestamp())
     )
     return streams.to_view(slots, CART_TRIGGER, store, CART_OUTCOMES, lambda touched: _changed_carts(touched, timeout))
 
@@ -70,7 +67,7 @@ def _changed_carts(slots: DataFrame, timeout: timedelta) -> DataFrame:
         slots.select(*PAIR, "window", "later", "this_trigger", F.inline("actions"))
         .withColumn("next", F.coalesce(own_purchase, "later"))
         .withColumn("purchase", F.when(F.col("next.time") <= due, F.col("next")))
-        .where(~F.col("is_purchase") & (F.greatest("trigger", "purchase.trigger") == F.col("this_trigger")))
+        .where(~F.col("is_purchase") & F.col("this_trigger").isin(F.col("trigger"), F.col("purchase.trigger")))
         .select(*PAIR, *map(F.timestamp_micros, ("time", due, "purchase.time")))
         .toDF(*CART_OUTCOMES.types)
     )
