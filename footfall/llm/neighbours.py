@@ -43,7 +43,8 @@ class VectorIndex:
 def build_index(vectors: DataFrame, partitions: int = 64, sample_size: int = 8192) -> VectorIndex:
     """Index every vector. The router is fitted on a hashed sample of at most `sample_size` of them.
 
-    There are fewer `partitions` if the sample cannot give each `LEAST_PARTITION` vectors.
+    There are fewer `partitions` if the sample cannot give each `LEAST_PARTITION` vectors. More partitions make
+    searches cheaper, and need a larger sample.
     """
     usable = _usable(vectors)
     dimension = measure(usable, longest=F.max(F.size("embedding")))["longest"] or 1
@@ -77,12 +78,11 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_size
     return (totals / totals[-1]).tolist() if found else [1.0] * partitions
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95) -> DataFrame:
-    """Index the vectors and `search` with the fewest `probes` whose measured `recall` reaches the wanted one.
+def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 20, recall: float = 0.95) -> DataFrame:
+    """A `search` with the fewest `probes` whose measured `recall` reaches the wanted one.
 
     Both figures are added as columns. With no usable vectors or queries the result is empty.
     """
-    index = build_index(vectors)
     recalls = recall_by_probes(index, queries, k)
     probes = min(sum(measured < recall for measured in recalls) + 1, len(recalls))
     figures = {"probes": F.lit(probes), "recall": F.lit(recalls[probes - 1])}

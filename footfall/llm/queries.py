@@ -15,7 +15,7 @@ from footfall.llm.kneser_ney import fit_ngram_model, score_texts
 from footfall.llm.language import fit_languages, identify_languages
 from footfall.llm.main_text import extract_main_text
 from footfall.llm.mixing import assign_rates, fit_mixture
-from footfall.llm.neighbours import nearest_neighbours
+from footfall.llm.neighbours import build_index, nearest_neighbours
 from footfall.llm.piece_lattice import PieceModel
 from footfall.llm.pieces import decoded, encode_texts, load_pieces
 from footfall.llm.pii import find_personal_data, fit_tagger, seed_examples
@@ -23,6 +23,7 @@ from footfall.llm.pii.rules import RULE_KINDS
 from footfall.llm.text import whole_text
 
 PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_RANKS = "byte_bpe_50k.tiktoken"
 # The share of the training tokens that each kind of text is to have.
 QUALITY_WEIGHTS = {"clean": 0.93, "low_quality": 0.05, "toxic": 0.02}
 
@@ -118,7 +119,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest among all embeddings, for each one whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

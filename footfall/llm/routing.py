@@ -38,7 +38,8 @@ def fit_router(sample: np.ndarray, partitions: int) -> Router:
         return Router(np.zeros((sample.shape[1] + 1, 1)))
     units = directions(sample).astype(np.float32)
     graph = neighbour_graph(units)
-    parts = balanced_parts(graph, softmax(8 * units @ units[:partitions].T))
+    seeds = units[:: len(units) // partitions][:partitions]
+    parts = balanced_parts(graph, softmax(COOLING[0] * units @ seeds.T))
     targets = _mean_over(graph, np.eye(partitions, dtype=np.float32)[parts])
     return Router(fit_softmax(units, targets, steps=80, penalty=0.001))
 

@@ -66,10 +66,10 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (12, [5.0, 5.0, 9.0]), (12, [4.0]), (None, [1.0, 1.0])]
     vectors = with_extras(spark.createDataFrame([*enumerate(unusable), *usable], VECTORS), "partition", "score", "rank")
-    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") <= 10))
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") <= 10))
     assert sorted(map(tuple, found.collect())) == [(10, 1, 12, 15.0, 1, 1.0), (10, 2, 11, -3.0, 1, 1.0)]
 
 
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], VECTORS)
-    assert nearest_neighbours(empty, empty).isEmpty()
+    assert nearest_neighbours(build_index(empty), empty).isEmpty()
