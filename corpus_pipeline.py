@@ -9,7 +9,7 @@ and turns an empty table into an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import store
+from footfall.llm.frames import limit_batches, store
 from footfall.llm.jaccard import drop_near_copies
 from footfall.llm.language import fit_languages, keep_identified
 from footfall.llm.mixing import fit_mixture, resample
@@ -24,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document needs no `lang` of its own to stay, but if none has one, no language is known and none stays.
     A tie between languages is not clear. Repeated rows share their fate.
     """
+    limit_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -32,6 +33,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A similarity of exactly 0.75 links. A repeated id stays once. Null and wordless texts and null ids all stay.
     """
+    limit_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -40,6 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     All rows stay, repeated ones too, and null and empty texts are unchanged. A token whose labels tie is not masked.
     """
+    limit_batches(spark)
     masked = redact(docs, fit_tagger(seed_examples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -49,12 +52,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and wordless texts go. Texts that tie in their probabilities have one rate, and repeated rows share their fate.
     """
+    limit_batches(spark)
     classifier = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     return resample(docs, fit_mixture(docs, classifier, QUALITY_WEIGHTS, max_rate=1.0))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece `token_ids` and `n_tokens` in place of its text. A null text has none."""
+    limit_batches(spark)
     encoded = encode_texts(docs, piece_model())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 

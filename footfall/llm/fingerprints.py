@@ -8,11 +8,12 @@ Jaccard similarity. Fingerprinting is a projection: nothing is shuffled, collect
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, Ragged, counted, mix
-from footfall.llm.text import map_texts, shingle_hashes
+from footfall.llm.text import shingle_hashes, slices, whole_text
 
 SAMPLES = 128
 TERMS_AT_ONCE = 2048
@@ -28,9 +29,11 @@ def fingerprint(text: Column | str, width: int = 5, samples: int = SAMPLES) -> C
     seeds = sample_seeds(samples)
 
     def sign(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(*counted(shingles), seeds) for shingles in shingle_hashes(texts, width)])
+        parts = (shingle_hashes(texts[part], width) for part in slices(pc.binary_length(texts)))
+        return pa.array([signature(*counted(shingles), seeds) for part in parts for shingles in part], pa.string())
 
-    return map_texts(sign, "string", text)
+    # Unlike with `map_texts`, all the fingerprints of one projection share a Python worker.
+    return F.arrow_udf(sign, "string")(whole_text(text))
 
 
 def weighted_fingerprint(weights: Column | str, samples: int = SAMPLES) -> Column:

@@ -5,10 +5,19 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import session_settings
+from footfall.session import session_settings, unless_set
 from footfall.workspace import materialize
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, pass at most 8 MB to a Python worker at a time, from now on.
+
+    Spark's default lets 10,000 texts into a batch, which the JVM and the worker each hold several times over.
+    """
+    for key, value in unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}).items():
+        spark.conf.set(key, value)
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """A block in which each action frees its shuffle files as it ends, not at some later garbage collection."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.domains import DomainClassifier, fit_domains
+from footfall.llm.frames import limit_batches
 from footfall.llm.jaccard import similar_groups
 from footfall.llm.kneser_ney import fit_ngram_model, score_texts
 from footfall.llm.language import fit_languages, identify_languages
@@ -69,7 +70,8 @@ FROM sizes
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
+    """One table of the data folder, in a session that is ready for its large rows."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -25,9 +25,11 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
-    """Cut rows of these sizes into stretches of about `limit`. No row is cut."""
+    """Cut rows of these sizes into even stretches of about `limit`. No row is cut."""
     ends = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
-    return [slice(*bounds) for bounds in pairwise(runs(ends // limit).tolist())]
+    total = ends.max(initial=1)
+    stretches = (ends - 1) * round(total / limit) // total
+    return [slice(*bounds) for bounds in pairwise(runs(stretches).tolist())]
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -43,8 +45,8 @@ def map_texts(
 ) -> Column:
     """The column that `function` computes from slices of whole texts, none of them null."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(pc.binary_length(texts), limit)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts[part]) for texts in batches for part in slices(pc.binary_length(texts), limit))
 
     return F.arrow_udf(apply, returns)(whole_text(text))
 
