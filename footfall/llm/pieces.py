@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.frames import store, unused_name
 from footfall.llm.max_plus import best_states
@@ -49,7 +50,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CH
 
     key, ids = unused_name(docs, "digest"), unused_name(docs, "scanned")
     long = docs.where(is_long).withColumn(key, F.unhex(F.sha2("text", 256)))
-    chunks = store(_split(long.select(F.col(key).alias("digest"), whole_text()), model, chunk_chars))
+    # Cutting a text is cheap, so the chunks are made once for the scan and again for the backtrace, and never stored.
+    chunks = _split(long.select(F.col(key).alias("digest"), whole_text()), model, chunk_chars)
     scanned = _backtrace(chunks.join(store(_scan(chunks, model)), ["digest", "chunk"]), model).toDF(key, ids)
     return short.union(lookup(long, scanned, [key]).withColumn("token_ids", F.col(ids)).drop(key, ids))
 
@@ -102,7 +104,7 @@ def _scan(chunks: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _backtrace(chunks: DataFrame, model: PieceModel) -> DataFrame:
-    """Each digest with its ids. A chunk gives those from its first state up to, but not including, its last."""
+    """Each digest with its ids, in the narrowest type. A chunk gives those from its first state up to its last."""
 
     def own_part(chunk: dict) -> str:
         entries, exits = (model.states(chunk["text"], chunk[bound]) for bound in ("start", "end"))
@@ -111,7 +113,9 @@ def _backtrace(chunks: DataFrame, model: PieceModel) -> DataFrame:
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, ENCODE_BYTES):
             ids = model.encode(pa.array(map(own_part, batch.to_pylist()), pa.string()))
-            yield batch.select(["digest", "chunk"]).append_column("ids", ids)
+            yield batch.select(["digest", "chunk"]).append_column("ids", ids).cast(columns)
 
-    traced = chunks.mapInArrow(trace, "digest binary, chunk long, ids array<int>")
+    id_type = pa.int16() if len(model.scores) <= 2**15 else pa.int32()
+    columns = pa.schema({"digest": pa.binary(), "chunk": pa.int64(), "ids": pa.list_(id_type)})
+    traced = chunks.mapInArrow(trace, from_arrow_schema(columns))
     return traced.groupBy("digest").agg(F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ids")))["ids"]))
