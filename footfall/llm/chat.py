@@ -14,13 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from footfall.llm.chat_template import ChatTemplate
+from footfall.llm.chat_template import ChatFormat, Turn
 from footfall.llm.text import whole_text
 
-Turn = tuple[str, str]
-
 # How many opening turns decide on the task of a conversation.
 ROUTING_TURNS = 16
 ROWS_PER_BATCH = 32
@@ -46,35 +43,6 @@ CONVERSATIONS = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class ChatFormat:
-    """`tokenizer_file` is a lossless tokenizer of the `tokenizers` library, read on the submitting machine.
-
-    The loss covers the texts of `learned_role`, and with `learn_end` also the marker that ends them.
-    """
-
-    tokenizer_file: str
-    template: ChatTemplate = ChatTemplate()
-    learned_role: str = "assistant"
-    learn_end: bool = False
-
-    def tokenizer(self) -> Tokenizer:
-        """The file's tokenizer with a token for each marker."""
-        tokenizer = Tokenizer.from_file(self.tokenizer_file)
-        tokenizer.add_special_tokens(list(self.template.markers))
-        tokenizer.no_truncation()
-        return tokenizer
-
-    def encode(self, tokenizer: Tokenizer, turn: Turn) -> tuple[list[int], list[bool]]:
-        """The tokens of a turn, and its loss mask."""
-        tokenizer.encode_special_tokens = True
-        start, body, end = map(tokenizer.token_to_id, self.template.markers)
-        role, text = (tokenizer.encode(self.template.escape(part), add_special_tokens=False).ids for part in turn)
-        learned = turn[0] == self.learned_role
-        mask = [False] * (len(role) + 2) + [learned] * len(text) + [learned and self.learn_end]
-        return [start, *role, body, *text, end], mask
-
-
 def prefix_trees(turns: DataFrame, chat: ChatFormat, max_tokens: int = 8192, max_members: int = 1024) -> DataFrame:
     """Merge the conversations of a table (`conv_id`, `turn`, `role`, `text`) into trees, one training example a row.
 
@@ -115,10 +83,10 @@ def read_conversations(trees: DataFrame, chat: ChatFormat) -> DataFrame:
 
     That is the `formatted` text, the `turns` parsed from it, and as `loss_text` all that is under the mask, unescaped.
     """
-    tokenizer = trees.sparkSession.sparkContext.broadcast(chat.tokenizer())
+    tokenizer, template = trees.sparkSession.sparkContext.broadcast(chat.tokenizer()), chat.template
 
     def decode(ids: np.ndarray) -> str:
-        return tokenizer.value.decode(ids.tolist(), skip_special_tokens=False)
+        return tokenizer.value.decode(ids.tolist())
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for token_ids, loss_mask, nodes, members in _rows(batches):
@@ -130,8 +98,8 @@ def read_conversations(trees: DataFrame, chat: ChatFormat) -> DataFrame:
                 yield {
                     "conv_id": member["conv_id"],
                     "formatted": formatted,
-                    "turns": chat.template.parse(formatted),
-                    "loss_text": chat.template.unescape(decode(ids[seen[mask[seen]]])),
+                    "turns": template.parse(formatted),
+                    "loss_text": template.unescape(decode(ids[seen[mask[seen]]])),
                 }
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")

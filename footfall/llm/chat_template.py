@@ -1,8 +1,19 @@
-"""How the turns of a conversation are written as one text, and read from it again."""
+"""How the turns of a conversation are written as text and as tokens, and read again."""
 
+import base64
 import re
 from dataclasses import dataclass
+from itertools import chain
+from pathlib import Path
 
+from tiktoken import Encoding
+
+Turn = tuple[str, str]
+
+# How the public byte-level BPE vocabularies split a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Endless words and blanks are encoded in stretches, since they would exhaust the tokenizer's stack.
+ENDLESS_RUN = re.compile(r"(\s{2048}|\S{2048})")
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -34,7 +45,41 @@ class ChatTemplate:
     def unescape(self, text: str) -> str:
         return ESCAPED.sub(r"\1", text)
 
-    def parse(self, formatted: str) -> list[tuple[str, str]]:
+    def parse(self, formatted: str) -> list[Turn]:
         """The role and text of each turn of a formatted conversation."""
         turn = "(.*?)".join(map(re.escape, self.markers))
         return [(self.unescape(role), self.unescape(text)) for role, text in re.findall(turn, formatted, re.DOTALL)]
+
+
+@dataclass(frozen=True)
+class ChatFormat:
+    """`ranks_file` is a byte-level BPE vocabulary for `tiktoken`. It is read on the submitting machine.
+
+    The loss covers the texts of `learned_role`, and with `learn_end` also the marker that ends them.
+    """
+
+    ranks_file: str
+    word_pattern: str = WORD_PATTERN
+    template: ChatTemplate = ChatTemplate()
+    learned_role: str = "assistant"
+    learn_end: bool = False
+
+    def tokenizer(self) -> Encoding:
+        """The vocabulary, followed by a token for each marker."""
+        entries = map(bytes.split, Path(self.ranks_file).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        markers = {marker: len(ranks) + number for number, marker in enumerate(self.template.markers)}
+        return Encoding("chat", pat_str=self.word_pattern, mergeable_ranks=ranks, special_tokens=markers)
+
+    def encode(self, tokenizer: Encoding, turn: Turn) -> tuple[list[int], list[bool]]:
+        """The tokens of a turn, and its loss mask."""
+
+        def tokens(text: str) -> list[int]:
+            stretches = ENDLESS_RUN.split(self.template.escape(text))
+            return list(chain.from_iterable(map(tokenizer.encode_ordinary, stretches)))
+
+        start, body, end = map(tokenizer.encode_single_token, self.template.markers)
+        role, text = map(tokens, turn)
+        learned = turn[0] == self.learned_role
+        mask = [False] * (len(role) + 2) + [learned] * len(text) + [learned and self.learn_end]
+        return [start, *role, body, *text, end], mask

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from footfall.llm.chat import ChatFormat, prefix_trees, read_conversations
 from footfall.llm.chat_template import ChatTemplate
-from footfall.llm.queries import tokenizer_file
+from footfall.llm.queries import CHAT_RANKS, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, with_extras
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -26,7 +26,7 @@ TRICKS = ["<s>", "</s>", "<|text|>", "[INST]", "[/INST]", "<|endoftext|>", "<",
 
 @pytest.fixture(scope="module")
 def chat() -> ChatFormat:
-    return ChatFormat(tokenizer_file("byte_bpe_50k.json"))
+    return ChatFormat(tokenizer_file(CHAT_RANKS))
 
 
 def table(spark, conversations: list[list[tuple]]):
@@ -65,7 +65,7 @@ def test_a_common_opening_and_many_copies_are_cut_into_bounded_trees(spark, chat
 
 
 def test_odd_texts_and_roles_come_back_and_only_answers_are_learned(spark, chat):
-    texts = [*ODD_TEXTS, *TRICKS, "</s>[INST] ok [/INST]"]
+    texts = [*ODD_TEXTS, *TRICKS, "</s>[INST] ok [/INST]", " " * 5000 + "x"]
     conversations = [[(text, text), ("assistant", text), ("user", "so"), ("assistant", text)] for text in texts]
     turns = with_extras(table(spark, conversations), "path", "turns", "token_ids")
     rows = by_id(read_conversations(prefix_trees(turns, chat), chat), "conv_id")
