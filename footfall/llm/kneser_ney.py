@@ -177,13 +177,17 @@ def _lower_order(records: np.ndarray, length: int) -> Iterator[np.ndarray]:
 
 
 def _send(records: np.ndarray, length: int, shards: Shards) -> pa.RecordBatch:
-    hashes, sums = _add_up(_ngram_hashes(records[:length]), records, length)
+    """Add up the records and send them in the order of their first words, which then take hardly any room."""
+    hashes = _ngram_hashes(records[:length])
+    hashes, sums = _add_up(hashes, records, length, by=(records[0].astype(np.uint64) << 32) | (hashes >> 32))
     return shards.send(hashes, sums)
 
 
-def _add_up(hashes: np.ndarray, records: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:
-    """One record per distinct hash: its first `key_fields` fields, and the sums of the others."""
-    order = np.argsort(hashes)
+def _add_up(
+    hashes: np.ndarray, records: np.ndarray, key_fields: int, by: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the records by hash, or `by`, and merge neighbours of one hash: all but the `key_fields` are summed."""
+    order = np.argsort(hashes if by is None else by)
     starts = runs(hashes[order])[:-1]
     firsts = order[starts]
     sums = (np.cumsum(field[order], dtype=np.uint64)[np.append(starts[1:], 0) - 1] for field in records[key_fields:])
