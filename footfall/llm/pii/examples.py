@@ -20,6 +20,7 @@ Example = tuple[str, list[Span]]
 Phrase = list[tuple[str, str | None]]
 
 LONGEST_BACKGROUND = 1000
+CUE_WORD = re.compile(rf"\b(?:{'|'.join(' '.join(CUES.values()).split())})\b", re.IGNORECASE)
 
 # Shapes of made-up values: 9 stands for a digit, a and A for a letter.
 NAMES = ("Aaaa", "Aaaaaa", "Aaaaa Aaaaaaa", "Aaa-Aaaa Aaaaa", "Aaaa Aaaaa Aaaaaa")
@@ -30,6 +31,7 @@ SECRETS = ("9a99aa9a" * 5, "a9aa9a9a" * 5, "A9A99A9A" * 3, "aa_Aa9Aa99aA9aaA9",
 LEAD_INS = ("aaa ", "aaa ", "Aaaa. ", "Aaaa, ")
 LEAD_OUTS = (" aaa", ", aaa", ". Aaaa", "\nAaaa", ", AAAA")
 HEADLINES = ("AAAAA", "AAA AAAA AA", "AAAA!! AAA, AAAAA. AA", "Aaaa. Aaa. Aa, Aaa", "Aaa Aaaa Aa Aaaa Aaa Aaaaa Aaa")
+BESIDE_MATCHES = ("Aaaa aaa.99@aaaa.aaa Aaaaa", "Aaa 19.9.99.9 Aaaa", "Aaaa +9 (999) 999-9999 Aaa")
 NUMBERS = ("9", "99", "9999", "(9999)", "+9", "9.9", "9.99.9", "9999-99-99", "999999", "99999999", "9999 99", "Aa9")
 
 
@@ -42,7 +44,8 @@ def seed_examples(docs: DataFrame, sample_size: int = 600) -> list[Example]:
 
 
 def _plant(background: str, chance: random.Random) -> Example:
-    phrases: list[Phrase] = [[(word, None)] for word in background.split(" ")]
+    # Without its cue words, a background announces no personal data that would go unlabelled.
+    phrases: list[Phrase] = [[(word, None)] for word in CUE_WORD.sub("word", background).split(" ")]
     for story in (chance.choice([_person, _phone, _card, _secret]), _look_alikes):
         for phrase in story(chance):
             padded = [(_made_up(chance, LEAD_INS), None), *phrase, (_made_up(chance, LEAD_OUTS), None)]
@@ -82,7 +85,7 @@ def _card(chance: random.Random) -> Iterator[Phrase]:
         yield [_cue(chance, "card", " ", ": ", " number ", " no. "), (_made_up(chance, CARDS), "card")]
         return
     number = _card_number(chance)
-    yield [(_made_up(chance, ("", "9999 ", "99.99 ")), None), (number, "card")]
+    yield [(_made_up(chance, ("", "Aaaa ", "9999 ", "99.99 ")), None), (number, "card")]
     if chance.random() < 0.5:
         yield [(chance.choice([number[1:], f"{(int(number[0]) + 1) % 10}{number[1:]}"]), "card")]
 
@@ -95,8 +98,8 @@ def _secret(chance: random.Random) -> Iterator[Phrase]:
 
 
 def _look_alikes(chance: random.Random) -> Iterator[Phrase]:
-    """Values that nothing announces, and cues that announce nothing."""
-    for shapes in (NAMES + HEADLINES, SECRETS + CARDS + LOCAL_PHONES, NUMBERS):
+    """Values that nothing announces, words beside rule matches, and cues that announce nothing."""
+    for shapes in (NAMES + HEADLINES, SECRETS + CARDS + LOCAL_PHONES, NUMBERS + BESIDE_MATCHES):
         yield [(_made_up(chance, shapes), None)]
     yield chance.choice(
         [
