@@ -14,8 +14,7 @@ from footfall.llm.learning import fit_softmax, predict_softmax, softmax
 
 GRAPH_DEGREE = 15
 ROWS_AT_ONCE = 512
-# How strongly a node follows its neighbours, pass by pass.
-COOLING = np.geomspace(8, 32, 24).tolist()
+PASSES = 12
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,9 @@ def fit_router(sample: np.ndarray, partitions: int) -> Router:
     units = directions(sample).astype(np.float32)
     graph = neighbour_graph(units)
     seeds = units[:: len(units) // partitions][:partitions]
-    parts = balanced_parts(graph, softmax(COOLING[0] * units @ seeds.T))
-    targets = _mean_over(graph, np.eye(partitions, dtype=np.float32)[parts])
+    one_hot = np.eye(partitions, dtype=np.float32)
+    parts = balanced_parts(graph, one_hot[(units @ seeds.T).argmax(axis=1)])
+    targets = _mean_over(graph, one_hot[parts])
     return Router(fit_softmax(units, targets, steps=80, penalty=0.001))
 
 
@@ -57,18 +57,20 @@ def neighbour_graph(units: np.ndarray) -> np.ndarray:
 
 
 def balanced_parts(graph: np.ndarray, memberships: np.ndarray) -> np.ndarray:
-    """Assign each node to a part, starting from soft memberships, so that no part exceeds the mean size rounded up.
+    """Assign each node to a part, starting from rows of memberships, so that no part exceeds the mean size rounded up.
 
     Nodes repeatedly adopt their neighbours' memberships, which are rescaled to give all parts the same mass. Then
     each part takes the nodes that want it most, and those it has no room for choose again.
     """
-    for sharpness in COOLING:
-        memberships = softmax(sharpness * _mean_over(graph, memberships))
+    nodes, count = memberships.shape
+    # One neighbour's vote must outweigh all the parts without any, or the memberships would blur into one.
+    sharpness = graph.shape[1] * math.log(count)
+    for _ in range(PASSES):
+        memberships = softmax(sharpness * _mean_over(graph, memberships)) + 1e-30
         for _ in range(4):
             memberships /= memberships.sum(axis=0)
             memberships /= memberships.sum(axis=1, keepdims=True)
 
-    nodes, count = memberships.shape
     parts, room = np.full(nodes, -1), np.full(count, math.ceil(nodes / count))
     while len(waiting := np.flatnonzero(parts < 0)):
         for part, asking in groups(np.where(room > 0, memberships[waiting], -1).argmax(axis=1)):

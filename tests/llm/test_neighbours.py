@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from footfall.llm.learning import softmax
 from footfall.llm.neighbours import build_index, nearest_neighbours, recall_by_probes, search
 from footfall.llm.queries import read_table, similar_vectors
-from footfall.llm.routing import balanced_parts, directions, neighbour_graph
+from footfall.llm.routing import balanced_parts, directions, fit_router, neighbour_graph
 from tests.llm.corpus import with_extras
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -34,6 +34,12 @@ def test_parts_are_balanced_and_keep_most_edges():
     assert (parts[graph] == parts[:, None]).mean() > 0.85
 
 
+def test_even_vectors_without_clusters_are_cut_along_their_graph():
+    units = directions(np.random.default_rng(0).normal(size=(4096, 64)))
+    homes = fit_router(units, 64).probabilities(units).argmax(axis=1)
+    assert (homes[neighbour_graph(units)] == homes[:, None]).mean() > 0.2 and np.bincount(homes).max() < 128
+
+
 def test_recall_against_brute_force(spark, shop):
     vectors = {row.vec_id: row.embedding for row in read_table(spark, shop, "embeddings").collect()}
     exact = {(query, other, score) for query, _, other, score in brute_force(vectors, list(vectors)[::20], 20)}
