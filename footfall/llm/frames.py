@@ -44,8 +44,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def hashed_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """The `size` rows whose keys have the least hashes: a sample that does not depend on the partitioning."""
-    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(size)
+    """At most `size` rows, those whose keys have the least hashes: a sample that does not depend on the partitioning.
+
+    A limit alone would bring `size` rows of every partition together, so all but a few times `size` are dropped first.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63
+    return rows.where(place <= (2 * size + 50) / max(rows.count(), 1)).orderBy(place, *rows.columns).limit(size)
 
 
 def has_repeats(rows: DataFrame, key: str) -> bool:
