@@ -19,15 +19,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.arrays import Ragged, counted, mix, runs
 from footfall.llm.blocks import BLOCKS, SEND_BYTES, shards_for, unpack
-from footfall.llm.frames import releasing_shuffles
+from footfall.llm.frames import store
 from footfall.llm.text import shingle_hashes, text_slices
+from footfall.workspace import measure
 
 HASH_BITS = 56
 HASH_MASK = 2**HASH_BITS - 1
 # A document's size travels as a token too, under a byte that sorts it last.
 SIZE_MARK = 127 << HASH_BITS
 
-# A shingle is frequent if this many documents hold it in one batch. Only the most frequent are broadcast: 4 MB.
+# A shingle is frequent if this many documents hold it in one batch, and it makes up one part in MOST_FREQUENT of all
+# such repeats. No more than that many can, so their broadcast is at most 4 MB.
 FREQUENT_IN_BATCH = 4
 MOST_FREQUENT = 2**19
 
@@ -111,9 +113,9 @@ def _frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
             yield pa.record_batch({"hash": hashes[often].view(np.int64), "holders": holders[often]})
 
     repeated = docs.select("text").mapInArrow(repeats, "hash long, holders long")
-    totals = repeated.groupBy("hash").agg(F.sum("holders").alias("holders"))
-    with releasing_shuffles(docs.sparkSession):
-        top = totals.orderBy(F.desc("holders"), "hash").limit(MOST_FREQUENT).toArrow()
+    totals = store(repeated.groupBy("hash").agg(F.sum("holders").alias("holders")))
+    least = (measure(totals, holders=F.sum("holders"))["holders"] or 0) / MOST_FREQUENT
+    top = totals.where(F.col("holders") >= least).toArrow()
     return _tokens(top["hash"].to_numpy().view(np.uint64), top["holders"].to_numpy())
 
 
