@@ -6,7 +6,8 @@ still cut as its site's template demands. Votes are added up before the shuffle,
 the pages is one that adaptive execution can split, so a host with a third of the pages causes no long task.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ LINK_WORTH = 0.1
 ARTICLE_BONUS, CONTENT_BONUS, BOILERPLATE_PENALTY = 2.0, 1.2, 0.05
 # A container's own text is a menu if it has this many links, and this share of it is in them.
 MENU_LINKS, MENU_SHARE = 3, 0.8
+# A path that ends in one of these tags alone fits anything, so beside its best container others need this share of it.
+NAMELESS_STEPS, NAMELESS_SHARE = {"div", "td"}, 0.2
 
 
 def host_paths(pages: DataFrame, winners: int = 3, least_votes: int = 2, least_share: float = 0.2) -> DataFrame:
@@ -34,7 +37,7 @@ def host_paths(pages: DataFrame, winners: int = 3, least_votes: int = 2, least_s
     """
 
     def vote(htmls: pa.Array) -> pa.Array:
-        return pa.array([_path(_best(_scores(Page(html)))) for html in htmls.to_pylist()], pa.string())
+        return pa.array([_own_path(_scores(Page(html))) for html in htmls.to_pylist()], pa.string())
 
     ballots = pages.select(_host().alias("host"), "html").where(F.col("host") != "")
     # The count, unlike a filter, skips blank ballots without reading the pages twice.
@@ -52,7 +55,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     The article is in the containers with the first winning path that the page has. A page with none of them, or with
     a null or hostless `url`, uses the path of its own best container, the first if several tie. Boilerplate inside is
-    left out. References are decoded, and the blocks joined in page order with all white space as single spaces.
+    left out, and a title that stands above them within the page's content is taken in.
+    References are decoded, and the blocks joined in page order with all white space as single spaces.
     Null, empty or article-less html gives the empty text. Repeated rows stay, with equal results. An empty table
     stays empty. Other columns stay too, except one named `text`.
     """
@@ -70,26 +74,54 @@ def article(html: str, winning_paths: list[str]) -> str:
     """The main text of one page."""
     page = Page(html)
     scores = _scores(page)
-    present = {_path(container) for container in scores}
-    path = next((path for path in winning_paths if path in present), None) or _path(_best(scores))
+    paths = _paths(scores)
+    path = next((path for path in winning_paths if path in paths.values()), None) or _own_path(scores)
+    parts = _article_parts({container: score for container, score in scores.items() if paths[container] == path})
+    if not parts:
+        return ""
 
     # Each container of the article, with the marks that its text may have: those from outside the article.
-    allowed: dict[Container, int] = {}
+    allowed = {part: part.marks for part in parts}
     for container in page.containers:
         if container.parent in allowed:
             allowed[container] = allowed[container.parent]
-        elif container in scores and _path(container) == path:
-            allowed[container] = container.marks
     allowed = {container: marks for container, marks in allowed.items() if not _is_menu(container)}
-    kept = ((text, block) for text, block, container, marks in page.texts if allowed.get(container) == marks)
+    kept = [(text, block) for text, block, container, marks in page.texts if allowed.get(container) == marks]
+    if kept and not any(container in allowed for _, container in page.titles):
+        kept = _title_above(page, parts[0], kept[0][1]) + kept
     blocks = ("".join(text for text, _ in texts) for _, texts in groupby(kept, key=lambda run: run[1]))
     return " ".join(" ".join(blocks).split())
 
 
+def _article_parts(scores: dict[Container, float]) -> list[Container]:
+    """Of the containers with one path, the best and those that continue it: no teasers, and no nameless scraps."""
+    best = max(scores.values(), default=0)
+
+    def continues(container: Container) -> bool:
+        is_scrap = container.path[-1] in NAMELESS_STEPS and scores[container] < NAMELESS_SHARE * best
+        return not is_scrap and container.link_chars <= MENU_SHARE * container.chars
+
+    return [container for container, score in scores.items() if score == best or continues(container)]
+
+
+def _title_above(page: Page, part: Container, first_block: int) -> list[tuple[str, int]]:
+    """The runs of the last title before the article, if a container that calls itself content holds them both."""
+    title, holder = next((title for title in reversed(page.titles) if title[0] < first_block), (None, None))
+    if not any(container.says_content for container in set(_ancestry(holder)).intersection(_ancestry(part))):
+        return []
+    return [(text, block) for text, block, _, marks in page.texts if block == title and marks == part.marks]
+
+
+def _ancestry(container: Container | None) -> Iterator[Container]:
+    while container:
+        yield container
+        container = container.parent
+
+
 def _scores(page: Page) -> dict[Container, float]:
     """The containers that may hold the article, in page order, scored by their text, of which links count little.
 
-    Inside boilerplate, only one that calls itself content may: some sites wrap whole pages in a form or a sidebar.
+    Inside boilerplate, only one that calls itself content may, and none that is barred.
     """
     plain: dict[Container | None, float] = defaultdict(float)
     for container in reversed(page.containers):
@@ -103,20 +135,23 @@ def _scores(page: Page) -> dict[Container, float]:
         return bonus * BOILERPLATE_PENALTY**container.marks
 
     eligible = (container for container in page.containers if not container.marks or container.says_content)
-    return {container: plain[container] * weight(container) for container in eligible}
+    return {container: plain[container] * weight(container) for container in eligible if not container.barred}
 
 
-def _best(scores: dict[Container, float]) -> Container | None:
+def _own_path(scores: dict[Container, float]) -> str | None:
+    """The path of the best container, unless it has no text."""
     best = max(scores, key=scores.__getitem__)
-    return best if scores[best] > 0 else None
+    return _paths(scores)[best] if scores[best] > 0 else None
 
 
-def _is_menu(container: Container) -> bool:
-    return container.links >= MENU_LINKS and container.link_chars >= MENU_SHARE * container.chars
+def _paths(containers: Collection[Container]) -> dict[Container, str]:
+    """Each container's generalised path. Where that would confuse different labels of the page, the label is added."""
+    labels = Counter(path for path, _ in {(container.path, container.label) for container in containers})
+    return {each: ">".join(each.path) + (f"[{each.label}]" if labels[each.path] > 1 else "") for each in containers}
 
 
-def _path(container: Container | None) -> str | None:
-    return container and ">".join(container.path)
+def _is_menu(container: Container) -> bool:
+    return container.links >= MENU_LINKS and container.link_chars >= MENU_SHARE * container.chars
 
 
 def _host() -> Column:

@@ -14,6 +14,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = set("address blockquote caption dd details dl dt fieldset figcaption figure hr li p pre summary th tr".split())
 BLOCKS |= CONTAINERS | HEADINGS
 NEVER_CONTENT = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+# A form that holds one of these wraps the whole page.
+LANDMARKS = {"article", "main", "nav"}
 # The open elements that each of these ends, though their end tag is missing.
 SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
@@ -25,6 +27,10 @@ BOILERPLATE_WORDS = set(
 )
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
+# Boilerplate words that some sites also put around whole pages, and classes beside which "sidebar" names a layout.
+WRAPPING_WORDS = set("ad ads banner footer menu modal nav navbar navigation sidebar widget".split())
+LAYOUT_CLASSES = {"layout", "page", "site"}
+BOILERPLATE_ROLES = {"alertdialog", "dialog", "menubar", "search", "toolbar"}
 
 MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -44,11 +50,15 @@ PATH_STEPS = 8
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open element. `marks` counts the boilerplate elements among it and its ancestors."""
+    """An open element. `marks` counts the boilerplate elements among it and its ancestors.
+
+    It is `barred` if one of those is of a kind that never holds the article, such as an aside or a comment.
+    """
 
     tag: str
     parent: "Element | None" = None
     marks: int = 0
+    barred: bool = False
     in_link: bool = False
     container: "Container | None" = None
 
@@ -57,33 +67,59 @@ class Element:
 class Container:
     """An element that could hold the article. Its `path` names it and its nearest ancestors by tag and class.
 
-    The counts are of its own text, outside boilerplate and inner containers.
+    `label` is its class or id as written. The counts are of its own text, outside boilerplate and inner containers.
     """
 
     parent: "Container | None"
     tag: str
     path: tuple[str, ...]
+    label: str = ""
     marks: int = 0
+    barred: bool = False
     says_content: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
 
 
+@dataclass(frozen=True, slots=True)
+class Hints:
+    """What an element's attributes say of it.
+
+    `names` are its sorted classes, or else its id, without what differs from page to page: numbers and topics.
+    `boilerplate` holds the words among its class, id and role that mark it as such.
+    """
+
+    label: str = ""
+    names: tuple[str, ...] = ()
+    boilerplate: frozenset[str] = frozenset()
+    says_content: bool = False
+    says_header: bool = False
+    is_excluded: bool = False
+
+
+NO_HINTS = Hints()
+
+
 class Page:
-    """`containers` in page order, and `texts`: each run of text with its block's number, its container and marks."""
+    """`containers` in page order, and `texts`: each run of text with its block's number, its container and marks.
+
+    `titles` holds the block and container of each top-level heading.
+    """
 
     def __init__(self, html: str):
         self.containers = [Container(None, "body", ("body",))]
         self.texts: list[tuple[str, int, Container, int]] = []
+        self.titles: list[tuple[int, Container]] = []
         self._top, self._open, self._block = Element("body", container=self.containers[0]), Counter(), 0
         parts = MARKUP.split(html)
         self._add_text(parts[0].removeprefix("﻿"))
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        closings, tags = parts[2::5], [tag and tag.lower() for tag in parts[3::5]]
+        for closing, tag, attributes, text in zip(closings, _unwrapped(closings, tags), parts[4::5], parts[5::5]):
             if closing:
-                self._close(tag.lower())
+                self._close(tag)
             elif tag:
-                self._start(tag.lower(), attributes)
+                self._start(tag, attributes)
             if text:
                 self._add_text(text)
 
@@ -114,18 +150,24 @@ class Page:
             return
 
         top = self._top
-        names, words, is_hidden = _read_attributes(attributes) if attributes else ((), set(), False)
-        says_content = tag in ("article", "main") or not CONTENT_WORDS.isdisjoint(words)
+        # In code, classes only colour the syntax.
+        in_code = tag not in BLOCKS and (self._open["pre"] or self._open["code"])
+        hints = _read_attributes(tag, attributes) if attributes and not in_code else NO_HINTS
+        says_content = hints.says_content or tag in ("article", "main")
         # The header of an article holds its title.
-        is_page_header = (tag == "header" or "header" in words) and not (self._open["article"] or says_content)
-        is_boilerplate = is_hidden or is_page_header or tag == "form" or not BOILERPLATE_WORDS.isdisjoint(words)
-        is_boilerplate = is_boilerplate or tag in NEVER_CONTENT
-        self._top = Element(tag, top, top.marks + is_boilerplate, top.in_link or tag == "a", top.container)
+        in_article = self._open["article"] or self._open["main"] or says_content
+        is_page_header = (tag == "header" or hints.says_header) and not in_article
+        barred = hints.is_excluded or is_page_header or tag in NEVER_CONTENT
+        marks = top.marks + bool(barred or hints.boilerplate or tag == "form")
+        barred = barred or top.barred or not (says_content or hints.boilerplate <= WRAPPING_WORDS)
+        self._top = Element(tag, top, marks, barred, top.in_link or tag == "a", top.container)
         self._open[tag] += 1
         if tag in CONTAINERS:
-            path = (*top.container.path[1 - PATH_STEPS :], ".".join([tag, *names]))
-            self._top.container = Container(top.container, tag, path, self._top.marks, says_content)
+            path = (*top.container.path[1 - PATH_STEPS :], ".".join([tag, *hints.names]))
+            self._top.container = Container(top.container, tag, path, hints.label, marks, barred, says_content)
             self.containers.append(self._top.container)
+        elif tag == "h1":
+            self.titles.append((self._block, top.container))
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, with all that is still open inside it."""
@@ -136,18 +178,40 @@ class Page:
         self._block += tag in BLOCKS
 
 
-def _read_attributes(attributes: str) -> tuple[list[str], set[str], bool]:
-    """An element's generalised names, the words in its class, id and role, and whether it is hidden.
+def _unwrapped(closings: list[str | None], tags: list[str | None]) -> list[str | None]:
+    """The tags, with none in place of the start of a form that wraps the page."""
+    if "form" not in tags:
+        return tags
+    kept, form = list(tags), None
+    for place, (closing, tag) in enumerate(zip(closings, tags)):
+        if tag == "form":
+            form = None if closing else place
+        elif form is not None and tag in LANDMARKS and not closing:
+            kept[form] = None
+    return kept
 
-    The names are its sorted classes, or else its id, without what differs from page to page: numbers and topics.
-    """
+
+def _read_attributes(tag: str, attributes: str) -> Hints:
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names, words = [], set()
-    for key in ("class", "id", "role"):
-        if key in values:
-            labels = ([word.lower() for word in WORD.findall(label)] for label in values[key].split())
-            labels = [label for label in labels if label and label[0] not in DESCRIBING_WORDS]
-            names = names or sorted({"-".join(label) for label in labels})
-            words.update(*labels)
-    is_hidden = "hidden" in values or ("style" in values and INVISIBLE.search(values["style"]) is not None)
-    return names, words, is_hidden
+    if tag in HEADINGS:
+        # A heading's id is made from its text.
+        values.pop("id", None)
+    classes, ids, roles = (_labels(values.get(key, "")) for key in ("class", "id", "role"))
+    labels, names = classes + ids + roles, tuple(sorted({"-".join(label) for label in classes or ids}))
+    words = frozenset().union(*labels)
+    boilerplate = words & BOILERPLATE_WORDS
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
+    return Hints(
+        label=values.get("class") or values.get("id", ""),
+        names=names,
+        boilerplate=boilerplate if LAYOUT_CLASSES.isdisjoint(names) else boilerplate - {"sidebar"},
+        says_content=any(CONTENT_WORDS.intersection(label) and BOILERPLATE_WORDS.isdisjoint(label) for label in labels),
+        says_header="header" in words,
+        is_excluded=bool(is_hidden) or values.get("role") in BOILERPLATE_ROLES,
+    )
+
+
+def _labels(value: str) -> list[list[str]]:
+    """The words of each label in an attribute, less the labels that only describe the page."""
+    labels = ([word.lower() for word in WORD.findall(label)] for label in value.split())
+    return [label for label in labels if label and label[0] not in DESCRIBING_WORDS]

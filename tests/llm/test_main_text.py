@@ -53,6 +53,50 @@ def test_broken_pages(page, expected):
     assert article(page, []) == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<div class=txt>Short.</div><div class=comments><article>{STORY}</article></div>", "Short."),
+        (f"<div class=comment-content>{STORY}</div>", ""),
+        (f"<aside><div class=content>{STORY}</div></aside><article hidden>{STORY}</article>", ""),
+        (f"<div class=sidebar><div class=widget-content>{STORY}</div></div><form><div>{STORY}</div></form>", ""),
+        (f"<main><article>{STORY}</article><article><a href=x>Read this next</a></article></main>", STORY),
+        (f"<div>Our site</div><div><p>{STORY}</div><div>All rights reserved</div>", STORY),
+        (f"<article>{STORY}<div role=dialog>Accept</div><p role=search>Find<p aria-hidden=true>x</article>", STORY),
+    ],
+    ids=["long comments", "comments only", "aside", "sidebar and form", "teaser", "nameless neighbours", "roles"],
+)
+def test_what_surrounds_an_article_never_stands_in_for_it(page, expected):
+    assert article(page, []) == expected
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<main><h1>Title</h1><div class=content>{STORY}</div></main>", f"Title {STORY}"),
+        (f"<h1>Site</h1><main><header><h1>Title</h1></header><div class=entry>{STORY}</div></main>", f"Title {STORY}"),
+        (f"<div class='layout sidebar-left'><div class=txt>{STORY}</div><div class=sidebar>More</div></div>", STORY),
+        (f"<form><nav>Home</nav><div class=txt>{STORY}</div><button>Send</button></form>", STORY),
+        (f"<article>{STORY}<pre>x = 1 <span class=comment># one</span></pre></article>", f"{STORY} x = 1 # one"),
+        (f"<article>{STORY}<h2 id=related-work>Related work</h2></article>", f"{STORY} Related work"),
+        (f"<div class=txt>{STORY}</div><div class=ad>Buy</div><div class=txt>End.</div>", f"{STORY} End."),
+        (f"<div class='menu-closed sticky-footer'><article>{STORY}</article></div>", STORY),
+    ],
+    ids=["title", "title in a header", "layout", "page in a form", "code", "heading anchor", "two parts", "page state"],
+)
+def test_no_part_of_an_article_is_taken_for_boilerplate(page, expected):
+    assert article(page, []) == expected
+
+
+def test_the_host_tells_apart_classes_that_differ_only_in_their_numbers(spark):
+    def page(story: str, chatter: str) -> str:
+        return f"<div class=c1>Our site</div><div class=c2><p>{story}</div><div class=c3><p>{chatter}</div>"
+
+    htmls = [*[page(STORY, "Nice.")] * 3, page("Short news.", prose(5, 300)), "<div class=c2>Alone.</div>"]
+    pages = spark.createDataFrame([(number, "https://a.example/", each) for number, each in enumerate(htmls)], PAGES)
+    assert [row.text for row in by_id(extract_main_text(pages), "page_id")] == [*[STORY] * 3, "Short news.", "Alone."]
+
+
 def test_the_host_overrules_a_page_whose_chatter_outweighs_its_article(spark):
     def page(number: int, story: str, chatter: str) -> str:
         return f"<div class='box-{number} wide'><p>{story}</p></div><div class='below'><p>{chatter}</p></div>"
