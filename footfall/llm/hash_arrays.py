@@ -1,49 +1,100 @@
 """Tables from 64-bit hashes to rows of counts: sorted arrays that tasks write, and other tasks map into memory.
 
-A table is cut into shards by hash, each an Arrow file in the shared folder. Within a shard, a directory leads from the
+A table is cut into shards by hash, each small enough for a task to build. Within a shard, a directory leads from the
 upper half of a hash to a bucket of a few sorted entries, so an entry need keep only the lower half. Most entries have
 one of a few small rows, which are therefore stored once and referred to by number (Pauls and Klein, 2011).
+
+Finished shards are laid end to end in volumes. A volume is one file, one mapping and one vectorised search, so a
+large table does not cost a reader a file and a search for each of its shards.
 """
 
+import math
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, groups, mix, narrowed, offsets_of
 from footfall.llm.blocks import shard_of
+from footfall.session import shuffle_partitions
+from footfall.sources.folders import Folder
+from footfall.workspace import new_folder
 
 BUCKET_ENTRIES = 8
+VOLUME_SHARDS = 128
+# The buckets of this many hashes stay in the processor's cache from one step of the search to the next.
+HASHES_AT_ONCE = 8192
+# The arrays of a shard, in the order in which they are stored, as they are when it has no entries.
+EMPTY_SHARD = {"directory": [0, 0], "keys": [], "codes": [], "rows": []}
+
+
+@dataclass(frozen=True)
+class Volume:
+    """Each of the `arrays` of several shards laid end to end, and where each shard's part of it `starts`."""
+
+    arrays: dict[str, np.ndarray]
+    starts: dict[str, np.ndarray]
+
+    def search(self, hashes: np.ndarray, parts: np.ndarray, shards: int, fields: int) -> np.ndarray:
+        """Binary search for all hashes at once, each within its bucket in the part that holds its shard."""
+        directory, keys, codes, rows = self.arrays.values()
+        first_bucket, first_key, _, first_row = (starts[parts] for starts in self.starts.values())
+        buckets = first_bucket + _bucket_of(hashes, shards, self.starts["directory"][parts + 1] - first_bucket - 1)
+        places, lasts = first_key + directory[buckets], first_key + directory[buckets + 1] - 1
+        wanted, filled = hashes.astype(keys.dtype), places <= lasts
+        np.minimum(places, lasts, out=places)
+        for bit in reversed(range(int((lasts - places).max()).bit_length())):
+            probes = np.minimum(places + (1 << bit), lasts)
+            places += (probes - places) * (keys[probes] <= wanted)
+        found = rows.reshape(-1, fields).take(first_row // fields + codes[places], axis=0, mode="clip")
+        return found * (filled & (keys[places] == wanted))[:, None]
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table with `fields` counts per hash. `files` names the file in `folder` of each shard that has entries."""
+    """A table with `fields` counts per hash. `files` names the file in `folder` of each volume that has entries."""
 
     folder: str
     files: dict[int, str]
     shards: int
     fields: int
+    volume_shards: int
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """A matrix with a row per field and a column per hash, which holds zeros for the hashes that are absent."""
         found = np.zeros((len(hashes), self.fields), np.int64)
-        for shard, positions in groups(shard_of(hashes, self.shards)):
-            if shard in self._mapped:
-                found[positions] = _search(hashes[positions], self.shards, self.fields, **self._mapped[shard])
+        numbers, parts = np.divmod(shard_of(hashes, self.shards).view(np.int64), self.volume_shards)
+        for number, positions in groups(numbers):
+            if volume := self._mapped.get(number):
+                for own in np.array_split(positions, math.ceil(len(positions) / HASHES_AT_ONCE)):
+                    found[own] = volume.search(hashes[own], parts[own], self.shards, self.fields)
         return found.T
 
     @cached_property
-    def _mapped(self) -> dict[int, dict[str, np.ndarray]]:
-        """The arrays of each shard. The workers of a machine share their pages, which are read as they are needed."""
+    def _mapped(self) -> dict[int, Volume]:
+        """The volumes by number. The workers of a machine share their pages, which are read as they are needed."""
         folder = _mounted_path(self.folder) or SparkFiles.get(self.folder.rpartition("/")[2])
-        return {shard: _map_arrays(f"{folder}/{name}") for shard, name in self.files.items()}
+        return {number: _map_volume(f"{folder}/{name}") for number, name in self.files.items()}
+
+
+@contextmanager
+def shard_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder for the shards that a block writes and binds, and remove that folder when the block ends."""
+    own_folder = _created_folder(spark, "shards")
+    try:
+        yield own_folder.uri
+    finally:
+        own_folder.remove()
 
 
 def write_shard(folder: str, shards: int, hashes: np.ndarray, counts: np.ndarray, whole_hashes: bool = False) -> str:
@@ -71,49 +122,96 @@ def write_shard(folder: str, shards: int, hashes: np.ndarray, counts: np.ndarray
     }
     batch = pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(row)], row) for key, row in arrays.items()})
     name = f"{uuid.uuid4().hex}.arrow"
-    system, path = FileSystem.from_uri(_mounted_path(folder) or folder)
+    system, path = _file_system(folder)
     with system.open_output_stream(f"{path}/{name}") as file, pa.ipc.new_file(file, batch.schema) as writer:
         writer.write_batch(batch)
     return name
 
 
-def share(spark: SparkSession, folder: str) -> None:
-    """Let workers map a finished folder. Unless it is mounted on them, Spark fetches it once for each executor."""
+def bind_tables(receipts: DataFrame, source: str, shards: int, fields: Sequence[int]) -> list[HashArrays]:
+    """Bind the shards in the folder `source` into tables with these numbers of `fields`, ready for workers to map.
+
+    A receipt gives the `table`, counted from 0, the `shard` and the `file`. Only a name per volume is fetched. Unless
+    the shared folder is mounted on the workers, Spark copies the volumes once to each executor.
+    """
+    spark, volume_shards = receipts.sparkSession, VOLUME_SHARDS
+    folder = _created_folder(spark, "volumes").uri
+
+    def bind(rows: pa.Table) -> pa.Table:
+        files = dict(zip(rows["shard"].to_pylist(), rows["file"].to_pylist()))
+        own = range(rows["volume"][0].as_py() * volume_shards, shards)[:volume_shards]
+        name = write_volume(folder, source, [files.get(shard) for shard in own])
+        return rows.select(["table", "volume"])[:1].append_column("file", [[name]])
+
+    placed = receipts.select("table", "shard", "file", F.floor(F.col("shard") / volume_shards).alias("volume"))
+    # A fixed width keeps adaptive execution from merging volumes, whose receipts are much smaller than their work.
+    volumes = placed.repartition(shuffle_partitions(spark), "table", "volume").groupBy("table", "volume")
+    bound = volumes.applyInArrow(bind, placed.select("table", "volume", "file").schema.toNullable()).collect()
     if not _mounted_path(folder):
         spark.sparkContext.addFile(folder, recursive=True)
+    return [
+        HashArrays(folder, {row.volume: row.file for row in bound if row.table == table}, shards, count, volume_shards)
+        for table, count in enumerate(fields)
+    ]
 
 
-def _mounted_path(folder: str) -> str | None:
-    address = urlparse(folder)
-    return address.path if address.scheme == "file" else None
+def write_volume(folder: str, source: str, files: Sequence[str | None]) -> str:
+    """Copy consecutive shards, None for an empty one, into a new file, holding one array of one shard at a time.
+
+    For each array the file has two NumPy records: where its parts start, and the parts themselves.
+    """
+    name = f"{uuid.uuid4().hex}.volume"
+    system, path = _file_system(folder)
+    with system.open_output_stream(f"{path}/{name}") as volume:
+        for array in EMPTY_SHARD:
+            sizes, types = zip(*((len(part), part.dtype) for part in _read_parts(source, files, array)))
+            dtype = np.result_type(*set(types))
+            npy.write_array(volume, offsets_of(sizes))
+            npy.write_array_header_1_0(volume, {"descr": dtype.str, "fortran_order": False, "shape": (sum(sizes),)})
+            for part in _read_parts(source, files, array):
+                volume.write(part.astype(dtype).tobytes())
+            volume.write(bytes(-volume.tell() % npy.ARRAY_ALIGN))
+    return name
 
 
-def _map_arrays(path: str) -> dict[str, np.ndarray]:
+def _read_parts(source: str, files: Sequence[str | None], array: str) -> Iterator[np.ndarray]:
+    system, path = _file_system(source)
+    options = pa.ipc.IpcReadOptions(included_fields=[list(EMPTY_SHARD).index(array)])
+    for name in files:
+        if name is None:
+            yield np.array(EMPTY_SHARD[array], np.uint8)
+            continue
+        with system.open_input_file(f"{path}/{name}") as file:
+            yield pa.ipc.open_file(file, options=options).get_batch(0)[array].values.to_numpy()
+
+
+def _map_volume(path: str) -> Volume:
+    arrays, starts = {}, {}
     with pa.memory_map(path) as file:
-        batch = pa.ipc.open_file(file).get_batch(0)
-    return {name: batch[name].values.to_numpy() for name in batch.schema.names}
+        for array in EMPTY_SHARD:
+            starts[array] = npy.read_array(file)
+            npy.read_magic(file)
+            (size,), _, dtype = npy.read_array_header_1_0(file)
+            arrays[array] = np.frombuffer(file.read_buffer(size * dtype.itemsize), dtype)
+            file.read(-file.tell() % npy.ARRAY_ALIGN)
+    return Volume(arrays, starts)
 
 
-def _bucket_of(hashes: np.ndarray, shards: int, buckets: int) -> np.ndarray:
-    """Spread a shard's hashes over its buckets by what the choice of the shard has left of their upper half."""
-    return shard_of(((hashes >> 32) * np.uint64(shards)) << 32, buckets).view(np.int64)
+def _created_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.create()
+    return folder
 
 
-def _search(
-    hashes: np.ndarray,
-    shards: int,
-    fields: int,
-    directory: np.ndarray,
-    keys: np.ndarray,
-    codes: np.ndarray,
-    rows: np.ndarray,
-) -> np.ndarray:
-    """Binary search for all hashes at once, each within its bucket."""
-    buckets, wanted = _bucket_of(hashes, shards, len(directory) - 1), hashes.astype(keys.dtype)
-    places, lasts = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64) - 1
-    filled = places <= lasts
-    np.minimum(places, lasts, out=places)
-    for bit in reversed(range(int((lasts - places).max()).bit_length())):
-        probes = np.minimum(places + (1 << bit), lasts)
-        places += (probes - places) * (keys[probes] <= wanted)
-    return rows.reshape(-1, fields).take(codes[places], axis=0) * (filled & (keys[places] == wanted))[:, None]
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(_mounted_path(folder) or folder)
+
+
+def _mounted_path(folder: str) -> str | None:
+    address = urlparse(folder)
+    return address.path if address.scheme == "file" else None
+
+
+def _bucket_of(hashes: np.ndarray, shards: int, buckets: np.ndarray | int) -> np.ndarray:
+    """Spread a shard's hashes over its buckets by what the choice of the shard has left of their upper half."""
+    return shard_of(((hashes >> 32) * np.uint64(shards)) << 32, buckets).view(np.int64)

@@ -14,15 +14,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, Ragged, counted, mix, narrowed, offsets_of, ranges, runs, struct_of
 from footfall.llm.blocks import BLOCKS, SEND_BYTES, SHARD_BYTES, Shards, shards_for, unpack
-from footfall.llm.frames import releasing_shuffles, with_fields
-from footfall.llm.hash_arrays import HashArrays, share, write_shard
+from footfall.llm.frames import store, with_fields
+from footfall.llm.hash_arrays import HashArrays, bind_tables, shard_folder, write_shard
 from footfall.llm.text import map_texts, text_slices, whole_text, word_hashes
-from footfall.sources.folders import Folder
-from footfall.workspace import new_folder
+from footfall.workspace import measure
 
 END_HASH = GOLDEN
 # Word numbers: 0 is any unknown word, 1 the padding before a text.
@@ -70,18 +70,18 @@ def fit_ngram_model(docs: DataFrame, order: int = 3, shard_bytes: int = SHARD_BY
             ngrams = [stream[places - back] for back in reversed(range(order))]
             yield _send(np.vstack([*ngrams, np.ones(len(places), np.uint8)]), order, shards)
 
-    folder, rows = _model_folder(spark, "ngrams"), texts.mapInArrow(send_ngrams, BLOCKS)
-    for length in range(order, 0, -1):
-        rows = shards.receive(rows).applyInArrow(_order_step(length, shards, folder), BLOCKS_AND_RECEIPTS)
-    receipts = _finish(rows.select("shard", "receipt.*"), folder)
-
-    tables, tallies = [], []
-    for length in range(1, order + 1):
-        own = [receipt for receipt in receipts if receipt.order == length]
-        fields = 1 if length == order else LOWER_FIELDS
-        tables.append(HashArrays(folder, {row.shard: row.file for row in own}, shards.count, fields))
-        tallies.append(sum((np.array(row.tallies) for row in own), np.zeros(5, np.int64)))
-    empty_context = sum(row.total for row in receipts if row.order == 1), *tallies[0][:2], tallies[0][2:].sum()
+    with shard_folder(spark) as folder:
+        rows = texts.mapInArrow(send_ngrams, BLOCKS)
+        for length in range(order, 0, -1):
+            rows = shards.receive(rows).applyInArrow(_order_step(length, shards, folder), BLOCKS_AND_RECEIPTS)
+        receipts = store(rows.select("shard", "receipt.*")).withColumn("table", F.col("order") - 1)
+        tables = bind_tables(receipts, folder, shards.count, [*[LOWER_FIELDS] * (order - 1), 1])
+
+    totals, tallies = np.zeros(order, np.int64), np.zeros((order, 5), np.int64)
+    sums = (F.sum(F.col("tallies")[place]) for place in range(5))
+    for table, total, *own in receipts.groupBy("table").agg(F.sum("total"), *sums).collect():
+        totals[table], tallies[table] = total, own
+    empty_context = totals[0], *tallies[0][:2], tallies[0][2:].sum()
     return NgramModel(words, tokens, types, tables, [estimate_discounts(tally[:4]) for tally in tallies], empty_context)
 
 
@@ -125,7 +125,6 @@ def estimate_discounts(tallies: np.ndarray) -> np.ndarray:
 
 def _count_words(texts: DataFrame, shards: Shards) -> tuple[HashArrays, int, int]:
     """The table of words, with the numbers of all tokens and of distinct ones."""
-    folder = _model_folder(texts.sparkSession, "words")
 
     def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SEND_BYTES):
@@ -141,10 +140,12 @@ def _count_words(texts: DataFrame, shards: Shards) -> tuple[HashArrays, int, int
         file = write_shard(folder, shards.count, hashes, np.vstack([counts, numbers]), whole_hashes=True)
         return pa.Table.from_pylist([{"shard": shard, "file": file, "tokens": int(counts.sum()), "types": len(counts)}])
 
-    grouped = shards.receive(texts.mapInArrow(send_words, BLOCKS))
-    receipts = _finish(grouped.applyInArrow(store_words, "shard long, file string, tokens long, types long"), folder)
-    words = HashArrays(folder, {row.shard: row.file for row in receipts}, shards.count, fields=2)
-    return words, sum(row.tokens for row in receipts), sum(row.types for row in receipts)
+    with shard_folder(texts.sparkSession) as folder:
+        grouped = shards.receive(texts.mapInArrow(send_words, BLOCKS))
+        receipts = store(grouped.applyInArrow(store_words, "shard long, file string, tokens long, types long"))
+        (words,) = bind_tables(receipts.withColumn("table", F.lit(0)), folder, shards.count, fields=[2])
+    sizes = measure(receipts, tokens=F.sum("tokens"), types=F.sum("types"))
+    return words, sizes["tokens"] or 0, sizes["types"] or 0
 
 
 def _order_step(length: int, shards: Shards, folder: str) -> Callable[[pa.Table], pa.Table]:
@@ -234,17 +235,3 @@ def _probabilities(model: NgramModel, stream: np.ndarray, places: np.ndarray) ->
         np.divide(mass, total, out=probabilities, where=total > 0)
         context = as_context
     return probabilities[places]
-
-
-def _model_folder(spark: SparkSession, purpose: str) -> str:
-    folder = Folder(spark, new_folder(spark, purpose))
-    folder.create()
-    return folder.uri
-
-
-def _finish(receipts: DataFrame, folder: str) -> list[Row]:
-    """Run the job that fills a folder, and fetch its receipts, one per file."""
-    with releasing_shuffles(receipts.sparkSession):
-        rows = receipts.collect()
-    share(receipts.sparkSession, folder)
-    return rows

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import groups
 from footfall.llm.blocks import shard_of
-from footfall.llm.hash_arrays import HashArrays, write_shard
+from footfall.llm.hash_arrays import HashArrays, write_shard, write_volume
 from footfall.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, fit_ngram_model, score_texts
 from footfall.llm.queries import document_perplexities
+from footfall.workspace import shared_folder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_extras, words_of
 
 START, END = " start", " end"
@@ -59,6 +61,7 @@ def test_the_plain_model_gives_distributions():
 @pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**6), (2, 10**6), (3, 6000), (4, 10**6)])
 def test_scores_equal_those_of_the_plain_model(spark, order, shard_bytes, monkeypatch):
     monkeypatch.setattr("footfall.llm.blocks.FAN_OUT", 12)
+    monkeypatch.setattr("footfall.llm.hash_arrays.VOLUME_SHARDS", 5)
     texts = [*(prose(seed, 25, 1200) for seed in range(290, 310)), "A B c d", "a b c d", "</s> <s>", *ODD_TEXTS[:-2]]
     plain, model = PlainModel(TRAINING, order), fit_ngram_model(documents(spark, TRAINING), order, shard_bytes)
     assert (model.tokens, model.types) == (plain.words.total(), len(plain.words))
@@ -71,6 +74,12 @@ def test_scores_equal_those_of_the_plain_model(spark, order, shard_bytes, monkey
         assert (row.base_score, row.score, row.perplexity) == pytest.approx((base, score, 10 ** (-score / len(counts))))
 
 
+def test_many_shards_leave_one_file_per_table(spark):
+    model = fit_ngram_model(documents(spark, TRAINING), shard_bytes=3000)
+    assert model.words.shards > 30 and [len(table.files) for table in (model.words, *model.tables)] == [1] * 4
+    assert not list(Path(shared_folder(spark)).glob("footfall-shards-*"))
+
+
 def test_a_model_of_no_texts(spark):
     empty = documents(spark, [])
     model = fit_ngram_model(empty)
@@ -98,5 +107,7 @@ def test_hash_arrays_find_every_entry_and_nothing_else(tmp_path, entries, whole_
     counts = np.vstack([chance.integers(1, 4, entries), chance.integers(2**40, size=entries)])
     shards = groups(shard_of(present, 5))
     files = {shard: write_shard(folder, 5, present[own], counts[:, own], whole_hashes) for shard, own in shards}
-    table = HashArrays(folder, files, 5, fields=2)
+    bound = {shard // 3 for shard in files}
+    volumes = {own: write_volume(folder, folder, [files.get(3 * own + part) for part in range(3)]) for own in bound}
+    table = HashArrays(folder, volumes, 5, fields=2, volume_shards=3)
     assert (table.lookup(present) == counts).all() and not table.lookup(absent).any()
