@@ -6,17 +6,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged, counted
+from footfall.llm.arrays import Ragged, counted, struct_of
 from footfall.llm.frames import hashed_sample, one_row_per_id, store
-from footfall.llm.learning import fit_softmax, predict_softmax
+from footfall.llm.learning import descend, softmax
 from footfall.llm.text import map_texts, text_slices, utf8, whole_text, word_hashes
 
 BYTE_FEATURE_SCALE = 8
 # A word tells of a domain only if its excess there is this many standard deviations.
 LEAST_EXCESS = 2
+# A run of anything but letters, their marks, digits and white space.
+SIGNS = r"[^\pL\pM\pN\s]+"
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,11 @@ class DomainClassifier:
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of words of each text, and its row of probabilities in the order of `domains`."""
-        tokens, features = _features(texts, self.words)
-        return tokens, predict_softmax(features.astype(np.float64), self.weights)
+        shares, held = _byte_shares(texts).astype(np.float64), _held_words(texts, self.words)
+        return word_hashes(texts).sizes, _predict(held, shares, self.weights)
 
 
-def fit_domains(
-    docs: DataFrame, labels: DataFrame, domains: list[str], sample_size: int = 8000, words_per_domain: int = 32
-) -> DomainClassifier:
+def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], sample_size: int = 8000) -> DomainClassifier:
     """Learn the `domains` from `labels` (`doc_id`, `domain`) and the whole `text` of the labelled documents.
 
     A hashed sample of at most `sample_size` labelled documents is used, which also bounds the one broadcast. Labels
@@ -49,21 +49,21 @@ def fit_domains(
     sample = store(texts.join(chosen, "doc_id"))
 
     sizes = dict(sample.groupBy("domain").count().collect())
-    words = _telling_words(sample, sizes, words_per_domain) if sizes else np.zeros(0, np.uint64)
+    words = _telling_words(sample, sizes) if sizes else np.zeros(0, np.uint64)
     weights = np.zeros((len(words) + 256 + 1, len(domains)))
     if sizes:
-        features, targets = _examples(sample, words, domains)
-        weights += fit_softmax(features, targets, steps=300, penalty=0.1)
+        held, shares, targets = _examples(sample, words, domains)
+        weights += _fit(held, len(words), shares, targets, steps=300, penalty=0.1)
         weights[-1, ~targets.any(axis=0)] = -np.inf
     return DomainClassifier(domains, words, weights)
 
 
-def _telling_words(sample: DataFrame, sizes: dict[str, int], count: int) -> np.ndarray:
-    """For each domain, the words whose excess of documents in it has the greatest chi-square."""
+def _telling_words(sample: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Every word whose excess of documents in some domain is above `LEAST_EXCESS`."""
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Ragged.of([counted(row)[0] for row in word_hashes(batch["text"])])
+            words = Ragged.of([counted(row)[0] for row in _words(batch["text"])])
             yield pa.record_batch({"word": words.values.view(np.int64), "domain": batch["domain"].take(words.owners)})
 
     def excess(domain: str) -> Column:
@@ -73,26 +73,68 @@ def _telling_words(sample: DataFrame, sizes: dict[str, int], count: int) -> np.n
 
     held = sample.mapInArrow(holders, "word long, domain string")
     scores = held.groupBy("word").agg(F.array(*map(excess, sizes)).alias("scores")).select("word", F.inline("scores"))
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("score"), "word"))
-    best = scores.withColumn("rank", rank).where((F.col("rank") <= count) & (F.col("score") > LEAST_EXCESS))
-    return np.unique(best.toArrow()["word"].to_numpy().view(np.uint64))
+    telling = scores.where(F.col("score") > LEAST_EXCESS).select("word")
+    return np.unique(telling.toArrow()["word"].to_numpy().view(np.uint64))
 
 
-def _examples(sample: DataFrame, words: np.ndarray, domains: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's features and one-hot labels. Its texts stay on the executors."""
+def _examples(sample: DataFrame, words: np.ndarray, domains: list[str]) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The sample's telling words, byte shares and one-hot labels. Its texts stay on the executors."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        return Ragged.of(_features(texts, words)[1]).to_arrow()
+        return struct_of(held=_held_words(texts, words).to_arrow(), shares=Ragged.of(_byte_shares(texts)).to_arrow())
 
-    described = sample.select("doc_id", "domain", map_texts(describe, "array<float>").alias("features"))
-    rows = described.toArrow().sort_by("doc_id")
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return features, np.equal.outer(rows["domain"].to_numpy(), np.array(domains, object)).astype(np.float32)
+    features = map_texts(describe, "held array<int>, shares array<float>").alias("features")
+    rows = sample.select("doc_id", "domain", features).toArrow().sort_by("doc_id")
+    held, shares = rows["features"].combine_chunks().flatten()
+    targets = np.equal.outer(rows["domain"].to_numpy(), np.array(domains, object))
+    return Ragged.from_arrow(held), shares.flatten().to_numpy().reshape(len(rows), -1).astype(np.float64), targets
 
 
-def _features(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = word_hashes(texts)
-    holds = np.zeros((len(texts), len(words) + 1), np.float32)
-    holds[hashes.owners, pc.index_in(hashes.values, pa.array(words)).fill_null(len(words)).to_numpy()] = 1
+def _fit(held: Ragged, n_words: int, shares: np.ndarray, targets: np.ndarray, steps: int, penalty: float) -> np.ndarray:
+    """The weights of the regression, with each word scaled by its log odds ratio (Wang and Manning, 2012).
+
+    So the penalty spares a rare word that only one domain uses more than the many that are in excess by chance.
+    """
+    owners = held.owners
+
+    def by_word(values: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(held.values, column[owners], n_words) for column in values.T])
+
+    prior, inside = (targets.sum(axis=0) + 1) / (len(targets) + 2), by_word(targets)
+    outside = inside.sum(axis=1, keepdims=True) - inside
+    scales = np.ones((n_words + shares.shape[1] + 1, targets.shape[1]))
+    scales[:n_words] = np.maximum(np.log1p(inside / prior) - np.log1p(outside / (1 - prior)), 0)
+    weights = np.zeros_like(scales)
+
+    def gradients() -> list[np.ndarray]:
+        errors = _predict(held, shares, scales * weights) - targets
+        by_feature = scales[:-1] * np.vstack([by_word(errors), shares.T @ errors])
+        return [np.vstack([by_feature + penalty * weights[:-1], errors.sum(axis=0)])]
+
+    descend([weights], gradients, steps, rate=0.3)
+    return scales * weights
+
+
+def _predict(held: Ragged, shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each text's probabilities. `weights` has a row for each word, then one for each byte, and last the bias."""
+    by_words = np.column_stack([held.sums(column[held.values]) for column in weights.T])
+    return softmax(by_words + shares @ weights[-1 - shares.shape[1] : -1] + weights[-1])
+
+
+def _words(texts: pa.Array) -> Ragged:
+    """The hashes of each text's words in lower case. A run of signs is split off, and is a word of its own."""
+    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), SIGNS, r" \0 "))
+
+
+def _held_words(texts: pa.Array, words: np.ndarray) -> Ragged:
+    """For each text, the distinct places in `words` of the words that it holds."""
+    hashes = _words(texts)
+    places = pc.index_in(hashes.values, pa.array(words)).fill_null(-1).to_numpy()
+    pairs, _ = counted((hashes.owners * len(words) + places)[places >= 0])
+    owners, places = np.divmod(pairs, max(len(words), 1))
+    return Ragged(places.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+
+def _byte_shares(texts: pa.Array) -> np.ndarray:
     shares = np.array([np.bincount(row, minlength=256) / max(len(row), 1) for row in utf8(texts)], np.float32)
-    return hashes.sizes, np.hstack([holds[:, :-1], BYTE_FEATURE_SCALE * np.sqrt(shares)])
+    return BYTE_FEATURE_SCALE * np.sqrt(shares)
