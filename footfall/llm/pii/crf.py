@@ -12,10 +12,14 @@ SWEEPS = 6
 
 @dataclass(frozen=True)
 class Graph:
-    """`features` has a column of feature numbers per node, and `edges` a column per edge: its two nodes and kind."""
+    """`features` has a column of feature numbers per node, and `edges` a column per edge: its two nodes and kind.
+
+    `shares` says for each edge how much of its message the first node takes in.
+    """
 
     features: np.ndarray
     edges: np.ndarray
+    shares: np.ndarray | float = 1.0
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ def propagate(graph: Graph, potentials: Potentials) -> tuple[np.ndarray, np.ndar
         for kind, own in by_kind:
             messages[0, own] = np.log(second[own] @ factors[kind].T)
             messages[1, own] = np.log(first[own] @ factors[kind])
+        messages[0] *= np.reshape(graph.shares, (-1, 1))
         received = (np.bincount(slots.ravel(), label.ravel()) for label in np.moveaxis(messages, 2, 0))
         beliefs = evidence[linked] + np.column_stack(list(received))
     evidence[linked] = beliefs

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import hashed_sample
-from footfall.llm.pii.features import CUES
+from footfall.llm.pii.features import COMMON_WORDS, CUES, LOOSE_CUES
 from footfall.llm.pii.rules import Span, luhn_sum
 from footfall.llm.text import whole_text
 
@@ -28,6 +28,7 @@ WORLD_PHONES = ("+9 (999) 999-9999", "+99 99 9999 9999", "+99 999 9999999", "+99
 LOCAL_PHONES = ("999-9999", "999-999-9999", "999.999.9999", "9999999999", "9999/9999999", "(999) 999-9999")
 CARDS = ("9999999999999999", "9999-9999-9999-9999", "9999 9999 9999 9999", "999999999999999")
 SECRETS = ("9a99aa9a" * 5, "a9aa9a9a" * 5, "A9A99A9A" * 3, "aa_Aa9Aa99aA9aaA9", "aaaaaaa9")
+WORD_SECRETS = ("aaaaaa", "aaaaaaaaa", "aaaa-aaaaa-aaa", "Aaaaaaaa")
 LEAD_INS = ("aaa ", "aaa ", "Aaaa. ", "Aaaa, ")
 LEAD_OUTS = (" aaa", ", aaa", ". Aaaa", "\nAaaa", ", AAAA")
 HEADLINES = ("AAAAA", "AAA AAAA AA", "AAAA!! AAA, AAAAA. AA", "Aaaa. Aaa. Aa, Aaa", "Aaa Aaaa Aa Aaaa Aaa Aaaaa Aaa")
@@ -46,9 +47,9 @@ def seed_examples(docs: DataFrame, sample_size: int = 600) -> list[Example]:
 def _plant(background: str, chance: random.Random) -> Example:
     # Without its cue words, a background announces no personal data that would go unlabelled.
     phrases: list[Phrase] = [[(word, None)] for word in CUE_WORD.sub("word", background).split(" ")]
-    for story in (chance.choice([_person, _phone, _card, _secret]), _look_alikes):
+    for story in (chance.choice([_person, _phone, _card, _secret]), _look_alikes, _plain_words, _prose):
         for phrase in story(chance):
-            padded = [(_made_up(chance, LEAD_INS), None), *phrase, (_made_up(chance, LEAD_OUTS), None)]
+            padded = [(_made_up(chance, LEAD_INS), None), *phrase, (_lead_out(chance), None)]
             phrases.insert(chance.randint(0, len(phrases)), padded)
     text, spans = "", []
     for phrase in phrases:
@@ -65,6 +66,8 @@ def _person(chance: random.Random) -> Iterator[Phrase]:
     yield [cue, (name, "name")]
     for _ in range(chance.choice([0, 1, 2, 6])):
         yield [(chance.choice([name, name.split()[0], name.split()[-1], name.split()[-1].upper()]), "name")]
+    if chance.random() < 0.3:
+        yield [(name.split()[-1].lower(), None)]
 
 
 def _phone(chance: random.Random) -> Iterator[Phrase]:
@@ -97,6 +100,35 @@ def _secret(chance: random.Random) -> Iterator[Phrase]:
         yield [(secret, "secret")]
 
 
+def _plain_words(chance: random.Random) -> Iterator[Phrase]:
+    """A name or secret that looks like any word, so that only what leads to it gives it away."""
+    role = chance.choice(["title", "name", "secret"])
+    firm = _firm_cue(chance, role, *((". ", " ") if role == "title" else (": ", " is ")))
+    cue = firm if role == "title" or chance.random() < 0.6 else _cue(chance, role, ": ", "=", ' = "')
+    if role == "secret":
+        value, kind, ending = _made_up(chance, WORD_SECRETS), "secret", ""
+    else:
+        value, kind, ending = _made_up(chance, NAMES).lower(), "name", chance.choice([",", ".", " and"])
+    yield [cue, (value, kind), (ending, None)]
+    for _ in range(chance.choice([0, 0, 1, 3])):
+        yield [(chance.choice([value, value.split()[0], value.split()[-1], value.title()]), kind)]
+
+
+def _prose(chance: random.Random) -> Iterator[Phrase]:
+    """Cue words in their everyday use, followed by words that may come again."""
+    role, words = chance.choice(["name", "phone", "card", "secret"]), _made_up(chance, NAMES).lower()
+    leads = [
+        _cue(chance, role, " ", " ", ", ", ". ", " on ")[0],
+        _firm_cue(chance, chance.choice(["name", "secret"]), " ", ", ", ". ")[0],
+        _cue(chance, chance.choice(["phone", "card"]), ": ", " is ")[0],
+        chance.choice(LOOSE_CUES.split()) + chance.choice([" ", ". ", " is "]),
+    ]
+    yield [(chance.choice(leads) + words, None)]
+    if chance.random() < 0.5:
+        yield [(chance.choice([words, words, words.title()]), None)]
+    yield [_cue(chance, chance.choice(list(CUES)), " ", ": ", " is "), (chance.choice(COMMON_WORDS.split()), None)]
+
+
 def _look_alikes(chance: random.Random) -> Iterator[Phrase]:
     """Values that nothing announces, words beside rule matches, and cues that announce nothing."""
     for shapes in (NAMES + HEADLINES, SECRETS + CARDS + LOCAL_PHONES, NUMBERS + BESIDE_MATCHES):
@@ -111,6 +143,14 @@ def _look_alikes(chance: random.Random) -> Iterator[Phrase]:
     )
 
 
+def _lead_out(chance: random.Random) -> str:
+    """What follows a phrase. Now and then that is a rule match, as personal data of several kinds stands together."""
+    if chance.random() < 0.9:
+        return _made_up(chance, LEAD_OUTS)
+    matches = [_made_up(chance, (shape,)) for shape in ("aaa@aaaa.aaa", "19.9.99.9", WORLD_PHONES[0])]
+    return f"{chance.choice(',.')} {chance.choice([*matches, _card_number(chance)])},"
+
+
 def _card_number(chance: random.Random) -> str:
     digits = _made_up(chance, ("9" * 15,))
     return digits + str(-luhn_sum(f"{digits}0") % 10)
@@ -121,6 +161,11 @@ def _cue(chance: random.Random, role: str, *separators: str) -> tuple[str, None]
     return chance.choice([word, word.title(), word.upper()]) + chance.choice(separators), None
 
 
+def _firm_cue(chance: random.Random, role: str, *separators: str) -> tuple[str, None]:
+    word = chance.choice([word for word in CUES[role].split() if word not in LOOSE_CUES.split()])
+    return chance.choice([word, word.title()]) + chance.choice(separators), None
+
+
 def _made_up(chance: random.Random, shapes: tuple[str, ...]) -> str:
     alphabets = {"9": string.digits, "a": string.ascii_lowercase, "A": string.ascii_uppercase}
     return "".join(chance.choice(alphabets.get(sign, sign)) for sign in chance.choice(shapes))

@@ -2,11 +2,13 @@
 
 Tokens are the nodes. Chain edges join neighbours. Skip edges join each token to the nearest like token before and
 after it that has evidence of its own, a cue or a rule match, however far away in the document. Tokens are alike if
-they agree but for case and punctuation, and numbers also if they end in the same seven digits. Lower-case words are
-never personal data by themselves, so they are fixed as such and left out; they act through their neighbours' features.
+they agree but for case and punctuation, and numbers also if they end in the same seven digits. A word of lower-case
+or caseless letters is a node if a cue announces it or a like token of its text. Nothing could tell the other such
+words from prose, so they are left out; they act through their neighbours' features.
 """
 
 import math
+import unicodedata
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -30,24 +32,40 @@ CUES = {
     "nobody": "sir madam customer team all colleagues friends",
 }
 Cue = IntEnum("Cue", ["none", *CUES], start=0)
+# Cues that prose goes on after as a rule, and the fillers that equate a cue with its value.
+LOOSE_CUES = "ms herr frau monsieur madame señor señora dear regards sincerely signed token key secret"
+COPULAS = "is ist est es"
+# Words that, in lower case, go on with the sentence after a cue or a name.
+COMMON_WORDS = """a about after again all also an and are as asked at be because been before but by can correct could
+    did do does empty for from had has have he her here his i if in incorrect invalid is it its missing must my no not
+    now of on or our required said says she should so that the their then there they this to today told too unknown
+    very was we were when which who will with would wrong you your aber auf aus das dem den der die ein eine er falsch
+    für hat ich im ist mit nicht oder sie und von war wird zu au avec dans de des du elle en est et il je la le les ne
+    ou pas pour que qui sur un une con del el es las los o para pero por se su una y yo"""
+# What leads from a cue to a word: one space, a colon or an equals sign, a copula, or anything else.
+Link = IntEnum("Link", "space sign copula other", start=0)
+LEADS = (len(Cue), 2, len(Link))
 FORMS = "lower capitalised capitals address code long_code plus bracketed dotted dashed short medium long card"
 Form = IntEnum("Form", FORMS, start=0)
-# What stands between neighbours: one space, a sentence end, or anything else. The last kind is that of skip edges.
-Edge = IntEnum("Edge", "space stop other skip", start=0)
+# What stands between neighbours: one space, a sentence end, or anything else. The last two kinds are those of skip
+# edges: `lowered` ones lead to a lower-case word from a token that is none, as from "Brown" to "brown".
+Edge = IntEnum("Edge", "space stop other skip lowered", start=0)
 
 LOWER, UPPER, DIGIT, AT, DOT, DASH, PLUS, BRACKET = (1 << bit for bit in range(8))
 SIGNS = {"@": AT, ".": DOT, "-": DASH, "_": DASH, "/": DASH, "+": PLUS, "(": BRACKET, ")": BRACKET}
 NUMBER_ENDING, MOST_DIGITS, LONGEST_NAME = 7, 20, 3
 
 # Each template pairs a token's form with: its cue and the gap after that, its own role as a cue word, the rule that
-# covers it, a number's length, and the forms of the tokens one space before and after it.
+# covers it, a number's length, the forms of the tokens one space before and after it, a word's lead (its cue, whether
+# that is loose, and the link), whether it is a common word, and whether its text also has it in lower case.
 TEMPLATES = ((len(Cue), len(Edge)), (len(Cue),), (len(RULE_KINDS) + 1,), (MOST_DIGITS + 1,), (len(Form), len(Form)))
+TEMPLATES += ((math.prod(LEADS),), (2,), (2,))
 TEMPLATE_STARTS = offsets_of([len(Form) * math.prod(shape) for shape in TEMPLATES])
 FEATURES, LABELS = int(TEMPLATE_STARTS[-1]), len(KINDS) + 1
 
 
 def _flags_of(character: str) -> int:
-    if character.isalpha():
+    if character.isalpha() or unicodedata.category(character) in ("Mn", "Mc"):
         return UPPER if character.isupper() else LOWER
     return DIGIT if "0" <= character <= "9" else SIGNS.get(character, 0)
 
@@ -57,14 +75,18 @@ FLAGS = np.array([_flags_of(chr(point)) for point in range(2**16)], np.uint8)
 FOLDED = np.array([ord(chr(point).lower()[0]) % 256 for point in range(2**16)], np.uint8)
 
 
+def _keys_of(words: list[str]) -> pa.Array:
+    points = code_points(words, "")
+    return pa.array(span_hashes(FOLDED[points.values], points.offsets[:-1], points.offsets[1:]))
+
+
 def _cue_table() -> tuple[pa.Array, pa.Array]:
     roles = {word: Cue[role].value for role, words in CUES.items() for word in words.split()}
-    points = code_points(list(roles), "")
-    hashes = span_hashes(FOLDED[points.values], points.offsets[:-1], points.offsets[1:])
-    return pa.array(hashes), pa.array(roles.values(), pa.uint8())
+    return _keys_of(list(roles)), pa.array(roles.values(), pa.uint8())
 
 
 CUE_HASHES, CUE_ROLES = _cue_table()
+LOOSE_HASHES, COPULA_HASHES, COMMON_HASHES = (_keys_of(words.split()) for words in (LOOSE_CUES, COPULAS, COMMON_WORDS))
 
 
 @dataclass(frozen=True)
@@ -83,7 +105,7 @@ class Tokens:
     """The tokens of a batch of texts: runs of letters and digits, with the signs that join them.
 
     `owners`, `keys` and `roles` describe every token. The other arrays describe the `nodes`: those tokens that are
-    not just lower-case letters.
+    not just lower-case letters, those that a cue announces, and those that are like an announced one of their text.
     """
 
     def __init__(self, texts: list[str]):
@@ -98,11 +120,34 @@ class Tokens:
         self.owners = Ragged(starts, np.searchsorted(starts, points.offsets)).owners
         self.keys = span_hashes(folded.values, folded.offsets[:-1], folded.offsets[1:])
         self.roles = CUE_ROLES.take(pc.index_in(self.keys, CUE_HASHES)).fill_null(0).to_numpy()
-        self.nodes = nodes = np.flatnonzero(token_flags & (UPPER | DIGIT | AT))
-
+        lower = token_flags & (UPPER | DIGIT | AT) == 0
+        common = lower & (_among(self.keys, COMMON_HASHES) | (self.roles >= Cue.filler))
+        gaps = _gaps(points.values, np.append(0, ends)[:-1], starts)
+
+        cued, cue_words = _cued(self)
+        cues, leads = np.zeros((2, len(starts)), np.int64)
+        cues[cued] = self.roles[cue_words]
+        signs = np.flatnonzero((points.values == ord(":")) | (points.values == ord("=")))
+        links = {
+            Link.space: (cued == cue_words + 1) & (gaps[cued] == Edge.space),
+            Link.sign: np.searchsorted(signs, starts[cued]) > np.searchsorted(signs, ends[cued - 1]),
+            Link.copula: _among(self.keys[cued - 1], COPULA_HASHES) & (gaps[cued] != Edge.stop),
+        }
+        loose, link = _among(self.keys[cue_words], LOOSE_HASHES), np.select([*links.values()], [*links], Link.other)
+        leads[cued] = np.ravel_multi_index((cues[cued], loose, link), LEADS) * ~common[cued]
+        # The further words of a lower-case name have the lead of its first.
+        further = np.flatnonzero(lower[:-1] & (lower & ~common & (gaps == Edge.space) & (cues == Cue.none))[1:]) + 1
+        named = cued[(cues[cued] <= Cue.name) & ~common[cued]]
+        for _ in range(LONGEST_NAME - 1):
+            named = named[np.isin(named + 1, further)] + 1
+            leads[named] = leads[named - 1]
+
+        mentions, announced = self.mentions(), (cues > Cue.none) & (self.roles != Cue.filler)
+        self.nodes = nodes = np.flatnonzero(~lower | announced | _among(mentions, mentions[leads > 0]))
+        self.cues, self.leads, self.common, self.gaps = cues[nodes], leads[nodes], common[nodes], gaps[nodes]
+        self.also_lower = ~lower[nodes] & _among(mentions[nodes], mentions[nodes[lower[nodes]]])
         self.texts, self.lengths = self.owners[nodes], folded.sizes[nodes]
         self.starts, self.ends = (bound[nodes] - points.offsets[self.texts] for bound in (starts, ends))
-        self.gaps = _gaps(points.values, np.append(0, ends)[nodes], starts[nodes])
         digits = np.flatnonzero(flags == DIGIT)
         self.digits = np.searchsorted(digits, ends[nodes]) - np.searchsorted(digits, starts[nodes])
         self.forms = _forms(token_flags[nodes], self.digits, self.lengths)
@@ -114,13 +159,17 @@ class Tokens:
             if is_valid("card", texts[self.texts[node]][self.starts[node] : self.ends[node]]):
                 self.forms[node] = Form.card
 
+    def mentions(self) -> np.ndarray:
+        """For every token, a key that only the like tokens of its own text share."""
+        return self.keys + mix(self.owners.view(np.uint64))
+
 
 def read(texts: list[str]) -> Reading:
     """Apply the rules to the texts, and build one graph in which no edge joins two of them."""
     tokens = Tokens(texts)
     matches = [rule_spans(text, _possible_kinds(signs)) for text, signs in zip(texts, tokens.signs_by_text)]
     rules = label_nodes(tokens.texts, tokens.starts, tokens.ends, matches)
-    forms, gaps, cues = tokens.forms, tokens.gaps, _cues(tokens)
+    forms, gaps, cues = tokens.forms, tokens.gaps, tokens.cues
 
     follows = np.flatnonzero((np.diff(tokens.nodes) == 1) & (np.diff(tokens.texts) == 0)) + 1
     close = follows[gaps[follows] == Edge.space]
@@ -128,17 +177,20 @@ def read(texts: list[str]) -> Reading:
     before[close], after[close - 1] = forms[close - 1], forms[close]
     digits, roles = np.minimum(tokens.digits, MOST_DIGITS), tokens.roles[tokens.nodes]
     values = (cues, gaps * (cues > 0)), (roles,), (rules,), (digits * (forms >= Form.plus),), (before, after)
+    values += (tokens.leads * (digits == 0),), (tokens.common,), (tokens.also_lower,)
     features = [
         start + np.ravel_multi_index((forms, *value), (len(Form), *shape))
         for start, shape, value in zip(TEMPLATE_STARTS, TEMPLATES, values)
     ]
 
-    announced = np.where(digits > 0, cues > Cue.name, (cues > Cue.none) & (cues <= Cue.name))
+    announced = np.where(digits > 0, cues > Cue.name, (tokens.leads > 0) & ~np.isin(cues, [Cue.phone, Cue.card]))
     for _ in range(LONGEST_NAME - 1):
         announced[close] |= announced[close - 1]
     distinctive = (tokens.lengths >= np.where(digits > 0, 4, 2)) & (roles == Cue.none)
     skips = _skip_edges(tokens, distinctive & (announced | (rules > 0)))
-    graph = Graph(np.vstack(features), np.hstack([np.vstack([follows - 1, follows, gaps[follows]]), skips]))
+    # A token's mentions speak to it with one voice, or their mere number would drown its own evidence.
+    shares = np.append(np.ones(len(follows)), 1 / np.bincount(skips[0])[skips[0]])
+    graph = Graph(np.vstack(features), np.hstack([np.vstack([follows - 1, follows, gaps[follows]]), skips]), shares)
     return Reading(matches, graph, tokens.texts, tokens.starts, tokens.ends, rules)
 
 
@@ -172,6 +224,7 @@ def _forms(flags: np.ndarray, digits: np.ndarray, lengths: np.ndarray) -> np.nda
     """The first form whose condition each token meets."""
     lettered = flags & (LOWER | UPPER) > 0
     conditions = {
+        Form.lower: flags & (UPPER | DIGIT | AT) == 0,
         Form.address: flags & AT > 0,
         Form.capitalised: (digits == 0) & (flags & LOWER > 0),
         Form.capitals: digits == 0,
@@ -193,28 +246,31 @@ def _gaps(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.select([is_space, is_stop], [Edge.space, Edge.stop], Edge.other)
 
 
-def _cues(tokens: Tokens) -> np.ndarray:
-    """The cue word before each node in its text, looking past up to two fillers."""
-    cues = np.full(len(tokens.nodes), Cue.filler)
-    for back in (1, 2, 3):
-        earlier = np.maximum(tokens.nodes - back, 0)
-        found = tokens.roles[earlier] * ((tokens.nodes >= back) & (tokens.owners[earlier] == tokens.texts))
-        cues = np.where(cues == Cue.filler, found, cues)
-    return cues * (cues < Cue.filler)
+def _among(keys: np.ndarray, wanted: np.ndarray | pa.Array) -> np.ndarray:
+    return pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _cued(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that follow a cue word in their text, past up to two fillers, and that cue word for each."""
+    cue_words, found = np.flatnonzero((tokens.roles > Cue.none) & (tokens.roles < Cue.filler)), []
+    for ahead in (1, 2, 3):
+        cue_words = cue_words[cue_words + ahead < len(tokens.roles)]
+        cue_words = cue_words[tokens.owners[cue_words + ahead] == tokens.owners[cue_words]]
+        found.append([cue_words + ahead, cue_words])
+        cue_words = cue_words[tokens.roles[cue_words + ahead] == Cue.filler]
+    return tuple(np.hstack(found))
 
 
 def _skip_edges(tokens: Tokens, evidenced: np.ndarray) -> np.ndarray:
-    """Edges from evidenced nodes to the equal mentions around them. A word also written in lower case gets none."""
-    keys = tokens.keys + mix(tokens.owners.view(np.uint64))
-    mentions, lower_case = keys[tokens.nodes], np.delete(keys, tokens.nodes)
-    wanted = pa.array(mentions[evidenced])
-    ordinary = pc.filter(lower_case, pc.is_in(lower_case, wanted))
-    nodes = np.flatnonzero(pc.and_not(pc.is_in(mentions, wanted), pc.is_in(mentions, ordinary)))
+    """Edges from evidenced nodes to the equal mentions around them."""
+    mentions, lower = tokens.mentions()[tokens.nodes], tokens.forms == Form.lower
+    nodes = np.flatnonzero(_among(mentions, mentions[evidenced]))
     nodes = nodes[np.argsort(mentions[nodes], kind="stable")]
     edges = []
     for line in (nodes, nodes[::-1]):
         latest = np.maximum.accumulate(np.where(evidenced[line], np.arange(len(line)), -1))[:-1]
         sources, targets = line[latest], line[1:]
         alike = (latest >= 0) & (mentions[sources] == mentions[targets])
-        edges.append(np.vstack([sources[alike], targets[alike], np.full(alike.sum(), Edge.skip)]))
+        kinds = np.where(lower[targets] & ~lower[sources], Edge.lowered, Edge.skip)
+        edges.append(np.vstack([sources, targets, kinds])[:, alike])
     return np.hstack(edges)

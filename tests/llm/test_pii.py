@@ -82,6 +82,12 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
         ("call me at {} today", "202-555-0178", "2025550178", "phone"),
         ("paid with {} today", "4111111111111111", "5111111111111111", "card"),
         ('set token = "{}" first', "0123456789abcdef0123", "0123456789abcdef0123", "secret"),
+        ("my name is {} and so on", "john smith", "smith", "name"),
+        ("ask dr. {} about it", "harlow", "Harlow", "name"),
+        ("name: {}, and", "山田太郎", "山田太郎", "name"),
+        ("name: {}, and", "राम शर्मा", "शर्मा", "name"),
+        ("password: {} works", "swordfish", "swordfish", "secret"),
+        ("my password is {} now", "swordfish", "swordfish", "secret"),
     ],
 )
 def test_a_label_reaches_a_distant_mention_only_within_its_document(tagger, announced, value, mention, kind):
@@ -91,6 +97,22 @@ def test_a_label_reaches_a_distant_mention_only_within_its_document(tagger, anno
     assert tag([first, later], tagger)[1] == []
 
 
+def test_a_name_or_secret_in_lower_case_needs_no_second_mention(tagger):
+    assert found("my name is john smith", tagger) == [("name", "john smith")]
+    assert found("my name is john", tagger) == [("name", "john")]
+    assert found("password: swordfish", tagger) == found("password is swordfish", tagger) == [("secret", "swordfish")]
+
+
+def test_a_name_that_is_also_a_word_keeps_its_mentions(tagger):
+    text = f"ask Dr. Brown now{FAR}a brown coat{FAR}then Brown again"
+    assert found(text, tagger) == [("name", "Brown")] * 2
+
+
+def test_prose_after_a_cue_word_is_left_alone(tagger):
+    text = "the name of the game, a name change, key points, the key is hidden, a password is required, call me later"
+    assert found(f"{text}, password reset, my dear friend, die Frau geht, then change points", tagger) == []
+
+
 def test_many_mentions_give_few_edges_and_one_label(tagger):
     text = "ask Dr. Harlow now. " + "then Harlow left. " * 2000
     assert (read([text]).graph.edges[2] == Edge.skip).sum() == 2000
