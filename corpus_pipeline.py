@@ -48,13 +48,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality and toxic text to its target share, without drawing any row twice.
+    """Thin out low-quality and toxic text to at most its target share, without drawing any row twice.
 
+    The clean text sets the budget, so none of it goes because another kind falls short of its share.
     Null and wordless texts go. Texts that tie in their probabilities have one rate, and repeated rows share their fate.
     """
     limit_batches(spark)
     classifier = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return resample(docs, fit_mixture(docs, classifier, QUALITY_WEIGHTS, max_rate=1.0))
+    return resample(docs, fit_mixture(docs, classifier, QUALITY_WEIGHTS, max_rate=1.0, keep="clean"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

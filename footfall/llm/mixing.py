@@ -54,25 +54,39 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 0.001,
     max_steps: int = 200,
+    keep: str | None = None,
 ) -> Mixture:
     """Fit rates under which each domain gets its share, by `weights`, of `tokens` words. Every `text` counts.
 
     The default budget is the largest that needs no repeats: that at which the scarcest domain is just used up. The
     descent ends when no total is off by more than `tolerance` of the budget. Targets that the corpus cannot reach
     end it once the totals stop moving, or after `max_steps`; compare `expected` with `wanted` to see that.
+
+    With a domain to `keep`, all of its tokens are wanted, and the other weights are only upper limits on their domains'
+    shares of the result. A domain that is within its limit is not thinned, and nothing is thinned for its sake.
     """
     shares = np.array([weights.get(domain, 0) for domain in classifier.domains], float)
     if set(weights) - set(classifier.domains) or not (shares >= 0).all() or not shares.sum() > 0:
         raise ValueError("Weights must name the classifier's domains, not be negative, and not all be zero.")
+    if keep is not None and (tokens is not None or not weights.get(keep)):
+        raise ValueError("The domain to keep needs a weight, and sets the budget in place of `tokens`.")
     shares /= shares.sum()
 
     table = store(with_fields(docs.select("text"), _classified(classifier)).drop("text"))
     gram = _summed(table, len(shares), lambda counts, p: (p.T * counts) @ p).reshape(len(shares), -1)
-    available, inverse = gram.sum(axis=1), np.linalg.pinv(gram, LEAST_VARIATION, hermitian=True)
-    if tokens is None:
-        tokens = min((have / share for have, share in zip(available, shares) if have and share), default=0.0)
+    available = gram.sum(axis=1)
+    if keep is None:
+        if tokens is None:
+            tokens = min((have / share for have, share in zip(available, shares) if have and share), default=0.0)
+        wanted, pools = tokens * shares, np.eye(len(shares))
+    else:
+        wanted = _within_limits(available, shares, classifier.domains.index(keep))
+        # The domains that stay whole count as one, or else the traces of a rare one would steer the others' rates.
+        tokens, thinned = wanted.sum(), wanted < available
+        pools = np.vstack([~thinned, np.eye(len(shares))[thinned]])
+    inverse = pools.T @ np.linalg.pinv(pools @ gram @ pools.T, LEAST_VARIATION, hermitian=True) @ pools
     start = min(tokens / max(available.sum(), 1), max_rate)
-    mixture = Mixture(classifier, start, max_rate, (), tokens * shares, start * available)
+    mixture = Mixture(classifier, start, max_rate, (), wanted, start * available)
 
     gap, earlier_gap, run = mixture.wanted - mixture.expected, 0, 0
     while np.abs(gap).max() > tolerance * tokens and len(mixture.steps) < max_steps:
@@ -105,6 +119,17 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return rated.select(row, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(f"{row}.*")
 
 
+def _within_limits(available: np.ndarray, shares: np.ndarray, kept: int) -> np.ndarray:
+    """The most tokens of each domain at which none but the `kept` one exceeds its share of their sum."""
+    wanted, thinned = available, np.zeros(len(shares), bool)
+    # Thinning one domain lowers the sum, which can put another over its limit.
+    for _ in shares:
+        thinned |= available > shares * wanted.sum()
+        thinned[kept] = False
+        wanted = np.where(thinned, shares * available[~thinned].sum() / shares[~thinned].sum(), available)
+    return wanted
+
+
 def _classified(classifier: DomainClassifier, mixture: Mixture | None = None) -> Column:
     """A struct of the text's `n_tokens` and `posteriors`, and its `rate` under the mixture, which is 1 without one."""
 

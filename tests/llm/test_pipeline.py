@@ -10,7 +10,7 @@ from footfall.llm.pieces import decoded
 from footfall.llm.pii.rules import rule_spans
 from footfall.llm.queries import piece_model, read_table
 from footfall.workspace import materialize
-from tests.llm.corpus import ODD_TEXTS, with_extras
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -70,6 +70,17 @@ def test_mixing_thins_out_bad_documents_and_repeats_none(spark, small_shop, stag
     assert len(set(kept)) == len(kept) and sum(clean) >= 0.95 * len(clean) and sum(bad) <= 0.6 * len(bad)
 
 
+@pytest.mark.parametrize(("n_poor", "n_poor_kept"), [(20, 20), (200, pytest.approx(48, abs=15))])
+def test_mixing_keeps_the_clean_text_when_toxic_text_is_rare(spark, tmp_path, n_poor, n_poor_kept):
+    # Made-up texts, each ending in a word that gives away its flags for quality and toxicity.
+    kinds = [("fine", 1, 0)] * 900 + [("junk", 0, 0)] * n_poor + [("rude", 1, 1)] * 5
+    docs = materialize(documents(spark, (f"{prose(seed, 30)} {kind[0]}" for seed, kind in enumerate(kinds))))
+    labels = [(doc_id, *kind[1:]) for doc_id, kind in enumerate(kinds)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [kinds[doc_id][0] for doc_id in ids(STAGES["mixing"](spark, docs, str(tmp_path)).collect())]
+    assert [kept.count(word) for word in ("fine", "junk", "rude")] == [900, n_poor_kept, 5]
+
+
 def test_every_kept_document_is_encoded(stage_results):
     assert set(ids(stage_results["sentencepiece"])) == set(ids(stage_results["mixing"]))
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in stage_results["sentencepiece"])
