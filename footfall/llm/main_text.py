@@ -53,9 +53,9 @@ def host_paths(pages: DataFrame, winners: int = 3, least_votes: int = 2, least_s
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add to each row the `text` of the article in its whole `html`, by `paths` or else these pages' `host_paths`.
 
-    The article is in the containers with the first winning path that the page has. A page with none of them, or with
-    a null or hostless `url`, uses the path of its own best container, the first if several tie. Boilerplate inside is
-    left out, and a title that stands above them within the page's content is taken in.
+    The article is in the containers with the first winning path that holds text on the page. A page with no such path,
+    or with a null or hostless `url`, uses the path of its own best container, the first if several tie. Boilerplate
+    inside is left out, and a title that stands above them within the page's content is taken in.
     References are decoded, and the blocks joined in page order with all white space as single spaces.
     Null, empty or article-less html gives the empty text. Repeated rows stay, with equal results. An empty table
     stays empty. Other columns stay too, except one named `text`.
@@ -75,8 +75,15 @@ def article(html: str, winning_paths: list[str]) -> str:
     page = Page(html)
     scores = _scores(page)
     paths = _paths(scores)
-    path = next((path for path in winning_paths if path in paths.values()), None) or _own_path(scores)
-    parts = _article_parts({container: score for container, score in scores.items() if paths[container] == path})
+
+    def text_at(path: str | None) -> str:
+        return _text_of(page, _article_parts({each: score for each, score in scores.items() if paths[each] == path}))
+
+    return next(filter(None, map(text_at, winning_paths)), None) or text_at(_own_path(scores))
+
+
+def _text_of(page: Page, parts: list[Container]) -> str:
+    """The text in these containers under its title, or the empty text if they hold none of their own."""
     if not parts:
         return ""
 
@@ -87,7 +94,9 @@ def article(html: str, winning_paths: list[str]) -> str:
             allowed[container] = allowed[container.parent]
     allowed = {container: marks for container, marks in allowed.items() if not _is_menu(container)}
     kept = [(text, block) for text, block, container, marks in page.texts if allowed.get(container) == marks]
-    if kept and not any(container in allowed for _, container in page.titles):
+    if not any(text.strip() for text, _ in kept):
+        return ""
+    if not any(container in allowed for _, container in page.titles):
         kept = _title_above(page, parts[0], kept[0][1]) + kept
     blocks = ("".join(text for text, _ in texts) for _, texts in groupby(kept, key=lambda run: run[1]))
     return " ".join(" ".join(blocks).split())

@@ -111,6 +111,17 @@ def test_the_host_overrules_a_page_whose_chatter_outweighs_its_article(spark):
     assert texts == [*[STORY] * 4, "Short news.", prose(5, 300), "Another template"]
 
 
+@pytest.mark.parametrize(
+    "filling",
+    ["", " &nbsp;\n", "<div class=ad>Buy</div>", "<a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a>"],
+    ids=["nothing", "white space", "boilerplate", "menu"],
+)
+def test_a_winning_path_without_text_gives_way_to_the_next_or_to_the_pages_own(filling):
+    page = f"<main><h1>Title</h1><div class=a>{filling}</div><div class=b>Short.</div><article>{STORY}</article></main>"
+    assert article(page, ["body>main>div.a", "body>main>div.b"]) == "Title Short."
+    assert article(page, ["body>main>div.a"]) == f"Title {STORY}"
+
+
 def test_odd_rows_and_tied_votes(spark):
     long, url = prose(6, 100_000), "https://a.example/"
     rows = [(0, None, None), (1, "no url", ""), (2, None, "<p>x</p>"), (3, url, None)]
