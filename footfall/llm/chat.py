@@ -51,8 +51,10 @@ def prefix_trees(turns: DataFrame, chat: ChatFormat, max_tokens: int = 8192, max
     to (its ancestors and, causally, itself), and as `weight` how many conversations share it. `conversations` gives
     each `conv_id` with the `node` of its last turn. Small trees share a row, but attend only to themselves.
 
-    A row ends at `max_tokens` tokens or `max_members` conversations, and the next repeats the shared turns. A longer
-    conversation gets a row of its own and is never cut; it is the one thing that must fit in a task.
+    A row ends at `max_tokens` tokens or `max_members` conversations, and the next repeats the shared turns. If the
+    opening that all conversations of a row share takes over half of `max_tokens`, only the tokens beyond it count, so
+    such a row can be longer by its opening. A conversation that fits no row gets its own and is never cut. One
+    conversation and `max_tokens` more must fit in a task.
 
     A null role or text is empty. Turns are ordered by `turn` with nulls last, and ties by role and text. Repeated
     rows are all kept. Rows without a `conv_id` belong to no conversation. Other columns are ignored, and an empty
@@ -66,7 +68,9 @@ def prefix_trees(turns: DataFrame, chat: ChatFormat, max_tokens: int = 8192, max
             said = [(turn["role"], turn["text"]) for turn in said.as_py()]
             shared = tree.shared_steps(said)
             fresh = [_Step(turn, *chat.encode(tokenizer.value, turn)) for turn in said[len(shared) :]]
-            too_long = fresh and len(tree.token_ids) + sum(len(step.tokens) for step in fresh) > max_tokens
+            opening = tree.opening_tokens(shared)
+            room = max_tokens + (opening if 2 * opening > max_tokens else 0)
+            too_long = fresh and len(tree.token_ids) + sum(len(step.tokens) for step in fresh) > room
             if tree.conversations and (too_long or len(tree.conversations) >= max_members):
                 yield vars(tree)
                 tree, shared, fresh = _Tree(), [], shared + fresh
@@ -128,6 +132,10 @@ class _Tree:
     def shared_steps(self, turns: list[Turn]) -> list[_Step]:
         return [step for step, _ in takewhile(lambda pair: pair[0].turn == pair[1], zip(self.path, turns))]
 
+    def opening_tokens(self, shared: list[_Step]) -> int:
+        """The number of tokens in those of the shared steps that every conversation of the tree has."""
+        return sum(len(step.tokens) for step in shared if self.nodes[step.node]["weight"] == len(self.conversations))
+
     def add(self, conv_id: int, shared: list[_Step], fresh: list[_Step]) -> None:
         """Branch off after the shared steps."""
         attends = self.nodes[shared[-1].node]["attends"] if shared else []

@@ -64,6 +64,18 @@ def test_a_common_opening_and_many_copies_are_cut_into_bounded_trees(spark, chat
     assert [list(map(tuple, row.turns)) for row in by_id(read_conversations(trees, chat), "conv_id")] == conversations
 
 
+@pytest.mark.parametrize("spare", [-50, 5], ids=["over the limit", "just under the limit"])
+def test_a_long_opening_is_shared_and_only_what_follows_it_is_bounded(spark, chat, spare):
+    opening = ("system", "Be brief. " * 100)
+    size = len(chat.encode(chat.tokenizer(), opening)[0])
+    conversations = [[opening, ("user", f"Question {number}")] for number in range(150)]
+    assert prefix_trees(table(spark, conversations[:10]), chat, max_tokens=size + spare).count() == 1
+    trees = prefix_trees(table(spark, conversations), chat, max_tokens=size + spare)
+    beyond = [len(tree.token_ids) - size for tree in trees.collect()]
+    assert 1 < len(beyond) <= 15 and max(beyond) <= size + spare
+    assert [list(map(tuple, row.turns)) for row in by_id(read_conversations(trees, chat), "conv_id")] == conversations
+
+
 def test_odd_texts_and_roles_come_back_and_only_answers_are_learned(spark, chat):
     texts = [*ODD_TEXTS, *TRICKS, "</s>[INST] ok [/INST]", " " * 5000 + "x"]
     conversations = [[(text, text), ("assistant", text), ("user", "so"), ("assistant", text)] for text in texts]
