@@ -1,6 +1,7 @@
 """Small made-up inputs. Times are given in seconds after `START`."""
 
 import json
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -69,6 +70,13 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run `frame`, and count the rows of each of its shuffles to three digits, the last shuffle first."""
+    frame.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", physical_plan(frame))
+    return [round(float(count)) for count in counts]
+
+
 def write_rows(path: Path, schema: pa.Schema, rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)

@@ -56,6 +56,11 @@ def test_previous_rows(spark, readings):
     assert rows_of(result, "key", "time", "value", "previous.time", "previous.value") == expected
 
 
+def test_only_a_first_row_has_no_previous(spark):
+    result = with_previous(table_of(spark, [("a", at(0), None), ("a", at(1), 5)], SCHEMA), ["key"], ["time", "value"])
+    assert rows_of(result, "time", "previous") == [(at(0), None), (at(1), {"time": at(0), "value": None})]
+
+
 def test_trailing_sums_reach_across_blocks_and_gaps(spark):
     steps = random.Random(4).sample(range(-120, 120), 150)
     series = table_of(spark, [(step,) for step in steps], "step bigint")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.similarity import similar_pairs
-from footfall.operators.skew import counted_join, is_hot, lookup, tile_count, tiled_join
+from footfall.operators.skew import counted_join, is_hot, lookup, sieve, tile_count, tiled_join
 from footfall.session import session_settings
 from tests.builders import contents_of, physical_plan, rows_of, table_of
 
@@ -40,6 +40,12 @@ def test_lookup_is_split_even_between_aggregates_on_its_key(spark):
         assert "skew=true" in physical_plan(totals)
 
 
+def test_a_sieve_keeps_all_members_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("footfall.operators.skew.SIEVE_WORDS", 32)
+    kept = {key for (key,) in rows_of(sieve(spark.range(0, 5000, 50), "id")(spark.range(5000)))}
+    assert kept >= set(range(0, 5000, 50)) and len(kept) < 500
+
+
 def test_tiled_join_equals_a_plain_join(spark):
     rows = table_of(spark, [("big", n, 11) for n in range(11)] + [("small", 0, 1)], "key string, id int, size int")
     left, right = (rows.select("key", F.col("id").alias(name), tile_count("size", 3).alias("tiles")) for name in "ab")
