@@ -5,31 +5,47 @@ to it. The result is a projection of where short walks from the item lead, so it
 surroundings point the same way. Unlike Word2Vec, no machine ever holds all the vectors.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics.browsing import item_views
 from footfall.operators.running import with_previous
-from footfall.operators.skew import lookup
-from footfall.workspace import materialize, measure
+from footfall.session import partitions_for
+from footfall.workspace import cached, materialize, measure
 
 # Gives a direction even to a vector that equals the mean of all.
 NUDGE = 1e-9
+# One task keeps the sums of a block of items. The larger the blocks, the fewer copies of a vector are sent.
+SUMS_PER_BLOCK = 64_000_000
+LEAST_BLOCKS = 4
+VIEWS_PER_TASK = 1_500_000
+ITEMS_PER_FAN = 4096
 
 
 def item_vectors(events: DataFrame, size: int = 32, min_views: int = 5, passes: int = 3) -> DataFrame:
     """A `vector` of length 1 for each item with at least `min_views` views. Rarer items serve as context.
 
-    Each axis is a column of its own until the end, so a pass is a join and a plain hash aggregate.
+    Items are dealt into blocks, and a pass sends a vector once to each block that needs it, with the list
+    of its receivers. Each axis is a column of its own until the end, so a block is a plain hash aggregate.
     """
-    contexts = materialize(_contexts(events))
-    axes = [f"x{index}" for index in range(size)]
-    vectors = _averaged(contexts.selectExpr("*", *(f"{_start(axis, 'context')} AS {axis}" for axis in axes)), axes)
-    for _ in range(passes - 1):
-        by_context = vectors.select(F.col("itemid").alias("context"), *axes)
-        vectors = _averaged(lookup(contexts, by_context, ["context"]), axes)
+    views, axes = item_views(events), [f"x{index}" for index in range(size)]
+    counts = measure(views, views=F.count("*"), items=F.approx_count_distinct("itemid"))
+    blocks = max(LEAST_BLOCKS, math.ceil(counts["items"] * size / SUMS_PER_BLOCK))
+    width = partitions_for(events.sparkSession, counts["views"], VIEWS_PER_TASK)
+    fans = _fans(_contexts(views).repartition(width, "context"), blocks)
+    with cached(fans):
+        # Weights are symmetric, so an item's receivers are also its contexts, and the first pass needs no shuffle.
+        own_contexts = fans.select(F.col("context").alias("itemid"), _each_receiver().alias("context", "weight"))
+        starts = (f"{_start(axis, 'context')} AS {axis}" for axis in axes)
+        vectors = _averaged(own_contexts.selectExpr("*", *starts), axes)
+        for _ in range(passes - 1):
+            by_context = vectors.select(F.col("itemid").alias("context"), *axes)
+            sent = fans.join(by_context.hint("shuffle_hash"), "context").repartitionById(blocks, "block")
+            vectors = _averaged(sent.select("*", _each_receiver().alias("itemid", "weight")), axes, "block")
+        vectors = materialize(vectors)
 
     # All vectors drift towards their common mean, which says nothing about any item.
     mean = measure(vectors, **{axis: F.expr(f"sum(n_views * {axis}) / sum(n_views)") for axis in axes})
@@ -44,13 +60,33 @@ def item_vectors(events: DataFrame, size: int = 32, min_views: int = 5, passes:
     )
 
 
-def _contexts(events: DataFrame) -> DataFrame:
+def _contexts(views: DataFrame) -> DataFrame:
     """The `weight` of each `context` item for an `itemid`: the moves between them, or for itself its views."""
-    views = with_previous(item_views(events), ["visitorid"], ["timestamp", "itemid"])
-    item = F.col("itemid")
+    item, low, high = F.col("itemid"), F.col("low"), F.col("high")
     before = F.nullif(F.col("previous.itemid"), item)
-    pairs = F.stack(F.lit(3), item, item, item, before, before, item).alias("itemid", "context")
-    return views.select(pairs).dropna().groupBy("itemid", "context").agg(F.count("*").alias("weight"))
+    ends = F.stack(F.lit(2), item, item, F.when(before.isNotNull(), F.least(item, before)), F.greatest(item, before))
+    both_ways = F.stack(F.lit(2), low, high, F.nullif(high, low), low)
+    return (
+        with_previous(views, ["visitorid"], ["timestamp", "itemid"])
+        .select(ends.alias("low", "high"))
+        .dropna()
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("weight"))
+        .select(both_ways.alias("itemid", "context"), "weight")
+        .dropna()
+    )
+
+
+def _fans(contexts: DataFrame, blocks: int) -> DataFrame:
+    """The `receivers` of each `context` within a `block`, with their weights. A hub takes several rows."""
+    position = F.row_number().over(Window.partitionBy("context", "block").orderBy("itemid"))
+    return (
+        contexts.withColumn("block", F.pmod(F.xxhash64("itemid"), F.lit(blocks)).cast("int"))
+        .withColumn("part", F.ceil(position / ITEMS_PER_FAN))
+        .groupBy("context", "block", "part")
+        .agg(F.collect_list("itemid").alias("receivers"), F.collect_list("weight").alias("weights"))
+        .drop("part")
+    )
 
 
 def _start(axis: str, item: str) -> str:
@@ -58,7 +94,11 @@ def _start(axis: str, item: str) -> str:
     return f"(xxhash64('{axis}', {item}) / pow(2, 63))"
 
 
-def _averaged(contexts: DataFrame, axes: Sequence[str]) -> DataFrame:
+def _each_receiver() -> Column:
+    return F.inline(F.arrays_zip("receivers", "weights"))
+
+
+def _averaged(contexts: DataFrame, axes: Sequence[str], *within: str) -> DataFrame:
     n_views = F.max(F.when(F.col("context") == F.col("itemid"), F.col("weight")))
     means = (F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes)
-    return materialize(contexts.groupBy("itemid").agg(n_views.alias("n_views"), *means))
+    return contexts.groupBy(*within, "itemid").agg(n_views.alias("n_views"), *means).drop(*within)
