@@ -10,8 +10,10 @@ from footfall.functions.funnel import funnel_counts, is_event, known, percent
 from footfall.functions.times import micros, time_slot
 from footfall.operators.skew import lookup, split_hot
 from footfall.schemas import CART, PURCHASE
+from footfall.session import partitions_for
 
 SESSION_GAP = timedelta(minutes=30)
+EVENTS_PER_TASK = 500_000
 
 
 def per_session(events: DataFrame, aggregates: Sequence[Column], gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -28,7 +30,9 @@ def per_session(events: DataFrame, aggregates: Sequence[Column], gap: timedelta
     def aggregated(labelled: DataFrame) -> DataFrame:
         return labelled.groupBy("visitorid", "session_start").agg(*aggregates)
 
-    ordinary = _with_session_start(quiet, "timestamp", "timestamp", gap)
+    # Adaptive execution sizes tasks by compressed bytes, a small part of what their sort and aggregates hold.
+    width = partitions_for(events.sparkSession, events.count(), EVENTS_PER_TASK)
+    ordinary = _with_session_start(quiet.repartition(width, "visitorid"), "timestamp", "timestamp", gap)
     busy = lookup(slotted, _with_session_start(slots, "from", "to", gap), ["visitorid", "slot"])
     return aggregated(ordinary).union(aggregated(busy))
 

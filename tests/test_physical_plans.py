@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.analytics import baskets, browsing, items, traffic, visits
 from footfall.functions.funnel import known
@@ -10,7 +11,7 @@ from footfall.plans.serving import serve_recent_rates
 from footfall.sources import tables
 from footfall.sources.exports import export_inventory
 from footfall.sources.topic import decode
-from tests.builders import physical_plan
+from tests.builders import events_of, physical_plan
 
 
 def count_of(operator: str, frame) -> int:
@@ -35,6 +36,16 @@ def test_hot_visitors_add_no_scan_of_the_archive_to_the_plan(events, analysis):
     assert count_of("Scan", result) == 3 and physical_plan(result).count("raw_events.parquet") == 1
 
 
+def test_more_events_make_more_session_tasks_and_not_larger_ones(spark, monkeypatch):
+    def most_events_in_a_task(n_events: int) -> int:
+        found = visits.sessions(events_of(spark, [(n, f"v{n // 2}", "view", "i") for n in range(n_events)]))
+        return max(load for _, load in found.groupBy(F.spark_partition_id()).sum("n_events").collect())
+
+    monkeypatch.setattr(visits, "EVENTS_PER_TASK", 400, raising=False)
+    for tasks_per_core in (1, 4):
+        assert most_events_in_a_task(400 * tasks_per_core * spark.sparkContext.defaultParallelism) <= 600
+
+
 def test_top_items_are_cut_on_both_sides_of_the_shuffle(events):
     top = items.top_items(items.item_counts(events))
     assert count_of("WindowGroupLimit", top) == 2
