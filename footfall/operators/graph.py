@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup, tile_count
-from footfall.session import shuffle_partitions
+from footfall.session import partitions_for, session_settings
 from footfall.workspace import cached, materialize, measure
 
 HUB_DEGREE = 200_000
 PASSES_PER_CHECK = 6
+# A task adds up what it sends to each target, so the more steps it holds, the less a pass shuffles.
+STEPS_PER_TASK = 6_000_000
 
 
 def pagerank(
@@ -34,14 +36,16 @@ def pagerank(
     nodes = materialize(_numbered_nodes(edges, hub_degree))
     graph = measure(nodes, mean_weight=F.avg("weight"), has_hubs=F.max("shards") > 1)
     keys = ["id", "shard"] if graph["has_hubs"] else ["id"]
-    steps = _steps(edges, nodes).repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(*keys)
+    width = partitions_for(edges.sparkSession, edges.count() + nodes.count(), STEPS_PER_TASK)
+    steps = _steps(edges, nodes).repartition(width, *keys).sortWithinPartitions(*keys)
 
     # Walkers leave a node about as often as they reach it, so its weight is a good first guess.
     mean_age = damping / (1 - damping)
     guess = 1 + mean_age * F.col("weight") / graph["mean_weight"]
     masses = nodes.select("id", "shards", guess.alias("mass"), F.lit(mean_age).alias("age"))
     change = F.abs(1 - F.col("before") / F.col("mass"))
-    with cached(steps):
+    # Sums that are shuffled at the width of the steps already lie where the next pass needs them.
+    with cached(steps), session_settings(edges.sparkSession, {"spark.sql.shuffle.partitions": str(width)}):
         for _ in range(most_passes // PASSES_PER_CHECK):
             for _ in range(PASSES_PER_CHECK):
                 masses = _move_masses(masses, steps, keys, damping)

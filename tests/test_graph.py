@@ -8,7 +8,9 @@ import pytest
 from footfall.operators.graph import connected_components, pagerank
 from footfall.plans.mining import item_pagerank
 from footfall.plans.sql import definition
-from tests.builders import rows_of, table_of
+from footfall.session import session_settings
+from footfall.workspace import materialize
+from tests.builders import rows_of, shuffled_rows, table_of
 from tests.compare import duckdb_table
 
 
@@ -42,6 +44,24 @@ def test_pagerank_of_browsing(spark, any_shop):
     assert_close_to_limit(rows_of(item_pagerank(spark, any_shop)), edges)
 
 
+def test_a_pass_sends_each_target_one_sum_per_core_however_wide_the_session_shuffles(spark, monkeypatch):
+    cores, sent = spark.sparkContext.defaultParallelism, []
+    n_sources, n_targets = 10 * cores, 40
+    edges = [(f"from{a}", f"to{b}", 1 + a * b % 3) for a in range(n_sources) for b in range(n_targets)]
+
+    def counting(rows):
+        if "mass" in rows.columns:
+            sent.append(shuffled_rows(rows)[0])
+        return materialize(rows)
+
+    monkeypatch.setattr("footfall.operators.graph.materialize", counting)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        scores = pagerank(table_of(spark, edges, "node string, target string, weight bigint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores)
+    assert_close_to_limit(rows_of(scores), edges)
+    assert max(sent) <= n_sources + n_targets * (cores + 1)
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     dice = random.Random(5)
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("star", f"ray{n}") for n in range(30)]
