@@ -23,6 +23,8 @@ ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition of every stateful step reserves 4 MB of local disk, anew at each restart.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 REQUIRED_SETTINGS = {
     # The trigger after the last message clears out old state, and fixes what is late from then on.

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from footfall.jobs.item_totals import merged_counts, refresh_batch_counts, start_live_counts
@@ -79,6 +81,15 @@ def test_every_snapshot_is_complete_and_counts_carry_on(feed, store):
     assert len({row[3] for row in rows}) == len(rows) == 2 * len(snapshots)
 
 
+def test_a_small_state_reserves_no_local_disk(feed):
+    def manifests():
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*/*/MANIFEST-*"))
+
+    earlier = manifests()
+    feed(speed.start_event_rates, payload(1))
+    assert max(file.stat().st_blocks * 512 for file in manifests() - earlier) < 2**20
+
+
 def test_a_failure_of_one_stream_ends_both(spark, feed, store, monkeypatch):
     upsert = store.upsert
 
