stream_top_items: stop looking up state keys just to count them

Symptom: The live top list took 1023 CPU seconds a GB on 1.3 million messages, 879 of them in the JVM.
Evidence: The two stages that write state took 12 of 32 CPU seconds, and lookups were the most frequent RocksDB call in a profile. To report its number of rows, the store reads each key once more before writing it and before removing it.
Fix: The top list, the running counts and the rates no longer count their state rows, unless the session sets RocksDB's trackTotalNumberOfRows. Their log line gives the size of the state instead. Existing checkpoints resume either way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1466 -> 855 s, shuffle 1.27 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.38 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4542 -> 2955 s, shuffle 7.22 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.23 GB, longest task 60 -> 41 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 1 GB of input CPU 978 -> 982 s, shuffle 1.27 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.38 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -9,9 +9,17 @@ log = logging.getLogger(__name__)
 
 
 def describe(progress: StreamingQueryProgress) -> str:
-    """What one trigger read, how long it took, what came too late, and how much state it left."""
+    """What one trigger read, how long it took, what came too late, and how much state it left.
+
+    State whose rows are not counted is given by its size in memory and on disk.
+    """
     late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    state = sum(operator.numRowsTotal for operator in progress.stateOperators)
+    rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
+    size = sum(
+        operator.memoryUsedBytes + operator.customMetrics.get("rocksdbSstFileSize", 0)
+        for operator in progress.stateOperators
+    )
+    state = rows if rows > 0 else f"{size / 1e6:.1f} MB"
     return (
         f"{progress.name}: trigger {progress.batchId} read {progress.numInputRows} rows "
         f"in {progress.batchDuration} ms, dropped {late} as late, holds {state} in state"

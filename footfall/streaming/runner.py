@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -26,6 +27,7 @@ ROCKSDB_STATE = {
     # Otherwise every partition of every stateful step reserves 4 MB of local disk, anew at each restart.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 REQUIRED_SETTINGS = {
     # The trigger after the last message clears out old state, and fixes what is late from then on.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -133,6 +135,15 @@ class Streams:
             )
 
 
+def uncounted_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in this block do not count the rows of their state, unless the session asks for it.
+
+    RocksDB keeps that count by looking each key up once more before it is written or removed,
+    which weighs on a stream that stores a key for every event. Only progress reports use the count.
+    """
+    return session_settings(spark, unless_set(spark, {COUNT_STATE_SETTING: "false"}))
+
+
 def run(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, or fails to start, stop the rest and raise its error."""
     started, progress = [], ProgressLog()

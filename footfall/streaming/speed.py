@@ -20,7 +20,7 @@ from footfall.operators.keyed import instant
 from footfall.operators.ranking import top_per_group
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW, VERSIONED_EVENT_RATE, WINDOW_COUNTS, View, ViewStore
 from footfall.streaming.events import timed_events, unique_events
-from footfall.streaming.runner import Streams
+from footfall.streaming.runner import Streams, uncounted_state
 
 SNAPSHOT_TRIGGER = timedelta(seconds=5)
 WINDOW_TRIGGER = timedelta(seconds=10)
@@ -55,13 +55,15 @@ def start_running_counts(messages: DataFrame, store: ViewStore, streams: Streams
         return counts.withColumns({"id": F.expr("uuid()"), "time_stamp": F.current_timestamp()})
 
     counts = counts_by_event(unique_events(messages, streams))
-    return streams.to_view(counts, SNAPSHOT_TRIGGER, store, REAL_TIME_VIEW, snapshot, output_mode="complete")
+    with uncounted_state(messages.sparkSession):
+        return streams.to_view(counts, SNAPSHOT_TRIGGER, store, REAL_TIME_VIEW, snapshot, output_mode="complete")
 
 
 def start_event_rates(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
     """Keep views, cart adds and purchases per 10-second window up to date."""
     rates = funnel_by_window(unique_events(messages, streams), RATE_WINDOW)
-    return streams.to_view(rates, WINDOW_TRIGGER, store, EVENT_RATE)
+    with uncounted_state(messages.sparkSession):
+        return streams.to_view(rates, WINDOW_TRIGGER, store, EVENT_RATE)
 
 
 def start_speed_layer(messages: DataFrame, store: ViewStore, streams: Streams) -> Iterator[StreamingQuery]:
@@ -130,4 +132,5 @@ def start_top_items(
         .groupBy(F.window("timestamp", interval(length)), "event", "itemid")
         .agg(F.count("*").alias("total_count"))
     )
-    return streams.to_view(flatten_window(counts), WINDOW_TRIGGER, store, LIVE_TOP_ITEMS, new_leaders)
+    with uncounted_state(messages.sparkSession):
+        return streams.to_view(flatten_window(counts), WINDOW_TRIGGER, store, LIVE_TOP_ITEMS, new_leaders)

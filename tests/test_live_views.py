@@ -12,10 +12,12 @@ from footfall.jobs.item_totals import merged_counts, refresh_batch_counts, start
 from footfall.jobs.system import start_live
 from footfall.plans.live import live_topic_run
 from footfall.plans.sql import definition
+from footfall.session import session_settings
 from footfall.sources.stores import ParquetViews
 from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW
 from footfall.streaming import carts, speed, visits
-from footfall.streaming.runner import run
+from footfall.streaming.monitor import describe
+from footfall.streaming.runner import COUNT_STATE_SETTING, run
 from tests.builders import at, events_of, millis, payload, rows_of
 from tests.compare import assert_matches, duckdb_table
 
@@ -90,6 +92,27 @@ def test_a_small_state_reserves_no_local_disk(feed):
     assert max(file.stat().st_blocks * 512 for file in manifests() - earlier) < 2**20
 
 
+@pytest.mark.parametrize("start", [speed.start_running_counts, speed.start_event_rates, speed.start_top_items])
+def test_an_event_costs_one_lookup_in_the_duplicate_memory(feed, start):
+    query = feed(start, *map(payload, range(500)))
+    states = [state for done in query.recentProgress for state in done.stateOperators if state.operatorName == "dedupe"]
+    assert sum(state.numRowsRemoved for state in states) == 480
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) == 500
+    assert describe(query.lastProgress).endswith(" MB in state")
+
+
+def test_counting_the_state_can_be_switched_between_runs(spark, feed, store):
+    odd = [None, "", payload(None), payload(1, None), payload(2, item=None), payload(3, event=None)]
+    with session_settings(spark, {COUNT_STATE_SETTING: "true"}):
+        feed(speed.start_top_items, *odd, payload(4))
+    feed(speed.start_top_items, *odd, payload(4), payload(5))
+    with session_settings(spark, {COUNT_STATE_SETTING: "true"}):
+        query = feed(speed.start_top_items, *odd, *map(payload, range(2, 7)))
+
+    assert rows_of(store.read(speed.LIVE_TOP_ITEMS)) == [(at(0), "view", 1, "i", 4)]
+    assert describe(query.lastProgress).endswith("holds 9 in state")
+
+
 def test_a_failure_of_one_stream_ends_both(spark, feed, store, monkeypatch):
     upsert = store.upsert
 
