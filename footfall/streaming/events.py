speed_event_rates: carry only needed columns through duplicate removal

Symptom: The rate view took 750 CPU seconds a GB on 1.3 million messages, 123 of them in Python.
Evidence: Spark cannot prune columns through the Arrow steps that pick an event's first copy. Nine columns were shuffled (59 MB) and sent to Python and back for every small group, though the view reads three.
Fix: unique_events takes the columns that its caller reads. Only those, the ones that settle ties before them, and one group number travel: six in and three out for the rates and the running counts, four out for the top list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1247 -> 812 s, shuffle 0.91 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.26 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4711 -> 2399 s, shuffle 5.31 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.55 GB, longest task 76 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1468 -> 834 s, shuffle 0.91 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.26 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,6 +1,6 @@
 """The topic as a stream of events, with or without duplicates."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ from footfall.streaming.runner import Streams
 
 # Messages that agree in these columns are copies of one event.
 DUPLICATE_KEY = ["visitorid", "timestamp"]
+# What an event holds besides its key. Copies can differ in it.
+CONTENT = ("itemid", "event", "transactionid")
 # Which copy is the first. Offsets can repeat across a topic's partitions, so the content settles ties.
-COPY_ORDER = ["msg_offset", "itemid", "event", "transactionid"]
+COPY_ORDER = ["msg_offset", *CONTENT, "arrival"]
 
 
 def timed_events(messages: DataFrame, streams: Streams) -> DataFrame:
@@ -27,14 +29,18 @@ def timed_events(messages: DataFrame, streams: Streams) -> DataFrame:
     return _with_event_time(_decoded(messages), streams)
 
 
-def unique_events(messages: DataFrame, streams: Streams) -> DataFrame:
+def unique_events(messages: DataFrame, streams: Streams, content: Sequence[str] = CONTENT) -> DataFrame:
     """Like `timed_events`, but of the messages with one visitor and event time as sent only the first.
 
     The state remembers the keys of earlier triggers until the watermark passes them. Within one
     trigger it would keep an arbitrary copy, and copies can differ in item or event. So each
     trigger is first reduced to the lowest offset per key, and a retry gives the same result.
+
+    Spark cannot prune columns through that reduction, so `content` names those that the caller reads.
     """
-    firsts = _with_event_time(_first_in_trigger(_decoded(messages), streams.partitions(messages.sparkSession)), streams)
+    wanted = content if streams.max_lead is None else [*content, "arrival"]
+    n_buckets = streams.partitions(messages.sparkSession)
+    firsts = _with_event_time(_first_in_trigger(_decoded(messages), n_buckets, wanted), streams)
     if streams.max_lead is None:
         return firsts.dropDuplicates(DUPLICATE_KEY)
     return firsts.dropDuplicatesWithinWatermark(["visitorid", "stamped_at"])
@@ -60,21 +66,25 @@ def _with_event_time(events: DataFrame, streams: Streams) -> DataFrame:
     if streams.max_lead is not None:
         limit = F.timestamp_micros(F.col("arrival") + micros(streams.max_lead))
         time = F.when(stamped > limit, limit).otherwise(stamped)
-    timed = events.withColumns({"timestamp": time, "stamped_at": stamped}).select(*ARCHIVE_COLUMNS, "stamped_at")
+    timed = events.withColumns({"timestamp": time, "stamped_at": stamped}).drop("msg_offset", "arrival")
     return timed.withWatermark("timestamp", interval(streams.lateness))
 
 
-def _first_in_trigger(events: DataFrame, n_buckets: int) -> DataFrame:
-    """Keep the first copy of each event within each trigger, without any state.
+def _first_in_trigger(events: DataFrame, n_buckets: int, wanted: Sequence[str]) -> DataFrame:
+    """Keep the key and the `wanted` columns of each event's first copy within each trigger, without any state.
 
     A stream can be neither sorted nor ranked, and an aggregation here would bar those that follow,
     so this runs on Arrow batches. Each batch is reduced before the shuffle, which leaves little
     of even a flood of copies. After it, each of the `copy_groups` is folded batch by batch.
     """
+    # Copies that tie up to the last wanted column give the same row, so later columns need not travel.
+    copy_order = COPY_ORDER[: max(map(COPY_ORDER.index, wanted), default=0) + 1]
+    candidates = events.drop(*COPY_ORDER[len(copy_order) :])
+    returned = [column for column in events.columns if column in (*DUPLICATE_KEY, *wanted)]
 
     # Nested functions are sent to the executors by value, so these need not have the package.
     def first_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
-        order = pc.sort_indices(batch, [(column, "ascending") for column in DUPLICATE_KEY[::-1] + COPY_ORDER])
+        order = pc.sort_indices(batch, [(column, "ascending") for column in DUPLICATE_KEY[::-1] + copy_order])
         codes = [batch[column].dictionary_encode("encode").indices.take(order) for column in DUPLICATE_KEY]
         return batch.take(order.filter(np.diff(codes, prepend=-1).any(axis=0)))
 
@@ -87,8 +97,9 @@ def _first_in_trigger(events: DataFrame, n_buckets: int) -> DataFrame:
             kept.append(batch)
             if sum(map(len, kept[1:])) >= len(kept[0]):
                 kept = [first_copies(pa.concat_batches(kept))]
-        yield first_copies(pa.concat_batches(kept))
+        yield first_copies(pa.concat_batches(kept)).select(returned)
 
     group = copy_groups(n_buckets)
-    thinned = events.mapInArrow(thin, events.schema).withColumns(group)
-    return thinned.groupBy(*group).applyInArrow(fold, thinned.schema).drop(*group)
+    group_number = (group["minute"] * n_buckets + group["bucket"]).alias("group_number")
+    thinned = candidates.mapInArrow(thin, candidates.schema)
+    return thinned.groupBy(group_number).applyInArrow(fold, events.select(*returned).schema)

@@ -54,14 +54,14 @@ def start_running_counts(messages: DataFrame, store: ViewStore, streams: Streams
     def snapshot(counts: DataFrame) -> DataFrame:
         return counts.withColumns({"id": F.expr("uuid()"), "time_stamp": F.current_timestamp()})
 
-    counts = counts_by_event(unique_events(messages, streams))
+    counts = counts_by_event(unique_events(messages, streams, content=["event"]))
     with uncounted_state(messages.sparkSession):
         return streams.to_view(counts, SNAPSHOT_TRIGGER, store, REAL_TIME_VIEW, snapshot, output_mode="complete")
 
 
 def start_event_rates(messages: DataFrame, store: ViewStore, streams: Streams) -> StreamingQuery:
     """Keep views, cart adds and purchases per 10-second window up to date."""
-    rates = funnel_by_window(unique_events(messages, streams), RATE_WINDOW)
+    rates = funnel_by_window(unique_events(messages, streams, content=["event"]), RATE_WINDOW)
     with uncounted_state(messages.sparkSession):
         return streams.to_view(rates, WINDOW_TRIGGER, store, EVENT_RATE)
 
@@ -127,7 +127,7 @@ def start_top_items(
         return top_per_group(contenders, board, by_popularity(), k)
 
     counts = (
-        unique_events(messages, streams)
+        unique_events(messages, streams, content=["itemid", "event"])
         .where(in_funnel() & known("itemid"))
         .groupBy(F.window("timestamp", interval(length)), "event", "itemid")
         .agg(F.count("*").alias("total_count"))

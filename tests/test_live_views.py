@@ -1,5 +1,6 @@
 """The live views over several triggers and restarts. All messages are made up."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -18,7 +19,7 @@ from footfall.sources.views import EVENT_RATE, REAL_TIME_VIEW
 from footfall.streaming import carts, speed, visits
 from footfall.streaming.monitor import describe
 from footfall.streaming.runner import COUNT_STATE_SETTING, run
-from tests.builders import at, events_of, millis, payload, rows_of
+from tests.builders import MESSAGE_COLUMNS, at, events_of, millis, payload, rows_of, write_rows
 from tests.compare import assert_matches, duckdb_table
 
 
@@ -113,6 +114,26 @@ def test_counting_the_state_can_be_switched_between_runs(spark, feed, store):
     assert describe(query.lastProgress).endswith("holds 9 in state")
 
 
+@pytest.mark.parametrize("start", [speed.start_running_counts, speed.start_event_rates, speed.start_top_items])
+def test_a_view_sends_only_the_columns_it_needs_to_python(feed, capsys, start):
+    feed(start, payload(1)).explain()
+    steps = " ".join(line for line in capsys.readouterr().out.splitlines() if "InArrow" in line)
+    columns = set(re.findall(r"(\w+)#\d+", steps))
+    assert columns == {"group_number", "msg_offset", "visitorid", "timestamp", "itemid", "event"}
+
+
+def test_the_item_settles_a_repeated_offset_in_a_view_without_items(feed, inbox, store):
+    files = {
+        "first": [payload(1, item="b"), payload(2, None, item="a"), payload(3, event=None), payload(None), None],
+        "second": [payload(1, event="addtocart", item="a"), payload(2, None, "transaction", None), payload(3), ""],
+    }
+    for name, payloads in files.items():
+        messages = [(offset, at(0), text) for offset, text in enumerate(payloads)]
+        write_rows(inbox.folder / f"{name}.parquet", MESSAGE_COLUMNS, messages * 2)
+    feed(speed.start_event_rates)
+    assert rows_of(store.read(EVENT_RATE)) == [(at(0), at(10), 2, 1, 0)]
+
+
 def test_a_failure_of_one_stream_ends_both(spark, feed, store, monkeypatch):
     upsert = store.upsert
 
